@@ -1,0 +1,36 @@
+"""Writing named files from inside tasks, for the layouts that Spark's own writers cannot produce."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from millrace.files import Files
+
+
+@contextmanager
+def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Open a file that gets its `name` only when it is whole, so a lost task leaves nothing that Spark reads."""
+    system, path = fs.FileSystem.from_uri(folder.removeprefix("file:"))
+    system.create_dir(path)
+    hidden = f"{path}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(hidden, compression=None, buffer_size=1 << 16) as stream:
+        yield stream
+    system.move(hidden, f"{path}/{name}")
+
+
+def write_files(files: DataFrame, folder: str) -> int:
+    """Write each row's `content` to `folder` under its `name`, and return the number of files."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                with new_file(folder, name) as stream:
+                    stream.write(content.as_buffer())
+            yield batch.select(["name"])
+
+    Files(files.sparkSession, folder).make_folder(folder)
+    return files.select("name", "content").mapInArrow(write, "name string").count()
