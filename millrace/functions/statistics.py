@@ -14,17 +14,30 @@ def product(value: Column) -> Column:
 def sample_skew(value: Column) -> Column:
     """Bias-corrected skewness: null below three values, 0 if all are equal."""
     n = F.count(value).cast("double")
-    corrected = F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)
+    corrected = _at_safe_scale(F.skewness, value) * F.sqrt(n * (n - 1)) / (n - 2)
     return F.when(n >= 3, F.when(F.min(value) == F.max(value), 0.0).otherwise(corrected))
 
 
 def sample_kurtosis(value: Column) -> Column:
     """Bias-corrected excess kurtosis: null below four values, 0 if all are equal."""
     n = F.count(value).cast("double")
-    corrected = ((n + 1) * F.kurtosis(value) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    corrected = ((n + 1) * _at_safe_scale(F.kurtosis, value) + 6) * (n - 1) / ((n - 2) * (n - 3))
     return F.when(n >= 4, F.when(F.min(value) == F.max(value), 0.0).otherwise(corrected))
 
 
+def _at_safe_scale(shape: Callable[[Column], Column], value: Column) -> Column:
+    """Compute a statistic that is the same at any scale on values of moderate size.
+
+    Spark divides by a power of the variance, which overflows for huge values and fails for tiny ones.
+    """
+
+    def scaled_by(factor: float) -> Column:
+        return shape(F.when(F.abs(value * factor) < 1e-30, 0.0).otherwise(value * factor))
+
+    size = F.max(F.abs(value))
+    return F.when(size > 1e40, scaled_by(2.0**-200)).when(size < 1e-20, scaled_by(2.0**200)).otherwise(scaled_by(1.0))
+
+
 def first_known(value: Column, position: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), position))
 

@@ -53,5 +53,10 @@ def merge_waiting(envelopes: DataFrame, period: int) -> DataFrame:
 
 def _members(metadata: Column) -> Column:
     """The (key, value) pairs of a JSON object with values as JSON text; none for anything else."""
-    members = F.transform_values(J.as_object(F.try_parse_json(metadata)), lambda _, value: F.to_json(value))
-    return F.coalesce(F.map_entries(members), F.array())
+    parsed, unquoted = J.as_object(F.try_parse_json(metadata)), F.from_json(metadata, "map<string, string>")
+
+    def json_text(_: Column, value: Column, text: Column) -> Column:
+        # The variant knows which values are strings, but would turn 2.0 into 2.
+        return F.when(text.isNull() | J.as_string(value).isNotNull(), F.to_json(value)).otherwise(text)
+
+    return F.coalesce(F.map_entries(F.map_zip_with(parsed, unquoted, json_text)), F.array())

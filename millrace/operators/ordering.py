@@ -18,8 +18,9 @@ from millrace.functions import statistics
 from millrace.readings import sort_key
 from millrace.session import materialize, shuffle_partitions
 
+# The number of rows above which a series is too long. By default, that of an average shuffle partition.
 LONG_SERIES_SETTING = "spark.millrace.longSeriesRows"
-DEFAULT_LONG_SERIES_ROWS = 50_000
+SHORTEST_LONG_SERIES = 50_000
 SAMPLED_ROWS_PER_LONG_SERIES = 200
 CUTS_PER_PARTITION = 16
 # Bounds both tables that are broadcast: the cut points, and the slice summaries (at most twice as many).
@@ -137,11 +138,11 @@ class Ordering:
 
     def _draw_cuts(self, rows: DataFrame) -> DataFrame | None:
         spark = rows.sparkSession
-        long_series = int(spark.conf.get(LONG_SERIES_SETTING, str(DEFAULT_LONG_SERIES_ROWS)))
-        rate = min(1.0, SAMPLED_ROWS_PER_LONG_SERIES / max(long_series, 1))
+        limit = spark.conf.get(LONG_SERIES_SETTING, None)
+        rate = min(1.0, SAMPLED_ROWS_PER_LONG_SERIES / int(limit or SHORTEST_LONG_SERIES))
         lengths = rows.select(*self.keys).sample(rate, seed=0).groupBy(*self.keys).count()
         n_rows, longest = lengths.agg(F.sum("count") / rate, F.max("count") / rate).first()
-        if not n_rows or longest <= max(long_series, n_rows / shuffle_partitions(spark)):
+        if not n_rows or longest <= int(limit or max(SHORTEST_LONG_SERIES, n_rows / shuffle_partitions(spark))):
             return None
         points = (
             rows.select(*self.keys, sort_key(self.order).alias("_cut"))

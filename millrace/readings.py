@@ -57,9 +57,11 @@ def with_value(
 
     Rows for which `unless` holds stay as they are.
     """
-    columns = {"value": value, "value_raw": value.cast("string") if text is None else text}
+    # Computed ahead, because a lambda in `text` could otherwise see the replaced value as a lateral alias.
+    replacement = F.struct(value.alias("value"), (value.cast("string") if text is None else text).alias("text"))
+    columns = {"value": F.col("_replacement.value"), "value_raw": F.col("_replacement.text")}
     if "sent_json" in readings.columns:
         columns["sent_json"] = F.lit(None).cast("string")
     if unless is not None:
         columns = {name: F.when(unless, F.col(name)).otherwise(new) for name, new in columns.items()}
-    return readings.withColumns(columns)
+    return readings.withColumn("_replacement", replacement).withColumns(columns).drop("_replacement")
