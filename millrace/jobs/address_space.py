@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.jobs.ingest import DISCOVERY
 from millrace.operators import hierarchy
 from millrace.operators.hierarchy import NODE
-from millrace.plans.steps import Settings
+from millrace.config import Settings
 from millrace.sources import landed, opcua
 
 

@@ -13,7 +13,7 @@ from millrace.operators import distortion
 from millrace.operators.anonymize import anonymize, anonymize_by_time
 from millrace.operators.mask_policy import MaskPolicy
 from millrace.operators.messages import hide
-from millrace.plans.steps import Settings
+from millrace.config import Settings
 from millrace.readings import SERIES, numeric
 from millrace.sinks.envelopes import data_text, envelope_text
 from millrace.sinks.history import store_history

@@ -8,9 +8,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace import config
 from millrace.operators.custom import apply_per_series
-from millrace.plans.steps import Settings, Step
-from millrace.readings import SERIES, numeric
+from millrace.config import Settings
+from millrace.plans.steps import Step
+from millrace.readings import SERIES, bare, numeric
+from millrace.plans.flow import Flow
+from millrace.sinks.workspace import Workspace
 from millrace.sources import landed
+from millrace.streaming.components import drain
+from millrace.streaming.state import State
 
 
 def keep_notable_changes(chunk: pa.RecordBatch, state: list | None, band: float) -> tuple[pa.RecordBatch, list]:
@@ -28,18 +33,27 @@ def keep_notable_changes(chunk: pa.RecordBatch, state: list | None, band: float)
     return output, [last_kept, n_skipped]
 
 
-def deadband(readings: DataFrame, band: float) -> DataFrame:
+def deadband(readings: DataFrame, band: float, state: State | None = None) -> DataFrame:
     """The notable samples, each with the number of samples `skipped` before it."""
     schema = StructType([*readings.schema, StructField("skipped", LongType())])
-    return apply_per_series(numeric(readings), partial(keep_notable_changes, band=band), schema)
+    return apply_per_series(numeric(readings), partial(keep_notable_changes, band=band), schema, state)
 
 
 def deadband_step(settings: Settings) -> Step:
     """The filter as a flow step: pass `custom_steps={"deadband": deadband_step}` to `Flow.from_config`."""
     band = config.real(*config.require(settings, "band"), "band")
-    return lambda readings, _: deadband(readings, band)
+    return lambda readings, out: deadband(bare(readings), band, out.state)
 
 
 def custom_step_deadband(spark: SparkSession, data_dir: str, band: float = 1.0) -> DataFrame:
     """Forward only the samples whose value has changed notably."""
     return deadband(landed.readings(spark, data_dir).select("seq", *SERIES, "ts", "value"), band)
+
+
+def stream_deadband(spark: SparkSession, data_dir: str, out_dir: str | None = None, band: float = 1.0) -> DataFrame:
+    """The same filter as a step of a streaming flow, in arrival order and remembering each series across restarts."""
+    steps = [{"name": "deadband", "config": {"band": band}}, {"name": "store", "config": {"table": "notable"}}]
+    flow = Flow.from_config({"name": "deadband", "input": "readings", "steps": steps}, {"deadband": deadband_step})
+    workspace = Workspace(spark, out_dir)
+    drain(workspace, flow.on_landed_stream(spark, data_dir))
+    return workspace.table("notable").read().select("seq", *SERIES, "ts", "value", "skipped")

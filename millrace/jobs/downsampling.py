@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.statistics import METHODS
 from millrace.functions.times import DAY, HOUR, MINUTE, SECOND
-from millrace.operators import rollups, windows
+from millrace.operators import large_groups, rollups, windows
 from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by_count, downsample_by_time
 from millrace.operators.ordering import Ordering
 from millrace.operators.policies import resolve_entries
 from millrace.operators.relational import union_all
-from millrace.plans.steps import Settings
+from millrace.config import Settings
 from millrace.readings import SERIES, sort_key, time_order
 from millrace.sinks.workspace import Workspace
 from millrace.sources import landed
@@ -20,6 +20,7 @@ TIME_POLICY = {
     "vibration": {"method": "median", "window_size": "5s"},
     "pressure": {"method": "last", "window_size": "10s"},
 }
+QUARTER_HOUR_POLICY = {"default": ["mean", "900s"], "vibration": ["max", "900s"], "running": ["sum", "900s"]}
 COUNT_POLICY = {"default": ["mean", 5], "vibration": ["median", 5], "pressure": ["last", 5]}
 
 # Output columns with the method that computes each.
@@ -60,11 +61,19 @@ def policy_downsample(spark: SparkSession, data_dir: str, out_dir: str | None =
     return downsample_by_time(landed.readings(spark, data_dir), policy).select(*SERIES, "seq", "ts", "value")
 
 
+def clock_downsample(spark: SparkSession, data_dir: str, policy: Settings = QUARTER_HOUR_POLICY) -> DataFrame:
+    """Put all series on one gapless grid of the UTC clock, open windows included, so that they can be compared."""
+    readings, policy = landed.readings(spark, data_dir), TimePolicy.from_config(policy)
+    summary = downsample_by_time(readings, policy, origin=windows.EPOCH, include_open=True, fill_empty=True)
+    return summary.select(*SERIES, F.col("ts").alias("window_start"), "n", "value")
+
+
 def window_methods(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Every window statistic side by side, the open last window included, to help choose a method."""
     rows = windows.with_time_windows(landed.readings(spark, data_dir), seconds * SECOND)
-    position = sort_key(time_order(rows))
-    measures = (METHODS[method](F.col("value"), position).alias(name) for name, method in WINDOW_STATISTICS.items())
+    rows, aggregates = large_groups.prepare(rows, [*SERIES, "window_no"], WINDOW_STATISTICS.values())
+    value, position = F.col("value"), sort_key(time_order(rows))
+    measures = (aggregates[method](value, position).alias(name) for name, method in WINDOW_STATISTICS.items())
     grouped = rows.groupBy(windows.window_start().alias("window_start"), *SERIES)
     return grouped.agg(*measures).select(*SERIES, "window_start", *WINDOW_STATISTICS)
 
@@ -90,6 +99,12 @@ def count_window(spark: SparkSession, data_dir: str, policy: Settings = COUNT_PO
     return summary.select(*SERIES, F.col("seq").alias("block_no"), "ts", "value")
 
 
+def policy_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downsample the whole fleet by sample count as the policy table says. `n` counts the samples behind a row."""
+    policy = CountPolicy.from_table(landed.read(spark, data_dir, "sensor_policies"))
+    return downsample_by_count(landed.readings(spark, data_dir), policy).select(*SERIES, "seq", "ts", "n", "value")
+
+
 def window_features(spark: SparkSession, data_dir: str, block_size: int = 10) -> DataFrame:
     """The mean, spread and kurtosis of each full block, so that features instead of samples leave the plant."""
     blocks = windows.full_blocks(windows.numbered(landed.readings(spark, data_dir)), block_size)

@@ -44,6 +44,22 @@ WHERE origin + (window_no + 1) * width < horizon
 GROUP BY device_id, sensor, window_no, origin, width, method_name
 """
 
+QUARTER_HOURS = f"""
+WITH {SAMPLES},
+placed AS (SELECT device_id, sensor, seq, value, time_bucket(INTERVAL 15 MINUTE, ts) AS window_start FROM samples),
+grid AS (
+    SELECT device_id, sensor,
+           unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start
+    FROM placed
+    GROUP BY device_id, sensor
+)
+SELECT device_id, sensor, window_start, count(seq) AS n,
+       CASE sensor WHEN 'vibration' THEN max(value) WHEN 'running' THEN coalesce(sum(value), 0)
+            ELSE avg(value) END AS value
+FROM grid LEFT JOIN placed USING (device_id, sensor, window_start)
+GROUP BY device_id, sensor, window_start
+"""
+
 WINDOW_STATISTICS = f"""
 WITH {SAMPLES},
 placed AS (SELECT *, us - (us - origin) % 10000000 AS start FROM samples),
@@ -85,6 +101,28 @@ GROUP BY device_id, sensor, block_no
 HAVING count(*) = 5
 """
 
+BLOCKS_BY_POLICY = f"""
+WITH {SAMPLES},
+entries AS (FROM sensor_policies WHERE component = 'count_aggregator'),
+governed AS (
+    SELECT s.*, e.method_name,
+           CASE WHEN regexp_full_match(e.window_size, '[0-9]{{1,9}}') THEN e.window_size::BIGINT END AS size
+    FROM samples s
+    JOIN entries e ON e.sensor = CASE WHEN s.sensor IN (SELECT sensor FROM entries) THEN s.sensor ELSE 'default' END
+)
+SELECT device_id, sensor, seq, ts, 1 AS n, value FROM governed WHERE coalesce(method_name, '') IN ('', 'None')
+UNION ALL
+SELECT device_id, sensor, (row_no - 1) // size AS block_no, max(ts), count(*),
+       CASE method_name
+           WHEN 'mean' THEN avg(value) WHEN 'median' THEN median(value)
+           WHEN 'first' THEN first(value ORDER BY row_no) WHEN 'last' THEN last(value ORDER BY row_no)
+           WHEN 'sum' THEN coalesce(sum(value), 0) WHEN 'min' THEN min(value) ELSE max(value) END
+FROM governed
+WHERE size > 0 AND method_name IN ('mean', 'median', 'first', 'last', 'sum', 'min', 'max')
+GROUP BY device_id, sensor, block_no, size, method_name
+HAVING count(*) = size
+"""
+
 BLOCK_FEATURES = f"""
 WITH {SAMPLES},
 centred AS (

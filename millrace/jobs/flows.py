@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace import config, rejects
+from millrace import rejects
 from millrace.functions import json_values as J
 from millrace.functions.text import join_sorted
 from millrace.functions.times import MINUTE
@@ -11,7 +11,7 @@ from millrace.jobs.anonymization import FROM_3_TO_7, HIDE, UNCHANGED
 from millrace.operators.messages import merge_waiting
 from millrace.plans import producers
 from millrace.plans.flow import Flow
-from millrace.plans.steps import Settings
+from millrace.config import Settings
 from millrace.readings import SERIES
 from millrace.sinks import envelopes as encoding
 from millrace.sinks import points, webhook
@@ -64,34 +64,17 @@ MQTT_STAGES = {
 }
 
 
-def run_flow(spark: SparkSession, data_dir: str, workspace: Workspace, settings: Settings, live: bool = False) -> None:
-    """Run a configured flow over the landed table that its `input` names: `envelopes`, the default, or `readings`.
-
-    With `live`, the table is read as a stream, and a later call continues with the files that came since.
-    """
-    flow = Flow.from_config(settings)
-    table = config.one_of(settings.get("input", "envelopes"), ("envelopes", "readings"), "input")
-    if table == "readings":
-        rows = (landed.reading_stream if live else landed.readings)(spark, data_dir)
-    else:
-        rows = envelopes.decode((messages.stream if live else messages.read)(spark, data_dir, table))
-    if live:
-        drain(workspace, flow.on_stream(rows))
-    else:
-        flow.run(rows, workspace.output(flow.name, landed.paths(data_dir, table), settings))
-
-
 def flow_from_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A configured flow that anonymises, downsamples by count, stores the blocks and posts them to a webhook."""
     workspace = Workspace(spark, out_dir)
-    run_flow(spark, data_dir, workspace, SHARE_BLOCKS)
+    Flow.from_config(SHARE_BLOCKS).run_on_landed(data_dir, workspace)
     return workspace.table("blocks").read().select(*SERIES, F.col("seq").alias("block_no"), "ts", "value")
 
 
 def flow_raw_and_downsampled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store raw samples, downsample the same samples, and store the result under a second measurement."""
     workspace = Workspace(spark, out_dir)
-    run_flow(spark, data_dir, workspace, RAW_AND_DOWNSAMPLED)
+    Flow.from_config(RAW_AND_DOWNSAMPLED).run_on_landed(data_dir, workspace)
     stored = points.point_store(workspace).read()
     return stored.select("measurement", "device_id", F.col("field").alias("sensor"), "ts", "value")
 

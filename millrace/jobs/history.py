@@ -59,7 +59,7 @@ def unify_protocols(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Load all protocols into one readings table, and report what each contributed per day."""
     workspace = Workspace(spark, out_dir)
     sources = unify.all_sources(opcua.Discovery.from_config(DISCOVERY), CSV_LAYOUT)
-    side_by_side(spark, [partial(source.load, workspace, data_dir) for source in sources])
+    side_by_side(spark, *(partial(source.load, workspace, data_dir) for source in sources))
     series = (
         workspace.table(unify.TABLE)
         .read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace import rejects
 from millrace.functions.times import MINUTE, floor_time
-from millrace.plans.steps import Settings
+from millrace.config import Settings
 from millrace.sinks import envelopes as encoding
 from millrace.sinks.workspace import Workspace
 from millrace.sources import envelopes, landed, messages, vendor_json
@@ -39,7 +39,8 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store good samples and rejects apart, and list the rejects. A whole message has sensor '' and position -1."""
     out = Workspace(spark, out_dir).output("envelopes", landed.paths(data_dir, "envelopes"))
-    out.store("samples", out.accept(envelopes.decode(messages.read(spark, data_dir, "envelopes"))))
+    checked = envelopes.decode(messages.read(spark, data_dir, "envelopes"), whole_payloads=True)
+    out.store("samples", out.accept(checked))
     quarantined = out.workspace.quarantine().read_load(out.load).fillna({"sensor": "", "pos": -1})
     return quarantined.select(F.col("seq").alias("msg_id"), "sensor", "pos", "topic", "reason")
 

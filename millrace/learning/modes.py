@@ -20,7 +20,7 @@ def learn_centres(points: DataFrame, columns: Sequence[str], k: int, starts: int
         return []
     features = points.select(array_to_vector(F.array(*columns)).alias("features"))
     runs = [partial(KMeans(k=k, seed=seed).fit, features) for seed in range(starts)]
-    best = min(side_by_side(points.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(points.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
     return sorted({tuple(centre.tolist()) for centre in best.clusterCenters()})
 
 

@@ -1,4 +1,4 @@
-"""Running user code over each series in time order.
+"""Running user code over each series in order.
 
 A step is a function `step(chunk, state) -> (output, state)`. It gets a series as consecutive Arrow record
 batches, so memory does not grow with the series. The state is None at first and must be plain JSON data.
@@ -11,7 +11,8 @@ equals that of one sequential run, provided that the step is deterministic and h
 
 import json
 from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby, pairwise
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -22,46 +23,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.ordering import SLICE, Ordering
-from millrace.operators.relational import as_lookup
-from millrace.readings import SERIES, time_order
+from millrace.operators.relational import as_lookup, latest_per_key, union_all
+from millrace.readings import SERIES, arrival_order, time_order
+from millrace.streaming.state import State
 
 SeriesStep = Callable[[pa.RecordBatch, Any], tuple[pa.RecordBatch, Any]]
-# (device_id, sensor, slice). `ordering.MAX_CUTS` bounds the number of slices of series that are cut.
+# (device_id, sensor, slice). `ordering.MAX_CUTS` bounds the number of slices of the series that are cut.
 SliceKey = tuple[str, str, int]
 
 _KEY = [*SERIES, SLICE]
+_KEY_SCHEMA = f"device_id string, sensor string, {SLICE} int"
+_STATE = "_state"
+_STEP_STATES = "step_states"
 _MAX_CHECKS = 3
 
 
-def apply_per_series(readings: DataFrame, step: SeriesStep, schema: StructType | str) -> DataFrame:
-    """The outputs of `step`, which have the given schema, over all series."""
-    ordering = Ordering(readings, SERIES, time_order(readings))
-    rows, starts = ordering.sliced(readings), {}
+def apply_per_series(
+    readings: DataFrame, step: SeriesStep, schema: StructType | str, state: State | None = None
+) -> DataFrame:
+    """The outputs of `step`, which have the given schema, over all series in time order.
+
+    In a stream, pass the micro-batch's `state`. Samples then come in arrival order, and each series
+    continues where the previous batch left it.
+    """
+    runner = _Runner(step, arrival_order(readings) if state else time_order(readings))
+    carried = state and state.load(_STEP_STATES)
+    ordering = Ordering(readings, SERIES, runner.order)
+    if carried is None:
+        readings = readings.withColumn(_STATE, F.lit(None).cast("string"))
+    else:
+        readings = readings.join(as_lookup(carried), list(SERIES), "left").select(*readings.columns, _STATE)
+
+    rows = ordering.sliced(readings)
     if ordering.is_sliced:
-        slices, starts = _verified_starts(ordering.sliced(readings, cut_series_only=True), step)
-        rows = _join_slices(rows, slices, starts)
+        slices, runner = _with_verified_starts(runner, ordering.sliced(readings, cut_series_only=True))
+        rows = _join_slices(rows, slices, runner.starts)
+    if state:
+        ends = union_all(part for part in (runner.end_states(rows), carried) if part is not None)
+        state.save(_STEP_STATES, latest_per_key(ends, SERIES, [SLICE]).drop(SLICE))
+    return runner.outputs(rows, schema)
+
+
+@dataclass(frozen=True)
+class _Runner:
+    """Runs a step over sliced rows. A slice begins in its state in `starts`, or else in the series' own."""
+
+    step: SeriesStep
+    order: list[str]
+    starts: Mapping[SliceKey, str] = field(default_factory=dict)
+
+    def outputs(self, rows: DataFrame, schema: StructType | str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (output for _, output, _ in self._run(batches) if output.num_rows)
+
+        return self._in_order(rows).mapInArrow(run, schema)
+
+    def end_states(self, rows: DataFrame) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ends = {key: (*key, json.dumps(state, sort_keys=True)) for key, _, state in self._run(batches)}
+            schema = pa.schema(zip([*_KEY, _STATE], (pa.string(), pa.string(), pa.int32(), pa.string())))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, end)) for end in ends.values()], schema)
+
+        return self._in_order(rows).mapInArrow(run, f"{_KEY_SCHEMA}, {_STATE} string")
 
-    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (output for _, output, _ in _run(batches, step, starts) if output.num_rows)
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*_KEY).sortWithinPartitions(*SERIES, *self.order)
 
-    return _in_order(rows).mapInArrow(outputs, schema)
+    def _run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SliceKey, pa.RecordBatch, Any]]:
+        current, state = None, None
+        for batch in batches:
+            keys, samples = batch.select(_KEY).columns, batch.drop_columns([SLICE, _STATE])
+            for start, stop in _runs_of_equal_keys(keys):
+                key = tuple(column[start].as_py() for column in keys)
+                if key != current:
+                    current, state = key, json.loads(self.starts.get(key) or batch[_STATE][start].as_py() or "null")
+                output, state = self.step(samples.slice(start, stop - start), state)
+                yield key, output, state
 
 
-def _verified_starts(rows: DataFrame, step: SeriesStep) -> tuple[list[SliceKey], dict[SliceKey, str]]:
-    """All slices, and the true starting state of those that can run on their own."""
-    ends = _end_states(rows, step, {})
-    slices = sorted(ends)
-    starts = {later: ends[earlier] for earlier, later in _neighbours(slices)}
+def _with_verified_starts(runner: _Runner, rows: DataFrame) -> tuple[list[SliceKey], _Runner]:
+    """All slices of `rows`, and a runner that knows the true start of those that can run on their own."""
+
+    def ends_of(sliced: DataFrame) -> dict[SliceKey, str]:
+        return dict(sorted((tuple(key), state) for *key, state in runner.end_states(sliced).collect()))
+
+    ends = ends_of(rows)
+    slices = list(ends)
+    runner = replace(runner, starts={later: ends[earlier] for earlier, later in _neighbours(slices)})
     for checks_left in reversed(range(_MAX_CHECKS)):
-        ends = _end_states(_join_slices(rows, slices, starts), step, starts)
-        wrong = {later for earlier, later in _neighbours(sorted(ends)) if starts[later] != ends[earlier]}
+        ends = ends_of(_join_slices(rows, slices, runner.starts))
+        wrong = {later for earlier, later in _neighbours(list(ends)) if runner.starts[later] != ends[earlier]}
         if not wrong:
             break
         if not checks_left:
             first_wrong = {key[:2]: key for key in sorted(wrong, reverse=True)}
-            wrong = {key for key in starts if key[:2] in first_wrong and key >= first_wrong[key[:2]]}
-        starts = {key: state for key, state in starts.items() if key not in wrong}
-    return slices, starts
+            wrong = {key for key in runner.starts if key[:2] in first_wrong and key >= first_wrong[key[:2]]}
+        runner = replace(runner, starts={key: state for key, state in runner.starts.items() if key not in wrong})
+    return slices, runner
 
 
 def _neighbours(slices: list[SliceKey]) -> list[tuple[SliceKey, SliceKey]]:
@@ -69,46 +127,16 @@ def _neighbours(slices: list[SliceKey]) -> list[tuple[SliceKey, SliceKey]]:
 
 
 def _join_slices(rows: DataFrame, slices: list[SliceKey], starts: Mapping[SliceKey, str]) -> DataFrame:
-    """Renumber each slice that has no starting state as the slice before it."""
-    renumbered = []
-    for _, keys in groupby(slices, key=lambda key: key[:2]):
-        leader = None
-        for key in keys:
-            if leader is None or key in starts:
-                leader = key
-            else:
-                renumbered.append((*key, leader[2]))
-    if not renumbered:
+    """Give each slice that has no start of its own the number of the slice before it."""
+    leaders = {}
+    for earlier, later in _neighbours(slices):
+        if later not in starts:
+            leaders[later] = leaders.get(earlier, earlier[2])
+    if not leaders:
         return rows
-    table = rows.sparkSession.createDataFrame(renumbered, f"device_id string, sensor string, {SLICE} int, _leader int")
-    return rows.join(as_lookup(table), _KEY, "left").withColumn(SLICE, F.coalesce("_leader", SLICE)).select(*rows.columns)
-
-
-def _end_states(rows: DataFrame, step: SeriesStep, starts: Mapping[SliceKey, str]) -> dict[SliceKey, str]:
-    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        final = {key: json.dumps(state, sort_keys=True) for key, _, state in _run(batches, step, starts)}
-        yield pa.record_batch({"end": pa.array([json.dumps(item) for item in final.items()], pa.string())})
-
-    found = (json.loads(row.end) for row in _in_order(rows).mapInArrow(ends, "end string").collect())
-    return {tuple(key): state for key, state in found}
-
-
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_KEY).sortWithinPartitions(*SERIES, *time_order(rows))
-
-
-def _run(
-    batches: Iterator[pa.RecordBatch], step: SeriesStep, starts: Mapping[SliceKey, str]
-) -> Iterator[tuple[SliceKey, pa.RecordBatch, Any]]:
-    current, state = None, None
-    for batch in batches:
-        keys, samples = batch.select(_KEY).columns, batch.drop_columns([SLICE])
-        for start, stop in _runs_of_equal_keys(keys):
-            key = tuple(column[start].as_py() for column in keys)
-            if key != current:
-                current, state = key, json.loads(starts.get(key, "null"))
-            output, state = step(samples.slice(start, stop - start), state)
-            yield key, output, state
+    renumbered = [(*key, leader) for key, leader in leaders.items()]
+    table = as_lookup(rows.sparkSession.createDataFrame(renumbered, f"{_KEY_SCHEMA}, _leader int"))
+    return rows.join(table, _KEY, "left").withColumn(SLICE, F.coalesce("_leader", SLICE)).select(*rows.columns)
 
 
 def _runs_of_equal_keys(keys: list[pa.Array]) -> Iterator[tuple[int, int]]:

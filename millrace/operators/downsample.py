@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace import config
 from millrace.functions.statistics import METHODS, Aggregate
-from millrace.operators import windows
+from millrace.operators import large_groups, windows
 from millrace.operators.ordering import Ordering
 from millrace.operators.policies import PASS, PASS_THROUGH_NAMES, WITHHOLD, SensorPolicy, entry
 from millrace.operators.relational import union_all
@@ -108,19 +108,27 @@ def downsample_by_count(readings: DataFrame, policy: CountPolicy) -> DataFrame:
 
 def summarize_windows(windowed: DataFrame, policy: TimePolicy) -> DataFrame:
     """Aggregate samples that carry their policy entry, grid and `window_no`."""
-    position = sort_key(time_order(windowed))
-    groups = windowed.withColumn("method", entry("method")).groupBy(*SERIES, "window_no", "method", *windows.GRID)
-    return groups.agg(*_measures(policy, METHODS, position)).withColumn("ts", windows.window_start())
+
+    def summarize(methods: list[str]) -> DataFrame:
+        rows = windowed.where(policy.uses(methods)).withColumn("method", entry("method"))
+        rows, aggregates = large_groups.prepare(rows, [*SERIES, "window_no"], methods)
+        # With the time as first key, sort-based aggregation decides most comparisons without reading any text.
+        groups = rows.groupBy(windows.window_start().alias("ts"), *SERIES, "window_no", "method", *windows.GRID)
+        return groups.agg(*_measures(methods, aggregates, sort_key(time_order(rows))))
+
+    return union_all(summarize(methods) for methods in _by_cost(policy.aggregates))
 
 
 def summarize_blocks(numbered: DataFrame, policy: CountPolicy) -> DataFrame:
     """Aggregate the full blocks of samples that carry `row_no` and `n_rows`."""
     blocks = windows.full_blocks(policy.attach(numbered), entry("size")).withColumn("method", entry("method"))
-    return (
-        blocks.groupBy(*SERIES, "block_no", "method")
-        .agg(F.max_by("ts", "row_no").alias("ts"), *_measures(policy, BLOCK_METHODS, F.col("row_no")))
-        .withColumnRenamed("block_no", "seq")
+    summaries = (
+        blocks.where(policy.uses(methods))
+        .groupBy(*SERIES, "block_no", "method")
+        .agg(F.max_by("ts", "row_no").alias("ts"), *_measures(methods, BLOCK_METHODS, F.col("row_no")))
+        for methods in _by_cost(policy.aggregates)
     )
+    return union_all(summaries).withColumnRenamed("block_no", "seq")
 
 
 def with_passed_samples(summary: DataFrame, readings: DataFrame, policy: DownsamplePolicy) -> DataFrame:
@@ -131,11 +139,18 @@ def with_passed_samples(summary: DataFrame, readings: DataFrame, policy: Downsam
     return union_all([result, bare(readings.where(policy.uses([PASS]))).withColumn("n", F.lit(1))])
 
 
-def _measures(policy: DownsamplePolicy, methods: Mapping[str, Aggregate], position: Column) -> list[Column]:
-    """Only the aggregates that the policy names are computed, and each sees only its own sensors' values."""
+def _by_cost(methods: list[str]) -> list[list[str]]:
+    """Set apart the methods that rule out hash aggregation, so that only their sensors pay for a sort."""
+    costly = [method for method in methods if method in ("first", "last", *large_groups.HOLD_ALL_VALUES)]
+    cheap = [method for method in methods if method not in costly]
+    return [cheap, costly] if cheap and costly else [methods]
+
+
+def _measures(methods: list[str], aggregates: Mapping[str, Aggregate], position: Column) -> list[Column]:
+    """Only the named methods are computed, and each sees only its own sensors' values."""
     results = {
-        name: methods[name](F.when(F.col("method") == name, F.col("value")), position).cast("double")
-        for name in policy.aggregates
+        name: aggregates[name](F.when(F.col("method") == name, F.col("value")), position).cast("double")
+        for name in methods
     }
     return [
         F.count("*").alias("n"),

@@ -7,6 +7,7 @@ them, and corrects each slice by a summary of the slices around it. Any cut poin
 result; they only decide how evenly the work is spread.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -92,14 +93,17 @@ class Ordering:
 
     Creating one runs a pass over the key columns. `order` must be unique within a series, unless `ties`
     is set: then it is one whole-number column, and rows that are equal in it count as simultaneous.
+    A series of more than `longest` rows counts as long even where that is less than a task's fair share.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: bool = False):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: bool = False, longest: float = math.inf
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self._ties = ties
         self._max_cuts = min(2 * CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS)
-        self._cuts = self._draw_cuts(rows)
+        self._cuts = self._draw_cuts(rows, longest)
 
     @property
     def is_sliced(self) -> bool:
@@ -136,13 +140,14 @@ class Ordering:
             rows = rows.withColumn(SLICE, F.when(reached, ahead).otherwise(F.col(SLICE)))
         return rows.select(*columns)
 
-    def _draw_cuts(self, rows: DataFrame) -> DataFrame | None:
+    def _draw_cuts(self, rows: DataFrame, longest: float) -> DataFrame | None:
         spark = rows.sparkSession
         limit = spark.conf.get(LONG_SERIES_SETTING, None)
         rate = min(1.0, SAMPLED_ROWS_PER_LONG_SERIES / int(limit or SHORTEST_LONG_SERIES))
         lengths = rows.select(*self.keys).sample(rate, seed=0).groupBy(*self.keys).count()
-        n_rows, longest = lengths.agg(F.sum("count") / rate, F.max("count") / rate).first()
-        if not n_rows or longest <= int(limit or max(SHORTEST_LONG_SERIES, n_rows / shuffle_partitions(spark))):
+        n_rows, n_longest = (n or 0 for n in lengths.agg(F.sum("count") / rate, F.max("count") / rate).first())
+        fair_share = max(SHORTEST_LONG_SERIES, n_rows / shuffle_partitions(spark))
+        if n_longest <= int(limit or min(fair_share, longest)):
             return None
         points = (
             rows.select(*self.keys, sort_key(self.order).alias("_cut"))

@@ -1,6 +1,7 @@
 """Flows: a configured list of steps that readings pass through in order.
 
     {"name": "press-line",
+     "input": "envelopes",
      "steps": [{"name": "point_store", "config": {"measurement": "raw"}},
                {"name": "time_aggregator", "config": {"default": {"method": "mean", "window_size": "5s"}}},
                {"name": "point_store", "config": {"measurement": "downsampled"}}]}
@@ -8,19 +9,23 @@
 The same flow runs over stored data or, as a component, over a stream.
 """
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace import config
-from millrace.config import ConfigError
-from millrace.plans.steps import BUILT_IN, Settings, Step
+from millrace.config import ConfigError, Settings
+from millrace.plans.steps import BUILT_IN, Step
 from millrace.session import materialize
-from millrace.sinks.workspace import Output
+from millrace.sinks.workspace import Output, Workspace
+from millrace.sources import envelopes, landed, messages
 from millrace.streaming.components import Component
 
+INPUT_TABLES = ("envelopes", "readings")
+
 
 class StepFailed(RuntimeError):
     """A step raised the error that this one is chained to. Later steps have not run."""
@@ -29,22 +34,26 @@ class StepFailed(RuntimeError):
 @dataclass(frozen=True)
 class Flow:
     name: str
+    input_table: str
     steps: tuple[tuple[str, Step], ...]
+    settings: Settings
 
     @classmethod
     def from_config(
         cls, settings: Settings, custom_steps: Mapping[str, Callable[[Settings], Step]] | None = None
     ) -> Self:
         """Check the whole configuration. `custom_steps` adds step names in the form of `steps.BUILT_IN`."""
-        known = BUILT_IN | dict(custom_steps or {})
+        known = BUILT_IN | {config.folder_name(name, "a step name"): make for name, make in (custom_steps or {}).items()}
         steps = []
         for number, step in enumerate(config.items(*config.require(settings, "steps"), "steps"), start=1):
             try:
                 name, step_settings = config.require(step, "name", "config")
-                steps.append((config.folder_name(name, "name"), known[config.one_of(name, known, "step")](step_settings)))
+                steps.append((name, known[config.one_of(name, known, "step")](step_settings)))
             except ConfigError as error:
                 raise ConfigError(f"step {number}: {error}") from error
-        return cls(config.folder_name(settings.get("name", "flow").replace(" ", "-"), "name"), tuple(steps))
+        name = re.sub(r"\s+", "-", config.text(settings.get("name", "flow"), "name"))
+        input_table = config.one_of(settings.get("input", "envelopes"), INPUT_TABLES, "input")
+        return cls(config.folder_name(name, "name"), input_table, tuple(steps), settings)
 
     def run(self, rows: DataFrame, out: Output) -> DataFrame:
         """Pass readings through all steps and return what is left. Checked rows are first sorted out.
@@ -61,6 +70,20 @@ class Flow:
                 raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
         return readings
 
+    def run_on_landed(self, data_dir: str, workspace: Workspace) -> DataFrame:
+        """Run over the whole input table of a landing area."""
+        if self.input_table == "readings":
+            rows = landed.readings(workspace.spark, data_dir)
+        else:
+            rows = envelopes.decode(messages.read(workspace.spark, data_dir, self.input_table))
+        return self.run(rows, workspace.output(self.name, landed.paths(data_dir, self.input_table), self.settings))
+
     def on_stream(self, rows: DataFrame) -> Component:
         """The flow as a component over a stream of readings, checked or not."""
         return Component(self.name, rows, self.run)
+
+    def on_landed_stream(self, spark: SparkSession, data_dir: str) -> Component:
+        """The flow as a component over the input table of a landing area."""
+        if self.input_table == "readings":
+            return self.on_stream(landed.reading_stream(spark, data_dir))
+        return self.on_stream(envelopes.decode(messages.stream(spark, data_dir, self.input_table)))

@@ -5,7 +5,7 @@ output to the readings that go on. Sinks return their input, so one flow can sto
 A step runs its streaming form when its output has state.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import config
-from millrace.config import ConfigError
-from millrace.functions.times import floor_time
+from millrace.config import ConfigError, Settings
 from millrace.operators.anonymize import anonymize, anonymize_by_time
 from millrace.operators.billing import BillingPlan, bill, cost_readings
 from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by_count, downsample_by_time
@@ -28,7 +27,6 @@ from millrace.sinks.workspace import Output
 from millrace.streaming import billing as stream_billing
 from millrace.streaming import blocks, time_windows
 
-Settings = Mapping[str, Any]
 Step = Callable[[DataFrame, Output], DataFrame]
 
 
@@ -58,8 +56,8 @@ def time_aggregator(settings: Settings) -> Step:
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
         if out.state:
-            _refuse_on_stream(options, "origin", *switches)
-            return time_windows.downsample_batch(readings, policy, out)
+            _refuse_on_stream(options, *switches)
+            return time_windows.downsample_batch(readings, policy, out, origin)
         return downsample_by_time(bare(readings), policy, origin=origin, **switches)
 
     return step
@@ -97,7 +95,8 @@ def store(settings: Settings) -> Step:
 def point_store(settings: Settings) -> Step:
     """Upsert the readings that have a number as points of `measurement`; `tags` is one of `points.TAGGERS`."""
     measurement = config.text(*config.require(settings, "measurement"), "measurement")
-    tags = points.TAGGERS[config.one_of(settings.get("tags", "none"), points.TAGGERS, "kind of tags")]
+    kind = settings.get("tags") or settings.get("mapper") or "none"
+    tags = points.TAGGERS[config.one_of(kind, points.TAGGERS, "kind of tags")]
 
     def write(readings: DataFrame, out: Output) -> None:
         points.point_store(out.workspace).write(points.to_points(numeric(readings), measurement, tags()), out.load)
@@ -111,7 +110,7 @@ def document_store(settings: Settings) -> Step:
     period = config.duration_micros(settings.get("period", 60))
 
     def write(readings: DataFrame, out: Output) -> None:
-        packed = _packed(readings.withColumn("sensor", F.translate("sensor", ".", "-")), period)
+        packed = envelopes.pack_by_period(readings.withColumn("sensor", F.translate("sensor", ".", "-")), period)
         document = envelopes.envelope_text(F.col("metadata"), F.col("data"))
         out.store(collection, packed.select(F.col("id").alias("document_id"), document.alias("document")))
 
@@ -129,7 +128,7 @@ def post_to_webhook(settings: Settings) -> Step:
 
     def write(readings: DataFrame, out: Output) -> None:
         body = body_of(F.col("metadata"), F.col("data"))
-        bodies = _packed(readings, period).select(F.col("id").alias("delivery_id"), body.alias("body"))
+        bodies = envelopes.pack_by_period(readings, period).select(F.col("id").alias("delivery_id"), body.alias("body"))
         out.store("deliveries", webhook.deliver(bodies, sender_in(out.workspace.root)))
 
     return _sink(write)
@@ -197,10 +196,3 @@ def _origin(text: Any) -> datetime | None:
     except ValueError as error:
         raise ConfigError(f"origin must be 'first', 'epoch' or a time, got {text!r}") from error
     return origin if origin.tzinfo else origin.replace(tzinfo=timezone.utc)
-
-
-def _packed(readings: DataFrame, period: int) -> DataFrame:
-    """`metadata` and `data` per device and period, with an `id` that depends only on the content."""
-    packed = envelopes.pack(readings.withColumn("period", floor_time("ts", period)), ["device_id", "period", "metadata"])
-    packed = packed.withColumn("metadata", F.coalesce("metadata", envelopes.device_metadata()))
-    return packed.withColumn("id", F.md5(F.concat_ws("\n", "device_id", "metadata", "data")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions import json_values as J
 from millrace.functions.numbers import finite
+from millrace.functions.times import floor_time
+from millrace.operators.relational import as_lookup
 from millrace.readings import time_order
 
 _TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -100,6 +102,19 @@ def pack(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     ).drop("samples")
 
 
+def pack_by_period(readings: DataFrame, period: int, max_samples: int = 10_000) -> DataFrame:
+    """`metadata` and `data` per device and clock period, with an `id` that depends only on the content.
+
+    A period with more than `max_samples` is dealt out by hash into parts of about that size.
+    """
+    rows, key = readings.withColumn("period", floor_time("ts", period)), ["period", "device_id"]
+    crowded = rows.groupBy(*key).agg(F.ceil(F.count("*") / max_samples).alias("n_parts")).where("n_parts > 1")
+    part = F.pmod(F.xxhash64("sensor", *time_order(rows)), "n_parts")
+    packed = pack(rows.join(as_lookup(crowded), key, "left").withColumn("part", part), [*key, "part", "metadata"])
+    packed = packed.withColumn("metadata", F.coalesce("metadata", device_metadata()))
+    return packed.withColumn("id", F.md5(F.concat_ws("\n", "device_id", "part", "metadata", "data")))
+
+
 def _published_value(readings: DataFrame) -> Column:
     derived = value_text(F.col("value"), F.col("value_raw"))
     return F.coalesce("sent_json", derived) if "sent_json" in readings.columns else derived

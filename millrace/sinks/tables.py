@@ -96,8 +96,9 @@ class Table:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/{SCHEMA_FILE}")))
-        rows = self.spark.read.load([escape_glob(folder) for folder in folders], self._format, schema, basePath=self.path)
-        return rows.select(*schema.names, "load")
+        schema.add("load", "string")
+        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
+        return reader.load([escape_glob(folder) for folder in folders]).select(*schema.names)
 
 
 class KeyedTable(Table):
@@ -130,6 +131,7 @@ class KeyedTable(Table):
             rows = latest_per_key(rows, self._key, [*self._version, "load"])
         return rows.drop("load")
 
-    def compact(self, writer: str) -> None:
-        """Replace the loads of `writer`, who must not be writing meanwhile, by the table's current rows."""
-        super().write(self.read(), Load(writer, f"compacted-{time.time_ns()}", complete=True))
+    def compact(self, writer: str, beyond: int = 1) -> None:
+        """If `writer` has more than `beyond` loads, replace them by one. That writer must not write meanwhile."""
+        if len(self._folders(writer)) > beyond:
+            super().write(self.read(), Load(writer, f"compacted-{time.time_ns()}", complete=True))

@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
-from http.client import HTTPException
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -27,13 +26,9 @@ from millrace.sinks.task_files import new_file
 Post = Callable[[str, str], None]
 
 
-class DeliveryError(Exception):
-    """One body did not reach the receiver."""
-
-
 class Sender(Protocol):
     def connect(self) -> AbstractContextManager[Post]:
-        """Called once per task. Yields a function of (delivery id, body) that raises `DeliveryError` on failure."""
+        """Called once per task. Yields a function of (delivery id, body) that raises if the delivery fails."""
 
 
 @dataclass(frozen=True)
@@ -41,18 +36,16 @@ class HttpSender:
     """POSTs each body to `url`, with the delivery id in the `Idempotency-Key` header."""
 
     url: str
+    headers: tuple[tuple[str, str], ...] = (("Content-Type", "application/json"),)
     timeout_seconds: float = 10.0
 
     def connect(self) -> AbstractContextManager[Post]:
         return nullcontext(self._post)
 
     def _post(self, delivery_id: str, body: str) -> None:
-        headers = {"Content-Type": "application/json", "Idempotency-Key": delivery_id}
+        headers = dict(self.headers) | {"Idempotency-Key": delivery_id}
         request = urllib.request.Request(self.url, body.encode(), headers, method="POST")
-        try:
-            urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
-        except (OSError, HTTPException) as error:
-            raise DeliveryError(str(error)) from error
+        urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
 
 
 @dataclass(frozen=True)
@@ -116,7 +109,7 @@ def deliver(deliveries: DataFrame, sender: Sender) -> DataFrame:
         try:
             if body is not None:
                 post(delivery_id, body)
-        except (DeliveryError, OSError) as error:
+        except Exception as error:
             return repr(error)
         return None
 
@@ -128,3 +121,10 @@ def deliver(deliveries: DataFrame, sender: Sender) -> DataFrame:
                 yield batch.append_column("error", pa.array(errors, pa.string()))
 
     return deliveries.mapInArrow(send, StructType([*deliveries.schema, StructField("error", StringType())]))
+
+
+def undelivered(log: DataFrame) -> DataFrame:
+    """The deliveries in a log of `deliver` that no attempt has got through, ready to be delivered again."""
+    succeeded = log.where(F.col("error").isNull()).select("delivery_id")
+    failed = log.where(F.col("error").isNotNull()).select("delivery_id", "body").distinct()
+    return failed.join(succeeded, "delivery_id", "left_anti")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace import rejects
 from millrace.files import Files
-from millrace.session import materialize, new_work_dir
+from millrace.session import materialize, new_work_dir, side_by_side
 from millrace.sinks.tables import KeyedTable, Load, Table
 from millrace.sinks.topics import FolderTopic, KafkaTopic, Topic
 from millrace.streaming.state import State
@@ -96,8 +96,8 @@ class Output:
     def accept(self, checked: DataFrame) -> DataFrame:
         """Compute checked rows once, quarantine the bad ones, report the counts and return the good ones."""
         checked = materialize(checked)
-        self.quarantine(checked)
-        by_reason = dict(checked.groupBy("reason").count().collect())
+        count = checked.groupBy("reason").count().collect
+        by_reason = dict(side_by_side(checked.sparkSession, count, lambda: self.quarantine(checked))[0])
         n_accepted = by_reason.pop(None, 0)
         n_rejected = sum(by_reason.values())
         self.report({"received": n_accepted + n_rejected, "accepted": n_accepted, "rejected": n_rejected, **by_reason})

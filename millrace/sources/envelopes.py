@@ -34,10 +34,12 @@ def parse(messages: DataFrame) -> DataFrame:
     ).drop("document")
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
     """Checked readings: one row per list element, or a single reject for a message that has none.
 
     A bad element is rejected alone and keeps its place in `pos`. A value that is no number is no fault.
+    The reject holds just the element's time and value, as a long backlog message with a broken clock
+    would otherwise be repeated once per sample; `whole_payloads` keeps the message all the same.
     """
     parsed = parse(messages)
     fault = F.coalesce("fault", F.when(element_count(F.col("data")) == 0, "empty"))
@@ -56,6 +58,7 @@ def decode(messages: DataFrame) -> DataFrame:
         .when(sample["timestamp"].isNull() | sample["value"].isNull(), "missing_key")
         .when(F.col("ts").isNull(), "bad_timestamp")
     )
+    payload = F.col("payload") if whole_payloads else F.coalesce(F.to_json(sample), "payload")
     return elements.select(
         "device_id",
         "sensor",
@@ -67,7 +70,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.to_json(sample["value"]).alias("sent_json"),
         "metadata",
         "topic",
-        *rejects.verdict(reason, F.col("payload")),
+        *rejects.verdict(reason, payload),
     )
 
 

@@ -17,11 +17,12 @@ from millrace.operators.alignment import device_timeline, select_sensors
 from millrace.operators.billing import BillingPlan, billing_window
 from millrace.operators.metering import edge_samples, metered_rows
 from millrace.operators.ordering import Ordering, Reach, highest, lowest
-from millrace.operators.relational import union_all
+from millrace.operators.relational import as_lookup, union_all
 from millrace.readings import arrival_order, bare
-from millrace.session import materialize
+from millrace.session import materialize, side_by_side
 from millrace.sinks.envelopes import reading_text
 from millrace.sinks.workspace import Output
+from millrace.streaming.state import State
 
 SAMPLES = "samples"
 ACCOUNTS = "accounts"
@@ -34,18 +35,25 @@ def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output) -> DataFrame:
     """
     arrivals = select_sensors(bare(batch), plan.meter.sensors).withColumn("metadata", F.lit(None).cast("string"))
     placed = _place_arrivals(arrivals, out.state.load(SAMPLES), plan)
-    out.quarantine(placed.withColumn("payload", reading_text(placed)))
     timely = placed.where(F.col("reason").isNull())
-    out.state.save(SAMPLES, _samples_to_hold(timely, plan))
-
-    running = timely.where(F.col("origin").isNotNull())
-    timeline = device_timeline(running, plan.meter.sensors)
-    usage = billing.usage_by_window(metered_rows(running, plan.meter, timeline, carry=["origin"]), plan)
-    totals = materialize(billing.accumulate(_continue_accounts(usage, out.state.load(ACCOUNTS)), timeline, plan))
-    out.state.save(ACCOUNTS, _accounts(totals))
+    totals, *_ = side_by_side(
+        batch.sparkSession,
+        lambda: _advance_accounts(timely.where(F.col("origin").isNotNull()), plan, out.state),
+        lambda: out.state.save(SAMPLES, _samples_to_hold(timely, plan)),
+        lambda: out.quarantine(placed.withColumn("payload", reading_text(placed))),
+    )
     return billing.price_windows(totals, plan, first_window=F.col("first_unbilled"))
 
 
+def _advance_accounts(samples: DataFrame, plan: BillingPlan, state: State) -> DataFrame:
+    """The running totals of all windows that are not billed yet."""
+    timeline = device_timeline(samples, plan.meter.sensors)
+    usage = billing.usage_by_window(metered_rows(samples, plan.meter, timeline, carry=["origin"]), plan)
+    totals = materialize(billing.accumulate(_continue_accounts(usage, state.load(ACCOUNTS)), timeline, plan))
+    state.save(ACCOUNTS, _accounts(totals))
+    return totals
+
+
 def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPlan) -> DataFrame:
     """All samples with their device's `origin` and `latest_tick`, and a `reason` if they are late."""
     rows = arrivals.withColumns({"origin": F.lit(None).cast("bigint"), "is_new": F.lit(True)})
@@ -80,7 +88,7 @@ def _continue_accounts(usage: DataFrame, accounts: DataFrame | None) -> DataFram
     if accounts is None:
         return usage.withColumn("first_unbilled", F.lit(0).cast("bigint"))
     unbilled = (
-        usage.join(accounts.select("device_id", "first_unbilled"), "device_id", "left")
+        usage.join(as_lookup(accounts.select("device_id", "first_unbilled")), "device_id", "left")
         .fillna({"first_unbilled": 0})
         .where(F.col("window_no") >= F.col("first_unbilled"))
     )

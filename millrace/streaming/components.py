@@ -1,7 +1,7 @@
 """Components: named streams that can be started, stopped and restarted one by one."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -52,12 +52,25 @@ class Component:
 
 def drain(workspace: Workspace, *components: Component) -> None:
     """Run components side by side until each has processed the input that was waiting for it."""
+    with _running(workspace, components, every=None) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def keep_running(workspace: Workspace, every: str, *components: Component) -> None:
+    """Run components side by side, with a micro-batch `every` interval, until one of them ends."""
+    workspace.spark.streams.resetTerminated()
+    with _running(workspace, components, every):
+        workspace.spark.streams.awaitAnyTermination()
+
+
+@contextmanager
+def _running(workspace: Workspace, components: Sequence[Component], every: str | None) -> Iterator[list[StreamingQuery]]:
     queries = []
     try:
         for component in components:
-            queries.append(component.start(workspace))
-        for query in queries:
-            query.awaitTermination()
+            queries.append(component.start(workspace, every))
+        yield queries
     finally:
         for query in queries:
             query.stop()

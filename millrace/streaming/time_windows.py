@@ -5,6 +5,8 @@ other series closes it, and neither does the wall clock. The state is the sample
 always include the series' latest sample, so they can carry its grid too.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +16,26 @@ from millrace.operators.ordering import Ordering, Reach, highest, lowest
 from millrace.operators.policies import ENTRY, WITHHOLD, entry
 from millrace.operators.relational import union_all
 from millrace.readings import SERIES, arrival_order, bare
-from millrace.session import materialize
+from millrace.session import materialize, side_by_side
 from millrace.sinks.envelopes import reading_text
 from millrace.sinks.workspace import Output
 
 OPEN_SAMPLES = "open_samples"
 
 
-def place_arrivals(batch: DataFrame, held: DataFrame | None) -> DataFrame:
+def place_arrivals(batch: DataFrame, held: DataFrame | None, origin: datetime | None = None) -> DataFrame:
     """Put a micro-batch and the `held` samples on their grids. Both have each series' `width`.
 
     Adds the grid columns, `window_no`, `is_new`, `seen` (the latest time in the series' earlier messages)
     and, for late samples, the `reason`: `before_origin` or `window_closed`. Where the width has changed
-    since samples were held, the new grid starts where the closed windows end.
+    since samples were held, the new grid starts where the closed windows end. A grid through a
+    fixed `origin` has no first window, so nothing is before it.
     """
     rows = batch.withColumn("held_origin", F.lit(None).cast("bigint"))
     if held is not None:
         same_width = F.col("width") == F.col("held.width")
-        origin = F.when(same_width, F.col("held.origin")).otherwise(F.col("held.open_from"))
-        rows = union_all([rows, held.withColumn("held_origin", origin).drop("held")])
+        kept = F.when(same_width, F.col("held.origin")).otherwise(F.col("held.open_from"))
+        rows = union_all([rows, held.withColumn("held_origin", kept).drop("held")])
 
     at, is_new = F.unix_micros("ts"), F.col("held_origin").isNull()
     rows = Ordering(rows, SERIES, ["seq"], ties=True).scan(
@@ -43,14 +46,16 @@ def place_arrivals(batch: DataFrame, held: DataFrame | None) -> DataFrame:
         seen=highest(at, Reach.BEFORE),
         horizon=highest(at, Reach.WHOLE),
     )
+    anchor = F.col("first_arrival.at") if origin is None else F.unix_micros(F.lit(origin))
     rows = rows.withColumns(
         {
             "is_new": is_new,
-            "origin": F.coalesce("known_origin", "first_arrival.at"),
+            "origin": F.coalesce("known_origin", anchor),
             "seen": F.timestamp_micros(F.greatest("seen", "known_horizon")),
         }
     ).withColumn("window_no", windows.window_number())
-    reason = F.when(F.col("window_no") < 0, "before_origin").when(windows.window_end() < F.col("seen"), "window_closed")
+    is_early = F.lit(origin is None) & (F.col("window_no") < 0)
+    reason = F.when(is_early, "before_origin").when(windows.window_end() < F.col("seen"), "window_closed")
     rows = rows.withColumn("reason", F.when(F.col("is_new"), reason))
     return materialize(rows.drop("held_origin", "known_origin", "first_arrival", "known_horizon"))
 
@@ -61,7 +66,7 @@ def still_open(placed: DataFrame) -> DataFrame:
     return placed.where(F.col("reason").isNull() & ~windows.is_closed()).select(*bare(placed).columns, grid)
 
 
-def downsample_batch(batch: DataFrame, policy: TimePolicy, out: Output) -> DataFrame:
+def downsample_batch(batch: DataFrame, policy: TimePolicy, out: Output, origin: datetime | None = None) -> DataFrame:
     """The readings of the windows that this micro-batch closes. Late samples go to the quarantine.
 
     `seq` is the window's start in microseconds, so that later steps see windows arrive in time order.
@@ -72,13 +77,16 @@ def downsample_batch(batch: DataFrame, policy: TimePolicy, out: Output) -> DataF
     def with_width(rows: DataFrame) -> DataFrame:
         return policy.attach(rows.where(policy.uses(policy.aggregates))).withColumn("width", entry("size")).drop(ENTRY)
 
-    placed = place_arrivals(with_width(batch), None if held is None else with_width(held))
+    placed = place_arrivals(with_width(batch), None if held is None else with_width(held), origin)
     to_hold = [still_open(placed)]
     if held is not None:
         to_hold.append(held.where(policy.uses([WITHHOLD])))
         batch = union_all([batch, bare(held)])
-    out.state.save(OPEN_SAMPLES, union_all(to_hold))
-    out.quarantine(placed.withColumn("payload", reading_text(placed)))
+    side_by_side(
+        batch.sparkSession,
+        lambda: out.state.save(OPEN_SAMPLES, union_all(to_hold)),
+        lambda: out.quarantine(placed.withColumn("payload", reading_text(placed))),
+    )
 
     closed = placed.where(F.col("reason").isNull() & windows.is_closed())
     summary = summarize_windows(policy.attach(closed), policy).withColumn("seq", F.unix_micros("ts"))

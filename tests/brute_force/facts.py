@@ -66,16 +66,32 @@ def quality_yield(landing):
         yield {"machine_id": machine, "hour_start": hour, **counts, "yield_share": n["A"] / len(rows)}
 
 
+def _matching_rules(product):
+    """The status that each matching rule sets, the winning rule first."""
+    price = product["price"]
+    rules = [
+        ("unsaleable", "blocked", (price is not None and price <= 0) or product["status"] == "returned"),
+        ("spare", "stock", product["category"] == "spare"),
+        ("expensive", "review", price is not None and price > 500),
+    ]
+    return {name: status for name, status, matches in rules if matches}
+
+
 def product_rules(landing):
     for product in valid(landing, PRODUCT):
-        price = v.number(product["price"])
-        matches = {
-            "blocked": (price is not None and price <= 0) or product["status"] == "returned",
-            "stock": product["category"] == "spare",
-            "review": price is not None and price > 500,
-        }
+        price, fired = v.number(product["price"]), _matching_rules(product)
         yield v.pick(product, "msg_id", "product_id", "category", product_id="id") | {
-            "price": 0.9 * price if matches["stock"] and price is not None else price,
-            "status": next((status for status in matches if matches[status]), product["status"]),
-            "n_fired": sum(matches.values()),
+            "price": 0.9 * price if "spare" in fired and price is not None else price,
+            "status": next(iter(fired.values()), product["status"]),
+            "n_fired": len(fired),
         }
+
+
+def rule_fan_in(landing):
+    firings = Counter()
+    for workpiece in valid(landing, WORKPIECE):
+        rule = _grade(workpiece) and f"machine {workpiece['machine_id']}, grade {_grade(workpiece)}"
+        firings[workpiece["topic"], "graded-workpieces", rule] += 1
+    for product in valid(landing, PRODUCT):
+        firings.update(("products", "checked-products", rule) for rule in _matching_rules(product) or [None])
+    return [dict(zip(("input_topic", "output_topic", "rule"), key), n_facts=n) for key, n in firings.items()]

@@ -17,7 +17,15 @@ def numeric(landing):
 
 
 def custom_step_deadband(landing):
-    for series in v.by_series(numeric(landing)).values():
+    return _notable(numeric(landing))
+
+
+def stream_deadband(landing):
+    return _notable(sorted(numeric(landing), key=lambda row: row["seq"]))
+
+
+def _notable(rows):
+    for series in v.by_series(rows).values():
         kept = None
         for index, row in enumerate(series):
             if kept is None or abs(row["value"] - series[kept]["value"]) > 1:

@@ -46,7 +46,9 @@ def _readings():
         *series([1e70, 2e70, 3e70, 5e70] * 4 + [1e70, 0, 1e70], "huge", "edges"),
         *series([-30, -30.000001, 130, 130.000001, 0, 3, 7, 10, 10.000001, 50, 100, 200] * 2, "limits", "edges"),
         *series([" Open", "OPEN ", "", " ", None, "ÖPEN", "\topen", "open"], "door", "edges"),
-        *(reading(1, value, "vibration", "stuck clock") for value in range(23)),
+        *(reading(1, n * n % 1009 or None, "vibration", "stuck clock") for n in range(2500)),
+        reading(30, 1, "vibration", "stuck clock"),
+        *series([1e-70, 2e-70, 3e-70, 5e-70] * 3, "tiny", "edges"),
         *(reading(None, 1, "voltage_1", "no times") for _ in range(3)),
         *(reading(0, 1, f"year {ts.year}", "far", ts=ts) for ts in far_times),
         *(row for name in ("default", "Quantity", "", "a,b =c\r\nd\\") for row in series(range(12), name, "new\nline")),

@@ -2,9 +2,12 @@
 
 import json
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
+from tests.support.landing import offset
+
 # Columns that hold JSON text, in which spacing and member order are free.
 JSON_COLUMNS = ("payload", "body", "document")
 
@@ -13,6 +16,18 @@ def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 
 
+def timeline(readings, column="value"):
+    """By sensor, the (seconds after the start, value) of each reading in time order."""
+    result = {}
+    for row in sorted(rows_of(readings), key=lambda row: (row["ts"], row["seq"])):
+        result.setdefault(row["sensor"], []).append((offset(row["ts"]), row[column]))
+    return result
+
+
+def counts(rows, column):
+    return Counter(row[column] for row in rows_of(rows))
+
+
 def canonical_json(text):
     return None if text is None else json.dumps(json.loads(text), sort_keys=True)
 

@@ -101,3 +101,13 @@ def message(payload, topic="t", key="k"):
 
 def numbered(rows, column="seq", first=1):
     return [{column: number} | row for number, row in enumerate(rows, start=first)]
+
+
+def local(path):
+    return Path(path.removeprefix("file:"))
+
+
+def received(workspace):
+    """What a folder sender has written to the workspace's folder `webhook`."""
+    files = (local(workspace.root) / "webhook").glob("*.jsonl")
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
