@@ -21,6 +21,9 @@ class Files:
         """The path with its scheme, so that it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)

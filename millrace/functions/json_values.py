@@ -50,6 +50,10 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<_: boolean>").isNotNull()
 
 
+def keys_of(value: Column) -> Column:
+    return F.map_keys(F.try_variant_get(value, "$", "map<string, boolean>"))
+
+
 def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
@@ -96,6 +100,17 @@ def member_text(text: Column, parsed: Column, key: str) -> Column:
     return F.when(is_object(value), F.get_json_object(text, f"$.{key}")).otherwise(F.to_json(value))
 
 
+def members(text: Column) -> Column:
+    """The (key, value) pairs of a JSON object's text, with values as JSON text; none for anything else."""
+    parsed, unquoted = as_object(F.try_parse_json(text)), F.from_json(text, "map<string, string>")
+
+    def json_text(_: Column, value: Column, content: Column) -> Column:
+        # Only the variant knows which values are strings, and only the text keeps `2.0` apart from `2`.
+        return F.when(content.isNull() | as_string(value).isNotNull(), F.to_json(value)).otherwise(content)
+
+    return F.coalesce(F.map_entries(F.map_zip_with(parsed, unquoted, json_text)), F.array())
+
+
 def top_level_string(text: Column, key: str) -> Column:
     """The member `key` if the text is a JSON object that holds a string there."""
     found = F.transform(F.array(member(parse_json(text), key)), as_string)
@@ -111,6 +126,11 @@ def member_pair(name: Column, json_text: Column) -> Column:
     return F.concat(quote(name), F.lit(":"), json_text)
 
 
+def member_pairs(entries: Column) -> Column:
+    """`member_pair` for each of an array of (key, value) entries."""
+    return F.transform(entries, lambda item: member_pair(item["key"], item["value"]))
+
+
 def list_text(json_texts: Column) -> Column:
     """A JSON list from an array of JSON texts."""
     return F.concat(F.lit("["), F.array_join(json_texts, ","), F.lit("]"))

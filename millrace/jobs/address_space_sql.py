@@ -35,7 +35,8 @@ SELECT a.server_id, a.node_id, 'orphan' AS fault, a.ancestor_id AS cause_id
 FROM ancestry a ANTI JOIN opcua_nodes n ON n.server_id = a.server_id AND n.node_id = a.ancestor_id
 WHERE a.ancestor_id IS NOT NULL
 UNION ALL
-SELECT server_id, node_id, CASE WHEN bool_or(node_id = ancestor_id) THEN 'in_loop' ELSE 'below_loop' END, min(ancestor_id)
+SELECT server_id, node_id,
+       CASE WHEN bool_or(node_id = ancestor_id) THEN 'in_loop' ELSE 'below_loop' END, min(ancestor_id)
 FROM ancestry JOIN looping USING (server_id, ancestor_id)
 GROUP BY server_id, node_id
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import rejects
+from millrace.config import Settings
 from millrace.functions.bins import bin_number
 from millrace.functions.text import join_sorted
 from millrace.functions.times import SECOND
@@ -13,7 +14,6 @@ from millrace.operators import distortion
 from millrace.operators.anonymize import anonymize, anonymize_by_time
 from millrace.operators.mask_policy import MaskPolicy
 from millrace.operators.messages import hide
-from millrace.config import Settings
 from millrace.readings import SERIES, numeric
 from millrace.sinks.envelopes import data_text, envelope_text
 from millrace.sinks.history import store_history
@@ -72,7 +72,7 @@ def hide_sensors(spark: SparkSession, data_dir: str, sensors: tuple[str, ...] =
         join_sorted(F.map_keys(lists)).alias("sensor_names"),
         envelopes.element_count(lists).alias("n_samples"),
         "n_hidden",
-        envelope_text(F.col("metadata"), data_text(lists)).alias("payload"),
+        envelope_text(F.col("metadata"), data_text(lists), F.col("extras")).alias("payload"),
     )
 
 

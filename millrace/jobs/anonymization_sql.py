@@ -46,7 +46,8 @@ WHERE ts IS NOT NULL AND isfinite(value)
 
 EVEN_BIN_INDEXES = """
 SELECT seq, device_id, sensor, ts,
-       CASE WHEN isfinite(value) THEN len([i FOR i IN range(50) IF -30 + i * 160 / 49 < value])::INTEGER END AS bin_index
+       CASE WHEN isfinite(value)
+            THEN len([i FOR i IN range(50) IF -30 + i * 160 / 49 < value])::INTEGER END AS bin_index
 FROM readings
 WHERE ts IS NOT NULL
 """

@@ -65,8 +65,10 @@ def _bills(additions: str, width: int, fixed_rate: float, minimum: int) -> str:
     SELECT * EXCLUDE (elapsed), 0.145 * total_kwh AS energy_price, {fixed_rate} * elapsed AS fixed_cost,
            200 * greatest(0, 1 - quantity / {minimum}) AS risk_cost,
            energy_price + fixed_cost + risk_cost AS total_price,
-           energy_price / greatest(quantity, 1) AS energy_per_unit, fixed_cost / greatest(quantity, 1) AS fixed_per_unit,
-           risk_cost / greatest(quantity, 1) AS risk_per_unit, total_price / greatest(quantity, 1) AS price_per_unit
+           energy_price / greatest(quantity, 1) AS energy_per_unit,
+           fixed_cost / greatest(quantity, 1) AS fixed_per_unit,
+           risk_cost / greatest(quantity, 1) AS risk_per_unit,
+           total_price / greatest(quantity, 1) AS price_per_unit
     FROM totals"""
 
 
@@ -134,7 +136,9 @@ FROM days
 
 ENERGY_BY_SITE = f"""
 WITH {WINNERS},
-latest AS (SELECT device_id, try_cast(last(metadata ORDER BY seq) AS JSON) -> '$.site' AS site FROM readings GROUP BY ALL),
+latest AS (
+    SELECT device_id, try_cast(last(metadata ORDER BY seq) AS JSON) -> '$.site' AS site FROM readings GROUP BY ALL
+),
 sited AS (
     SELECT *, CASE json_type(latest.site) WHEN 'VARCHAR' THEN latest.site ->> '$' ELSE '' END AS place,
            ts::DATE::VARCHAR AS date

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.config import Settings
 from millrace.functions.statistics import METHODS
 from millrace.functions.times import DAY, HOUR, MINUTE, SECOND
 from millrace.operators import large_groups, rollups, windows
@@ -10,7 +11,6 @@ from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by
 from millrace.operators.ordering import Ordering
 from millrace.operators.policies import resolve_entries
 from millrace.operators.relational import union_all
-from millrace.config import Settings
 from millrace.readings import SERIES, sort_key, time_order
 from millrace.sinks.workspace import Workspace
 from millrace.sources import landed
@@ -127,4 +127,6 @@ def rollup_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         rollup = rollups.coarsen(finer, width) if tiers else rollups.roll_up(landed.readings(spark, data_dir), width)
         finer = out.store(f"rollup_{tier}", rollups.with_mean(rollup))
         tiers.append(finer.withColumn("tier", F.lit(tier)))
-    return union_all(tiers).select("tier", *SERIES, "window_start", "n", "v_mean", "v_min", "v_max", "v_first", "v_last")
+    return union_all(tiers).select(
+        "tier", *SERIES, "window_start", "n", "v_mean", "v_min", "v_max", "v_first", "v_last"
+    )

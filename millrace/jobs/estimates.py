@@ -34,7 +34,8 @@ def approx_store_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = {"n_devices": ["device_id"], "n_series": [*SERIES], "n_points": [*SERIES, "ts"]}
     sketches = (F.hll_sketch_agg(F.xxhash64(*key), HLL_PRECISION).alias(name) for name, key in keys.items())
-    days = landed.readings(spark, data_dir).groupBy(utc_date("ts").alias("day")).agg(F.count("*").alias("n_rows"), *sketches)
+    readings = landed.readings(spark, data_dir)
+    days = readings.groupBy(utc_date("ts").alias("day")).agg(F.count("*").alias("n_rows"), *sketches)
     periods = days.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys)
     return periods.groupBy("period").agg(F.sum("n_rows").alias("n_rows"), *estimates)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import rejects
+from millrace.config import Settings
 from millrace.functions import json_values as J
 from millrace.functions.text import join_sorted
 from millrace.functions.times import MINUTE
@@ -11,7 +12,6 @@ from millrace.jobs.anonymization import FROM_3_TO_7, HIDE, UNCHANGED
 from millrace.operators.messages import merge_waiting
 from millrace.plans import producers
 from millrace.plans.flow import Flow
-from millrace.config import Settings
 from millrace.readings import SERIES
 from millrace.sinks import envelopes as encoding
 from millrace.sinks import points, webhook
@@ -99,7 +99,7 @@ def flow_buffered_webhook(
     out = Workspace(spark, out_dir).output("buffered-webhook", landed.paths(data_dir, "envelopes"))
     merged = merge_waiting(out.accept(envelopes.unpack(messages.read(spark, data_dir, "envelopes"))), MINUTE)
     lists, metadata = F.col("lists"), F.col("metadata")
-    members = F.transform(F.map_entries(metadata), lambda item: J.member_pair(item["key"], item["value"]))
+    members = J.member_pairs(F.map_entries(metadata))
     deliveries = merged.select(
         "device_id",
         F.col("period_start").alias("minute_start"),

@@ -32,7 +32,8 @@ SERIES_HEALTH = """
 WITH marked AS (
     SELECT *,
            max(ts) OVER (PARTITION BY device_id, sensor ORDER BY seq) > ts AS out_of_order,
-           count(DISTINCT CASE WHEN isfinite(value) THEN value END) OVER (PARTITION BY device_id, sensor, ts) AS versions
+           count(DISTINCT CASE WHEN isfinite(value) THEN value END)
+               OVER (PARTITION BY device_id, sensor, ts) AS versions
     FROM readings
 )
 SELECT device_id, sensor, count(*) AS n_rows, count(*) - count(ts) AS n_no_time,

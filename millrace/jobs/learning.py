@@ -59,7 +59,8 @@ def learn_workpiece_grades(
 
 def vibration_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's normal vibration as a line over its current draw, and the number of samples far from it."""
-    return baseline.fit_baselines(landed.readings(spark, data_dir), "current_1", "vibration", min_pairs=20, deviations=4)
+    readings = landed.readings(spark, data_dir)
+    return baseline.fit_baselines(readings, load="current_1", response="vibration", min_pairs=20, deviations=4)
 
 
 def operating_modes(spark: SparkSession, data_dir: str, n_modes: int = 3) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import finite, floor_div
 from millrace.functions.text import ascii_lower
 from millrace.functions.times import SECOND, seconds_between
-from millrace.operators.ordering import Ordering, Reach, following, highest, latest, previous, row_count
+from millrace.operators.ordering import Ordering, Reach, following, highest, previous, row_count
 from millrace.operators.relational import as_lookup
 from millrace.readings import SERIES, arrival_order, time_order
 from millrace.session import materialize
 
 
 def with_deltas(readings: DataFrame) -> DataFrame:
-    """Add `filled_value`, the latest known value, and its `delta` and `rate` over the `dt_seconds` since the last sample."""
+    """Add `filled_value`, the latest known value, with its `delta` and `rate` over the last `dt_seconds`."""
     value = F.col("value")
     ordering = Ordering(readings, SERIES, time_order(readings))
     rows = ordering.scan(readings, _value=previous(value), _ts=previous(F.col("ts")))

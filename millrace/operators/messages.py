@@ -22,7 +22,7 @@ def hide(envelopes: DataFrame, sensors: Sequence[str]) -> DataFrame:
 def join_lists(entries: Column) -> Column:
     """A map of lists from (key, value) entries, appending the lists of equal keys in order."""
     names = F.array_distinct(entries["key"])
-    joined = F.transform(names, lambda name: F.flatten(F.filter(entries, lambda item: item["key"] == name)["value"]))
+    joined = F.transform(names, lambda name: F.flatten(_values_of(entries, name)))
     return F.map_from_arrays(names, joined)
 
 
@@ -32,9 +32,7 @@ def merge_waiting(envelopes: DataFrame, period: int) -> DataFrame:
     Lists are appended in arrival order, and the first value of each metadata key wins. The result has
     `period_start`, `n_messages`, `lists`, and `metadata` as a map from keys to JSON texts.
     """
-    message = F.struct(
-        "msg_id", F.map_entries("lists").alias("lists"), _members(F.col("metadata")).alias("members")
-    )
+    message = F.struct("msg_id", F.map_entries("lists").alias("lists"), J.members(F.col("metadata")).alias("members"))
     waiting = envelopes.groupBy("device_id", floor_time("landed_at", period).alias("period_start")).agg(
         F.sort_array(F.collect_list(message)).alias("messages")
     )
@@ -46,17 +44,10 @@ def merge_waiting(envelopes: DataFrame, period: int) -> DataFrame:
         F.flatten("messages.members").alias("members"),
     )
     keys = F.array_distinct("members.key")
-    first_values = F.transform(keys, lambda key: F.get(F.filter("members", lambda item: item["key"] == key), 0)["value"])
+    first_values = F.transform(keys, lambda key: F.get(_values_of(F.col("members"), key), 0))
     merged = {"lists": join_lists(F.col("lists")), "metadata": F.map_from_arrays(keys, first_values)}
     return flat.withColumns(merged).drop("members")
 
 
-def _members(metadata: Column) -> Column:
-    """The (key, value) pairs of a JSON object with values as JSON text; none for anything else."""
-    parsed, unquoted = J.as_object(F.try_parse_json(metadata)), F.from_json(metadata, "map<string, string>")
-
-    def json_text(_: Column, value: Column, text: Column) -> Column:
-        # The variant knows which values are strings, but would turn 2.0 into 2.
-        return F.when(text.isNull() | J.as_string(value).isNotNull(), F.to_json(value)).otherwise(text)
-
-    return F.coalesce(F.map_entries(F.map_zip_with(parsed, unquoted, json_text)), F.array())
+def _values_of(entries: Column, key: Column) -> Column:
+    return F.filter(entries, lambda item: item["key"] == key)["value"]

@@ -43,12 +43,13 @@ class Flow:
         cls, settings: Settings, custom_steps: Mapping[str, Callable[[Settings], Step]] | None = None
     ) -> Self:
         """Check the whole configuration. `custom_steps` adds step names in the form of `steps.BUILT_IN`."""
-        known = BUILT_IN | {config.folder_name(name, "a step name"): make for name, make in (custom_steps or {}).items()}
+        known = BUILT_IN | dict(custom_steps or {})
         steps = []
         for number, step in enumerate(config.items(*config.require(settings, "steps"), "steps"), start=1):
             try:
                 name, step_settings = config.require(step, "name", "config")
-                steps.append((name, known[config.one_of(name, known, "step")](step_settings)))
+                make_step = known[config.one_of(name, known, "step")]
+                steps.append((config.folder_name(name, "a step name"), make_step(step_settings)))
             except ConfigError as error:
                 raise ConfigError(f"step {number}: {error}") from error
         name = re.sub(r"\s+", "-", config.text(settings.get("name", "flow"), "name"))

@@ -36,7 +36,7 @@ def load_by_landing_date(stored: DataFrame, workspace: Workspace, apply: Callabl
 
 
 def hourly_rollup(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("hourly_rollup", key=["window_start", *SERIES])
+    return workspace.keyed_table("hourly_rollup", key=["window_start", *SERIES], partition_by=[DATE])
 
 
 def update_hourly_rollup(readings: DataFrame, out: Output) -> None:
@@ -49,11 +49,12 @@ def update_hourly_rollup(readings: DataFrame, out: Output) -> None:
     touched = as_lookup(arrived.select(*SERIES, DATE, hour).distinct())
     samples = on_dates_of(out.workspace.table("rollup_samples").read(), touched)
     current = samples.select("*", hour).join(touched, [*SERIES, "hour"], "left_semi")
-    rollup.write(rollups.roll_up(rollups.winning_samples(current), HOUR), out.load)
+    hours = rollups.roll_up(rollups.winning_samples(current), HOUR)
+    rollup.write(hours.withColumn(DATE, utc_date("window_start")), out.load)
 
 
 def ledger(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("ledger", key=["device_id", "bill_date"])
+    return workspace.keyed_table("ledger", key=["device_id"], partition_by=["bill_date"])
 
 
 def update_ledger(readings: DataFrame, out: Output, meter: Meter, tariff: Tariff) -> None:
@@ -73,7 +74,8 @@ def update_ledger(readings: DataFrame, out: Output, meter: Meter, tariff: Tariff
     day = ["device_id", DATE]
     samples = on_dates_of(out.workspace.table("ledger_samples").read(), affected).join(affected, day, "left_semi")
     context = edges.join(affected, "device_id", "left_semi")
-    sums = usage(samples.unionByName(context), meter).groupBy("device_id", utc_date("ts").alias(DATE)).agg(*usage_sums())
+    additions = usage(samples.unionByName(context), meter)
+    sums = additions.groupBy("device_id", utc_date("ts").alias(DATE)).agg(*usage_sums())
     charges = tariff.charges(F.col("kwh"), F.col("seconds"), F.col("quantity"))
     restated = sums.join(affected, day, "left_semi").withColumns(charges).withColumnRenamed(DATE, "bill_date")
     statements.write(restated, out.load)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -28,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; leave `master` out under spark-submit."""
@@ -58,8 +61,11 @@ def new_work_dir(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of executors."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_dir(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
@@ -73,7 +79,9 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

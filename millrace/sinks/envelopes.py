@@ -14,9 +14,10 @@ from millrace.readings import time_order
 _TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def envelope_text(metadata: Column, data: Column) -> Column:
-    """An envelope from the JSON texts of its two members. Null metadata is left out."""
-    return J.object_text([F.concat(F.lit('"metadata":'), metadata), F.concat(F.lit('"data":'), data)])
+def envelope_text(metadata: Column, data: Column, extras: Column | None = None) -> Column:
+    """An envelope from the JSON texts of its members. Null metadata is left out."""
+    pairs = F.array(F.concat(F.lit('"metadata":'), metadata), F.concat(F.lit('"data":'), data))
+    return J.object_text(pairs if extras is None else F.concat(pairs, J.member_pairs(extras)))
 
 
 def data_text(lists: Column) -> Column:

@@ -74,7 +74,9 @@ def to_kafka(outgoing: DataFrame) -> DataFrame:
     return (
         outgoing.repartition("topic", "msg_key")
         .sortWithinPartitions("msg_id")
-        .select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers"))
+        .select(
+            "topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers")
+        )
     )
 
 

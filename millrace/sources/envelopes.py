@@ -19,7 +19,7 @@ _DATA_TYPE = "map<string, array<struct<timestamp: variant, value: variant>>>"
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add `data`, `device_id`, `metadata` as JSON text, and the `fault` of payloads that are not well-formed."""
+    """Add the parsed `document`, its `data`, `device_id`, `metadata` as JSON text, and the `fault` if malformed."""
     document, data = F.col("document"), F.col("data")
     rows = computed_once(messages, document=J.parse_json(F.col("payload")))
     rows = computed_once(rows, data=F.try_variant_get(document, "$.data", _DATA_TYPE))
@@ -31,7 +31,7 @@ def parse(messages: DataFrame) -> DataFrame:
             "device_id": F.coalesce(named_device, "msg_key", F.lit("")),
             "metadata": J.member_text(F.col("payload"), document, "metadata"),
         }
-    ).drop("document")
+    )
 
 
 def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
@@ -77,9 +77,12 @@ def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
 def unpack(messages: DataFrame) -> DataFrame:
     """Checked envelopes for sinks that pass samples on unread.
 
-    `lists` maps each sensor to the JSON texts of its elements. Only malformed payloads are rejected.
+    `lists` maps each sensor to the JSON texts of its elements, and `extras` has any members
+    beside `data` and `metadata`. Only malformed payloads are rejected.
     """
     lists = F.from_json("payload", "data map<string, array<string>>")["data"]
+    extra_keys = F.array_except(J.keys_of(F.col("document")), F.lit(["data", "metadata"]))
+    extras = F.filter(J.members(F.col("payload")), lambda item: F.array_contains(extra_keys, item["key"]))
     kept = (name for name in messages.columns if name != "payload")
     return computed_once(parse(messages), reason=F.col("fault")).select(
         *kept,
@@ -87,6 +90,7 @@ def unpack(messages: DataFrame) -> DataFrame:
         "device_id",
         "metadata",
         lists.alias("lists"),
+        F.when(F.array_size(extra_keys) > 0, extras).otherwise(F.array()).alias("extras"),
         *rejects.verdict(F.col("reason"), F.col("payload")),
     )
 

@@ -71,7 +71,8 @@ def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPl
         latest_tick=highest(tick, Reach.WHOLE),
     )
     rows = rows.withColumn("origin", F.coalesce("known_origin", F.unix_micros("first_tick.ts")))
-    is_late = F.col("is_new") & (billing_window("ts", plan) < billing_window(F.greatest("known_tick", "earlier_tick"), plan))
+    open_on_arrival = billing_window(F.greatest("known_tick", "earlier_tick"), plan)
+    is_late = F.col("is_new") & (billing_window("ts", plan) < open_on_arrival)
     return materialize(
         rows.select(*arrivals.columns, "origin", "latest_tick", F.when(is_late, "window_closed").alias("reason"))
     )

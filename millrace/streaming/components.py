@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import config
+from millrace.session import materialize
 from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Output, Workspace
 from millrace.streaming.state import State
@@ -18,9 +19,7 @@ from millrace.streaming.state import State
 class Component:
     """A streaming `source`, and a function that writes each of its micro-batches to a workspace.
 
-    Each micro-batch is one load, so a replay completes the writes that are missing and repeats none. If
-    Spark keeps state for the source, `handle` must compute the batch exactly once, replay or not, as
-    `Output.accept` and `materialize` do.
+    Each micro-batch is one load, so a replay completes the writes that are missing and repeats none.
     """
 
     name: str
@@ -37,6 +36,9 @@ class Component:
             # With a new checkpoint, batches count from 0 again; its id keeps them apart from the old ones.
             stream_id = json.loads(workspace.files.read_text(f"{checkpoint}/metadata"))["id"][:8]
             state = State(batch.sparkSession, f"{checkpoint}/carried", batch_id, saved_state)
+            if workspace.files.exists(f"{checkpoint}/state"):
+                # Spark commits its own state as the batch is computed, so that must happen in full and once.
+                batch = materialize(batch)
             with _adaptive(batch.sparkSession):
                 self.handle(batch, Output(workspace, Load(self.name, f"{stream_id}-{batch_id}"), state))
             state.drop_outdated()
@@ -65,7 +67,9 @@ def keep_running(workspace: Workspace, every: str, *components: Component) -> No
 
 
 @contextmanager
-def _running(workspace: Workspace, components: Sequence[Component], every: str | None) -> Iterator[list[StreamingQuery]]:
+def _running(
+    workspace: Workspace, components: Sequence[Component], every: str | None
+) -> Iterator[list[StreamingQuery]]:
     queries = []
     try:
         for component in components:

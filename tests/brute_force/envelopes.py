@@ -56,7 +56,9 @@ def closed_windows(series, seconds):
     """The samples of one series by the start of their window, for the closed windows."""
     width, times = timedelta(seconds=seconds), [sample["ts"] for sample in series]
     first, last = min(times), max(times)
-    windows = v.grouped(sorted(series, key=lambda sample: sample["ts"]), lambda sample: sample["ts"] - (sample["ts"] - first) % width)
+    windows = v.grouped(
+        sorted(series, key=lambda sample: sample["ts"]), lambda sample: sample["ts"] - (sample["ts"] - first) % width
+    )
     return {start: rows for start, rows in windows.items() if last - start > width}
 
 
@@ -71,25 +73,31 @@ def envelope_decode(landing):
 def envelope_quarantine(landing):
     for message in parsed(landing):
         if not elements(message):
-            reason = "bad_json" if message["document"] is ABSENT else "bad_shape" if message["data"] is None else "empty"
+            malformed = "bad_json" if message["document"] is ABSENT else "bad_shape"
+            reason = malformed if message["data"] is None else "empty"
             yield {"msg_id": message["msg_id"], "sensor": "", "pos": -1, "topic": message["topic"], "reason": reason}
         for sensor, pos, item in elements(message):
             has_keys = "timestamp" in item and "value" in item
             if not has_keys or not v.time_text(item["timestamp"]):
                 reason = "bad_timestamp" if has_keys else "missing_key"
-                yield {"msg_id": message["msg_id"], "sensor": sensor, "pos": pos, "topic": message["topic"], "reason": reason}
+                yield {
+                    "msg_id": message["msg_id"],
+                    "sensor": sensor,
+                    "pos": pos,
+                    "topic": message["topic"],
+                    "reason": reason,
+                }
 
 
 def hide_sensors(landing):
     for message in well_formed(landing):
         data = {name: items for name, items in message["data"].items() if name not in ("operator_badge", "door")}
         if n_samples := sum(map(len, data.values())):
-            metadata = {} if message["metadata"] is ABSENT else {"metadata": message["metadata"]}
             yield pick(message, "msg_id", "msg_key") | {
                 "sensor_names": "|".join(sorted(data)),
                 "n_samples": n_samples,
                 "n_hidden": len(elements(message)) - n_samples,
-                "payload": json.dumps(metadata | {"data": data}),
+                "payload": json.dumps(message["document"] | {"data": data}),
             }
 
 
@@ -103,8 +111,15 @@ def point_store_load(landing):
                 if get(provider, "dataStreams", sample["sensor"]) is not ABSENT
             ]
             provider, location = providers[0] if providers else ("", "")
-            point = sample | {"provider": provider, "location": location, "field": sample["sensor"], "measurement": "raw_data"}
-            points.append(pick(point, "device_id", "provider", "location", "field", "ts", "measurement", "value", "value_text"))
+            point = sample | {
+                "provider": provider,
+                "location": location,
+                "field": sample["sensor"],
+                "measurement": "raw_data",
+            }
+            points.append(
+                pick(point, "device_id", "provider", "location", "field", "ts", "measurement", "value", "value_text")
+            )
     return v.last_per_key(points, "device_id", "provider", "location", "field", "ts")
 
 

@@ -58,8 +58,13 @@ def workpiece_grading(landing):
 
 
 def quality_yield(landing):
-    tests = (row for row in workpiece_grading(landing) if None not in (row["workpiece_id"], row["machine_id"], row["ts"]))
-    hours = v.grouped(v.last_per_key(tests, "workpiece_id"), lambda row: (row["machine_id"], row["ts"].replace(minute=0, second=0, microsecond=0)))
+    tests = (
+        row for row in workpiece_grading(landing) if None not in (row["workpiece_id"], row["machine_id"], row["ts"])
+    )
+    hours = v.grouped(
+        v.last_per_key(tests, "workpiece_id"),
+        lambda row: (row["machine_id"], row["ts"].replace(minute=0, second=0, microsecond=0)),
+    )
     for (machine, hour), rows in hours.items():
         n = Counter(row["quality_class"] if row["graded"] else None for row in rows)
         counts = {"n_workpieces": len(rows), "n_a": n["A"], "n_b": n["B"], "n_c": n["C"], "n_ungraded": n[None]}

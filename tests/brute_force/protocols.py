@@ -22,8 +22,9 @@ def _listed(landing):
     return {
         (topic, listing["provider_id"], listing["stream_id"]): listing
         for topic, mapping in _mappings(landing).items()
+        if mapping["converter_type"] == "metrics"
         for listing in reversed(mapping["streams"] or [])
-        if mapping["converter_type"] == "metrics" and listing and None not in (listing["provider_id"], listing["stream_id"])
+        if listing and None not in (listing["provider_id"], listing["stream_id"])
     }
 
 
@@ -53,7 +54,11 @@ def mqtt_decode(landing):
     for message in landing["mqtt_messages"]:
         text = _text(message)
         dropped = 0 if text is None else len(message["payload"]) - len(text.encode())
-        yield pick(message, "seq", "topic") | {"payload_text": text, "dropped_bytes": dropped, "is_json": v.parse(text) is not ABSENT}
+        yield pick(message, "seq", "topic") | {
+            "payload_text": text,
+            "dropped_bytes": dropped,
+            "is_json": v.parse(text) is not ABSENT,
+        }
 
 
 def mqtt_ingest(landing):
@@ -86,7 +91,8 @@ def mqtt_to_downsampled_store(landing):
     for series in v.grouped(titled, lambda row: (row["provider_id"], row["sensor"])).values():
         for start, window in envelopes.closed_windows(series, 5).items():
             if (value := v.mean(row["value"] for row in window)) is not None:
-                yield pick(window[0] | {"ts": start, "value": value}, "provider_id", "sensor", "ts", "provider", "location", "value")
+                point = window[0] | {"ts": start, "value": value}
+                yield pick(point, "provider_id", "sensor", "ts", "provider", "location", "value")
 
 
 def opcua_subscription_ingest(landing):
@@ -95,7 +101,10 @@ def opcua_subscription_ingest(landing):
             return [leaf for index, item in enumerate(value) for leaf in leaves(f"{name} {index}", item)]
         return [] if v.number(value) is None else [(name, v.number(value))]
 
-    parents = {(row["server_id"], row["node_id"]): row["parent_id"] for row in landing.sql(address_space_sql.DISCOVERED_VARIABLES)}
+    parents = {
+        (row["server_id"], row["node_id"]): row["parent_id"]
+        for row in landing.sql(address_space_sql.DISCOVERED_VARIABLES)
+    }
     for change in v.once(landing["opcua_changes"], "change_id"):
         parent = parents.get((change["server_id"], change["node_id"]))
         if parent is not None and change["source_ts"]:

@@ -34,12 +34,16 @@ def _notable(rows):
 
 
 def envelope_encode(landing):
-    minutes = v.grouped(in_time_order(landing), lambda row: (row["device_id"], row["ts"].replace(second=0, microsecond=0)))
+    minutes = v.grouped(
+        in_time_order(landing), lambda row: (row["device_id"], row["ts"].replace(second=0, microsecond=0))
+    )
     for (device, minute), rows in minutes.items():
         data = {}
         for row in rows:
             value = row["value_raw"] if row["value"] is None else row["value"]
-            data.setdefault(row["sensor"], []).append({"timestamp": f"{row['ts']:%Y-%m-%dT%H:%M:%S.%f}", "value": value})
+            data.setdefault(row["sensor"], []).append(
+                {"timestamp": f"{row['ts']:%Y-%m-%dT%H:%M:%S.%f}", "value": value}
+            )
         yield {
             "device_id": device,
             "minute_start": minute,
@@ -61,4 +65,11 @@ def line_protocol_export(landing):
             key = "raw_data" + "".join(f",{name}={escape(text)}" for name, text in tags.items() if text)
             field, nanos = escape(row["sensor"]), (row["ts"] - v.EPOCH) // timedelta(microseconds=1) * 1000
             line = f"{key} {field}={row['value']} {nanos}"
-            yield {"seq": row["seq"], "series_key": key, "field_key": field, "value": row["value"], "time_ns": nanos, "line": line}
+            yield {
+                "seq": row["seq"],
+                "series_key": key,
+                "field_key": field,
+                "value": row["value"],
+                "time_ns": nanos,
+                "line": line,
+            }

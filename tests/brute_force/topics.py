@@ -35,7 +35,8 @@ def topic_anonymize(landing):
     """The released samples, with `noisy_value` still without its noise."""
     for (_, sensor), series in v.by_series(samples(landing)).items():
         full_blocks = series[: len(series) - len(series) % 5]
-        for sample in {"operator_badge": [], "door": series, "spindle.temp": series, "voltage_1": series[4::5]}.get(sensor, full_blocks):
+        released = {"operator_badge": [], "door": series, "spindle.temp": series, "voltage_1": series[4::5]}
+        for sample in released.get(sensor, full_blocks):
             value, noisy = sample["value"], None
             if sensor not in ("door", "voltage_1"):
                 if value is None:

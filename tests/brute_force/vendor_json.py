@@ -14,7 +14,8 @@ def _points(landing, topic, find):
     """`find` gives the (field, value, time) of each record in a document."""
     for message in v.once(row for row in landing["foreign_messages"] if row["topic"] == topic):
         for field, value, time in find(v.parse(message["payload"])):
-            if value is ABSENT or (isinstance(time, list) and not (isinstance(value, list) and len(value) == len(time))):
+            pairs_up = not isinstance(time, list) or (isinstance(value, list) and len(value) == len(time))
+            if value is ABSENT or not pairs_up:
                 continue
             for pos, sent in enumerate(value if isinstance(value, list) else [value]):
                 if ts := v.any_time(time[pos] if isinstance(time, list) else time):
@@ -33,13 +34,18 @@ def _named_bodies(bodies, fields, value_of=lambda parent: get(parent, "val")):
 
 def path_map(landing):
     def find(document):
-        return [("torque_nm", get(record, "value"), get(record, "timestamp")) for record in _below(document, "data", "torque")]
+        return [
+            ("torque_nm", get(record, "value"), get(record, "timestamp"))
+            for record in _below(document, "data", "torque")
+        ]
 
     return _points(landing, "vendor-keyed", find)
 
 
 def path_map_lists(landing):
-    return _points(landing, "vendor-single", lambda document: _named_bodies(_below(document, "data_body"), {"torque": "torque_nm"}))
+    return _points(
+        landing, "vendor-single", lambda document: _named_bodies(_below(document, "data_body"), {"torque": "torque_nm"})
+    )
 
 
 def path_map_multikey(landing):
@@ -47,7 +53,9 @@ def path_map_multikey(landing):
         values = [get(parent, key) for key in ("val1", "val2", "val3")]
         return ABSENT if ABSENT in values else values
 
-    return _points(landing, "vendor-axes", lambda document: _named_bodies(_below(document, "data_body"), {"accel": "accel"}, axes))
+    return _points(
+        landing, "vendor-axes", lambda document: _named_bodies(_below(document, "data_body"), {"accel": "accel"}, axes)
+    )
 
 
 def mapped_point_store_load(landing):

@@ -5,12 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from millrace.files import Files
 from millrace.operators.ordering import LONG_SERIES_SETTING
 from millrace.operators.relational import BROADCAST_BYTES_SETTING
 from millrace.session import build_session
 from millrace.sinks.workspace import Workspace
 from millrace.sources.landed import SCHEMAS
-from tests.support import awkward
+from tests.support import awkward, faults
+from tests.support.ahead import run_ahead
+from tests.support.compare import rows_of
 from tests.support.landing import Landing
 
 
@@ -31,6 +34,34 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark):
+    """A session that takes the paths meant for large data: sliced series, no broadcasts, many Arrow batches."""
+    session = spark.newSession()
+    session.conf.set(LONG_SERIES_SETTING, "50")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Files, "write_text", faults.write_or_stop)
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, plant):
+    """By job, a future of its rows on the plant."""
+    yield from run_ahead(request, spark, "job", lambda job: rows_of(job(spark, plant.path)))
+
+
+@pytest.fixture(scope="module")
+def results_as_if_huge(request, spark_as_if_huge, plant):
+    yield from run_ahead(request, spark_as_if_huge, "job", lambda job: rows_of(job(spark_as_if_huge, plant.path)))
+
+
 @pytest.fixture(scope="session")
 def plant(spark, tmp_path_factory):
     """A landing area with the sample tables of `TEST_DATA_SCALE` plus awkward rows, in random order."""
@@ -70,9 +101,3 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_huge(configure):
-    """Take the paths meant for large data: slice the longer series, and broadcast no lookup."""
-    configure({LONG_SERIES_SETTING: "50", BROADCAST_BYTES_SETTING: "0"})

@@ -31,14 +31,23 @@ def erratic_machine(device, seed, n_samples, seconds):
     """Metered samples in random order on a coarse grid, so that ties, corrections and window edges are common."""
     chance = random.Random(seed)
     return [
-        reading(chance.randrange(2 * seconds) / 2, chance.choice([0, 1, 2, 5, -3, None]), chance.choice(METERED), device)
+        reading(
+            chance.randrange(2 * seconds) / 2, chance.choice([0, 1, 2, 5, -3, None]), chance.choice(METERED), device
+        )
         for _ in range(n_samples)
     ]
 
 
 def _readings():
     far_times = [datetime(1969, 12, 31, 23, 59, 58, 500, timezone.utc), datetime(2300, 1, 1, tzinfo=timezone.utc)]
-    sites = ['{"site": "a b,c=d"}', '{"site": ""}', '{"site": 5}', '[{"site": "x"}]', "{'site': 'x'}", '{"site": "x"} y']
+    sites = [
+        '{"site": "a b,c=d"}',
+        '{"site": ""}',
+        '{"site": 5}',
+        '[{"site": "x"}]',
+        "{'site': 'x'}",
+        '{"site": "x"} y',
+    ]
     rows = [
         *(reading(second, second, "pressure", "edges") for second in (0, 5, 10, 10, 20, 60, 60.000001, 120, 180)),
         *series([None, math.nan, math.inf, -math.inf, "text"] * 5, "vibration", "no numbers"),
@@ -58,7 +67,9 @@ def _readings():
         *(row for sensor in ("current_1", "vibration") for row in series(range(25), sensor, "perfect fit")),
     ]
     for number, metadata in enumerate(sites):
-        rows += [row | {"metadata": metadata} for row in erratic_machine(f"erratic {number}", number, 12 + 25 * number, 60)]
+        rows += [
+            row | {"metadata": metadata} for row in erratic_machine(f"erratic {number}", number, 12 + 25 * number, 60)
+        ]
     return numbered(rows, first=FIRST_ID)
 
 
@@ -70,7 +81,16 @@ def _envelopes():
         "list": {"location": 5, "dataStreams": ["c"]},
     }
     one = {"a": [sample(0, 1)], "b": [sample(0, 2)], "c": [sample(0, 3)]}
-    metadata = [providers, None, "text", 5, [1], {}, {"deviceID": 7}, {"deviceID": "", "site": None, "é": "=|", "n": 2.0}]
+    metadata = [
+        providers,
+        None,
+        "text",
+        5,
+        [1],
+        {},
+        {"deviceID": 7},
+        {"deviceID": "", "site": None, "é": "=|", "n": 2.0},
+    ]
     payloads = [
         *NOT_JSON,
         *("null", "5", '"text"', [], {}, {"metadata": {}}, {"Data": {}}, {"data": None, "metadata": None}),
@@ -88,7 +108,10 @@ def _envelopes():
     for number in range(240):
         near = number // 8
         data = {
-            sensor: [sample(near + chance.randint(-6, 3), chance.choice([0, 1, 5, 9, None])) for _ in range(chance.randint(1, 3))]
+            sensor: [
+                sample(near + chance.randint(-6, 3), chance.choice([0, 1, 5, 9, None]))
+                for _ in range(chance.randint(1, 3))
+            ]
             for sensor in chance.sample([*METERED, "vibration"], chance.randint(1, 2))
         }
         rows.append(message({"data": data}, key=f"erratic {chance.choice([0, 0, 0, 0, 1, 1, 2, 3])}-{number % 3}"))
@@ -110,7 +133,8 @@ def _foreign_messages():
     def axes(value, time=t):
         return {"data_body": {"field": "accel", "timestamp": time, "value": value}}
 
-    bodies = [body(*pair) for pair in values_and_times] + [body(1, t, name) for name in ("speed", "Torque", None, ["torque"])]
+    bodies = [body(*pair) for pair in values_and_times]
+    bodies += [body(1, t, name) for name in ("speed", "Torque", None, ["torque"])]
     bodies += [{"field": "torque"}, {"timestamp": t, "value": {"val": 1}}, 5, None]
     by_topic = {
         "vendor-single": [
@@ -128,7 +152,9 @@ def _foreign_messages():
             axes({"val1": 1, "val2": [2], "val3": 3}, [t, 1709629203, "never"]),
             axes({"val1": 1, "val2": 2, "val3": 3}, [t, t]),
         ],
-        "vendor-batch": [{"data": [{"body": item} for item in bodies]}, {"data": {"body": [body([8, 9], t), body(7, t)]}}],
+        "vendor-batch": [
+            {"data": [{"body": item} for item in bodies]}, {"data": {"body": [body([8, 9], t), body(7, t)]}}
+        ],
     }
     rows = [message(payload, topic, None) for topic, payloads in by_topic.items() for payload in [*NOT_JSON, *payloads]]
     rows = numbered(rows, "msg_id", FIRST_ID)
@@ -137,7 +163,13 @@ def _foreign_messages():
 
 def workpiece(machine, *levels, **fields):
     named = {f"vibration_level_{number}": level for number, level in enumerate(levels, start=1)}
-    return {"id": f"{machine} {levels}", "machine_id": machine, **named, "quality_class": "?", "timestamp": time_text(0)} | fields
+    return {
+        "id": f"{machine} {levels}",
+        "machine_id": machine,
+        **named,
+        "quality_class": "?",
+        "timestamp": time_text(0),
+    } | fields
 
 
 def _fact_messages():
@@ -181,7 +213,12 @@ def _mqtt_mappings():
         listing("1", "1", provider_title=None, location=None),
         listing("q", "s", provider_title="", location=""),
     ]
-    rows = [("odd", "metrics", streams), ("odd", "metrics", [listing("x", "s")]), ("off", None, streams), ("off", "metrics", streams)]
+    rows = [
+        ("odd", "metrics", streams),
+        ("odd", "metrics", [listing("x", "s")]),
+        ("off", None, streams),
+        ("off", "metrics", streams),
+    ]
     rows += [("bare", "metrics", None)]
     return numbered([dict(zip(("topic", "converter_type", "streams"), row)) for row in rows], "mapping_no", FIRST_ID)
 
@@ -190,19 +227,29 @@ def _mqtt_messages():
     now = int(at(0).timestamp() * 1000)
 
     def body(provider="p", stream="s", **members):
-        return json.dumps({"body": {"dataProviderId": provider, "id": stream, "timestamp": now, "value": {"val": 1}} | members})
+        return json.dumps(
+            {"body": {"dataProviderId": provider, "id": stream, "timestamp": now, "value": {"val": 1}} | members}
+        )
 
     streams = [("p", "untitled"), ("1", "1"), ("q", "s"), (1, 1), ("x", "s"), (None, "s")]
     texts = [
         *(body(value={"val": value}, timestamp=now + 999 * number) for number, value in enumerate(VALUES)),
-        *(body(timestamp=time) for time in (0, -1, 253402300799999, 253402300800000, 1.5, float(now), str(now), None, 10**30)),
+        *(
+            body(timestamp=time)
+            for time in (0, -1, 253402300799999, 253402300800000, 1.5, float(now), str(now), None, 10**30)
+        ),
         *(body(value=value) for value in (None, 5, {}, [{"val": 1}])),
         *(body(*ids, timestamp=now + 4000 * step, value={"val": 0.1 * step}) for ids in streams for step in range(4)),
         *NOT_JSON,
         *("null", "[1]", '"text"', '{"body": []}', "� ~0 ~1 ~"),
     ]
     payloads = [text if text is None else text.encode() for text in texts]
-    payloads += [b"\xff" + body().encode() + b"\xc3", b"\xef\xbf\xef\xbf\xbd\xbd", b"~\xff0", b"\xed\xa0\x80a\xf0\x9f\x98"]
+    payloads += [
+        b"\xff" + body().encode() + b"\xc3",
+        b"\xef\xbf\xef\xbf\xbd\xbd",
+        b"~\xff0",
+        b"\xed\xa0\x80a\xf0\x9f\x98",
+    ]
     rows = [{"topic": "odd", "payload": payload} for payload in payloads]
     rows += [{"topic": topic, "payload": body().encode()} for topic in ("off", "bare", "Odd")]
     return numbered([row | {"landed_at": at(number)} for number, row in enumerate(rows)], first=FIRST_ID)
@@ -245,16 +292,25 @@ def _opcua_nodes():
         *(variable(f"chain {depth}", f"chain {depth - 1}" if depth else "root") for depth in range(70)),
         *(variable(f"lost {depth}", f"lost {depth - 1}") for depth in range(5)),
         variable("self", "self"),
-        *(variable(f"ring {size}-{i}", f"ring {size}-{(i + 1) % size}") for size in (2, 3, 8, 300) for i in range(size)),
+        *(
+            variable(f"ring {size}-{i}", f"ring {size}-{(i + 1) % size}")
+            for size in (2, 3, 8, 300)
+            for i in range(size)
+        ),
         *(variable(f"a tail {depth}", f"a tail {depth - 1}" if depth else "ring 3-1") for depth in range(300)),
     ]
 
 
 def _opcua_changes():
-    texts = [*NOT_JSON, *map(json.dumps, [*VALUES, VALUES, [5, 5], [], [[], [[]]], [1, [2, [3, [4, [5, [6, [7, [8]]]]]]]]])]
+    texts = [
+        *NOT_JSON,
+        *map(json.dumps, [*VALUES, VALUES, [5, 5], [], [[], [[]]], [1, [2, [3, [4, [5, [6, [7, [8]]]]]]]]]),
+    ]
     rows = [{"node_id": "type 1", "source_ts": at(0), "value_json": text} for text in texts]
     rows += [{"node_id": "type 1", "source_ts": None, "value_json": "1"}]
-    rows += [{"node_id": name, "source_ts": at(1), "value_json": "1"} for name in ("chain 69", "denied", "self", "unknown")]
+    rows += [
+        {"node_id": name, "source_ts": at(1), "value_json": "1"} for name in ("chain 69", "denied", "self", "unknown")
+    ]
     rows = numbered([row | {"server_id": FIRST_ID, "landed_at": at(0)} for row in rows], "change_id", FIRST_ID)
     return rows + rows[::7]
 
@@ -273,7 +329,14 @@ def _opcua_polls():
 
 
 def _modbus_polls():
-    poll = {"gateway_id": 1, "ts": at(0), "topic": "a/b=c d%", "unit": -1, "read_method": "read_input", "start_address": 2**31 - 1}
+    poll = {
+        "gateway_id": 1,
+        "ts": at(0),
+        "topic": "a/b=c d%",
+        "unit": -1,
+        "read_method": "read_input",
+        "start_address": 2**31 - 1,
+    }
     rows = [poll | {"registers": registers} for registers in ([7, 7, None, 65535], [], None)]
     return numbered([*rows, poll | {"registers": [1], "read_method": "Read_Input"}], "poll_id", FIRST_ID)
 
@@ -285,12 +348,15 @@ def _csv_files():
         "\n",
         f"\nID;Time;Force\na;{t};1",
         "ID;Time;Force",
-        f'ID;"Time";Force;Force;Note\r\n"a;""b""";{t};"1,5";2;x\r\n\r\n;"{t}";"";;"\r\n"";{t}; 3 ;;"x;y"\r\nb;{t};1;2\r\n',
+        f'ID;"Time";Force;Force;Note\r\n"a;""b""";{t};"1,5";2;x\r\n\r\n'
+        f';"{t}";"";;"\r\n"";{t}; 3 ;;"x;y"\r\nb;{t};1;2\r\n',
         f"ID;Speed;Time\nID;Speed;Time\na;true;{t}\na;true;{t}\n \na;1;{t};\nc\rd;1;{t}\n",
         f"ID;time;Force\na;{t};1\n",
         f"ID;Time;Note\na;{t};no sensors\n",
     ]
-    return numbered([{"file_name": "../same name.csv", "content": content} for content in contents], "file_id", FIRST_ID)
+    return numbered(
+        [{"file_name": "../same name.csv", "content": content} for content in contents], "file_id", FIRST_ID
+    )
 
 
 def _sensor_policies():

@@ -1,27 +1,34 @@
 """Stopping a job at the worst moment."""
 
 from contextlib import contextmanager
-from unittest import mock
 
 from millrace.files import Files
 from millrace.sinks.tables import COMMITTED
 
+_write_text = Files.write_text
+_commits_left = {}
+
 
 class Stop(Exception):
     """Stands for the end of the process."""
 
 
 @contextmanager
-def stop_before_commit(folder, after=0):
+def stop_before_commit(workspace, folder, after=0):
     """Let `after` loads of the table in `folder` finish. The next one stops when all its files are written."""
-    write_text, commits = Files.write_text, []
+    table = (f"{workspace.root}/", f"/{folder}/load=")
+    _commits_left[table] = after
+    try:
+        yield
+    finally:
+        del _commits_left[table]
 
-    def write_or_stop(files, path, text):
-        if path.endswith(COMMITTED) and f"/{folder}/load=" in path:
-            commits.append(path)
-            if len(commits) > after:
-                raise Stop("stopped on purpose")
-        write_text(files, path, text)
 
-    with mock.patch.object(Files, "write_text", write_or_stop):
-        yield
+def write_or_stop(files, path, text):
+    """Takes the place of `Files.write_text` while the tests run."""
+    for root, folder in list(_commits_left):
+        if path.startswith(root) and folder in path and path.endswith(COMMITTED):
+            if not _commits_left[root, folder]:
+                raise Stop("stopped on purpose")
+            _commits_left[root, folder] -= 1
+    _write_text(files, path, text)

@@ -37,7 +37,9 @@ CASES = {
     "clamped bins": (BINS, [-5, 0, 10, 10.5, 50, 51], [1, 1, 1, 2, 5, 5]),
     "blanked bins": (BINS | {"out_of_range": "null"}, [-5, 0, 10, 10.5, 50, 51], [None, None, 1, 2, 5, None]),
     "open-ended bins": ({"name": "categorizer", "cats": [-math.inf, 0, math.inf], "labels": False}, [0, 1], [0, 1]),
-    "even bins": ({"name": "categorizer", "cats": {"low": 0, "high": 10, "num": 3}}, [-1, 0, 5, 7, 10, 11], [0, 0, 1, 2, 2, 3]),
+    "even bins": (
+        {"name": "categorizer", "cats": {"low": 0, "high": 10, "num": 3}}, [-1, 0, 5, 7, 10, 11], [0, 0, 1, 2, 2, 3]
+    ),
     "hidden": ({"name": "hider"}, [1, 2], []),
     "default": ({"name": None}, [1, 2], [1, 2]),
 }

@@ -38,7 +38,8 @@ def test_all_eleven_figures(spark):
         "Risk/Quantity": [200, 150, 50],
     }
     assert costs(spark, rows) == {
-        name: [(end, pytest.approx(value)) for end, value in zip((2, 4, 6), values)] for name, values in expected.items()
+        name: [(end, pytest.approx(value)) for end, value in zip((2, 4, 6), values)]
+        for name, values in expected.items()
     }
 
 

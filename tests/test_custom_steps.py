@@ -13,19 +13,18 @@ from tests.support.compare import assert_same
 from tests.support.landing import numbered, readings_frame, series
 
 
-def test_a_step_that_never_forgets_is_still_exact(spark, as_if_huge, configure):
+def test_a_step_that_never_forgets_is_still_exact(spark_as_if_huge):
     def running_sum(chunk, state):
         sums = (state or 0) + np.cumsum(chunk["value"].to_numpy())
         return pa.record_batch({"seq": chunk["seq"], "sum": sums}), float(sums[-1])
 
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     values = [0, 0, 0, 0, 0, 0, 1, -1, 0, 2] * 40
-    result = apply_per_series(readings_frame(spark, series(values)), running_sum, "seq bigint, sum double")
+    result = apply_per_series(readings_frame(spark_as_if_huge, series(values)), running_sum, "seq bigint, sum double")
     assert_same(result, numbered({"sum": float(total)} for total in accumulate(values)))
 
 
-def test_deadband_over_calm_and_lively_stretches(spark, landing, as_if_huge):
+def test_deadband_over_calm_and_lively_stretches(spark_as_if_huge, landing):
     chance = random.Random(0)
     values = [chance.uniform(0, width) for width in (0.5, 9, 1.2, 0.5, 9) for _ in range(400)]
     landing.deliver("readings", numbered(series(values) + series([5], "other")))
-    assert_same(custom_step_deadband(spark, landing.path), brute_force.custom_step_deadband(landing))
+    assert_same(custom_step_deadband(spark_as_if_huge, landing.path), brute_force.custom_step_deadband(landing))

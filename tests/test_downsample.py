@@ -17,7 +17,9 @@ SAMPLES = [(0, 1), (1, 2), (4, 6), (5, 10), (6, 20), (11, 7), (23, 9), (26, 4)]
 @pytest.fixture
 def readings(spark):
     """The same samples for three sensors that are named after their method."""
-    return readings_frame(spark, [reading(*sample, sensor) for sensor in ("mean", "median", "last") for sample in SAMPLES])
+    return readings_frame(
+        spark, [reading(*sample, sensor) for sensor in ("mean", "median", "last") for sample in SAMPLES]
+    )
 
 
 def policy(kind, size):

@@ -30,7 +30,9 @@ def flow_of(*steps, **settings):
 
 def machine_messages():
     """A minute of one machine, in time order."""
-    payloads = ({"data": {sensor: [sample(second, second % 7)] for sensor in (*METERED, "a.b")}} for second in range(60))
+    payloads = (
+        {"data": {sensor: [sample(second, second % 7)] for sensor in (*METERED, "a.b")}} for second in range(60)
+    )
     return numbered(map(message, payloads), "msg_id")
 
 
@@ -41,7 +43,12 @@ def machine_messages():
         (flow_of(("store", {"table": "a"}), ("smoother", {})), "step 2: unknown step 'smoother'"),
         (flow_of(("agg", {"default": ["average", 5]})), "step 1: sensor 'default': unknown method"),
         (flow_of(("billing", {"window_size": 5})), "step 1: missing 'node_sets'"),
-        (flow_of(("anonymizer", {"default": {"name": "randomizer", "window": 1, "distribution": {"name": "win_dist"}}})), "seed"),
+        (
+            flow_of(
+                ("anonymizer", {"default": {"name": "randomizer", "window": 1, "distribution": {"name": "win_dist"}}})
+            ),
+            "seed",
+        ),
         (flow_of(("store", {"table": "../elsewhere"})), "table must consist of"),
         (flow_of(("webhook", {"url": "file:///etc/hosts"})), "url must start with"),
         (flow_of(("point_store", {"measurement": "m", "mapper": "other"})), "unknown kind of tags"),
@@ -58,7 +65,9 @@ def test_a_failing_step_stops_the_flow_and_is_named(spark, workspace):
     def broken(_):
         return lambda readings, _: readings.withColumn("value", F.raise_error("no luck").cast("double"))
 
-    flow = Flow.from_config(flow_of(("store", {"table": "a"}), ("broken", {}), ("store", {"table": "b"})), {"broken": broken})
+    flow = Flow.from_config(
+        flow_of(("store", {"table": "a"}), ("broken", {}), ("store", {"table": "b"})), {"broken": broken}
+    )
     with pytest.raises(StepFailed, match=r"step 2 \(broken\)"):
         flow.run(readings_frame(spark, series([1])), workspace.output("flow", []))
     assert workspace.table("a").loads() and not workspace.table("b").loads()
@@ -66,7 +75,7 @@ def test_a_failing_step_stops_the_flow_and_is_named(spark, workspace):
 
 def test_a_rerun_after_a_stop_between_two_writes_completes_both(spark, landing, workspace):
     landing.deliver("envelopes", machine_messages())
-    with stop_before_commit("points", after=1), pytest.raises(StepFailed, match="step 3"):
+    with stop_before_commit(workspace, "points", after=1), pytest.raises(StepFailed, match="step 3"):
         flows.flow_raw_and_downsampled(spark, landing.path, workspace.root)
     result = flows.flow_raw_and_downsampled(spark, landing.path, workspace.root)
     assert_same(result, brute_force.flow_raw_and_downsampled(landing))
@@ -96,7 +105,10 @@ def test_a_flow_with_the_step_names_of_edge_devices_runs_from_the_command_line(l
     settings = flow_of(
         ("connector", {"period": 0.1}),
         ("payperuse", PAY_PER_USE),
-        ("agg", {"default": {"method": "mean", "window_size": "20s"}, "a.b": {"method": "None", "window_size": "None"}}),
+        (
+            "agg",
+            {"default": {"method": "mean", "window_size": "20s"}, "a.b": {"method": "None", "window_size": "None"}},
+        ),
         ("influxdbconnector", {"host": "", "measurement": "costs"}),
         ("mongodbconnector", {"collection": "documents"}),
         ("webhookconnector", {"folder": "webhook"}),

@@ -22,10 +22,12 @@ def last_load(table):
 
 def test_the_ledger_equals_one_pass_although_samples_land_in_any_order(spark, landing, workspace):
     chance = random.Random(0)
-    rows = [row for number in range(150) for row in erratic_machine(f"machine {number}", number, 5 + number // 6, 6 * DAY)]
+    rows = [
+        row for number in range(150) for row in erratic_machine(f"machine {number}", number, 5 + number // 6, 6 * DAY)
+    ]
     rows += [row | {"value": 7.0} for row in chance.sample(rows, 200)]
     landing.deliver("readings", numbered(row | {"landed_at": at(chance.choice([0, 0, 0, 1, 2]) * DAY)} for row in rows))
-    with stop_before_commit("ledger", after=1), pytest.raises(Stop):
+    with stop_before_commit(workspace, "ledger", after=1), pytest.raises(Stop):
         billing.daily_statements(spark, landing.path, workspace.root)
 
     expected = landing.sql(billing_sql.DAILY_STATEMENTS)
@@ -35,15 +37,25 @@ def test_the_ledger_equals_one_pass_although_samples_land_in_any_order(spark, la
 
 
 def test_a_correction_restates_its_own_day_and_the_next_only(spark, landing, workspace):
-    rows = [reading(day * DAY + second, 1, sensor, device) for device in "ab" for day in range(5) for second in (0, 1) for sensor in METERED]
+    rows = [
+        reading(day * DAY + second, 1, sensor, device)
+        for device in "ab"
+        for day in range(5)
+        for second in (0, 1)
+        for sensor in METERED
+    ]
     landing.deliver("readings", numbered([*rows, reading(DAY + 1, 9, "voltage_1", "a", landed_at=at(DAY))]))
-    assert_same(billing.daily_statements(spark, landing.path, workspace.root), landing.sql(billing_sql.DAILY_STATEMENTS))
+    assert_same(
+        billing.daily_statements(spark, landing.path, workspace.root), landing.sql(billing_sql.DAILY_STATEMENTS)
+    )
     restated = {(row["device_id"], row["bill_date"]) for row in last_load(incremental.ledger(workspace))}
     assert restated == {("a", at(DAY).date()), ("a", at(2 * DAY).date())}
 
 
 def test_a_landing_date_that_grows_is_loaded_again_and_only_touched_hours_change(spark, landing, workspace):
-    landing.deliver("readings", numbered([reading(0, 9), reading(1, 2), reading(7200, 3), reading(2, 4, landed_at=at(DAY))]))
+    landing.deliver(
+        "readings", numbered([reading(0, 9), reading(1, 2), reading(7200, 3), reading(2, 4, landed_at=at(DAY))])
+    )
     history.incremental_rollup(spark, landing.path, workspace.root)
     landing.deliver("readings", numbered([reading(0, 1, landed_at=at(DAY + 1))], first=9))
     assert_same(history.incremental_rollup(spark, landing.path, workspace.root), landing.sql(history_sql.HOURLY_ROLLUP))
@@ -55,7 +67,7 @@ def test_a_stopped_merge_loses_nothing_and_merging_again_changes_nothing(spark,
     incoming = numbered([message({"data": {"s": [sample(1, 20), sample(2, None), sample(3, 40)]}}, key="d")], "msg_id")
     landing.deliver("readings", numbered(series([1, 2, 3])))
     landing.deliver("envelopes", incoming)
-    with stop_before_commit("point_history", after=1), pytest.raises(Stop):
+    with stop_before_commit(workspace, "point_history", after=1), pytest.raises(Stop):
         history.history_merge(spark, landing.path, workspace.root)
     assert counts(incremental.point_history(workspace).read(), "value") == {1: 1, 2: 1, 3: 1}
 

@@ -60,7 +60,9 @@ def test_ties_are_simultaneous_and_never_cut_apart(spark, configure):
     configure({LONG_SERIES_SETTING: "1"})
     rows = [{"key": "a", "place": number // 3, "x": number} for number in range(60)]
     table = frame(spark, rows, SCHEMA)
-    scanned = Ordering(table, ["key"], ["place"], ties=True).scan(table, seen=ordering.highest(F.col("x"), Reach.BEFORE))
+    scanned = Ordering(table, ["key"], ["place"], ties=True).scan(
+        table, seen=ordering.highest(F.col("x"), Reach.BEFORE)
+    )
     assert_same(scanned, [row | {"seen": 3 * row["place"] - 1 if row["place"] else None} for row in rows])
 
 

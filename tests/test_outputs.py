@@ -31,9 +31,21 @@ def reports(workspace):
 @pytest.mark.parametrize(
     ("job", "topic", "message_key", "device", "reasons"),
     [
-        (ingest.opcua_subscription_ingest, "opcua-changes", ["change_id"], "device_id", {"no_time", "bad_json", "no_number"}),
+        (
+            ingest.opcua_subscription_ingest,
+            "opcua-changes",
+            ["change_id"],
+            "device_id",
+            {"no_time", "bad_json", "no_number"},
+        ),
         (ingest.opcua_poll_ingest, "opcua-polls", ["poll_id"], "server_id", {"empty"}),
-        (ingest.modbus_ingest, "modbus", ["poll_id", "address"], "device_id", {"failed_read", "unknown_method", "empty"}),
+        (
+            ingest.modbus_ingest,
+            "modbus",
+            ["poll_id", "address"],
+            "device_id",
+            {"failed_read", "unknown_method", "empty"},
+        ),
     ],
     ids=["notifications", "polls", "registers"],
 )
@@ -95,7 +107,9 @@ def test_large_csv_files_are_split_and_keep_their_line_numbers(workspace, config
     assert counts(result, "device_id") == {"press": 498} and counts(result, "seq") == {7: 498}
     assert all(json.loads(row["metadata"])["line_no"] == row["value"] for row in rows_of(decoded(workspace, "csv")))
     (reject,) = rows_of(workspace.quarantine().read())
-    assert (reject["reason"], reject["detail"], reject["payload"]) == ("wrong_field_count", "7-export.csv:500", "short,line")
+    assert (
+        reject["reason"], reject["detail"], reject["payload"]
+    ) == ("wrong_field_count", "7-export.csv:500", "short,line")
 
 
 def test_replayed_history_decodes_to_exactly_the_same_samples(spark, plant, workspace):
@@ -143,7 +157,9 @@ def test_a_failed_delivery_is_logged_and_holds_up_no_other(spark, landing, works
 
 
 def test_the_http_sender_posts_the_body_with_its_id():
-    with mock.patch("urllib.request.urlopen") as urlopen, webhook.HttpSender("https://hook.invalid/a").connect() as post:
+    with mock.patch(
+        "urllib.request.urlopen"
+    ) as urlopen, webhook.HttpSender("https://hook.invalid/a").connect() as post:
         post("7-AB", '{"data": "ü"}')
     (request,) = urlopen.call_args.args
     assert (request.method, request.full_url) == ("POST", "https://hook.invalid/a")

@@ -33,7 +33,9 @@ def test_grades_by_the_number_of_levels_outside(spark):
         ("9", 0, 0, 0): "?",
     }
     route = RuleRoute.from_config(WORKPIECES)
-    incoming = frame(spark, numbered([message(workpiece(*case), "inspection-a") for case in cases], "msg_id"), "fact_messages")
+    incoming = frame(
+        spark, numbered([message(workpiece(*case), "inspection-a") for case in cases], "msg_id"), "fact_messages"
+    )
     graded = apply_rules(rejects.accepted(route.bind(incoming)), route.rules).orderBy("seq")
     assert [row["fact"]["quality_class"] for row in rows_of(graded)] == list(cases.values())
 
@@ -50,7 +52,13 @@ def test_the_lowest_priority_writes_last_and_no_rule_triggers_another(one_fact):
 
 @pytest.mark.parametrize(
     ("condition", "assignments"),
-    [("c = 1", {"b": "'x'"}), ("a = 1", {"c": "1"}), ("a = 1", {"b": "c"}), ("a = = 1 (", {"b": "'x'"}), ("a", {"a": "1"})],
+    [
+        ("c = 1", {"b": "'x'"}),
+        ("a = 1", {"c": "1"}),
+        ("a = 1", {"b": "c"}),
+        ("a = = 1 (", {"b": "'x'"}),
+        ("a", {"a": "1"}),
+    ],
 )
 def test_bad_rules_are_refused(one_fact, condition, assignments):
     with pytest.raises(ConfigError, match="'faulty'"):
@@ -64,7 +72,10 @@ def test_both_inputs_are_published_whole_to_one_topic(spark, landing, workspace)
     workpiece_grading(spark, landing.path, workspace.root)
 
     published = rows_of(workspace.topic("graded-workpieces").read().orderBy("msg_id"))
-    assert [json.loads(row["payload"]) for row in published] == [first | {"quality_class": "A"}, second | {"quality_class": "B"}]
+    assert [json.loads(row["payload"]) for row in published] == [
+        first | {"quality_class": "A"},
+        second | {"quality_class": "B"},
+    ]
     (reject,) = rows_of(workspace.quarantine().read())
     assert (reject["reason"], reject["detail"], reject["payload"]) == ("missing_field", "machine_id", '{"id": "x"}')
 

@@ -32,7 +32,7 @@ def test_a_complete_load_replaces_only_its_own_writers_loads(spark, workspace):
 def test_an_unfinished_load_is_invisible_and_can_be_repeated(spark, workspace):
     table = workspace.table("numbers")
     table.write(spark.range(1), Load("writer", "a", complete=True))
-    with stop_before_commit("numbers"), pytest.raises(Stop):
+    with stop_before_commit(workspace, "numbers"), pytest.raises(Stop):
         table.write(spark.range(5, 7), Load("writer", "b", complete=True))
     assert ids(table) == [0]
     table.write(spark.range(5, 7), Load("writer", "b", complete=True))
@@ -71,7 +71,9 @@ def test_state_drops_only_the_outdated_versions_of_its_own_run(spark, tmp_path):
 
 def test_messages_keep_their_id_through_kafka_records(spark):
     sent = spark.sql("SELECT 77L AS msg_id, 't' AS topic, 'k' AS msg_key, '{}' AS payload")
-    records = to_kafka(sent).withColumns({"offset": F.lit(3), "timestamp": F.now(), "value": F.col("value").cast("binary")})
+    records = to_kafka(sent).withColumns(
+        {"offset": F.lit(3), "timestamp": F.now(), "value": F.col("value").cast("binary")}
+    )
     assert_same(from_kafka(records).drop("landed_at"), sent)
     foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     assert from_kafka(foreign).first().msg_id == 3
