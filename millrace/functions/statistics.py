@@ -32,7 +32,8 @@ def _at_safe_scale(shape: Callable[[Column], Column], value: Column) -> Column:
     """
 
     def scaled_by(factor: float) -> Column:
-        return shape(F.when(F.abs(value * factor) < 1e-30, 0.0).otherwise(value * factor))
+        # The shift swallows differences that are too small at this scale, and changes nothing else.
+        return shape(value * factor + 1e-30)
 
     size = F.max(F.abs(value))
     return F.when(size > 1e40, scaled_by(2.0**-200)).when(size < 1e-20, scaled_by(2.0**200)).otherwise(scaled_by(1.0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.functions.json_values import top_level_string
 from millrace.jobs.ingest import CSV_LAYOUT, DISCOVERY
 from millrace.operators import diagnostics, rollups
+from millrace.operators.relational import spread
 from millrace.plans import incremental, unify
 from millrace.readings import SERIES
 from millrace.session import materialize, side_by_side
@@ -87,7 +88,7 @@ def line_protocol_export(
     """Export the history as line-protocol files, tagged by device and site, for a time-series store."""
     out = Workspace(spark, out_dir).output("line-protocol", landed.paths(data_dir, "readings"), measurement)
     tags = {"device_id": F.col("device_id"), "site": top_level_string(F.col("metadata"), "site")}
-    lines = line_protocol.to_lines(landed.readings(spark, data_dir), measurement, tags)
+    lines = line_protocol.to_lines(spread(landed.readings(spark, data_dir)), measurement, tags)
     lines = materialize(lines.select("seq", "series_key", "field_key", "value", "time_ns", "line"))
     line_protocol.write_lines(lines, out.workspace.table("line_protocol", file_format="text"), out.load)
     return lines

@@ -56,7 +56,7 @@ def apply_per_series(
 
     rows = ordering.sliced(readings)
     if ordering.is_sliced:
-        slices, runner = _with_verified_starts(runner, ordering.sliced(readings, cut_series_only=True))
+        slices, runner = _with_verified_starts(runner, ordering.sliced(ordering.of_cut_series(readings)))
         rows = _join_slices(rows, slices, runner.starts)
     if state:
         ends = union_all(part for part in (runner.end_states(rows), carried) if part is not None)

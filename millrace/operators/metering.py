@@ -1,5 +1,6 @@
 """Metering machines: elapsed time, energy and produced units from voltage and current samples."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from millrace.config import ConfigError
 from millrace.functions.numbers import add_up, all_of
 from millrace.functions.times import seconds_between
 from millrace.operators.alignment import device_timeline, pivot_sensors
-from millrace.operators.ordering import Ordering, Reach, lowest, previous, total
+from millrace.operators.ordering import Ordering, Reach, earliest, previous, total
 from millrace.readings import SERIES, arrival_order
 
 JOULES_PER_KWH = 3_600_000
@@ -66,14 +67,16 @@ def metered_rows(
     rows = timeline.scan(
         pivot_sensors(readings, meter.sensors, carry),
         previous_ts=previous(F.col("ts")),
-        first_row=lowest(F.struct("ts", fresh[counter].alias("counter")), Reach.WHOLE),
-        first_tick=lowest(F.when(ticks, F.col("ts")), Reach.WHOLE),
+        first_ts=earliest(F.col("ts")),
+        # Nothing can fall from a first row that lacks the counter.
+        first_counter=earliest(F.coalesce(fresh[counter], F.lit(-math.inf))),
+        first_tick=earliest(F.when(ticks, F.col("ts"))),
         **{f"before_{i}": previous(fresh[sensor]) for i, sensor in enumerate(meter.sensors)},
     )
 
     complete = all_of(value.isNotNull() for value in now.values())
     was_complete = all_of(value.isNotNull() for value in before.values())
-    counter_before = F.when(was_complete, before[counter]).otherwise(F.col("first_row.counter"))
+    counter_before = F.when(was_complete, before[counter]).otherwise(F.col("first_counter"))
     pair_watts = [now[first] * now[second] for first, second in meter.pairs]
     steps = rows.select(
         "device_id",
@@ -83,7 +86,7 @@ def metered_rows(
         ticks.alias("ticks"),
         complete.alias("complete"),
         (complete & F.col("previous_ts").isNotNull()).alias("adds"),
-        F.when(was_complete, F.col("previous_ts")).otherwise(F.col("first_row.ts")).alias("since"),
+        F.when(was_complete, F.col("previous_ts")).otherwise(F.col("first_ts")).alias("since"),
         F.array(*pair_watts).alias("pair_watts"),
         add_up(pair_watts).alias("watts"),
         meter.counts_as_unit(counter_before, now[counter]).alias("fell"),

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -75,7 +76,12 @@ def lowest(column: Column, reach: Reach) -> Scan:
 
 def latest(column: Column, reach: Reach = Reach.UP_TO_HERE) -> Scan:
     """The most recent value that is not null."""
-    return Scan(column, reach, lambda value: F.last(value, ignorenulls=True), F.coalesce, statistics.last_known)
+    return Scan(column, reach, partial(F.last, ignorenulls=True), F.coalesce, statistics.last_known)
+
+
+def earliest(column: Column) -> Scan:
+    """The series' first value that is not null."""
+    return Scan(column, Reach.WHOLE, partial(F.first, ignorenulls=True), F.coalesce, statistics.first_known)
 
 
 def previous(column: Column) -> Scan:
@@ -126,13 +132,17 @@ class Ordering:
         """Like `scan`, for rows that were derived from the measured ones and are costly to compute twice."""
         return self.scan(materialize(rows) if self.is_sliced else rows, **scans)
 
-    def sliced(self, rows: DataFrame, cut_series_only: bool = False) -> DataFrame:
+    def of_cut_series(self, rows: DataFrame) -> DataFrame:
+        """The rows of the series that are cut. Spark moves this filter ahead of any aggregation in `rows`."""
+        return rows.join(F.broadcast(self._cuts), self.keys, "left_semi").select(*rows.columns)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, a number that rises along each series that is cut and is 0 for all others."""
         columns = [*rows.columns, SLICE]
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.is_sliced:
-            return rows.where(F.lit(not cut_series_only))
-        rows = rows.join(F.broadcast(self._cuts), self.keys, "inner" if cut_series_only else "left")
+            return rows
+        rows = rows.join(F.broadcast(self._cuts), self.keys, "left")
         # Count the cut points at or before the row by binary search, one bit of the count at a time.
         for bit in reversed(range(self._max_cuts.bit_length())):
             ahead = F.col(SLICE) + 2**bit
@@ -167,7 +177,7 @@ class Ordering:
     def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """For each slice, what the other slices of its series contribute to every scan."""
         summaries = (
-            self.sliced(rows, cut_series_only=True)
+            self.sliced(self.of_cut_series(rows))
             .groupBy(*self.keys, SLICE)
             .agg(*(scan.summarize(sort_key(self.order)).alias(name) for name, scan in scans.items()))
         )

@@ -36,10 +36,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(fields)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for that. Larger inputs are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of `rows` if the `scan` they come from has too few splits for that.
+
+    Spark sizes tasks by compressed bytes, which say little about the cost of parsing. Large inputs are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if (scan or rows).rdd.getNumPartitions() < cores else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

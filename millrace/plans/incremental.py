@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, HOUR, floor_time, utc_date
 from millrace.operators import rollups
-from millrace.operators.alignment import select_sensors
+from millrace.operators.alignment import device_timeline, select_sensors
 from millrace.operators.billing import Tariff
 from millrace.operators.metering import Meter, edge_samples, usage, usage_sums
 from millrace.operators.relational import as_lookup, union_all
@@ -72,9 +72,9 @@ def update_ledger(readings: DataFrame, out: Output, meter: Meter, tariff: Tariff
 
     affected = as_lookup(_affected_days(edges, new_edges, meter))
     day = ["device_id", DATE]
-    samples = on_dates_of(out.workspace.table("ledger_samples").read(), affected).join(affected, day, "left_semi")
-    context = edges.join(affected, "device_id", "left_semi")
-    additions = usage(samples.unionByName(context), meter)
+    history = on_dates_of(out.workspace.table("ledger_samples").read(), affected)
+    samples = history.join(affected, day, "left_semi").unionByName(edges.join(affected, "device_id", "left_semi"))
+    additions = usage(samples, meter, device_timeline(history, meter.sensors))
     sums = additions.groupBy("device_id", utc_date("ts").alias(DATE)).agg(*usage_sums())
     charges = tariff.charges(F.col("kwh"), F.col("seconds"), F.col("quantity"))
     restated = sums.join(affected, day, "left_semi").withColumns(charges).withColumnRenamed(DATE, "bill_date")

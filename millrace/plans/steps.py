@@ -24,8 +24,8 @@ from millrace.operators.windows import EPOCH
 from millrace.readings import bare, numeric
 from millrace.sinks import envelopes, points, webhook
 from millrace.sinks.workspace import Output
-from millrace.streaming import billing as stream_billing
 from millrace.streaming import blocks, time_windows
+from millrace.streaming.billing import bill_batch
 
 Step = Callable[[DataFrame, Output], DataFrame]
 
@@ -80,7 +80,8 @@ def billing(settings: Settings) -> Step:
     plan = BillingPlan.from_config(settings)
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
-        costs = cost_readings(stream_billing.bill_batch(readings, plan, out) if out.state else bill(readings, plan))
+        bills = bill_batch(readings, plan, out, as_one_message=True) if out.state else bill(readings, plan)
+        costs = cost_readings(bills)
         return union_all([bare(readings), costs]) if settings.get("with_raw") else costs
 
     return step

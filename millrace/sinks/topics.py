@@ -40,7 +40,7 @@ class FolderTopic(Table):
 
     def stream(self) -> DataFrame:
         pattern = f"{escape_glob(self.path)}/load=*/route=*"
-        return messages.each_once(landed.stream_files(self.spark, pattern, landed.MESSAGE_SCHEMA))
+        return messages.each_once(self.spark.readStream.schema(landed.MESSAGE_SCHEMA).parquet(pattern))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         """Reveal all files of a load at once, or a consumer could see later messages before earlier ones."""

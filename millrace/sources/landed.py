@@ -46,21 +46,16 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table as a stream, from its earliest file."""
-    # The braces make this a pattern, which unlike a plain path may match a single file.
-    return stream_files(spark, f"{escape_glob(data_dir)}/{{{table}.parquet}}", SCHEMAS[table])
-
-
-def stream_files(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
-    """Parquet files as a stream.
+    """The table as a stream, from its earliest file.
 
     All waiting files form one micro-batch, which is right however a backlog is spread over files. Where
     files land in arrival order, `BATCH_BYTES_SETTING` can limit the size of a micro-batch.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if limit := spark.conf.get(BATCH_BYTES_SETTING, None):
         reader = reader.option("maxBytesPerTrigger", limit)
-    return reader.parquet(pattern)
+    # The braces make this a pattern, which unlike a plain path may match a single file.
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.relational import spread
 from millrace.sources import landed
 
 REDELIVERY_SETTING = "spark.millrace.redeliveryHorizon"
@@ -27,7 +28,7 @@ def each_once(messages: DataFrame, id_column: str = "msg_id") -> DataFrame:
     interval in `REDELIVERY_SETTING`, such as `7 days`, counted in `landed_at`.
     """
     if not messages.isStreaming:
-        return messages.distinct()
+        return spread(messages.distinct(), scan=messages)
     # Producers that share a topic number their messages independently, so the id alone is not enough.
     marked = messages.withColumn("_content", F.xxhash64(*(name for name in messages.columns if name != "landed_at")))
     identity = [id_column, "_content"]

@@ -136,11 +136,8 @@ def _records(document: Column, mapping: PathMapping) -> Column:
 
         def sample(value: Column, i: Column) -> Column:
             time = F.get(times, F.when(F.size(times) == 1, 0).when(F.size(times) == F.size(values), i))
-            return F.struct(
-                F.lit(
-                    mapping.field
-                ).alias("field"), value.alias("value"), time.alias("time"), metadata.alias("metadata")
-            )
+            field = F.lit(mapping.field).alias("field")
+            return F.struct(field, value.alias("value"), time.alias("time"), metadata.alias("metadata"))
 
         return F.transform(values, sample)
 

@@ -28,13 +28,15 @@ SAMPLES = "samples"
 ACCOUNTS = "accounts"
 
 
-def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output) -> DataFrame:
+def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output, as_one_message: bool = False) -> DataFrame:
     """The bills of the windows that this micro-batch closes. Late samples go to the quarantine.
 
     A device's closed windows wait until every metered sensor has reported, and are then billed at once.
+    Use `as_one_message` for derived readings, whose `seq` gives no order across sensors. Only earlier batches
+    can then make a sample late.
     """
     arrivals = select_sensors(bare(batch), plan.meter.sensors).withColumn("metadata", F.lit(None).cast("string"))
-    placed = _place_arrivals(arrivals, out.state.load(SAMPLES), plan)
+    placed = _place_arrivals(arrivals, out.state.load(SAMPLES), plan, as_one_message)
     timely = placed.where(F.col("reason").isNull())
     totals, *_ = side_by_side(
         batch.sparkSession,
@@ -54,7 +56,7 @@ def _advance_accounts(samples: DataFrame, plan: BillingPlan, state: State) -> Da
     return totals
 
 
-def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPlan) -> DataFrame:
+def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPlan, as_one_message: bool) -> DataFrame:
     """All samples with their device's `origin` and `latest_tick`, and a `reason` if they are late."""
     rows = arrivals.withColumns({"origin": F.lit(None).cast("bigint"), "is_new": F.lit(True)})
     if held is not None:
@@ -62,10 +64,11 @@ def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPl
 
     is_tick = F.col("sensor") == plan.meter.clock
     tick = F.when(is_tick, F.col("ts"))
-    rows = Ordering(rows, ["device_id"], ["seq"], ties=True).scan(
+    rows = rows.withColumn("arrival", F.unix_micros("ts") if as_one_message else F.col("seq"))
+    rows = Ordering(rows, ["device_id"], ["arrival"], ties=True).scan(
         rows,
         known_origin=lowest(F.col("origin"), Reach.WHOLE),
-        first_tick=lowest(F.when(is_tick, F.struct(*arrival_order(rows), "ts")), Reach.WHOLE),
+        first_tick=lowest(F.when(is_tick, F.struct("arrival", *arrival_order(rows), "ts")), Reach.WHOLE),
         known_tick=highest(F.when(~F.col("is_new"), tick), Reach.WHOLE),
         earlier_tick=highest(tick, Reach.BEFORE),
         latest_tick=highest(tick, Reach.WHOLE),

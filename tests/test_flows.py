@@ -100,6 +100,14 @@ def test_a_chain_of_all_operators_gives_the_same_on_a_stream(spark, landing, wor
     assert_same(workspace.table("result").read(), in_one_pass)
 
 
+def test_billing_on_a_stream_takes_no_block_of_the_same_batch_for_late(spark, landing, workspace):
+    blocks = {"default": ["mean", 2], "voltage_1": ["last", 6]}
+    flow = Flow.from_config(flow_of(("aggregator", blocks), ("billing", PAY_PER_USE), ("store", {"table": "result"})))
+    landing.deliver("envelopes", machine_messages())
+    drain(workspace, flow.on_landed_stream(spark, landing.path))
+    assert_same(workspace.table("result").read(), flow.run_on_landed(landing.path, Workspace(spark)))
+
+
 def test_a_flow_with_the_step_names_of_edge_devices_runs_from_the_command_line(landing, workspace, tmp_path):
     landing.deliver("envelopes", machine_messages())
     settings = flow_of(
