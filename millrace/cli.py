@@ -1,4 +1,4 @@
-"""The command line: run a job, a configured flow or components of the example plant."""
+"""The command line: run a job, a configured flow or the components of a plant."""
 
 import argparse
 import importlib
@@ -14,9 +14,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from millrace import config, jobs
-from millrace.jobs.plant import example_mesh
+from millrace.jobs.anonymization import noise_seed
+from millrace.jobs.plant import PLANT
 from millrace.plans.flow import Flow, StepFailed
+from millrace.plans.mesh import Mesh
 from millrace.session import build_session
+from millrace.sinks.points import point_store
 from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.components import drain, keep_running
@@ -53,30 +56,32 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(arguments: argparse.Namespace) -> None:
     known = available_jobs()
     job = known[config.one_of(arguments.name, known, "job")]
+    optional = list(inspect.signature(job).parameters)[2:]
+    given = _read_json(arguments.config) if arguments.config else {}
+    options = {config.one_of(name, optional, "option"): value for name, value in given.items()}
     workspace = _workspace(arguments)
-    options = {"out_dir": workspace.root} if "out_dir" in inspect.signature(job).parameters else {}
+    if "out_dir" in optional:
+        options["out_dir"] = workspace.root
     result = workspace.table(f"{arguments.name}_result")
     result.write(job(workspace.spark, arguments.data_dir, **options), Load("job", uuid.uuid4().hex, complete=True))
     result.read().show()
 
 
 def _run_flow(arguments: argparse.Namespace) -> None:
-    try:
-        flow = Flow.from_config(json.loads(arguments.config.read_text(encoding="utf-8")))
-    except (OSError, json.JSONDecodeError) as error:
-        raise config.ConfigError(f"cannot read {arguments.config}: {error}") from error
+    flow = Flow.from_config(_read_json(arguments.config))
     workspace = _workspace(arguments)
     if arguments.every:
-        keep_running(workspace, arguments.every, flow.on_landed_stream(workspace.spark, arguments.data_dir))
+        keep_running(workspace, arguments.every, flow.component(workspace, arguments.data_dir))
     elif arguments.stream:
-        drain(workspace, flow.on_landed_stream(workspace.spark, arguments.data_dir))
+        drain(workspace, flow.component(workspace, arguments.data_dir))
     else:
-        flow.run_on_landed(arguments.data_dir, workspace)
+        flow.run_stored(workspace, arguments.data_dir)
 
 
 def _run_mesh(arguments: argparse.Namespace) -> None:
     workspace = _workspace(arguments)
-    layers = example_mesh(workspace, arguments.data_dir).layers()
+    settings = _read_json(arguments.config) if arguments.config else PLANT
+    layers = Mesh.from_config(settings, workspace, arguments.data_dir, noise_seed(workspace.spark)).layers()
     names = [component.name for layer in layers for component in layer]
     chosen = [config.one_of(name, names, "component") for name in arguments.only or names]
     layers = [[component for component in layer if component.name in chosen] for layer in layers]
@@ -87,6 +92,19 @@ def _run_mesh(arguments: argparse.Namespace) -> None:
             drain(workspace, *layer)
 
 
+def _compact_points(arguments: argparse.Namespace) -> None:
+    point_store(_workspace(arguments)).compact()
+
+
+def _read_json(path: Path) -> config.Settings:
+    try:
+        settings = json.loads(path.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise config.ConfigError(f"cannot read {path}: {error}") from error
+    config.require(settings)
+    return settings
+
+
 def _workspace(arguments: argparse.Namespace) -> Workspace:
     brokers = getattr(arguments, "kafka", None)
     return Workspace(build_session(), arguments.out_dir, brokers and {"kafka.bootstrap.servers": brokers})
@@ -99,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", help="run one job and store its result")
     job.add_argument("name")
+    job.add_argument("--config", type=Path, help="a JSON file with values for the job's optional arguments")
     job.set_defaults(run=_run_job)
 
     flow = commands.add_parser("flow", help="run a configured flow")
@@ -106,10 +125,15 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--stream", action="store_true", help="process only what has landed since the last run")
     flow.set_defaults(run=_run_flow)
 
-    mesh = commands.add_parser("mesh", help="run the example plant")
+    mesh = commands.add_parser("mesh", help="run a whole plant")
+    mesh.add_argument("--config", type=Path, help="the plant as a JSON file, instead of the example plant")
     mesh.add_argument("--only", action="append", metavar="COMPONENT", help="run just this component; may be repeated")
     mesh.set_defaults(run=_run_mesh)
 
+    compact = commands.add_parser("compact", help="fold the point store's loads into one, while nothing writes to it")
+    compact.add_argument("out_dir", help="the workspace")
+    compact.set_defaults(run=_compact_points)
+
     for command in (job, flow, mesh):
         command.add_argument("data_dir", help="the landing area")
         command.add_argument("out_dir", help="the workspace; use the same one again to resume")

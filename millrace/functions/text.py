@@ -15,8 +15,8 @@ def decode_utf8(payload: Column) -> Column:
     only Spark's are removed.
     """
     text = payload.cast("string")
-    escaped = _replace(text, ("~", "~0"), (REPLACEMENT_CHARACTER, "~1"))
-    repaired = _replace(
+    escaped = replace_each(text, ("~", "~0"), (REPLACEMENT_CHARACTER, "~1"))
+    repaired = replace_each(
         F.make_valid_utf8(escaped), (REPLACEMENT_CHARACTER, ""), ("~1", REPLACEMENT_CHARACTER), ("~0", "~")
     )
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
@@ -32,7 +32,8 @@ def join_sorted(names: Column) -> Column:
     return F.array_join(F.sort_array(names), "|")
 
 
-def _replace(text: Column, *swaps: tuple[str, str]) -> Column:
+def replace_each(text: Column, *swaps: tuple[str, str]) -> Column:
+    """Apply literal (old, new) replacements one after the other."""
     for old, new in swaps:
         text = F.replace(text, F.lit(old), F.lit(new))
     return text

@@ -52,7 +52,7 @@ MIXED_POLICY = {
 SAMPLE = ("seq", *SERIES, "ts")
 
 
-def noise_seed(spark: SparkSession, seed: str | None) -> str:
+def noise_seed(spark: SparkSession, seed: str | None = None) -> str:
     """The given seed, else the session's secret, else a public one that only suits trial runs."""
     if seed is None:
         seed = spark.conf.get(SEED_SETTING, None)

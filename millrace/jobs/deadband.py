@@ -55,5 +55,5 @@ def stream_deadband(spark: SparkSession, data_dir: str, out_dir: str | None = No
     steps = [{"name": "deadband", "config": {"band": band}}, {"name": "store", "config": {"table": "notable"}}]
     flow = Flow.from_config({"name": "deadband", "input": "readings", "steps": steps}, {"deadband": deadband_step})
     workspace = Workspace(spark, out_dir)
-    drain(workspace, flow.on_landed_stream(spark, data_dir))
+    drain(workspace, flow.component(workspace, data_dir))
     return workspace.table("notable").read().select("seq", *SERIES, "ts", "value", "skipped")

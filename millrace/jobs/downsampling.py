@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.config import Settings
 from millrace.functions.statistics import METHODS
-from millrace.functions.times import DAY, HOUR, MINUTE, SECOND
+from millrace.functions.times import DAY, EPOCH, HOUR, MINUTE, SECOND
 from millrace.operators import large_groups, rollups, windows
 from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by_count, downsample_by_time
 from millrace.operators.ordering import Ordering
@@ -64,7 +64,7 @@ def policy_downsample(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clock_downsample(spark: SparkSession, data_dir: str, policy: Settings = QUARTER_HOUR_POLICY) -> DataFrame:
     """Put all series on one gapless grid of the UTC clock, open windows included, so that they can be compared."""
     readings, policy = landed.readings(spark, data_dir), TimePolicy.from_config(policy)
-    summary = downsample_by_time(readings, policy, origin=windows.EPOCH, include_open=True, fill_empty=True)
+    summary = downsample_by_time(readings, policy, origin=EPOCH, include_open=True, fill_empty=True)
     return summary.select(*SERIES, F.col("ts").alias("window_start"), "n", "value")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import rejects
-from millrace.config import Settings
 from millrace.functions import json_values as J
 from millrace.functions.text import join_sorted
 from millrace.functions.times import MINUTE
@@ -48,33 +47,36 @@ SHARE_BLOCKS = {
         {"name": "webhook", "config": {"folder": "webhook"}},
     ],
 }
-# The stages that follow MQTT ingest, by the topic that each reads.
-MQTT_STAGES = {
-    "mqtt": {
-        "name": "downsample",
-        "steps": [
-            {"name": "time_aggregator", "config": {"default": ["mean", "5s"]}},
-            {"name": "publish", "config": {"topic": "downsampled"}},
-        ],
-    },
-    "downsampled": {
-        "name": "load-points",
-        "steps": [{"name": "point_store", "config": {"measurement": "downsampled", "tags": "provider"}}],
-    },
+DOWNSAMPLE_MQTT = {
+    "name": "downsample",
+    "source_topic": "mqtt",
+    "steps": [
+        {"name": "time_aggregator", "config": {"default": ["mean", "5s"]}},
+        {"name": "publish", "config": {"topic": "downsampled"}},
+        {"name": "report", "config": {}},
+    ],
+}
+LOAD_DOWNSAMPLED = {
+    "name": "load-points",
+    "source_topic": "downsampled",
+    "steps": [
+        {"name": "point_store", "config": {"measurement": "downsampled", "tags": "provider"}},
+        {"name": "report", "config": {}},
+    ],
 }
 
 
 def flow_from_config(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A configured flow that anonymises, downsamples by count, stores the blocks and posts them to a webhook."""
     workspace = Workspace(spark, out_dir)
-    Flow.from_config(SHARE_BLOCKS).run_on_landed(data_dir, workspace)
+    Flow.from_config(SHARE_BLOCKS).run_stored(workspace, data_dir)
     return workspace.table("blocks").read().select(*SERIES, F.col("seq").alias("block_no"), "ts", "value")
 
 
 def flow_raw_and_downsampled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store raw samples, downsample the same samples, and store the result under a second measurement."""
     workspace = Workspace(spark, out_dir)
-    Flow.from_config(RAW_AND_DOWNSAMPLED).run_on_landed(data_dir, workspace)
+    Flow.from_config(RAW_AND_DOWNSAMPLED).run_stored(workspace, data_dir)
     stored = points.point_store(workspace).read()
     return stored.select("measurement", "device_id", F.col("field").alias("sensor"), "ts", "value")
 
@@ -121,8 +123,8 @@ def mqtt_to_downsampled_store(spark: SparkSession, data_dir: str, out_dir: str |
     workspace = Workspace(spark, out_dir)
     payloads, mappings = landed.stream(spark, data_dir, "mqtt_messages"), landed.read(spark, data_dir, "mqtt_mappings")
     drain(workspace, producers.mqtt_producer(payloads, mappings, "mqtt", titled_only=True))
-    for topic, settings in MQTT_STAGES.items():
-        run_stage(workspace, topic, settings)
+    for stage in (DOWNSAMPLE_MQTT, LOAD_DOWNSAMPLED):
+        Flow.from_config(stage).run_stored(workspace, data_dir)
     return points.point_store(workspace).read().select(
         F.col("device_id").alias("provider_id"),
         F.col("field").alias("sensor"),
@@ -130,12 +132,3 @@ def mqtt_to_downsampled_store(spark: SparkSession, data_dir: str, out_dir: str |
         *(points.tag(key).alias(key) for key in ("provider", "location")),
         "value",
     )
-
-
-def run_stage(workspace: Workspace, topic: str, settings: Settings) -> None:
-    """Run a flow over everything on a topic of the workspace, and report its rows in, rejected and out."""
-    flow, source = Flow.from_config(settings), workspace.topic(topic)
-    out = workspace.output(flow.name, [source.path], settings)
-    result = flow.run(envelopes.decode(source.read()), out)
-    n_rows, n_numbers = result.agg(F.count("*"), F.count("value")).first()
-    out.part("result").report({"out": n_rows, "out_with_number": n_numbers})

@@ -13,7 +13,7 @@ from millrace.operators.relational import spread
 from millrace.plans import incremental, unify
 from millrace.readings import SERIES
 from millrace.session import materialize, side_by_side
-from millrace.sinks import line_protocol
+from millrace.sinks import line_protocol, points
 from millrace.sinks.history import DATE, scan_history, store_history
 from millrace.sinks.workspace import Workspace
 from millrace.sources import envelopes, landed, messages, opcua
@@ -87,8 +87,8 @@ def line_protocol_export(
 ) -> DataFrame:
     """Export the history as line-protocol files, tagged by device and site, for a time-series store."""
     out = Workspace(spark, out_dir).output("line-protocol", landed.paths(data_dir, "readings"), measurement)
-    tags = {"device_id": F.col("device_id"), "site": top_level_string(F.col("metadata"), "site")}
-    lines = line_protocol.to_lines(spread(landed.readings(spark, data_dir)), measurement, tags)
+    tags = points.named_tags(site=top_level_string(F.col("metadata"), "site"))
+    lines = line_protocol.to_lines(points.to_points(spread(landed.readings(spark, data_dir)), measurement, tags))
     lines = materialize(lines.select("seq", "series_key", "field_key", "value", "time_ns", "line"))
     line_protocol.write_lines(lines, out.workspace.table("line_protocol", file_format="text"), out.load)
     return lines

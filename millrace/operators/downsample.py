@@ -82,7 +82,7 @@ def downsample_by_time(
     """One reading per window: `ts` is its start, `seq` its place on the grid, `metadata` its first sample's.
 
     Grids start at each series' earliest sample. Jobs that see only part of the history should fix
-    `origin`, for example to `windows.EPOCH`. A window that no later sample has closed is withheld unless
+    `origin`, for example to `times.EPOCH`. A window that no later sample has closed is withheld unless
     `include_open` is set, and windows without samples appear only with `fill_empty`.
     """
     rows = policy.attach(readings.where(policy.uses(policy.aggregates)))

@@ -6,7 +6,8 @@
                {"name": "time_aggregator", "config": {"default": {"method": "mean", "window_size": "5s"}}},
                {"name": "point_store", "config": {"measurement": "downsampled"}}]}
 
-The same flow runs over stored data or, as a component, over a stream.
+`input` names a table of the landing area. With `source_topic` instead, the flow reads the envelopes that
+others publish. The same flow runs over stored data or, as a component, over a stream.
 """
 
 import re
@@ -14,12 +15,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millrace import config
 from millrace.config import ConfigError, Settings
 from millrace.plans.steps import BUILT_IN, Step
 from millrace.session import materialize
+from millrace.sinks.topics import FolderTopic
 from millrace.sinks.workspace import Output, Workspace
 from millrace.sources import envelopes, landed, messages
 from millrace.streaming.components import Component
@@ -35,6 +37,7 @@ class StepFailed(RuntimeError):
 class Flow:
     name: str
     input_table: str
+    source_topic: str | None
     steps: tuple[tuple[str, Step], ...]
     settings: Settings
 
@@ -54,7 +57,8 @@ class Flow:
                 raise ConfigError(f"step {number}: {error}") from error
         name = re.sub(r"\s+", "-", config.text(settings.get("name", "flow"), "name"))
         input_table = config.one_of(settings.get("input", "envelopes"), INPUT_TABLES, "input")
-        return cls(config.folder_name(name, "name"), input_table, tuple(steps), settings)
+        topic = config.folder_name(settings["source_topic"], "source_topic") if "source_topic" in settings else None
+        return cls(config.folder_name(name, "name"), input_table, topic, tuple(steps), settings)
 
     def run(self, rows: DataFrame, out: Output) -> DataFrame:
         """Pass readings through all steps and return what is left. Checked rows are first sorted out.
@@ -71,20 +75,26 @@ class Flow:
                 raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
         return readings
 
-    def run_on_landed(self, data_dir: str, workspace: Workspace) -> DataFrame:
-        """Run over the whole input table of a landing area."""
-        if self.input_table == "readings":
-            rows = landed.readings(workspace.spark, data_dir)
+    def run_stored(self, workspace: Workspace, data_dir: str) -> DataFrame:
+        """Run over all of the flow's input, in time order. A topic must be one that the workspace's folder keeps."""
+        if self.source_topic:
+            topic = workspace.topic(self.source_topic)
+            if not isinstance(topic, FolderTopic):
+                raise ConfigError("a Kafka topic can only be read as a stream")
+            paths, rows = [topic.path], envelopes.decode(messages.each_once(topic.read().drop("landed_at")))
+        elif self.input_table == "envelopes":
+            paths = landed.paths(data_dir, "envelopes")
+            rows = envelopes.decode(messages.read(workspace.spark, data_dir, "envelopes"))
         else:
-            rows = envelopes.decode(messages.read(workspace.spark, data_dir, self.input_table))
-        return self.run(rows, workspace.output(self.name, landed.paths(data_dir, self.input_table), self.settings))
-
-    def on_stream(self, rows: DataFrame) -> Component:
-        """The flow as a component over a stream of readings, checked or not."""
+            paths, rows = landed.paths(data_dir, "readings"), landed.readings(workspace.spark, data_dir)
+        return self.run(rows, workspace.output(self.name, paths, self.settings))
+
+    def component(self, workspace: Workspace, data_dir: str) -> Component:
+        """The flow as a stream over its input, in arrival order."""
+        if self.source_topic:
+            rows = envelopes.decode(workspace.topic(self.source_topic).stream())
+        elif self.input_table == "envelopes":
+            rows = envelopes.decode(messages.stream(workspace.spark, data_dir, "envelopes"))
+        else:
+            rows = landed.reading_stream(workspace.spark, data_dir)
         return Component(self.name, rows, self.run)
-
-    def on_landed_stream(self, spark: SparkSession, data_dir: str) -> Component:
-        """The flow as a component over the input table of a landing area."""
-        if self.input_table == "readings":
-            return self.on_stream(landed.reading_stream(spark, data_dir))
-        return self.on_stream(envelopes.decode(messages.stream(spark, data_dir, self.input_table)))

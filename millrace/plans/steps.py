@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from millrace import config
 from millrace.config import ConfigError, Settings
+from millrace.functions.times import EPOCH
 from millrace.operators.anonymize import anonymize, anonymize_by_time
 from millrace.operators.billing import BillingPlan, bill, cost_readings
 from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by_count, downsample_by_time
 from millrace.operators.mask_policy import MaskPolicy
 from millrace.operators.relational import union_all
-from millrace.operators.windows import EPOCH
 from millrace.readings import bare, numeric
-from millrace.sinks import envelopes, points, webhook
+from millrace.sinks import envelopes, line_protocol, points, webhook
+from millrace.sinks.documents import without_dots
 from millrace.sinks.workspace import Output
 from millrace.streaming import blocks, time_windows
 from millrace.streaming.billing import bill_batch
@@ -94,43 +95,52 @@ def store(settings: Settings) -> Step:
 
 
 def point_store(settings: Settings) -> Step:
-    """Upsert the readings that have a number as points of `measurement`; `tags` is one of `points.TAGGERS`."""
+    """Upsert the readings that have a number as points of `measurement`; `tags` is one of `points.TAGGERS`.
+
+    With a receiver under `forward`, such as a database's write endpoint, they also go there as line protocol.
+    """
     measurement = config.text(*config.require(settings, "measurement"), "measurement")
     kind = settings.get("tags") or settings.get("mapper") or "none"
     tags = points.TAGGERS[config.one_of(kind, points.TAGGERS, "kind of tags")]
+    forward = _poster(settings["forward"]) if "forward" in settings else None
 
     def write(readings: DataFrame, out: Output) -> None:
-        points.point_store(out.workspace).write(points.to_points(numeric(readings), measurement, tags()), out.load)
+        table = points.point_store(out.workspace)
+        table.write(points.to_points(numeric(readings), measurement, tags()), out.load)
+        if forward:
+            forward(line_protocol.to_requests(line_protocol.to_lines(table.read_load(out.load))), out)
 
     return _sink(write)
 
 
 def document_store(settings: Settings) -> Step:
-    """Write one document per device and `period` seconds to `collection`, without dots in sensor names."""
+    """Write one document per device and `period` seconds to `collection`, without dots in sensor names.
+
+    With a receiver under `forward`, such as a sender that wraps a database client, they also go there.
+    """
     collection = config.folder_name(*config.require(settings, "collection"), "collection")
     period = config.duration_micros(settings.get("period", 60))
+    forward = _poster(settings["forward"]) if "forward" in settings else None
 
     def write(readings: DataFrame, out: Output) -> None:
-        packed = envelopes.pack_by_period(readings.withColumn("sensor", F.translate("sensor", ".", "-")), period)
+        packed = envelopes.pack_by_period(readings.withColumn("sensor", without_dots(F.col("sensor"))), period)
         document = envelopes.envelope_text(F.col("metadata"), F.col("data"))
-        out.store(collection, packed.select(F.col("id").alias("document_id"), document.alias("document")))
+        stored = out.store(collection, packed.select(F.col("id").alias("document_id"), document.alias("document")))
+        if forward:
+            forward(stored.toDF("delivery_id", "body"), out)
 
     return _sink(write)
 
 
 def post_to_webhook(settings: Settings) -> Step:
-    """Post one envelope per device and `period` seconds; `quoted` sends its two members as JSON strings.
-
-    The receiver is configured as for `webhook.sender_from_config`. Outcomes go to the table `deliveries`.
-    """
-    sender_in = webhook.sender_from_config(settings)
+    """Post one envelope per device and `period` seconds to a receiver; `quoted` sends its members as JSON strings."""
+    post = _poster(settings)
     period = config.duration_micros(settings.get("period", 60))
     body_of = webhook.quoted_body if settings.get("quoted") else envelopes.envelope_text
 
     def write(readings: DataFrame, out: Output) -> None:
-        body = body_of(F.col("metadata"), F.col("data"))
-        bodies = envelopes.pack_by_period(readings, period).select(F.col("id").alias("delivery_id"), body.alias("body"))
-        out.store("deliveries", webhook.deliver(bodies, sender_in(out.workspace.root)))
+        body = body_of(F.col("metadata"), F.col("data")).alias("body")
+        post(envelopes.pack_by_period(readings, period).select(F.col("id").alias("delivery_id"), body), out)
 
     return _sink(write)
 
@@ -141,13 +151,22 @@ def publish(settings: Settings) -> Step:
     return _sink(lambda readings, out: out.publish(topic, envelopes.message_per_arrival(readings)))
 
 
+def report(_: Settings) -> Step:
+    """Report how many readings come by, and how many of them have a number."""
+
+    def write(readings: DataFrame, out: Output) -> None:
+        out.report(readings.agg(F.count("*").alias("out"), F.count("value").alias("out_with_number")).first().asDict())
+
+    return _sink(write)
+
+
 def _with_defaults(make: Callable[[Settings], Step], defaults: Settings, settings: Settings) -> Step:
     config.require(settings)
     return make({**defaults, **settings})
 
 
-# Step names. The second group is how existing edge flow configurations spell them; there, `connector` stands
-# for the source, which a flow here is handed as its input.
+# Step names. The second group is how configurations written for gateways spell them; there, `connector`
+# stands for the source, which a flow here is handed as its input.
 BUILT_IN: dict[str, Callable[[Settings], Step]] = {
     "anonymizer": anonymizer,
     "time_aggregator": time_aggregator,
@@ -158,6 +177,7 @@ BUILT_IN: dict[str, Callable[[Settings], Step]] = {
     "document_store": document_store,
     "webhook": post_to_webhook,
     "publish": publish,
+    "report": report,
 } | {
     "connector": lambda _: lambda readings, _: readings,
     "aggregator_ts": time_aggregator,
@@ -178,6 +198,12 @@ def _sink(write: Callable[[DataFrame, Output], object]) -> Step:
     return step
 
 
+def _poster(receiver: Settings) -> Callable[[DataFrame, Output], object]:
+    """Posts deliveries to a receiver, as `webhook.sender_from_config` reads it, and logs them in `deliveries`."""
+    sender_in = webhook.sender_from_config(receiver)
+    return lambda deliveries, out: out.store("deliveries", webhook.deliver(deliveries, sender_in(out.workspace.root)))
+
+
 def _split(settings: Settings) -> tuple[Settings, Settings]:
     """A step's sensor policy and its other options."""
     config.require(settings)

@@ -1,6 +1,6 @@
 """Documents for a document store, where a dot in a key would be taken for a path."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.messages import join_lists
@@ -8,14 +8,16 @@ from millrace.operators.relational import computed_once
 from millrace.sinks.envelopes import data_text, envelope_text
 
 
+def without_dots(sensor: Column) -> Column:
+    return F.translate(sensor, ".", "-")
+
+
 def to_documents(envelopes: DataFrame) -> DataFrame:
     """Add `document` to unpacked envelopes.
 
     Dots in sensor names become dashes, and lists whose names then coincide are joined. Absent metadata
     becomes an empty string.
     """
-    renamed = F.transform(
-        F.map_entries("lists"), lambda item: item.withField("key", F.translate(item["key"], ".", "-"))
-    )
+    renamed = F.transform(F.map_entries("lists"), lambda item: item.withField("key", without_dots(item["key"])))
     rows = computed_once(computed_once(envelopes, lists=renamed), lists=join_lists(F.col("lists")))
     return rows.withColumn("document", envelope_text(F.coalesce("metadata", F.lit('""')), data_text(F.col("lists"))))

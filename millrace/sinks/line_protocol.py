@@ -1,34 +1,33 @@
-"""Line protocol, the bulk-load format of time-series stores: `measurement,tag=a field=1.5 1709539200000000000`."""
+"""Line protocol, the load format of time-series databases: `measurement,tag=a field=1.5 1709539200000000000`."""
 
-from collections.abc import Mapping
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.windows import EPOCH
-from millrace.readings import numeric
+from millrace.functions.text import replace_each
+from millrace.functions.times import EPOCH
 from millrace.sinks.tables import Load, Table
 
 # Nanoseconds since 1970 overflow 64 bits during this year.
 END_OF_NANOSECONDS = datetime(2262, 1, 1, tzinfo=timezone.utc)
+LINES_PER_REQUEST = 5000
 
 
-def escape(text: Column) -> Column:
-    return F.regexp_replace(F.translate(text, "\r\n", "  "), "[,= ]", r"\\$0")
+def to_lines(points: DataFrame) -> DataFrame:
+    """Add `series_key`, `field_key`, `time_ns` and `line` to the points that the format can express.
 
-
-def to_lines(readings: DataFrame, measurement: str, tags: Mapping[str, Column]) -> DataFrame:
-    """Add `series_key`, `field_key`, `time_ns` and `line` to the readings that the format can express.
-
-    Those have a number, a sensor name and a time from 1970 to 2261. Null and empty tags are left out.
+    Those have a number, a field name and a time from 1970 to 2261. The device is the first tag, and empty
+    tags are left out.
     """
-    expressible = (F.col("ts") >= EPOCH) & (F.col("ts") < END_OF_NANOSECONDS) & (F.col("sensor") != "")
-    pairs = (F.concat(escape(F.lit(key)), F.lit("="), escape(F.nullif(tags[key], F.lit("")))) for key in sorted(tags))
-    keyed = numeric(readings).where(expressible).withColumns(
+    in_range = (F.col("ts") >= EPOCH) & (F.col("ts") < END_OF_NANOSECONDS)
+    device = _tag(F.lit("device_id"), F.col("device_id"))
+    tags = F.transform("tags", lambda tag: _tag(tag["key"], tag["value"]))
+    keyed = points.where(in_range & F.col("value").isNotNull() & (F.col("field") != "")).withColumns(
         {
-            "series_key": F.concat_ws(",", escape(F.lit(measurement)), *pairs),
-            "field_key": escape(F.col("sensor")),
+            "series_key": F.concat_ws(",", _escape(F.col("measurement"), ", "), device, tags),
+            "field_key": _escape(F.col("field")),
             "time_ns": F.unix_micros("ts") * 1000,
         }
     )
@@ -37,5 +36,25 @@ def to_lines(readings: DataFrame, measurement: str, tags: Mapping[str, Column])
 
 
 def write_lines(lines: DataFrame, files: Table, load: Load) -> None:
-    """Write the lines to a text table. Each file is in time order, which needs no shuffle."""
-    files.write(lines.sortWithinPartitions("time_ns").select(F.col("line").alias("value")), load)
+    """Write the lines to a text table. Each file is in time order, which needs no shuffle.
+
+    Lines of equal time are in arrival order, so that a correction is loaded after what it corrects.
+    """
+    files.write(lines.sortWithinPartitions("time_ns", "seq").select(F.col("line").alias("value")), load)
+
+
+def to_requests(lines: DataFrame) -> DataFrame:
+    """Deliveries for a database's write endpoint, whose `body` has about `LINES_PER_REQUEST` lines."""
+    n_requests = max(math.ceil(lines.count() / LINES_PER_REQUEST), 1)
+    body = F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("body")
+    bodies = lines.groupBy(F.pmod(F.xxhash64("line"), F.lit(n_requests))).agg(body)
+    return bodies.select(F.md5("body").alias("delivery_id"), "body")
+
+
+def _tag(key: Column, value: Column) -> Column:
+    return F.when((key != "") & (value != ""), F.concat(_escape(key), F.lit("="), _escape(value)))
+
+
+def _escape(text: Column, special: str = ",= ") -> Column:
+    """Line breaks become spaces, and each `special` character gets a backslash."""
+    return replace_each(text, ("\r", " "), ("\n", " "), *((character, f"\\{character}") for character in special))

@@ -28,6 +28,11 @@ def metadata_tags() -> Column:
     return _present(F.map_entries(strings))
 
 
+def named_tags(**values: Column) -> Column:
+    """The given tags, without those that are null."""
+    return _present(F.array(*(F.struct(F.lit(key), value) for key, value in values.items())).cast(_TAGS_TYPE))
+
+
 def provider_tags() -> Column:
     """`location` and `provider` of the first provider in the metadata whose `dataStreams` list the sensor."""
     # Unlike a variant, a map from `from_json` keeps the members in their written order.
@@ -40,9 +45,9 @@ def provider_tags() -> Column:
     def tags(provider: Column) -> Column:
         location = J.as_string(J.member(provider["value"], "location"))
         name = F.when(J.member(provider["value"], "untitled").isNull(), provider["key"])
-        return F.map_entries(F.create_map(F.lit("location"), location, F.lit("provider"), name))
+        return named_tags(location=location, provider=name)
 
-    return _present(F.get(F.transform(F.filter(providers, lists_sensor), tags), 0))
+    return F.coalesce(F.get(F.transform(F.filter(providers, lists_sensor), tags), 0), no_tags())
 
 
 TAGGERS: dict[str, Callable[[], Column]] = {"none": no_tags, "metadata": metadata_tags, "provider": provider_tags}

@@ -105,7 +105,7 @@ class KeyedTable(Table):
     """A table with one row per `key`: writing upserts, and the greatest `version`, then the later load, wins.
 
     An upsert costs only as much as its own rows, because versions are reconciled on reading. Filters on
-    key columns apply before that. `compact` folds the loads into one.
+    key columns apply before that.
     """
 
     def __init__(
@@ -125,13 +125,16 @@ class KeyedTable(Table):
         super().write(latest_per_key(rows, self._key, self._version) if self._version else rows, load)
 
     def read(self) -> DataFrame:
-        folders = list(self._folders().values())
-        rows = self._scan(folders)
+        return self._merged(self._folders())
+
+    def compact(self, beyond: int = 1) -> None:
+        """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile."""
+        for writer in {load.writer for load in self.loads()}:
+            if len(folders := self._folders(writer)) > beyond:
+                super().write(self._merged(folders), Load(writer, f"compacted-{time.time_ns()}", complete=True))
+
+    def _merged(self, folders: dict[Load, str]) -> DataFrame:
+        rows = self._scan(list(folders.values()))
         if len(folders) > 1:
             rows = latest_per_key(rows, self._key, [*self._version, "load"])
         return rows.drop("load")
-
-    def compact(self, writer: str, beyond: int = 1) -> None:
-        """If `writer` has more than `beyond` loads, replace them by one. That writer must not write meanwhile."""
-        if len(self._folders(writer)) > beyond:
-            super().write(self.read(), Load(writer, f"compacted-{time.time_ns()}", complete=True))

@@ -19,7 +19,7 @@ from tests.brute_force import envelopes as brute_force
 from tests.support.awkward import METERED
 from tests.support.compare import assert_same, counts, rows_of, timeline
 from tests.support.faults import stop_before_commit
-from tests.support.landing import message, numbered, readings_frame, received, sample, series
+from tests.support.landing import at, message, numbered, reading, readings_frame, received, sample, series
 
 EXAMPLES = sorted((Path(__file__).parent.parent / "examples").glob("*.json"))
 
@@ -94,8 +94,8 @@ def test_a_chain_of_all_operators_gives_the_same_on_a_stream(spark, landing, wor
     )
     for piece in (machine_messages()[:27], machine_messages()[27:]):
         landing.deliver("envelopes", piece)
-        drain(workspace, flow.on_landed_stream(spark, landing.path))
-    in_one_pass = flow.run_on_landed(landing.path, Workspace(spark))
+        drain(workspace, flow.component(workspace, landing.path))
+    in_one_pass = flow.run_stored(Workspace(spark), landing.path)
     assert len(timeline(in_one_pass)) == len(COST_SERIES) - 1
     assert_same(workspace.table("result").read(), in_one_pass)
 
@@ -104,8 +104,32 @@ def test_billing_on_a_stream_takes_no_block_of_the_same_batch_for_late(spark, la
     blocks = {"default": ["mean", 2], "voltage_1": ["last", 6]}
     flow = Flow.from_config(flow_of(("aggregator", blocks), ("billing", PAY_PER_USE), ("store", {"table": "result"})))
     landing.deliver("envelopes", machine_messages())
-    drain(workspace, flow.on_landed_stream(spark, landing.path))
-    assert_same(workspace.table("result").read(), flow.run_on_landed(landing.path, Workspace(spark)))
+    drain(workspace, flow.component(workspace, landing.path))
+    assert_same(workspace.table("result").read(), flow.run_stored(Workspace(spark), landing.path))
+
+
+def test_flows_connect_through_a_topic(landing, workspace):
+    thin = flow_of(
+        ("anonymizer", {"default": {"name": "skip_n", "N": 10}}), ("publish", {"topic": "thinned"}), name="a"
+    )
+    total = flow_of(("aggregator", {"default": ["sum", 3]}), ("store", {"table": "sums"}), source_topic="thinned")
+    landing.deliver("envelopes", machine_messages())
+    for settings in (thin, total):
+        drain(workspace, Flow.from_config(settings).component(workspace, landing.path))
+    assert timeline(workspace.table("sums").read())["a.b"] == [(29, 2 + 5 + 1), (59, 4 + 0 + 3)]
+
+
+def test_stores_forward_points_and_documents(spark, workspace):
+    receiver = {"forward": {"folder": "webhook"}}
+    flow = flow_of(
+        ("point_store", {"measurement": "a b=c", "tags": "metadata", **receiver}),
+        ("document_store", {"collection": "documents", **receiver}),
+    )
+    rows = [reading(0, value, "a.b", metadata='{"site": "x,y", "note": ""}') for value in (1, 2.5)]
+    Flow.from_config(flow).run(readings_frame(spark, rows), workspace.output("flow", []))
+    (document,) = rows_of(workspace.table("documents").read())
+    line = rf"a\ b=c,device_id=d,site=x\,y a.b=2.5 {at(0).timestamp():.0f}000000000"
+    assert sorted(delivery["body"] for delivery in received(workspace)) == [line, document["document"]]
 
 
 def test_a_flow_with_the_step_names_of_edge_devices_runs_from_the_command_line(landing, workspace, tmp_path):
@@ -139,12 +163,14 @@ def test_the_command_line_refuses_a_bad_flow_before_it_writes(landing, tmp_path,
     assert "smoother" in capsys.readouterr().err and not (tmp_path / "out").exists()
 
 
-def test_the_command_line_lists_and_runs_jobs(landing, workspace, capsys):
+def test_the_command_line_lists_and_runs_jobs(landing, workspace, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
-    assert "every_nth" in capsys.readouterr().out
+    assert "count_window" in capsys.readouterr().out
     landing.deliver("readings", numbered(series(range(10))))
-    assert cli.main(["job", "every_nth", landing.path, workspace.root]) == 0
-    assert timeline(workspace.table("every_nth_result").read()) == {"s": [(4, 4), (9, 9)]}
+    options = tmp_path / "options.json"
+    options.write_text(json.dumps({"policy": {"default": ["sum", 4]}}))
+    assert cli.main(["job", "count_window", landing.path, workspace.root, "--config", str(options)]) == 0
+    assert counts(workspace.table("count_window_result").read(), "value") == {6: 1, 22: 1}
 
 
 @pytest.mark.parametrize("path", EXAMPLES, ids=lambda path: path.stem)

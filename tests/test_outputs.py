@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace import rejects
 from millrace.jobs import flows, history, ingest, messages, stores
 from millrace.plans import unify
+from millrace.plans.flow import Flow
 from millrace.sinks import webhook
 from millrace.sources import csv_logs, envelopes
 from tests.brute_force import protocols, readings
@@ -87,12 +88,12 @@ def test_mqtt_envelopes_name_the_provider_and_keep_the_value_as_sent(spark, plan
 
 def test_every_stage_of_the_chain_reports_and_can_be_rerun(spark, plant, workspace):
     stored = rows_of(flows.mqtt_to_downsampled_store(spark, plant.path, workspace.root))
-    flows.run_stage(workspace, "mqtt", flows.MQTT_STAGES["mqtt"])
+    Flow.from_config(flows.DOWNSAMPLE_MQTT).run_stored(workspace, plant.path)
     figures = reports(workspace)
     assert figures["mqtt"]["accepted"] == figures["downsample"]["received"]
-    assert figures["downsample.result"]["out"] == figures["load-points"]["received"]
-    assert figures["downsample.result"]["out"] == decoded(workspace, "downsampled").count()
-    assert figures["load-points.result"]["out_with_number"] == len(stored)
+    assert figures["downsample.3-report"]["out"] == figures["load-points"]["received"]
+    assert figures["downsample.3-report"]["out"] == decoded(workspace, "downsampled").count()
+    assert figures["load-points.2-report"]["out_with_number"] == len(stored)
 
 
 def test_large_csv_files_are_split_and_keep_their_line_numbers(workspace, configure, tmp_path):

@@ -51,7 +51,7 @@ def test_upserts_keep_the_greatest_version_before_and_after_compaction(spark, wo
     for number, rows in enumerate(loads):
         table.write(spark.sql(f"SELECT * FROM VALUES {rows} AS t(key, version, id)"), Load("writer", str(number)))
     assert ids(table) == [12, 13, 20, 22]
-    table.compact("writer")
+    table.compact()
     assert ids(table) == [12, 13, 20, 22] and len(table.loads()) == 1
     assert table.has(Load("writer", "1"))
 
