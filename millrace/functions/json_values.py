@@ -117,6 +117,12 @@ def top_level_string(text: Column, key: str) -> Column:
     return F.get(found, 0)
 
 
+def value_json(value: Column, raw: Column) -> Column:
+    """The JSON text of a value, given also its cast to string. A number too large for a double stays a number."""
+    overflowed = raw.isin("Infinity", "-Infinity") & as_double(value).isNotNull()
+    return F.when(overflowed, F.replace(raw, F.lit("Infinity"), F.lit("1e999"))).otherwise(F.to_json(value))
+
+
 def quote(text: Column) -> Column:
     """The text as a JSON string literal."""
     return F.to_json(text.cast("variant"))

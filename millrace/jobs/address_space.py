@@ -7,6 +7,7 @@ from millrace.config import Settings
 from millrace.jobs.ingest import DISCOVERY
 from millrace.operators import hierarchy
 from millrace.operators.hierarchy import NODE
+from millrace.session import materialize_as_table
 from millrace.sources import landed, opcua
 
 
@@ -34,4 +35,5 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"n_changes": 0})
     )
     totals = {"n_variables": F.sum, "n_changes": F.sum, "last_change_ts": F.max}
-    return hierarchy.trace(nodes, totals).where("rooted").select(*NODE, F.col("depth").cast("int"), *totals)
+    traced = hierarchy.trace(materialize_as_table(nodes), totals)
+    return traced.where("rooted").select(*NODE, F.col("depth").cast("int"), *totals)

@@ -23,7 +23,7 @@ def join_lists(entries: Column) -> Column:
     """A map of lists from (key, value) entries, appending the lists of equal keys in order."""
     names = F.array_distinct(entries["key"])
     joined = F.transform(names, lambda name: F.flatten(_values_of(entries, name)))
-    return F.map_from_arrays(names, joined)
+    return F.map_from_arrays(names, F.when(F.size(names) == F.size(entries), entries["value"]).otherwise(joined))
 
 
 def merge_waiting(envelopes: DataFrame, period: int) -> DataFrame:

@@ -30,7 +30,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed JSON, so that they are evaluated once per row.
 
     Catalyst copies a projected expression into every filter that uses it. It cannot do so with the
-    output of a generator.
+    output of a generator. A list that takes lambdas to build should also be added this way before it is
+    exploded: only then is the explode compiled, and the other columns are not copied for every element.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(fields)))

@@ -67,7 +67,7 @@ def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
         "pos",
         to_number(F.col("value_raw")).alias("value"),
         "value_raw",
-        F.to_json(sample["value"]).alias("sent_json"),
+        J.value_json(sample["value"], F.col("value_raw")).alias("sent_json"),
         "metadata",
         "topic",
         *rejects.verdict(reason, payload),

@@ -81,15 +81,14 @@ def extract(messages: DataFrame, mappings: Sequence[PathMapping]) -> DataFrame:
     """Checked readings whose sensor is the mapping's field; a fault loses only the points concerned.
 
     `record_no` numbers a message's records, and `pos` is the place in the record's value list. Each
-    payload is parsed once, whatever the number of mappings.
+    payload is parsed once, whatever the number of mappings. A reject keeps the point, record or message at fault.
     """
     document = F.col("document")
     context = ["msg_id", "topic", "msg_key", "payload"]
-    records = (
-        computed_once(messages, document=J.parse_json(F.col("payload")))
-        .withColumn("records", F.concat(*(_records(document, mapping) for mapping in mappings)))
-        .select(*context, document.isNull().alias("unparsed"), F.posexplode("records").alias("record_no", "record"))
-    )
+    parsed = computed_once(messages, document=J.parse_json(F.col("payload")))
+    found = F.concat(*(_records(document, mapping) for mapping in mappings))
+    parsed = computed_once(parsed, records=found, unparsed=document.isNull())
+    records = parsed.select(*context, "unparsed", F.posexplode("records").alias("record_no", "record"))
 
     value, time = F.col("record.value"), F.col("record.time")
     records = computed_once(records, values=J.as_list(value), times=J.as_list(time))
@@ -105,6 +104,8 @@ def extract(messages: DataFrame, mappings: Sequence[PathMapping]) -> DataFrame:
     points = computed_once(points, ts=J.time_of(F.col("sent_time")))
 
     sent = F.col("sent")
+    point = F.to_json(F.struct(F.col("sent_time").alias("timestamp"), sent.alias("value")))
+    culprit = F.when(fault.isNull(), point).otherwise(F.coalesce(F.to_json("record.whole"), "payload"))
     return points.select(
         F.coalesce("msg_key", F.lit("")).alias("device_id"),
         F.col("record.field").alias("sensor"),
@@ -116,12 +117,12 @@ def extract(messages: DataFrame, mappings: Sequence[PathMapping]) -> DataFrame:
         sent.try_cast("string").alias("value_raw"),
         "record.metadata",
         "topic",
-        *rejects.verdict(fault.when(F.col("ts").isNull(), "bad_timestamp"), F.col("payload")),
+        *rejects.verdict(fault.when(F.col("ts").isNull(), "bad_timestamp"), culprit),
     )
 
 
 def _records(document: Column, mapping: PathMapping) -> Column:
-    """A list of (field, value, time, metadata). A record that lacks a key has a null value or time."""
+    """A list of (field, whole record, metadata, value, time). Where a key is missing, value or time is null."""
     metadata = F.lit(None).cast("string")
     if mapping.metadata_path:
         metadata = F.to_json(F.get(_follow(document, mapping.metadata_path), 0))
@@ -136,8 +137,8 @@ def _records(document: Column, mapping: PathMapping) -> Column:
 
         def sample(value: Column, i: Column) -> Column:
             time = F.get(times, F.when(F.size(times) == 1, 0).when(F.size(times) == F.size(values), i))
-            field = F.lit(mapping.field).alias("field")
-            return F.struct(field, value.alias("value"), time.alias("time"), metadata.alias("metadata"))
+            origin = [F.lit(mapping.field).alias("field"), record.alias("whole"), metadata.alias("metadata")]
+            return F.struct(*origin, value.alias("value"), time.alias("time"))
 
         return F.transform(values, sample)
 
