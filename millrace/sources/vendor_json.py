@@ -89,35 +89,46 @@ def extract(messages: DataFrame, mappings: Sequence[PathMapping]) -> DataFrame:
     found = F.concat(*(_records(document, mapping) for mapping in mappings))
     parsed = computed_once(parsed, records=found, unparsed=document.isNull())
     records = parsed.select(*context, "unparsed", F.posexplode("records").alias("record_no", "record"))
-
-    value, time = F.col("record.value"), F.col("record.time")
-    records = computed_once(records, values=J.as_list(value), times=J.as_list(time))
-    values, times = F.col("values"), F.col("times")
-    fault = (
-        F.when(F.col("unparsed"), "bad_json")
-        .when(value.isNull() | time.isNull(), "missing_key")
-        .when(times.isNotNull() & ~F.array_size(times).eqNullSafe(F.array_size(values)), "unequal_lists")
-    )
-    sent_values = F.when(fault.isNull() & values.isNotNull(), values).otherwise(F.array(value))
-    points = records.select("*", F.posexplode(sent_values).alias("pos", "sent"))
-    points = computed_once(points, sent_time=F.coalesce(F.get(times, F.col("pos")), time))
-    points = computed_once(points, ts=J.time_of(F.col("sent_time")))
+    points = computed_once(_points(records, context), ts=J.time_of(F.col("sent_time")))
 
     sent = F.col("sent")
+    reason = F.coalesce("fault", F.when(F.col("ts").isNull(), "bad_timestamp"))
     point = F.to_json(F.struct(F.col("sent_time").alias("timestamp"), sent.alias("value")))
-    culprit = F.when(fault.isNull(), point).otherwise(F.coalesce(F.to_json("record.whole"), "payload"))
     return points.select(
         F.coalesce("msg_key", F.lit("")).alias("device_id"),
-        F.col("record.field").alias("sensor"),
+        F.col("field").alias("sensor"),
         "ts",
         F.col("msg_id").alias("seq"),
         "record_no",
         "pos",
         J.number_of(sent).alias("value"),
         sent.try_cast("string").alias("value_raw"),
-        "record.metadata",
+        "metadata",
         "topic",
-        *rejects.verdict(fault.when(F.col("ts").isNull(), "bad_timestamp"), culprit),
+        *rejects.verdict(reason, F.coalesce("culprit", point)),
+    )
+
+
+def _points(records: DataFrame, context: list[str]) -> DataFrame:
+    """One row per `sent` value with its `sent_time`, or a single one with the `fault` of a whole record."""
+    value, time = F.col("record.value"), F.col("record.time")
+    values, times = F.col("values"), F.col("times")
+    fault = (
+        F.when(F.col("unparsed"), "bad_json")
+        .when(value.isNull() | time.isNull(), "missing_key")
+        .when(times.isNotNull() & ~F.array_size(times).eqNullSafe(F.array_size(values)), "unequal_lists")
+    )
+    paired = computed_once(
+        computed_once(records, values=J.as_list(value), times=J.as_list(time)),
+        fault=fault,
+        culprit=F.when(fault.isNotNull(), F.coalesce(F.to_json("record.whole"), "payload")),
+        sent_values=F.when(fault.isNull() & values.isNotNull(), values).otherwise(F.array(value)),
+        shared_time=F.when(times.isNull(), time),
+    )
+    points = paired.select("*", F.posexplode("sent_values").alias("pos", "sent"))
+    sent_time = F.coalesce("shared_time", F.get(times, F.col("pos"))).alias("sent_time")
+    return points.select(
+        *context, "record_no", "record.field", "record.metadata", "fault", "culprit", "pos", "sent", sent_time
     )
 
 
