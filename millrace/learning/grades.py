@@ -40,6 +40,6 @@ def predict(workpieces: DataFrame, model: PipelineModel, machines: Sequence[str]
 
 def _with_features(workpieces: DataFrame, machines: Sequence[str]) -> DataFrame:
     """The machine, and the size of each level; a vibration's sign says nothing about quality."""
-    features = [*(F.col("machine_id") == machine for machine in machines), *LEVELS]
-    sizes = (F.abs((F.col(item) if isinstance(item, str) else item).cast("double")) for item in features)
-    return workpieces.withColumn("features", array_to_vector(F.array(*sizes)))
+    on_machine = ((F.col("machine_id") == machine).cast("double") for machine in machines)
+    sizes = (F.abs(F.col(level).cast("double")) for level in LEVELS)
+    return workpieces.withColumn("features", array_to_vector(F.array(*on_machine, *sizes)))

@@ -90,7 +90,10 @@ class Flow:
         return self.run(rows, workspace.output(self.name, paths, self.settings))
 
     def component(self, workspace: Workspace, data_dir: str) -> Component:
-        """The flow as a stream over its input, in arrival order."""
+        """The flow as a stream over its input, in arrival order.
+
+        A step's state belongs to its name and place in the list, so a step that is moved starts afresh.
+        """
         if self.source_topic:
             rows = envelopes.decode(workspace.topic(self.source_topic).stream())
         elif self.input_table == "envelopes":

@@ -38,6 +38,7 @@ def value_text(value: Column, value_raw: Column) -> Column:
 
 def snapshot_text(metadata: Column, ts: Column, values: Column | Mapping[str, Column]) -> Column:
     """An envelope with one sample per sensor, all at `ts`. `values` maps sensors to JSON texts."""
+
     # The time is formatted once and handed to all sensors as the lambda's argument.
     def envelope(time: Column) -> Column:
         def pair(sensor: Column, value: Column) -> Column:
