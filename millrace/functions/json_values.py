@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import to_number
 from millrace.functions.times import END_OF_YEAR_9999, SECOND, parse_time
 
+# Everything up to the next numeral outside a string, and that numeral.
+_NEXT_NUMERAL = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
+# Begins a string that stands for a numeral. U+FDD0 is a noncharacter, which Unicode sets aside for such uses.
+_SHIELD = "\ufdd0numeral\ufdd0"
+
 
 def parse_json(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one strict JSON value.
@@ -91,22 +96,43 @@ def elements(value: Column) -> Column:
     return F.when(is_nested, as_list(F.try_parse_json(flattened))).otherwise(F.coalesce(listed, F.array(value)))
 
 
+def shield_numerals(text: Column) -> Column:
+    """Turn the numerals of a JSON text into marked strings, which `restore_numerals` turns back.
+
+    Spark copies a part of a text by way of doubles, which would round long numerals and overflow on large ones.
+    """
+    return F.regexp_replace(text, _NEXT_NUMERAL, f'$1"{_SHIELD}$2"')
+
+
+def restore_numerals(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_SHIELD}([-+.0-9eE]+)"?', "$1")
+
+
 def member_text(text: Column, parsed: Column, key: str) -> Column:
-    """The JSON text of a top-level member, given the object both as text and parsed.
+    """The JSON text of a top-level member with its numerals as sent, given the object both as text and parsed.
 
-    Objects are cut from the text, because a variant would sort their members and turn `2.0` into `2`.
+    Objects are cut from the text, because a variant would sort their members.
     """
-    value = member(parsed, key)
-    return F.when(is_object(value), F.get_json_object(text, f"$.{key}")).otherwise(F.to_json(value))
+    value, path = member(parsed, key), f"$.{key}"
+
+    def exactly(copied: Column) -> Column:
+        is_literal = copied.isNull() | (~is_object(value) & as_string(value).isNotNull())
+        # A double shows in the copy by its point. Only then is it worth shielding the whole text.
+        has_doubles = copied.rlike("[0-9][.][0-9]|Infinity")
+        shielded = restore_numerals(F.get_json_object(shield_numerals(text), path))
+        return F.when(is_literal, F.to_json(value)).when(has_doubles, shielded).otherwise(copied)
+
+    return F.get(F.transform(F.array(F.when(value.isNotNull(), F.get_json_object(text, path))), exactly), 0)
 
 
 def members(text: Column) -> Column:
     """The (key, value) pairs of a JSON object's text, with values as JSON text; none for anything else."""
-    parsed, unquoted = as_object(F.try_parse_json(text)), F.from_json(text, "map<string, string>")
+    parsed, unquoted = as_object(F.try_parse_json(text)), F.from_json(shield_numerals(text), "map<string, string>")
 
     def json_text(_: Column, value: Column, content: Column) -> Column:
-        # Only the variant knows which values are strings, and only the text keeps `2.0` apart from `2`.
-        return F.when(content.isNull() | as_string(value).isNotNull(), F.to_json(value)).otherwise(content)
+        # Only the variant knows which values are strings, and only the text has the numerals as sent.
+        is_literal = content.isNull() | as_string(value).isNotNull()
+        return F.when(is_literal, F.to_json(value)).otherwise(restore_numerals(content))
 
     return F.coalesce(F.map_entries(F.map_zip_with(parsed, unquoted, json_text)), F.array())
 

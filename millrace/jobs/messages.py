@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace import rejects
 from millrace.config import Settings
 from millrace.functions.times import MINUTE, floor_time
+from millrace.operators.relational import as_lookup
 from millrace.sinks import envelopes as encoding
 from millrace.sinks.workspace import Workspace
 from millrace.sources import envelopes, landed, messages, vendor_json
@@ -37,11 +38,15 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store good samples and rejects apart, and list the rejects. A whole message has sensor '' and position -1."""
+    """Store good samples and rejects apart, and list the rejects. A whole message has sensor '' and position -1.
+
+    The table `rejected_messages` has the original payload of every message with a reject, once, under its `seq`.
+    """
     out = Workspace(spark, out_dir).output("envelopes", landed.paths(data_dir, "envelopes"))
-    checked = envelopes.decode(messages.read(spark, data_dir, "envelopes"), whole_payloads=True)
-    out.store("samples", out.accept(checked))
+    out.store("samples", out.accept(envelopes.decode(messages.read(spark, data_dir, "envelopes"))))
     quarantined = out.workspace.quarantine().read_load(out.load).fillna({"sensor": "", "pos": -1})
+    payloads = landed.read(spark, data_dir, "envelopes").select(F.col("msg_id").alias("seq"), "payload")
+    out.store("rejected_messages", payloads.join(as_lookup(quarantined.select("seq").distinct()), "seq").distinct())
     return quarantined.select(F.col("seq").alias("msg_id"), "sensor", "pos", "topic", "reason")
 
 

@@ -21,9 +21,7 @@ def hide(envelopes: DataFrame, sensors: Sequence[str]) -> DataFrame:
 
 def join_lists(entries: Column) -> Column:
     """A map of lists from (key, value) entries, appending the lists of equal keys in order."""
-    names = F.array_distinct(entries["key"])
-    joined = F.transform(names, lambda name: F.flatten(_values_of(entries, name)))
-    return F.map_from_arrays(names, F.when(F.size(names) == F.size(entries), entries["value"]).otherwise(joined))
+    return F.transform_values(_by_key(entries), lambda _, lists: F.flatten(lists))
 
 
 def merge_waiting(envelopes: DataFrame, period: int) -> DataFrame:
@@ -36,18 +34,29 @@ def merge_waiting(envelopes: DataFrame, period: int) -> DataFrame:
     waiting = envelopes.groupBy("device_id", floor_time("landed_at", period).alias("period_start")).agg(
         F.sort_array(F.collect_list(message)).alias("messages")
     )
-    flat = waiting.select(
+    flat = computed_once(waiting, lists=F.flatten("messages.lists"), members=F.flatten("messages.members"))
+    return flat.select(
         "device_id",
         "period_start",
         F.size("messages").cast("bigint").alias("n_messages"),
-        F.flatten("messages.lists").alias("lists"),
-        F.flatten("messages.members").alias("members"),
+        join_lists(F.col("lists")).alias("lists"),
+        F.transform_values(_by_key(F.col("members")), lambda _, values: values[0]).alias("metadata"),
     )
-    keys = F.array_distinct("members.key")
-    first_values = F.transform(keys, lambda key: F.get(_values_of(F.col("members"), key), 0))
-    merged = {"lists": join_lists(F.col("lists")), "metadata": F.map_from_arrays(keys, first_values)}
-    return flat.withColumns(merged).drop("members")
 
 
-def _values_of(entries: Column, key: Column) -> Column:
-    return F.filter(entries, lambda item: item["key"] == key)["value"]
+def _by_key(entries: Column) -> Column:
+    """A map from each key to its values in order, by one sort. `entries` must be a column that is computed already."""
+    places = F.sort_array(F.transform(entries, lambda item, at: F.struct(item["key"].alias("key"), at.alias("at"))))
+
+    def runs(in_order: Column) -> Column:
+        def is_fence(n: Column) -> Column:
+            return ~F.get(in_order, n - 1)["key"].eqNullSafe(F.get(in_order, n)["key"])
+
+        def run(start: Column, end: Column) -> Column:
+            values = F.transform(F.sequence(start, end - 1), lambda n: entries[in_order[n]["at"]]["value"])
+            return F.when(end.isNotNull(), F.struct(in_order[start]["key"], values))
+
+        fences = F.filter(F.sequence(F.lit(0), F.size(in_order)), is_fence)
+        return F.map_from_entries(F.array_compact(F.zip_with(fences, F.array_remove(fences, 0), run)))
+
+    return F.get(F.transform(F.array(places), runs), 0)

@@ -34,17 +34,18 @@ def parse(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
+def decode(messages: DataFrame, **per_message: Column) -> DataFrame:
     """Checked readings: one row per list element, or a single reject for a message that has none.
 
     A bad element is rejected alone and keeps its place in `pos`. A value that is no number is no fault.
     The reject holds just the element's time and value, as a long backlog message with a broken clock
-    would otherwise be repeated once per sample; `whole_payloads` keeps the message all the same.
+    would otherwise be repeated once per sample. The `per_message` columns are computed once, from what `parse`
+    returns, and passed on to all of the message's rows.
     """
     parsed = parse(messages)
     fault = F.coalesce("fault", F.when(element_count(F.col("data")) == 0, "empty"))
-    parsed = computed_once(parsed, fault=fault)
-    context = ["msg_id", "topic", "device_id", "metadata", "payload", "fault"]
+    parsed = computed_once(parsed, fault=fault, **per_message)
+    context = ["msg_id", "topic", "device_id", "metadata", "payload", "fault", *per_message]
     is_sound = F.col("fault").isNull()
     elements = (
         parsed.select(*context, F.explode_outer(F.when(is_sound, F.col("data"))).alias("sensor", "samples"))
@@ -58,7 +59,7 @@ def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
         .when(sample["timestamp"].isNull() | sample["value"].isNull(), "missing_key")
         .when(F.col("ts").isNull(), "bad_timestamp")
     )
-    payload = F.col("payload") if whole_payloads else F.coalesce(F.to_json(sample), "payload")
+    payload = F.coalesce(F.to_json(sample), "payload")
     return elements.select(
         "device_id",
         "sensor",
@@ -70,6 +71,7 @@ def decode(messages: DataFrame, whole_payloads: bool = False) -> DataFrame:
         J.value_json(sample["value"], F.col("value_raw")).alias("sent_json"),
         "metadata",
         "topic",
+        *per_message,
         *rejects.verdict(reason, payload),
     )
 
@@ -80,7 +82,8 @@ def unpack(messages: DataFrame) -> DataFrame:
     `lists` maps each sensor to the JSON texts of its elements, and `extras` has any members
     beside `data` and `metadata`. Only malformed payloads are rejected.
     """
-    lists = F.from_json("payload", "data map<string, array<string>>")["data"]
+    shielded = F.from_json(J.shield_numerals(F.col("payload")), "data map<string, array<string>>")["data"]
+    lists = F.transform_values(shielded, lambda _, elements: F.transform(elements, J.restore_numerals))
     extra_keys = F.array_except(J.keys_of(F.col("document")), F.lit(["data", "metadata"]))
     extras = F.filter(J.members(F.col("payload")), lambda item: F.array_contains(extra_keys, item["key"]))
     kept = (name for name in messages.columns if name != "payload")
