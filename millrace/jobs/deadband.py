@@ -22,7 +22,10 @@ def keep_notable_changes(chunk: pa.RecordBatch, state: list | None, band: float)
     """Keep the samples that differ from the last kept one by more than `band`."""
     last_kept, n_skipped = state or (None, 0)
     kept, skipped = [], []
-    for index, value in enumerate(chunk["value"].to_numpy().tolist()):
+    values = chunk["value"].to_numpy()
+    if calm := pass_calm_stretch(state, len(values), values.min(), values.max(), band):
+        values, n_skipped = values[:0], calm[1]
+    for index, value in enumerate(values.tolist()):
         if last_kept is None or abs(value - last_kept) > band:
             kept.append(index)
             skipped.append(n_skipped)
@@ -33,10 +36,18 @@ def keep_notable_changes(chunk: pa.RecordBatch, state: list | None, band: float)
     return output, [last_kept, n_skipped]
 
 
+def pass_calm_stretch(state: list | None, n: int, low: float, high: float, band: float) -> list | None:
+    """The state after `n` values from `low` to `high`, if none of them would be kept."""
+    if state and max(abs(low - state[0]), abs(high - state[0])) <= band:
+        return [state[0], state[1] + n]
+    return None
+
+
 def deadband(readings: DataFrame, band: float, state: State | None = None) -> DataFrame:
     """The notable samples, each with the number of samples `skipped` before it."""
     schema = StructType([*readings.schema, StructField("skipped", LongType())])
-    return apply_per_series(numeric(readings), partial(keep_notable_changes, band=band), schema, state)
+    step, leap = partial(keep_notable_changes, band=band), partial(pass_calm_stretch, band=band)
+    return apply_per_series(numeric(readings), step, schema, state, leap)
 
 
 def deadband_step(settings: Settings) -> Step:

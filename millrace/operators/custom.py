@@ -3,16 +3,19 @@
 A step is a function `step(chunk, state) -> (output, state)`. It gets a series as consecutive Arrow record
 batches, so memory does not grow with the series. The state is None at first and must be plain JSON data.
 
-Such a step is sequential, yet most forget the past quickly. A long series is therefore cut into slices,
-and each is started from a guess: the state in which the slice before it ends when run on its own. The
-guesses are then checked, and a slice whose guess was wrong is joined to its predecessor. The result always
-equals that of one sequential run, provided that the step is deterministic and has no side effects.
+Such a step is sequential, yet most forget the past quickly. A long series is therefore cut into slices that run
+side by side, each from a guessed state. A walk along the slices' end states then shows which guesses were wrong,
+and only those slices run again. Where nothing happens a step forgets nothing, so it may come with a `leap`
+that crosses a calm slice knowing only its size and range. The result always equals that of one sequential run,
+provided that the step is deterministic and has no side effects. States stay in tables throughout.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -20,125 +23,150 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.operators.ordering import SLICE, Ordering
 from millrace.operators.relational import as_lookup, latest_per_key, union_all
 from millrace.readings import SERIES, arrival_order, time_order
+from millrace.session import materialize
 from millrace.streaming.state import State
 
 SeriesStep = Callable[[pa.RecordBatch, Any], tuple[pa.RecordBatch, Any]]
-# (device_id, sensor, slice). `ordering.MAX_CUTS` bounds the number of slices of the series that are cut.
-SliceKey = tuple[str, str, int]
+# From a state and the number, least and greatest of some values: the state after them if the step is sure to
+# return no rows for them, and otherwise None.
+Leap = Callable[[Any, int, float, float], Any]
 
 _KEY = [*SERIES, SLICE]
 _KEY_SCHEMA = f"device_id string, sensor string, {SLICE} int"
-_STATE = "_state"
+_ENDING = "struct<start: string, end: string, n: bigint, low: double, high: double>"
+_VERDICTS = f"{_KEY_SCHEMA}, _attempt int, _start string, _first_wrong int, _state string"
 _STEP_STATES = "step_states"
-_MAX_CHECKS = 3
+# After this many attempts, the step evidently does not forget, and the rest of the series runs in one piece.
+_GUESSED_ATTEMPTS = 4
 
 
 def apply_per_series(
-    readings: DataFrame, step: SeriesStep, schema: StructType | str, state: State | None = None
+    readings: DataFrame,
+    step: SeriesStep,
+    schema: StructType | str,
+    state: State | None = None,
+    leap: Leap | None = None,
 ) -> DataFrame:
     """The outputs of `step`, which have the given schema, over all series in time order.
 
     In a stream, pass the micro-batch's `state`. Samples then come in arrival order, and each series
     continues where the previous batch left it.
     """
-    runner = _Runner(step, arrival_order(readings) if state else time_order(readings))
+    order = arrival_order(readings) if state else time_order(readings)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    runner = _Runner(step, order, StructType.fromDDL(f"{_KEY_SCHEMA}, _ending {_ENDING}").add("_row", row_type))
+    ordering = Ordering(readings, SERIES, order)
     carried = state and state.load(_STEP_STATES)
-    ordering = Ordering(readings, SERIES, runner.order)
+    rows = ordering.sliced(readings)
     if carried is None:
-        readings = readings.withColumn(_STATE, F.lit(None).cast("string"))
+        runs = runner.run(rows.withColumn("_start", F.lit(None).cast("string")), 0)
     else:
-        readings = readings.join(as_lookup(carried), list(SERIES), "left").select(*readings.columns, _STATE)
+        starts = as_lookup(carried.withColumnRenamed("_state", "_start"))
+        runs = runner.run(rows.join(starts, list(SERIES), "left").select(*rows.columns, "_start"), 0)
 
-    rows = ordering.sliced(readings)
     if ordering.is_sliced:
-        slices, runner = _with_verified_starts(runner, ordering.sliced(ordering.of_cut_series(readings)))
-        rows = _join_slices(rows, slices, runner.starts)
+        runs, ends = _settle(runner, rows, materialize(runs), leap)
+    elif state:
+        runs = materialize(runs)
+        ends = runs.select(*_KEY, F.col("_ending.end").alias("_state")).dropna()
     if state:
-        ends = union_all(part for part in (runner.end_states(rows), carried) if part is not None)
-        state.save(_STEP_STATES, latest_per_key(ends, SERIES, [SLICE]).drop(SLICE))
-    return runner.outputs(rows, schema)
+        latest = latest_per_key(union_all(part for part in (ends, carried) if part is not None), SERIES, [SLICE])
+        state.save(_STEP_STATES, latest.drop(SLICE))
+    return runs.where(F.col("_ending").isNull()).select("_row.*")
 
 
 @dataclass(frozen=True)
 class _Runner:
-    """Runs a step over sliced rows. A slice begins in its state in `starts`, or else in the series' own."""
-
     step: SeriesStep
     order: list[str]
-    starts: Mapping[SliceKey, str] = field(default_factory=dict)
-
-    def outputs(self, rows: DataFrame, schema: StructType | str) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (output for _, output, _ in self._run(batches) if output.num_rows)
-
-        return self._in_order(rows).mapInArrow(run, schema)
-
-    def end_states(self, rows: DataFrame) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ends = {key: (*key, json.dumps(state, sort_keys=True)) for key, _, state in self._run(batches)}
-            schema = pa.schema(zip([*_KEY, _STATE], (pa.string(), pa.string(), pa.int32(), pa.string())))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, end)) for end in ends.values()], schema)
-
-        return self._in_order(rows).mapInArrow(run, f"{_KEY_SCHEMA}, {_STATE} string")
-
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(*_KEY).sortWithinPartitions(*SERIES, *self.order)
-
-    def _run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[SliceKey, pa.RecordBatch, Any]]:
-        current, state = None, None
-        for batch in batches:
-            keys, samples = batch.select(_KEY).columns, batch.drop_columns([SLICE, _STATE])
-            for start, stop in _runs_of_equal_keys(keys):
-                key = tuple(column[start].as_py() for column in keys)
-                if key != current:
-                    current, state = key, json.loads(self.starts.get(key) or batch[_STATE][start].as_py() or "null")
-                output, state = self.step(samples.slice(start, stop - start), state)
-                yield key, output, state
-
-
-def _with_verified_starts(runner: _Runner, rows: DataFrame) -> tuple[list[SliceKey], _Runner]:
-    """All slices of `rows`, and a runner that knows the true start of those that can run on their own."""
-
-    def ends_of(sliced: DataFrame) -> dict[SliceKey, str]:
-        return dict(sorted((tuple(key), state) for *key, state in runner.end_states(sliced).collect()))
-
-    ends = ends_of(rows)
-    slices = list(ends)
-    runner = replace(runner, starts={later: ends[earlier] for earlier, later in _neighbours(slices)})
-    for checks_left in reversed(range(_MAX_CHECKS)):
-        ends = ends_of(_join_slices(rows, slices, runner.starts))
-        wrong = {later for earlier, later in _neighbours(list(ends)) if runner.starts[later] != ends[earlier]}
-        if not wrong:
+    schema: StructType
+
+    def run(self, rows: DataFrame, attempt: int) -> DataFrame:
+        """Run each slice from its `_start`, giving the step's output as `_row` and then one row with the `_ending`."""
+        in_order = rows.repartition(*_KEY).sortWithinPartitions(*SERIES, *self.order)
+        return in_order.mapInArrow(self._over_slices, self.schema).withColumn("_attempt", F.lit(attempt))
+
+    def _over_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(self.schema)
+        for key, chunks in groupby(_chunks(batches), itemgetter(0)):
+            start, n, low, high = None, 0, math.inf, -math.inf
+            for _, chunk in chunks:
+                if start is None:
+                    start = chunk["_start"][0].as_py() or "null"
+                    state = json.loads(start)
+                output, state = self.step(chunk.drop_columns([SLICE, "_start"]), state)
+                values = chunk["value"].drop_null().to_numpy()
+                n, low, high = n + len(chunk), values.min(initial=low), values.max(initial=high)
+                if len(output):
+                    keys = [pa.repeat(chunk[name][0], len(output)) for name in _KEY]
+                    no_ending = pa.nulls(len(output), schema.field("_ending").type)
+                    row = output.cast(pa.schema(schema.field("_row").type)).to_struct_array()
+                    yield pa.record_batch([*keys, no_ending, row], schema)
+            ending = start, json.dumps(state, sort_keys=True), n, low, high
+            yield pa.RecordBatch.from_struct_array(pa.array([(*key, ending, None)], pa.struct(schema)))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The batches, cut wherever a new slice begins."""
+    for batch in batches:
+        keys = batch.select(_KEY).columns
+        differs = np.logical_or.reduce([np.asarray(pc.not_equal(column[1:], column[:-1])) for column in keys])
+        for start, stop in pairwise(sorted({0, *(np.flatnonzero(differs) + 1).tolist(), len(batch)})):
+            yield tuple(column[start].as_py() for column in keys), batch.slice(start, stop - start)
+
+
+def _settle(runner: _Runner, rows: DataFrame, runs: DataFrame, leap: Leap | None) -> tuple[DataFrame, DataFrame]:
+    """Run slices again until each has run from its true start. Returns those runs, and every slice's end state."""
+    for attempt in count(1):
+        verdicts = materialize(_verdicts(runs, leap))
+        if verdicts.where("_first_wrong IS NOT NULL").isEmpty():
             break
-        if not checks_left:
-            first_wrong = {key[:2]: key for key in sorted(wrong, reverse=True)}
-            wrong = {key for key in runner.starts if key[:2] in first_wrong and key >= first_wrong[key[:2]]}
-        runner = replace(runner, starts={key: state for key, state in runner.starts.items() if key not in wrong})
-    return slices, runner
-
-
-def _neighbours(slices: list[SliceKey]) -> list[tuple[SliceKey, SliceKey]]:
-    return [(earlier, later) for earlier, later in pairwise(slices) if earlier[:2] == later[:2]]
-
-
-def _join_slices(rows: DataFrame, slices: list[SliceKey], starts: Mapping[SliceKey, str]) -> DataFrame:
-    """Give each slice that has no start of its own the number of the slice before it."""
-    leaders = {}
-    for earlier, later in _neighbours(slices):
-        if later not in starts:
-            leaders[later] = leaders.get(earlier, earlier[2])
-    if not leaders:
-        return rows
-    renumbered = [(*key, leader) for key, leader in leaders.items()]
-    table = as_lookup(rows.sparkSession.createDataFrame(renumbered, f"{_KEY_SCHEMA}, _leader int"))
-    return rows.join(table, _KEY, "left").withColumn(SLICE, F.coalesce("_leader", SLICE)).select(*rows.columns)
-
+        if attempt < _GUESSED_ATTEMPTS:
+            starts = as_lookup(verdicts.select(*_KEY, "_start").dropna())
+            runs = runs.union(materialize(runner.run(rows.join(starts, _KEY).select(*rows.columns, "_start"), attempt)))
+            continue
+        rest = rows.join(as_lookup(verdicts.where("_first_wrong IS NOT NULL")), _KEY)
+        rest = rest.withColumn(SLICE, F.col("_first_wrong")).select(*rows.columns, "_start")
+        last = materialize(runner.run(rest, attempt))
+        settled = last.select(*_KEY, "_attempt", F.col("_ending.end").alias("_state")).dropna()
+        runs, verdicts = runs.union(last), union_all([verdicts.where("_first_wrong IS NULL"), settled])
+        break
+    chosen = as_lookup(verdicts.select(*_KEY, "_attempt"))
+    return runs.join(chosen, [*_KEY, "_attempt"], "left_semi"), verdicts.select(*_KEY, "_state")
+
+
+def _verdicts(runs: DataFrame, leap: Leap | None) -> DataFrame:
+    """Walk along each series. A slice gets the `_attempt` that began in the right state, or the `_start` that it
+    needs, or neither if it is leapt over. `_state` is the state after it, a guess from `_first_wrong` on.
+    """
+    schema = StructType.fromDDL(_VERDICTS)
 
-def _runs_of_equal_keys(keys: list[pa.Array]) -> Iterator[tuple[int, int]]:
-    differs = np.logical_or.reduce([np.asarray(pc.not_equal(column[1:], column[:-1])) for column in keys])
-    return pairwise(sorted({0, *(np.flatnonzero(differs) + 1).tolist(), len(keys[0])}))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series = None
+        for batch in batches:
+            verdicts = []
+            for device, sensor, number, attempts in zip(*batch.to_pydict().values()):
+                first, latest = attempts[0], attempts[-1]
+                if series != (device, sensor):
+                    series, state, first_wrong = (device, sensor), first["start"], None
+                right = next((run for run in attempts if run["start"] == state), None)
+                leapt = leap and leap(json.loads(state), first["n"], first["low"], first["high"])
+                if right:
+                    attempt, start, state = right["_attempt"], None, right["end"]
+                elif leapt is not None:
+                    attempt, start, state = None, None, json.dumps(leapt, sort_keys=True)
+                else:
+                    attempt, start, state = None, state, latest["end"]
+                    first_wrong = number if first_wrong is None else first_wrong
+                verdicts.append((device, sensor, number, attempt, start, first_wrong, state))
+            yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(to_arrow_schema(schema))))
+
+    attempts = F.sort_array(F.collect_list(F.struct("_attempt", "_ending.*"))).alias("attempts")
+    slices = runs.where(F.col("_ending").isNotNull()).repartition(*SERIES).groupBy(*_KEY).agg(attempts)
+    return slices.sortWithinPartitions(*_KEY).mapInArrow(walk, schema)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions import statistics
+from millrace.operators.relational import as_lookup
 from millrace.readings import sort_key
 from millrace.session import materialize, shuffle_partitions
 
@@ -25,7 +26,7 @@ LONG_SERIES_SETTING = "spark.millrace.longSeriesRows"
 SHORTEST_LONG_SERIES = 50_000
 SAMPLED_ROWS_PER_LONG_SERIES = 200
 CUTS_PER_PARTITION = 16
-# Bounds both tables that are broadcast: the cut points, and the slice summaries (at most twice as many).
+# Bounds the rows of both lookups: the cut points, and the slice summaries (at most twice as many).
 MAX_CUTS = 2**17
 SLICE = "_slice"
 
@@ -123,7 +124,7 @@ class Ordering:
         scanned = self._scan_within(self.sliced(rows), slice_keys, scans)
         corrected = {name: _merge(scan, F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
         return (
-            scanned.join(F.broadcast(self._carried(rows, scans)), slice_keys, "left")
+            scanned.join(self._carried(rows, scans), slice_keys, "left")
             .withColumns(corrected)
             .select(*(name for name in scanned.columns if name != SLICE))
         )
@@ -134,7 +135,7 @@ class Ordering:
 
     def of_cut_series(self, rows: DataFrame) -> DataFrame:
         """The rows of the series that are cut. Spark moves this filter ahead of any aggregation in `rows`."""
-        return rows.join(F.broadcast(self._cuts), self.keys, "left_semi").select(*rows.columns)
+        return rows.join(self._cuts, self.keys, "left_semi").select(*rows.columns)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, a number that rises along each series that is cut and is 0 for all others."""
@@ -142,7 +143,7 @@ class Ordering:
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self.is_sliced:
             return rows
-        rows = rows.join(F.broadcast(self._cuts), self.keys, "left")
+        rows = rows.join(self._cuts, self.keys, "left")
         # Count the cut points at or before the row by binary search, one bit of the count at a time.
         for bit in reversed(range(self._max_cuts.bit_length())):
             ahead = F.col(SLICE) + 2**bit
@@ -151,20 +152,22 @@ class Ordering:
         return rows.select(*columns)
 
     def _draw_cuts(self, rows: DataFrame, longest: float) -> DataFrame | None:
-        spark = rows.sparkSession
-        limit = spark.conf.get(LONG_SERIES_SETTING, None)
-        rate = min(1.0, SAMPLED_ROWS_PER_LONG_SERIES / int(limit or SHORTEST_LONG_SERIES))
-        lengths = rows.select(*self.keys).sample(rate, seed=0).groupBy(*self.keys).count()
-        n_rows, n_longest = (n or 0 for n in lengths.agg(F.sum("count") / rate, F.max("count") / rate).first())
-        fair_share = max(SHORTEST_LONG_SERIES, n_rows / shuffle_partitions(spark))
-        if n_longest <= int(limit or min(fair_share, longest)):
+        least_long = int(rows.sparkSession.conf.get(LONG_SERIES_SETTING, None) or SHORTEST_LONG_SERIES)
+        rate = min(1.0, SAMPLED_ROWS_PER_LONG_SERIES / least_long)
+        sampled = rows.select(*self.keys).sample(rate, seed=0)
+        lengths = sampled.groupBy(*self.keys).agg((F.count("*") / rate).alias("count"))
+        if (limit := too_long_beyond(lengths, longest)) is None:
             return None
+        # Lengths are estimates, so series that come near the limit are cut as well.
+        long = materialize(lengths.where(F.col("count") > limit / 2))
+        n_rows = long.agg(F.sum("count")).first()[0] or limit
         points = (
             rows.select(*self.keys, sort_key(self.order).alias("_cut"))
             .sample(min(0.5, self._max_cuts / 2 / n_rows), seed=0)
+            .join(as_lookup(long), self.keys, "left_semi")
             .limit(self._max_cuts)
         )
-        return materialize(points.groupBy(*self.keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
+        return as_lookup(points.groupBy(*self.keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
 
     def _scan_within(self, rows: DataFrame, keys: list[str], scans: dict[str, Scan]) -> DataFrame:
         ordered = Window.partitionBy(*keys).orderBy(*self.order)
@@ -184,8 +187,16 @@ class Ordering:
         ordered = Window.partitionBy(*self.keys).orderBy(SLICE)
         frames = _frames(ordered, ordered.rowsBetween, up_to_here=-1)
         carried = (scan.function(F.col(name)).over(frames[scan.reach]).alias(name) for name, scan in scans.items())
-        # Computed ahead of the broadcast, which would time out waiting for a pass over all rows.
-        return materialize(summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried")))
+        return as_lookup(summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried")))
+
+
+def too_long_beyond(lengths: DataFrame, longest: float = math.inf) -> int | None:
+    """The most rows that a task should get, or None if no series' `count` in `lengths` exceeds that."""
+    spark = lengths.sparkSession
+    n_rows, n_longest = (n or 0 for n in lengths.agg(F.sum("count"), F.max("count")).first())
+    fair_share = max(SHORTEST_LONG_SERIES, n_rows / shuffle_partitions(spark))
+    limit = int(spark.conf.get(LONG_SERIES_SETTING, None) or min(fair_share, longest))
+    return limit if n_longest > limit else None
 
 
 def _frames(

@@ -5,9 +5,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark import TaskContext
 
+from millrace.jobs import deadband
 from millrace.jobs.deadband import custom_step_deadband
 from millrace.operators.custom import apply_per_series
+from millrace.operators.ordering import LONG_SERIES_SETTING
 from tests.brute_force import readings as brute_force
 from tests.support.compare import assert_same
 from tests.support.landing import numbered, readings_frame, series
@@ -28,3 +32,22 @@ def test_deadband_over_calm_and_lively_stretches(spark_as_if_huge, landing):
     values = [chance.uniform(0, width) for width in (0.5, 9, 1.2, 0.5, 9) for _ in range(400)]
     landing.deliver("readings", numbered(series(values) + series([5], "other")))
     assert_same(custom_step_deadband(spark_as_if_huge, landing.path), brute_force.custom_step_deadband(landing))
+
+
+@pytest.mark.parametrize("choices", [[5], [0, 1], range(50)], ids=["constant", "on and off", "lively"])
+def test_the_deadband_spreads_a_long_series_over_all_tasks(spark, landing, configure, monkeypatch, tmp_path, choices):
+    def counted(chunk, state, band):
+        task = TaskContext.get()
+        with (tmp_path / f"task-{task.stageId()}-{task.partitionId()}").open("a") as tally:
+            tally.write("x" * len(chunk))
+        return step(chunk, state, band)
+
+    step = deadband.keep_notable_changes
+    monkeypatch.setattr(deadband, "keep_notable_changes", counted)
+    # Spark would merge partitions as small as these.
+    configure({LONG_SERIES_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    landing.deliver("readings", numbered(series(random.Random(0).choices(choices, k=20_000))))
+
+    assert_same(custom_step_deadband(spark, landing.path), brute_force.custom_step_deadband(landing))
+    rows_by_task = [tally.stat().st_size for tally in tmp_path.glob("task-*")]
+    assert max(rows_by_task) < 0.3 * 20_000 and sum(rows_by_task) <= 20_000 * (1 if len(choices) <= 2 else 2.2)
