@@ -43,7 +43,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     for module_info in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module_info.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
-            if [item.name for item in parameters if item.default is item.empty] == ["spark", "data_dir"]:
+            needed = [item.name for item in parameters if item.default is item.empty]
+            if needed == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = function
     return found
 
@@ -81,15 +82,8 @@ def _run_flow(arguments: argparse.Namespace) -> None:
 def _run_mesh(arguments: argparse.Namespace) -> None:
     workspace = _workspace(arguments)
     settings = _read_json(arguments.config) if arguments.config else PLANT
-    layers = Mesh.from_config(settings, workspace, arguments.data_dir, noise_seed(workspace.spark)).layers()
-    names = [component.name for layer in layers for component in layer]
-    chosen = [config.one_of(name, names, "component") for name in arguments.only or names]
-    layers = [[component for component in layer if component.name in chosen] for layer in layers]
-    if arguments.every:
-        keep_running(workspace, arguments.every, *(component for layer in layers for component in layer))
-    else:
-        for layer in layers:
-            drain(workspace, *layer)
+    mesh = Mesh.from_config(settings, workspace, arguments.data_dir, noise_seed(workspace.spark))
+    mesh.run(arguments.only, arguments.every)
 
 
 def _compact_points(arguments: argparse.Namespace) -> None:
@@ -125,8 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--stream", action="store_true", help="process only what has landed since the last run")
     flow.set_defaults(run=_run_flow)
 
-    mesh = commands.add_parser("mesh", help="run a whole plant")
-    mesh.add_argument("--config", type=Path, help="the plant as a JSON file, instead of the example plant")
+    mesh = commands.add_parser("mesh", help="run components that are wired by topics")
+    mesh.add_argument("--config", type=Path, help="the mesh as a JSON file, instead of the example plant")
     mesh.add_argument("--only", action="append", metavar="COMPONENT", help="run just this component; may be repeated")
     mesh.set_defaults(run=_run_mesh)
 

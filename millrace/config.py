@@ -23,6 +23,13 @@ def require(config: Any, *keys: str) -> list:
     return [config[key] for key in keys]
 
 
+def allow(config: Any, *keys: str) -> None:
+    """Refuse any key but these."""
+    require(config)
+    for key in config:
+        one_of(key, keys, "option")
+
+
 def one_of(value: Any, choices: Sequence[str] | Mapping[str, Any], what: str) -> str:
     if not isinstance(value, str) or value not in choices:
         raise ConfigError(f"unknown {what} {value!r}; choose from {', '.join(choices)}")

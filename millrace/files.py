@@ -34,6 +34,19 @@ class Files:
         changed = self._system.getFileStatus(self._path(path)).getModificationTime()
         return f"{path} {summary.getFileCount()} {summary.getLength()} {changed}"
 
+    def versions(self, path: str) -> dict[str, str]:
+        """The size and time of the file `path`, or of each file below it that Spark would read."""
+        found = {}
+        for status in self._system.listStatus(self._path(path)):
+            child = status.getPath().toString()
+            if child.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                found |= self.versions(child)
+            else:
+                found[child] = f"{status.getLen()} {status.getModificationTime()}"
+        return found
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -48,8 +61,10 @@ class Files:
         finally:
             stream.close()
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
+    def write_whole(self, path: str, text: str) -> None:
+        """Write a new file that gets its name only when it is whole."""
+        self.write_text(f"{path}.pending", text)
+        self.rename(f"{path}.pending", path)
 
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

@@ -1,6 +1,6 @@
 """Anonymising stored history and envelopes."""
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,9 @@ from millrace.sinks.history import store_history
 from millrace.sinks.workspace import Workspace
 from millrace.sources import envelopes, landed, messages
 
-log = logging.getLogger(__name__)
-
 # Spark hides settings that have "secret" in their name from its logs.
 SEED_SETTING = "spark.millrace.noise.secret"
-EXAMPLE_SEED = "example"
+SEED_VARIABLE = "MILLRACE_NOISE_SECRET"
 
 CONFIDENTIAL_SENSORS = ("operator_badge", "door")
 EDGES = (0.0, 10.0, 20.0, 30.0, 40.0, 50.0)
@@ -52,14 +50,9 @@ MIXED_POLICY = {
 SAMPLE = ("seq", *SERIES, "ts")
 
 
-def noise_seed(spark: SparkSession, seed: str | None = None) -> str:
-    """The given seed, else the session's secret, else a public one that only suits trial runs."""
-    if seed is None:
-        seed = spark.conf.get(SEED_SETTING, None)
-    if seed is None:
-        log.warning("%s is not set; anyone can remove noise that is made with the example seed", SEED_SETTING)
-        return EXAMPLE_SEED
-    return str(seed)
+def noise_seed(spark: SparkSession, seed: str | None = None) -> str | None:
+    """The given seed, else the session's secret, else the environment's. Without any, noise is refused."""
+    return str(seed) if seed is not None else spark.conf.get(SEED_SETTING, None) or os.environ.get(SEED_VARIABLE)
 
 
 def hide_sensors(spark: SparkSession, data_dir: str, sensors: tuple[str, ...] = CONFIDENTIAL_SENSORS) -> DataFrame:
@@ -124,7 +117,7 @@ def anonymize_time_window(
 ) -> DataFrame:
     """Anonymise each sensor by its own method, releasing samples once their time window has closed."""
     readings = landed.readings(spark, data_dir)
-    released = anonymize_by_time(readings, MaskPolicy.from_config(policy), seconds * SECOND, seed)
+    released = anonymize_by_time(readings, MaskPolicy.from_config(policy), seconds * SECOND, noise_seed(spark, seed))
     return released.select(*SAMPLE, "window_start", "value", "value_raw")
 
 
@@ -133,12 +126,14 @@ def policy_anonymize(
 ) -> DataFrame:
     """Write the shareable copy of the history as the policy table says, without metadata.
 
-    Invalid entries are reported, and their sensors withheld.
+    Invalid entries go to the table `configuration_errors`, and their sensors are withheld.
     """
-    policy = MaskPolicy.from_table(landed.read(spark, data_dir, "sensor_policies"))
+    policy, seed = MaskPolicy.from_table(landed.read(spark, data_dir, "sensor_policies")), noise_seed(spark, seed)
+    released = anonymize(landed.readings(spark, data_dir), policy, seed)
     out = Workspace(spark, out_dir).output("anonymizer", landed.paths(data_dir, "readings", "sensor_policies"))
-    out.part("configuration-errors").report(policy.errors)
-    released = anonymize(landed.readings(spark, data_dir), policy, noise_seed(spark, seed))
+    if policy.needs_seed:
+        out.workspace.pin_seed(seed)
+    out.store("configuration_errors", policy.errors)
     columns = [*SAMPLE, "value", "value_raw"]
     return store_history(released.select(*columns), out, "shareable").select(*columns)
 

@@ -54,16 +54,19 @@ def time_window(spark: SparkSession, data_dir: str, policy: Settings = TIME_POLI
 
 
 def policy_downsample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Downsample the whole fleet as the policy table says. Invalid entries are reported, and their sensors withheld."""
+    """Downsample the whole fleet as the policy table says.
+
+    Invalid entries go to the table `configuration_errors`, and their sensors are withheld.
+    """
     policy = TimePolicy.from_table(landed.read(spark, data_dir, "sensor_policies"))
     out = Workspace(spark, out_dir).output("configuration-errors", landed.paths(data_dir, "sensor_policies"))
-    out.report(policy.errors)
-    return downsample_by_time(landed.readings(spark, data_dir), policy).select(*SERIES, "seq", "ts", "value")
+    out.store("configuration_errors", policy.errors)
+    return downsample_by_time(_without_metadata(spark, data_dir), policy).select(*SERIES, "seq", "ts", "value")
 
 
 def clock_downsample(spark: SparkSession, data_dir: str, policy: Settings = QUARTER_HOUR_POLICY) -> DataFrame:
     """Put all series on one gapless grid of the UTC clock, open windows included, so that they can be compared."""
-    readings, policy = landed.readings(spark, data_dir), TimePolicy.from_config(policy)
+    readings, policy = _without_metadata(spark, data_dir), TimePolicy.from_config(policy)
     summary = downsample_by_time(readings, policy, origin=EPOCH, include_open=True, fill_empty=True)
     return summary.select(*SERIES, F.col("ts").alias("window_start"), "n", "value")
 
@@ -95,14 +98,14 @@ def fill_empty_windows(spark: SparkSession, data_dir: str, seconds: int = 60) ->
 
 def count_window(spark: SparkSession, data_dir: str, policy: Settings = COUNT_POLICY) -> DataFrame:
     """One value per full block of samples, stamped with the block's last time."""
-    summary = downsample_by_count(landed.readings(spark, data_dir), CountPolicy.from_config(policy))
+    summary = downsample_by_count(_without_metadata(spark, data_dir), CountPolicy.from_config(policy))
     return summary.select(*SERIES, F.col("seq").alias("block_no"), "ts", "value")
 
 
 def policy_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downsample the whole fleet by sample count as the policy table says. `n` counts the samples behind a row."""
     policy = CountPolicy.from_table(landed.read(spark, data_dir, "sensor_policies"))
-    return downsample_by_count(landed.readings(spark, data_dir), policy).select(*SERIES, "seq", "ts", "n", "value")
+    return downsample_by_count(_without_metadata(spark, data_dir), policy).select(*SERIES, "seq", "ts", "n", "value")
 
 
 def window_features(spark: SparkSession, data_dir: str, block_size: int = 10) -> DataFrame:
@@ -130,3 +133,7 @@ def rollup_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return union_all(tiers).select(
         "tier", *SERIES, "window_start", "n", "v_mean", "v_min", "v_max", "v_first", "v_last"
     )
+
+
+def _without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.readings(spark, data_dir).drop("metadata")

@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import rejects
+from millrace.config import Settings
 from millrace.functions import json_values as J
 from millrace.functions.text import join_sorted
-from millrace.functions.times import MINUTE
+from millrace.functions.times import MINUTE, floor_time, utc_date
+from millrace.intake import load_new_deliveries
 from millrace.jobs.anonymization import FROM_3_TO_7, HIDE, UNCHANGED
 from millrace.operators.messages import merge_waiting
+from millrace.operators.relational import as_lookup, latest_per_key
 from millrace.plans import producers
 from millrace.plans.flow import Flow
 from millrace.readings import SERIES
 from millrace.sinks import envelopes as encoding
 from millrace.sinks import points, webhook
-from millrace.sinks.workspace import Workspace
+from millrace.sinks.history import DATE, on_dates_of
+from millrace.sinks.workspace import Output, Workspace
 from millrace.sources import envelopes, landed, messages
 from millrace.streaming.components import drain
 
@@ -47,6 +51,26 @@ SHARE_BLOCKS = {
         {"name": "webhook", "config": {"folder": "webhook"}},
     ],
 }
+ALARM_RULES = [
+    {"name": "pressure", "priority": 20, "when": "pressure < 3 OR pressure > 7", "set": {"status": "'warning'"}},
+    {"name": "vibration", "priority": 10, "when": "vibration > 7", "set": {"status": "'alarm'"}},
+]
+ALARMS = {
+    "name": "alarms",
+    "input": "readings",
+    "steps": [
+        {
+            "name": "rules",
+            "config": {
+                "sensors": ["pressure", "vibration"],
+                "fields": {"status": "'ok'"},
+                "rules": ALARM_RULES,
+                "table": "records",
+                "episodes": {"table": "episodes", "field": "status", "normal": "ok"},
+            },
+        }
+    ],
+}
 DOWNSAMPLE_MQTT = {
     "name": "downsample",
     "source_topic": "mqtt",
@@ -84,12 +108,15 @@ def flow_raw_and_downsampled(spark: SparkSession, data_dir: str, out_dir: str |
 def flow_raw_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the messages as JSON lines, and store each number in them as a point tagged with its metadata."""
     flow, workspace = Flow.from_config(RAW_STORE), Workspace(spark, out_dir)
-    out = workspace.output(flow.name, landed.paths(data_dir, "envelopes"))
     archive = workspace.table("envelope_files", file_format="json")
-    archive.write(landed.read(spark, data_dir, "envelopes"), out.load)
 
-    samples = envelopes.decode(messages.each_once(archive.read()))
-    flow.run(rejects.reject_where(samples, F.col("value").isNull(), "no_number", encoding.reading_text(samples)), out)
+    def store(delivered: DataFrame, out: Output) -> None:
+        archive.write(delivered, out.load)
+        samples = envelopes.decode(messages.each_once(archive.read_load(out.load)))
+        no_number = F.col("value").isNull()
+        flow.run(rejects.reject_where(samples, no_number, "no_number", encoding.reading_text(samples)), out)
+
+    load_new_deliveries(workspace, flow.name, data_dir, "envelopes", store)
     tags = F.array_join(F.transform("tags", lambda tag: F.concat_ws("=", tag["key"], tag["value"])), "|").alias("tags")
     return points.point_store(workspace).read().select("device_id", tags, "field", "ts", "measurement", "value")
 
@@ -97,9 +124,27 @@ def flow_raw_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def flow_buffered_webhook(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sender: webhook.Sender | None = None
 ) -> DataFrame:
-    """Merge each device's messages per minute, and post each merged envelope with its members as JSON strings."""
-    out = Workspace(spark, out_dir).output("buffered-webhook", landed.paths(data_dir, "envelopes"))
-    merged = merge_waiting(out.accept(envelopes.unpack(messages.read(spark, data_dir, "envelopes"))), MINUTE)
+    """Merge each device's messages per minute, and post each merged envelope with its members as JSON strings.
+
+    Only the minutes that a delivery touches are posted. One that was posted before goes again whole, under a new id.
+    """
+    workspace = Workspace(spark, out_dir)
+    sender = sender or webhook.FolderSender(f"{workspace.root}/webhook")
+    buffer = ["device_id", "minute_start"]
+
+    def post(delivered: DataFrame, out: Output) -> None:
+        well_formed = out.accept(envelopes.unpack(messages.each_once(delivered)).drop("extras"))
+        times = {"minute_start": floor_time("landed_at", MINUTE), DATE: utc_date("landed_at")}
+        stored = out.store("buffered", well_formed.withColumns(times), [DATE])
+        touched = as_lookup(stored.select(*buffer, DATE).distinct())
+        waiting = on_dates_of(workspace.table("buffered").read(), touched).join(touched, buffer, "left_semi")
+        webhook.deliver_new(_quoted_deliveries(merge_waiting(waiting, MINUTE)), sender, out)
+
+    load_new_deliveries(workspace, "buffered-webhook", data_dir, "envelopes", post)
+    return latest_per_key(workspace.table(webhook.LOG).read(), buffer, ["n_messages"]).drop("delivery_id", "error")
+
+
+def _quoted_deliveries(merged: DataFrame) -> DataFrame:
     lists, metadata = F.col("lists"), F.col("metadata")
     members = J.member_pairs(F.map_entries(metadata))
     deliveries = merged.select(
@@ -113,9 +158,17 @@ def flow_buffered_webhook(
         webhook.quoted_body(J.object_text(members), encoding.data_text(lists)).alias("body"),
     )
     delivery_id = F.md5(F.concat_ws("\n", "device_id", F.unix_micros("minute_start"), "n_messages"))
-    sender = sender or webhook.FolderSender(f"{out.workspace.root}/webhook")
-    log = out.store("deliveries", webhook.deliver(deliveries.withColumn("delivery_id", delivery_id), sender))
-    return log.select(*deliveries.columns)
+    return deliveries.withColumn("delivery_id", delivery_id)
+
+
+def flow_rule_alarms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = ALARMS
+) -> DataFrame:
+    """Classify each machine's pressure and vibration by rules, and store its warning and alarm episodes."""
+    workspace = Workspace(spark, out_dir)
+    Flow.from_config(settings).run_stored(workspace, data_dir)
+    stored = workspace.table("episodes").read()
+    return stored.select("device_id", "start_ts", "end_ts", "status", "n_records", "peak_vibration")
 
 
 def mqtt_to_downsampled_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

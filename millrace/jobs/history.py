@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import top_level_string
+from millrace.intake import load_new_deliveries
 from millrace.jobs.ingest import CSV_LAYOUT, DISCOVERY
 from millrace.operators import diagnostics, rollups
 from millrace.operators.relational import spread
 from millrace.plans import incremental, unify
-from millrace.readings import SERIES
+from millrace.readings import SERIES, usable
 from millrace.session import materialize, side_by_side
 from millrace.sinks import line_protocol, points
-from millrace.sinks.history import DATE, scan_history, store_history
-from millrace.sinks.workspace import Workspace
+from millrace.sinks.history import DATE, scan_history
+from millrace.sinks.workspace import Output, Workspace
 from millrace.sources import envelopes, landed, messages, opcua
 
 SCAN_START = datetime(2024, 3, 4, 12, tzinfo=timezone.utc)
@@ -31,27 +32,30 @@ def history_scan(
     end: datetime = SCAN_END,
 ) -> DataFrame:
     """Store all readings by date, then read some sensors over a time range from the dates that it touches."""
-    out = Workspace(spark, out_dir).output("history", landed.paths(data_dir, "readings"))
-    history = store_history(landed.read(spark, data_dir, "readings"), out)
+    history = incremental.update_history(Workspace(spark, out_dir), data_dir).read()
     return scan_history(history, sensors, start, end).select("seq", *SERIES, "ts", "value", "value_raw")
 
 
 def history_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly consumed envelopes into the stored history, inserting new points and overwriting old ones."""
     workspace = Workspace(spark, out_dir)
-    start = workspace.output("start", landed.paths(data_dir, "readings"))
-    incremental.start_history(landed.readings(spark, data_dir), start)
-    merge = workspace.output("merge", landed.paths(data_dir, "readings", "envelopes"))
-    samples = envelopes.decode(messages.read(spark, data_dir, "envelopes")).drop("metadata", "sent_json", "value_raw")
-    incremental.merge_into_history(merge.accept(samples), merge)
-    return incremental.point_history(workspace).read().select(*SERIES, "ts", "value", "action")
+
+    def start(readings: DataFrame, out: Output) -> None:
+        incremental.add_to_history(usable(readings), out, incoming=False)
+
+    def merge(delivered: DataFrame, out: Output) -> None:
+        samples = envelopes.decode(messages.each_once(delivered)).drop("metadata", "sent_json", "value_raw")
+        incremental.add_to_history(out.accept(samples), out, incoming=True)
+
+    load_new_deliveries(workspace, "start", data_dir, "readings", start)
+    load_new_deliveries(workspace, "merge", data_dir, "envelopes", merge)
+    return incremental.merged_history(workspace)
 
 
 def incremental_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an hourly rollup current from daily loads that hold late, resent and corrected samples."""
     workspace = Workspace(spark, out_dir)
-    stored = landed.read(spark, data_dir, "readings")
-    incremental.load_by_landing_date(stored, workspace, incremental.update_hourly_rollup)
+    incremental.load_by_landing_date(workspace, "rollup", data_dir, incremental.update_hourly_rollup)
     hours = rollups.with_mean(incremental.hourly_rollup(workspace).read())
     return hours.select(*SERIES, F.col("window_start").alias("hour_start"), "n", "v_mean", "v_min", "v_max", "v_last")
 

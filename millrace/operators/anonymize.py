@@ -32,7 +32,7 @@ def anonymize(readings: DataFrame, policy: MaskPolicy, seed: str | None = None)
     policy.check_seed(seed)
     parts = []
     if any(method in BY_BLOCK for method in policy.methods):
-        parts.append(mask_blocks(windows.numbered(readings.where(policy.uses(BY_BLOCK))), policy, seed))
+        parts.append(mask_blocks(windows.numbered(policy.only(readings, BY_BLOCK)), policy, seed))
     if not parts or any(method in BY_SAMPLE for method in policy.methods):
         parts.append(mask_samples(readings, policy))
     return union_all(parts).select(*readings.columns, "block_no")
@@ -44,14 +44,18 @@ def anonymize_by_time(readings: DataFrame, policy: MaskPolicy, width: int, seed:
     Windows take the place of blocks, and `window_start` is added. Thinning still counts whole series.
     """
     policy.check_seed(seed)
-    windowed = windows.with_time_windows(readings.where(~policy.uses([WITHHOLD])), width)
-    released = windowed.where(windows.is_closed()).withColumns(
-        {"window_start": windows.window_start(), "block_no": F.col("window_no")}
-    )
-    parts = [released.where(~policy.uses([THIN])).withColumn("row_no", F.lit(None).cast("bigint"))]
+    windowed = windows.with_time_windows(policy.without(readings, [WITHHOLD]), width)
+    released = windowed.where(windows.is_closed()).withColumn("window_start", windows.window_start())
+    parts = [mask_windows(released, policy, seed)]
     if THIN in policy.methods:
-        parts.append(windows.numbered(released.where(policy.uses([THIN]))))
-    return _mask(policy.attach(union_all(parts)), policy, seed).select(*readings.columns, "window_start")
+        parts.append(mask_blocks(windows.numbered(policy.only(released, [THIN])), policy, seed))
+    return union_all(part.select(*readings.columns, "window_start") for part in parts)
+
+
+def mask_windows(closed: DataFrame, policy: MaskPolicy, seed: str | None) -> DataFrame:
+    """Apply all methods but thinning to their sensors' samples of whole time windows, which carry `window_no`."""
+    as_blocks = {"block_no": F.col("window_no"), "row_no": F.lit(None).cast("bigint")}
+    return _mask(policy.attach(policy.without(closed, [THIN, WITHHOLD]).withColumns(as_blocks)), policy, seed)
 
 
 def mask_blocks(numbered: DataFrame, policy: MaskPolicy, seed: str | None) -> DataFrame:
@@ -61,7 +65,7 @@ def mask_blocks(numbered: DataFrame, policy: MaskPolicy, seed: str | None) -> Da
 
 def mask_samples(readings: DataFrame, policy: MaskPolicy) -> DataFrame:
     """Apply the `BY_SAMPLE` methods to their sensors. This is a plain projection, so it suits streams too."""
-    rows = policy.attach(readings.where(policy.uses(BY_SAMPLE)))
+    rows = policy.attach(policy.only(readings, BY_SAMPLE))
     methods = [method for method in policy.methods if method in BY_SAMPLE]
     return _replace_values(rows, methods, seed=None).withColumn("block_no", F.lit(None).cast("bigint"))
 
@@ -95,7 +99,7 @@ def _replace_values(rows: DataFrame, methods: list[str], seed: str | None) -> Da
     text = F.when(method == BINS, _label()["text"]).otherwise(new.cast("string")) if BINS in methods else None
     unchanged = method.isin(PASS, THIN)
     deleted = (method == THRESHOLD) & new.isNull()
-    released = unchanged | F.when(value.isNull(), entry("keep_nulls")).otherwise(~deleted)
+    released = F.when(value.isNull(), entry("keep_nulls")).otherwise(~deleted)
     return with_value(rows.where(released), new, text, unless=unchanged)
 
 

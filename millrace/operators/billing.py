@@ -13,7 +13,7 @@ from millrace.operators import windows
 from millrace.operators.alignment import device_timeline
 from millrace.operators.metering import Meter, metered_rows, usage_sums
 from millrace.operators.ordering import Ordering, Reach, following, highest, total
-from millrace.operators.relational import expand_range
+from millrace.operators.relational import as_lookup, expand_range, union_all
 from millrace.readings import COLUMNS, with_value
 
 # The sensor name under which each figure of a bill is published.
@@ -30,6 +30,9 @@ COST_SERIES = {
     "risk_per_unit": "Risk/Quantity",
     "price_per_unit": "Price/Unit",
 }
+# What must be known of a device to bill on from where an earlier run stopped.
+ACCOUNT = ("device_id", "origin", "first_unbilled", "kwh", "seconds", "quantity")
+_PRICES = ("price_per_consumption", "fix_costs", "risk_costs", "minimum_acceptance")
 
 
 @dataclass(frozen=True)
@@ -60,17 +63,18 @@ class BillingPlan:
     tariff: Tariff
     width: int
 
+    OPTIONS = ("window_size", "node_sets", "counter_sensor", "ignore_fall_from_zero", *_PRICES)
+
     @classmethod
     def from_config(cls, settings: Mapping[str, Any]) -> Self:
-        prices = ("price_per_consumption", "fix_costs", "risk_costs", "minimum_acceptance")
-        window_size, node_sets, *_ = config.require(settings, "window_size", "node_sets", *prices)
+        window_size, node_sets, *_ = config.require(settings, "window_size", "node_sets", *_PRICES)
         pairs = tuple(
             tuple(config.text(sensor, "a sensor") for sensor in config.items(pair, "a sensor pair", length=2))
             for pair in config.items(node_sets, "node_sets")
         )
         return cls(
             Meter(pairs, settings.get("counter_sensor"), bool(settings.get("ignore_fall_from_zero"))),
-            Tariff(*(config.real(settings[key], key) for key in prices)),
+            Tariff(*(config.real(settings[key], key) for key in _PRICES)),
             config.duration_micros(window_size),
         )
 
@@ -112,6 +116,25 @@ def accumulate(window_usage: DataFrame, timeline: Ordering, plan: BillingPlan) -
     )
 
 
+def continue_accounts(usage: DataFrame, accounts: DataFrame | None) -> DataFrame:
+    """Replace the billed windows by a single one that holds their totals, and add `first_unbilled`."""
+    if accounts is None:
+        return usage.withColumn("first_unbilled", F.lit(0).cast("bigint"))
+    unbilled = (
+        usage.join(as_lookup(accounts.select("device_id", "first_unbilled")), "device_id", "left")
+        .fillna({"first_unbilled": 0})
+        .where(F.col("window_no") >= F.col("first_unbilled"))
+    )
+    return union_all([unbilled, accounts.withColumn("window_no", F.col("first_unbilled") - 1)])
+
+
+def closing_accounts(accumulated: DataFrame) -> DataFrame:
+    """The `ACCOUNT` of each billed device, up to its open window."""
+    last_closed = accumulated.where(F.col("billable") & (F.col("next_occupied") == F.col("open_window")))
+    totals = last_closed.select("device_id", "origin", "open_window", "total_kwh", "total_seconds", "total_quantity")
+    return totals.toDF(*ACCOUNT)
+
+
 def price_windows(accumulated: DataFrame, plan: BillingPlan, first_window: Column | None = None) -> DataFrame:
     """Price each closed window from `first_window` on. Empty windows repeat the totals before them.
 

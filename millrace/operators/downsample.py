@@ -1,18 +1,19 @@
 """Downsampling by time window or by sample count, with a method and a size per sensor.
 
 Both operators return readings, so they can be chained with any other step. The extra column `n` counts
-the samples behind each row.
+the samples behind each row. Drop `metadata` beforehand if it is not needed: aggregating is faster without.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import config
 from millrace.functions.statistics import METHODS, Aggregate
+from millrace.functions.times import SECOND
 from millrace.operators import large_groups, windows
 from millrace.operators.ordering import Ordering
 from millrace.operators.policies import PASS, PASS_THROUGH_NAMES, WITHHOLD, SensorPolicy, entry
@@ -31,6 +32,9 @@ class DownsamplePolicy(SensorPolicy):
     """Entries are `{"method": ..., "window_size": ...}` or, for short, `[method, window_size]`."""
 
     SCHEMA = "method string, size bigint"
+    OPTIONS = ("method", "window_size")
+    # How a policy table writes a size, and what one unit of it comes to.
+    TABLE_SIZE: ClassVar[tuple[str, int]]
 
     @staticmethod
     def parse_size(size: Any) -> int:
@@ -47,10 +51,15 @@ class DownsamplePolicy(SensorPolicy):
         return {"method": config.one_of(method, METHODS, "method"), "size": cls.parse_size(size)}
 
     @classmethod
-    def parse_row(cls, row: Row) -> dict[str, Any]:
-        if row.method_name not in PASS_THROUGH_NAMES:
-            config.one_of(row.method_name, TABLE_METHODS, "method")
-        return cls.parse_entry([row.method_name, row.window_size])
+    def parse_row(cls) -> Column:
+        (pattern, unit), name = cls.TABLE_SIZE, F.col("method_name")
+        size = F.regexp_extract("window_size", pattern, 1).try_cast("bigint") * unit
+        aggregates = name.isNotNull() & ~name.isin([text for text in PASS_THROUGH_NAMES if text is not None])
+        unknown = F.when(~name.isin(*TABLE_METHODS), F.format_string("unknown method '%s'", name))
+        misfit = F.when(F.zeroifnull(size) == 0, F.format_string("expected a positive size, got '%s'", "window_size"))
+        fields = F.when(aggregates, name).otherwise(PASS).alias("method"), F.when(aggregates, size).alias("size")
+        error = F.when(aggregates, F.coalesce(unknown, misfit))
+        return F.struct(F.struct(*fields).alias("entry"), error.alias("error"))
 
     @property
     def aggregates(self) -> list[str]:
@@ -61,6 +70,7 @@ class TimePolicy(DownsamplePolicy):
     """`window_size` is in seconds."""
 
     COMPONENT = "time_aggregator"
+    TABLE_SIZE = r"^([0-9]{1,9})s?\z", SECOND
     parse_size = staticmethod(config.duration_micros)
 
 
@@ -68,6 +78,7 @@ class CountPolicy(DownsamplePolicy):
     """`window_size` is a number of samples."""
 
     COMPONENT = "count_aggregator"
+    TABLE_SIZE = r"^([0-9]{1,9})\z", 1
     parse_size = staticmethod(config.sample_count)
 
 
@@ -85,16 +96,11 @@ def downsample_by_time(
     `origin`, for example to `times.EPOCH`. A window that no later sample has closed is withheld unless
     `include_open` is set, and windows without samples appear only with `fill_empty`.
     """
-    rows = policy.attach(readings.where(policy.uses(policy.aggregates)))
-    summary = summarize_windows(windows.with_time_windows(rows, entry("size"), origin), policy)
+    rows = policy.only(policy.attach(readings), policy.aggregates)
+    bounds = windows.series_bounds(rows)
+    summary = summarize_windows(windows.with_time_windows(rows, entry("size"), origin, bounds), policy, bounds)
     if fill_empty:
-        summary = windows.with_empty_windows(
-            summary,
-            Ordering(rows, SERIES, ["ts"]),
-            n=F.lit(0),
-            value=_by_method({name: F.lit(value) for name, value in EMPTY_WINDOW_VALUES.items()}),
-            metadata=F.lit(None),
-        )
+        summary = windows.with_empty_windows(summary, Ordering(rows, SERIES, ["ts"]), **empty_window())
     if not include_open:
         summary = summary.where(windows.is_closed())
     return with_passed_samples(summary.withColumn("seq", F.col("window_no")), readings, policy)
@@ -102,31 +108,37 @@ def downsample_by_time(
 
 def downsample_by_count(readings: DataFrame, policy: CountPolicy) -> DataFrame:
     """One reading per full block: `ts` is its last sample's and `seq` counts the series' blocks from 0."""
-    rows = windows.numbered(readings.where(policy.uses(policy.aggregates)))
+    rows = windows.numbered(policy.only(readings, policy.aggregates))
     return with_passed_samples(summarize_blocks(rows, policy), readings, policy)
 
 
-def summarize_windows(windowed: DataFrame, policy: TimePolicy) -> DataFrame:
-    """Aggregate samples that carry their policy entry, grid and `window_no`."""
+def empty_window() -> dict[str, Column]:
+    """The measures of a window without samples, given its `method`."""
+    value = _by_method({name: F.lit(value) for name, value in EMPTY_WINDOW_VALUES.items()})
+    return {"n": F.lit(0), "value": value, "metadata": F.lit(None)}
+
+
+def summarize_windows(windowed: DataFrame, policy: TimePolicy, bounds: DataFrame | None = None) -> DataFrame:
+    """Aggregate samples that carry their policy entry, grid and `window_no`. Known `bounds` may save a pass."""
 
     def summarize(methods: list[str]) -> DataFrame:
-        rows = windowed.where(policy.uses(methods)).withColumn("method", entry("method"))
-        rows, aggregates = large_groups.prepare(rows, [*SERIES, "window_no"], methods)
+        rows = policy.only(windowed, methods).withColumn("method", entry("method"))
+        rows, aggregates = large_groups.prepare(rows, [*SERIES, "window_no"], methods, bounds)
         # With the time as first key, sort-based aggregation decides most comparisons without reading any text.
         groups = rows.groupBy(windows.window_start().alias("ts"), *SERIES, "window_no", "method", *windows.GRID)
-        return groups.agg(*_measures(methods, aggregates, sort_key(time_order(rows))))
+        return groups.agg(*_measures(rows, methods, aggregates, sort_key(time_order(rows))))
 
-    return union_all(summarize(methods) for methods in _by_cost(policy.aggregates))
+    return union_all(summarize(methods) for methods in _by_cost(windowed, policy.aggregates))
 
 
 def summarize_blocks(numbered: DataFrame, policy: CountPolicy) -> DataFrame:
     """Aggregate the full blocks of samples that carry `row_no` and `n_rows`."""
     blocks = windows.full_blocks(policy.attach(numbered), entry("size")).withColumn("method", entry("method"))
     summaries = (
-        blocks.where(policy.uses(methods))
+        policy.only(blocks, methods)
         .groupBy(*SERIES, "block_no", "method")
-        .agg(F.max_by("ts", "row_no").alias("ts"), *_measures(methods, BLOCK_METHODS, F.col("row_no")))
-        for methods in _by_cost(policy.aggregates)
+        .agg(F.max_by("ts", "row_no").alias("ts"), *_measures(blocks, methods, BLOCK_METHODS, F.col("row_no")))
+        for methods in _by_cost(blocks, policy.aggregates)
     )
     return union_all(summaries).withColumnRenamed("block_no", "seq")
 
@@ -136,27 +148,29 @@ def with_passed_samples(summary: DataFrame, readings: DataFrame, policy: Downsam
     result = with_value(summary, F.col("value")).select(*COLUMNS, "n")
     if PASS not in policy.methods:
         return result
-    return union_all([result, bare(readings.where(policy.uses([PASS]))).withColumn("n", F.lit(1))])
+    return union_all([result, bare(policy.only(readings, [PASS])).withColumn("n", F.lit(1))])
 
 
-def _by_cost(methods: list[str]) -> list[list[str]]:
-    """Set apart the methods that rule out hash aggregation, so that only their sensors pay for a sort."""
+def _by_cost(rows: DataFrame, methods: list[str]) -> list[list[str]]:
+    """Set apart the methods that rule out hash aggregation, so that only their sensors pay for a sort.
+
+    Keeping metadata rules it out for all, and a second reading of the rows would then buy nothing.
+    """
     costly = [method for method in methods if method in ("first", "last", *large_groups.HOLD_ALL_VALUES)]
     cheap = [method for method in methods if method not in costly]
-    return [cheap, costly] if cheap and costly else [methods]
+    return [cheap, costly] if cheap and costly and "metadata" not in rows.columns else [methods]
 
 
-def _measures(methods: list[str], aggregates: Mapping[str, Aggregate], position: Column) -> list[Column]:
+def _measures(
+    rows: DataFrame, methods: list[str], aggregates: Mapping[str, Aggregate], position: Column
+) -> list[Column]:
     """Only the named methods are computed, and each sees only its own sensors' values."""
     results = {
         name: aggregates[name](F.when(F.col("method") == name, F.col("value")), position).cast("double")
         for name in methods
     }
-    return [
-        F.count("*").alias("n"),
-        _by_method(results).alias("value"),
-        F.min_by("metadata", position).alias("metadata"),
-    ]
+    metadata = F.min_by("metadata", position) if "metadata" in rows.columns else F.lit(None).cast("string")
+    return [F.count("*").alias("n"), _by_method(results).alias("value"), metadata.alias("metadata")]
 
 
 def _by_method(results: Mapping[str, Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.statistics import METHODS, Aggregate
-from millrace.operators.ordering import Ordering, Reach, previous, total
+from millrace.operators.ordering import Ordering, Reach, previous, too_long_beyond, total
 from millrace.readings import time_order
 
 HOLD_ALL_VALUES = ("median", "quantile", "nunique")
@@ -18,15 +18,18 @@ MOST_VALUES_TO_HOLD = 1_000_000
 
 
 def prepare(
-    readings: DataFrame, keys: Sequence[str], methods: Collection[str]
+    readings: DataFrame, keys: Sequence[str], methods: Collection[str], bounds: DataFrame | None = None
 ) -> tuple[DataFrame, Mapping[str, Aggregate]]:
     """The rows to group by `keys`, and the aggregates to use for `methods`.
 
     If a group is too large, values are ranked slice by slice first. The median is then the mean of the
-    middle ranks, and the distinct count is the number of changes.
+    middle ranks, and the distinct count is the number of changes. Groups need not be measured if the
+    `windows.series_bounds` show that even whole series are small enough.
     """
     if not any(method in HOLD_ALL_VALUES for method in methods):
         return readings, METHODS
+    if bounds and too_long_beyond(bounds, MOST_VALUES_TO_HOLD) is None:
+        return readings, METHODS
     ordering = Ordering(readings, keys, ["value", *time_order(readings)], longest=MOST_VALUES_TO_HOLD)
     if not ordering.is_sliced:
         return readings, METHODS

@@ -12,18 +12,20 @@
     null          everything passes unchanged
 
 `window` is the number of samples that are released together. Methods that replace values drop samples
-without a number, unless the entry sets "keep_nulls".
+without a number and the others keep them, unless the entry says otherwise under "keep_nulls".
 """
 
+import json
 from collections.abc import Mapping
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Row
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from millrace import config
 from millrace.config import ConfigError
-from millrace.operators.policies import PASS, PASS_THROUGH_NAMES, WITHHOLD, SensorPolicy, row_settings
+from millrace.operators.policies import PASS, PASS_THROUGH_NAMES, WITHHOLD, SensorPolicy
 
 THIN = "thin"
 THRESHOLD = "threshold"
@@ -41,20 +43,25 @@ class MaskPolicy(SensorPolicy):
     SCHEMA = """
         method string, block bigint, keep_nulls boolean, low double, high double, scale double,
         below struct<action: string, constant: double>, above struct<action: string, constant: double>,
-        edges array<double>, n_edges int, labels array<struct<text: string, number: double>>, clamp boolean
+        edges array<double>, n_edges int, labels array<struct<text: string, number: double>>, clamp boolean,
+        by_block_statistics boolean
     """
+    FLAGS = ("by_block_statistics",)
+    OPTIONS = (
+        "name", "keep_nulls", "N", "window", "threshold", "substitution", "distribution", "cats", "labels",
+        "out_of_range",
+    )
 
     @classmethod
     def parse_entry(cls, settings: Any) -> dict[str, Any]:
-        (name,) = config.require(settings, "name")
-        if name in PASS_THROUGH_NAMES:
-            return {"method": PASS}
-        parse = _PARSERS[config.one_of(name, _PARSERS, "method")]
-        return {"keep_nulls": bool(settings.get("keep_nulls")), **parse(settings)}
+        return _entry(settings)
 
     @classmethod
-    def parse_row(cls, row: Row) -> dict[str, Any]:
-        return cls.parse_entry({"window": row.window_size, **row_settings(row), "name": row.method_name})
+    def parse_row(cls) -> Column:
+        """Tasks run the same checks as a configuration gets, once per entry."""
+        check = F.udf(lambda *row: _entry_of_row(*row), "entry string, error string")
+        checked = check("method_name", "window_size", "settings")
+        return checked.withField("entry", F.from_json(checked["entry"], cls.SCHEMA))
 
     @property
     def needs_seed(self) -> bool:
@@ -62,14 +69,33 @@ class MaskPolicy(SensorPolicy):
 
     @property
     def needs_block_statistics(self) -> bool:
-        substitutes = (entry.get(side, {}) for entry in self.entries.values() for side in ("below", "above"))
-        return BLOCK_NOISE in self.methods or any(choice.get("action") == MEAN for choice in substitutes)
+        return "by_block_statistics" in self.flags
 
     def check_seed(self, seed: str | None) -> None:
         if self.needs_seed and seed in (None, ""):
             raise ConfigError("a policy that adds noise needs a secret seed")
 
 
+def _entry(settings: Any) -> dict[str, Any]:
+    (name,) = config.require(settings, "name")
+    fields = {"method": PASS}
+    if name not in PASS_THROUGH_NAMES:
+        fields = _PARSERS[config.one_of(name, _PARSERS, "method")](settings)
+    return {"keep_nulls": bool(settings.get("keep_nulls", fields["method"] in (PASS, THIN))), **fields}
+
+
+def _entry_of_row(name: str | None, window: str | None, further: str | None) -> tuple[str | None, str | None]:
+    """The entry as JSON, or what is wrong with it."""
+    try:
+        settings = json.loads(further or "{}")
+        config.require(settings)
+        return json.dumps(_entry({"window": window, **settings, "name": name})), None
+    except json.JSONDecodeError as error:
+        return None, f"settings are not JSON: {error}"
+    except ConfigError as error:
+        return None, str(error)
+
+
 def _thinning(settings: Mapping[str, Any]) -> dict[str, Any]:
     (every,) = config.require(settings, "N")
     return {"method": THIN, "block": config.sample_count(every)}
@@ -79,8 +105,8 @@ def _threshold(settings: Mapping[str, Any]) -> dict[str, Any]:
     window, limits, substitutes = config.require(settings, "window", "threshold", "substitution")
     low, high = _range(limits, "threshold")
     below, above = map(_substitute, config.items(substitutes, "substitution", length=2))
-    block = config.sample_count(window)
-    return {"method": THRESHOLD, "block": block, "low": low, "high": high, "below": below, "above": above}
+    fields = {"method": THRESHOLD, "block": config.sample_count(window), "by_block_statistics": MEAN in substitutes}
+    return fields | {"low": low, "high": high, "below": below, "above": above}
 
 
 def _substitute(choice: Any) -> dict[str, Any]:
@@ -94,7 +120,8 @@ def _noise(settings: Mapping[str, Any]) -> dict[str, Any]:
     (name,) = config.require(distribution, "name")
     block = config.sample_count(window)
     if config.one_of(name, ("random", "win_dist"), "distribution") == "win_dist":
-        return {"method": BLOCK_NOISE, "block": block, "scale": config.real(distribution.get("std", 1), "std")}
+        scale = config.real(distribution.get("std", 1), "std")
+        return {"method": BLOCK_NOISE, "block": block, "scale": scale, "by_block_statistics": True}
     low, high = _range(*config.require(distribution, "range"), "range")
     if low == high or not (low.is_integer() and high.is_integer()):
         raise ConfigError("range must be two different whole numbers")

@@ -1,20 +1,22 @@
 """Sensor policies: one entry per sensor name, and a `default` entry for all other sensors.
 
-A sensor's own entry is taken whole. It is never merged with the default.
+A sensor's own entry is taken whole. It is never merged with the default. A policy comes from a configuration,
+and is then part of the plan, or from a table of any size, which is checked and joined where it lies.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.config import ConfigError, require
 from millrace.functions.json_values import literal
-from millrace.operators.relational import as_lookup, latest_per_key
+from millrace.operators.relational import as_lookup, computed_once, latest_per_key
+from millrace.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,24 +27,29 @@ WITHHOLD = "withhold"
 # The spellings of "leave this sensor as it is".
 PASS_THROUGH_NAMES = (None, "", "None")
 
-# A policy is configuration: it is validated in Python and sent to every task, so its size is limited.
-MAX_ENTRIES = 100_000
-# Spark searches a constant map from end to end, so larger policies are hash-joined instead.
+# Spark searches a constant map from end to end, so larger configurations are hash-joined instead.
 MAX_INLINE_ENTRIES = 32
 
 
 @dataclass(frozen=True)
 class SensorPolicy:
-    """Validated entries by sensor name. Subclasses say what an entry looks like.
+    """Validated entries. Subclasses say what an entry looks like.
 
-    Sensors without a valid entry are withheld, so a mistake never lets data through untreated.
+    Sensors without a valid entry are withheld, so a mistake never lets data through untreated. `methods` are
+    those that occur, and `flags` those of the `FLAGS` that some entry sets. Of a `table`, `entries` holds only
+    the default, and `errors` has the `sensor` and `error` of each invalid entry.
     """
 
     entries: Mapping[str, Mapping[str, Any]]
-    errors: Mapping[str, str] = field(default_factory=dict)
+    methods: list[str]
+    flags: list[str]
+    table: DataFrame | None = None
+    errors: DataFrame | None = None
 
     COMPONENT: ClassVar[str]
     SCHEMA: ClassVar[str]
+    OPTIONS: ClassVar[tuple[str, ...]]
+    FLAGS: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
     def parse_entry(cls, settings: Any) -> dict[str, Any]:
@@ -50,63 +57,77 @@ class SensorPolicy:
         raise NotImplementedError
 
     @classmethod
-    def parse_row(cls, row: Row) -> dict[str, Any]:
-        """The same for one row of a policy table."""
+    def parse_row(cls) -> Column:
+        """The same for the rows of a policy table, as a struct of the `entry` and the `error`, if there is one."""
         raise NotImplementedError
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> Self:
         """Read `{sensor: entry}`, refusing it if any entry is invalid or the default is missing."""
         require(config, DEFAULT)
-        policy = cls._parse(config, cls.parse_entry)
-        if policy.errors:
-            raise ConfigError("; ".join(f"sensor {name!r}: {error}" for name, error in policy.errors.items()))
-        return policy
-
-    @classmethod
-    def from_table(cls, policies: DataFrame) -> Self:
-        """Read this component's rows of a policy table. Invalid entries are logged and kept in `errors`."""
-        rows = policies.where(F.col("component") == cls.COMPONENT).take(MAX_ENTRIES + 1)
-        if len(rows) > MAX_ENTRIES:
-            raise ConfigError(f"a policy may have at most {MAX_ENTRIES} entries")
-        policy = cls._parse({row.sensor: row for row in rows}, cls.parse_row)
-        for sensor, error in policy.errors.items():
-            log.error("configuration error in the %s entry of sensor %r: %s", cls.COMPONENT, sensor, error)
-        return policy
-
-    @classmethod
-    def _parse(cls, raw: Mapping[str, Any], parse: Callable[[Any], dict[str, Any]]) -> Self:
-        entries, errors = {DEFAULT: {"method": WITHHOLD}}, {}
-        for sensor, entry in raw.items():
+        entries, errors = {}, []
+        for sensor, settings in config.items():
             try:
-                entries[sensor] = parse(entry)
+                entries[sensor] = cls.parse_entry(settings)
             except ConfigError as error:
-                entries[sensor], errors[sensor] = {"method": WITHHOLD}, str(error)
-        return cls(entries, errors)
+                errors.append(f"sensor {sensor!r}: {error}")
+        if errors:
+            raise ConfigError("; ".join(errors))
+        flags = [flag for flag in cls.FLAGS if any(fields.get(flag) for fields in entries.values())]
+        return cls(entries, sorted({fields["method"] for fields in entries.values()}), flags)
 
-    @property
-    def methods(self) -> list[str]:
-        return sorted({entry["method"] for entry in self.entries.values()})
-
-    def uses(self, methods: Collection[str]) -> Column:
-        """Whether the row's sensor has one of `methods`, as a plain filter that reaches the scan."""
-        chosen = {sensor for sensor, entry in self.entries.items() if entry["method"] in methods}
-        others = self.entries.keys() - chosen
-        if not chosen or not others:
-            return F.lit(bool(chosen))
-        return ~F.col("sensor").isin(sorted(others)) if DEFAULT in chosen else F.col("sensor").isin(sorted(chosen))
+    @classmethod
+    def from_table(cls, policies: DataFrame) -> Self:
+        """Read this component's rows of a policy table. Only the default and the names of the methods are collected."""
+        withheld, error = {"method": WITHHOLD}, F.col("parsed.error")
+        valid = F.when(error.isNull(), F.col("parsed.entry")).otherwise(literal(withheld, cls.SCHEMA))
+        rows = computed_once(policies.where(F.col("component") == cls.COMPONENT), parsed=cls.parse_row())
+        rows = materialize(rows.select("sensor", valid.alias(ENTRY), error))
+        own_default, methods, n_errors, *flagged = rows.agg(
+            F.max(F.when(F.col("sensor") == DEFAULT, F.to_json(ENTRY))),
+            F.collect_set(entry("method")),
+            F.count("error"),
+            *(F.bool_or(entry(flag)) for flag in cls.FLAGS),
+        ).first()
+        if n_errors:
+            log.error("%d %s entries are invalid, and their sensors are withheld", n_errors, cls.COMPONENT)
+        default = json.loads(own_default) if own_default else withheld
+        return cls(
+            {DEFAULT: default},
+            sorted({*methods, default["method"]}),
+            [flag for flag, is_set in zip(cls.FLAGS, flagged) if is_set],
+            as_lookup(rows).drop("error"),
+            rows.select("sensor", "error").dropna(),
+        )
+
+    def only(self, rows: DataFrame, methods: Collection[str]) -> DataFrame:
+        """The rows whose sensor has one of `methods`. For a configuration, this is a filter that reaches the scan."""
+        occurring = [method for method in self.methods if method in methods]
+        if occurring in ([], self.methods):
+            return rows.where(F.lit(bool(occurring)))
+        if self.table is not None:
+            attached = rows if ENTRY in rows.columns else self.attach(rows)
+            return attached.where(entry("method").isin(occurring)).select(*rows.columns)
+        by_default = self.entries[DEFAULT]["method"] in methods
+        unlike = sorted(name for name, fields in self.entries.items() if (fields["method"] in methods) != by_default)
+        return rows.where(~F.col("sensor").isin(unlike) if by_default else F.col("sensor").isin(unlike))
+
+    def without(self, rows: DataFrame, methods: Collection[str]) -> DataFrame:
+        return self.only(rows, [method for method in self.methods if method not in methods])
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the column `ENTRY`, whose fields `entry` reads."""
-        default = literal(self.entries[DEFAULT], self.SCHEMA)
-        if len(self.entries) == 1:
-            return rows.withColumn(ENTRY, default)
-        by_sensor = literal(self.entries, f"map<string, struct<{self.SCHEMA}>>")
-        if len(self.entries) <= MAX_INLINE_ENTRIES:
-            return rows.withColumn(ENTRY, F.coalesce(F.try_element_at(by_sensor, F.col("sensor")), default))
-        table = rows.sparkSession.range(1, numPartitions=1).select(F.explode(by_sensor).alias("sensor", ENTRY))
-        joined = rows.drop(ENTRY).join(as_lookup(table), "sensor", "left")
-        return joined.withColumn(ENTRY, F.coalesce(ENTRY, default))
+        default, table = literal(self.entries[DEFAULT], self.SCHEMA), self.table
+        if table is None:
+            if len(self.entries) == 1:
+                return rows.withColumn(ENTRY, default)
+            by_sensor = literal(self.entries, f"map<string, struct<{self.SCHEMA}>>")
+            if len(self.entries) <= MAX_INLINE_ENTRIES:
+                return rows.withColumn(ENTRY, F.coalesce(F.try_element_at(by_sensor, F.col("sensor")), default))
+            one_row = rows.sparkSession.range(1, numPartitions=1)
+            table = as_lookup(one_row.select(F.explode(by_sensor).alias("sensor", ENTRY)))
+        rows = rows.drop(ENTRY)
+        return rows.join(table, "sensor", "left").select(*rows.columns, F.coalesce(ENTRY, default).alias(ENTRY))
 
 
 def entry(name: str) -> Column:
@@ -114,16 +135,6 @@ def entry(name: str) -> Column:
     return F.col(ENTRY)[name]
 
 
-def row_settings(row: Row) -> dict[str, Any]:
-    """The further settings of a policy table's row."""
-    try:
-        settings = json.loads(row.settings or "{}")
-    except ValueError as error:
-        raise ConfigError(f"settings are not JSON: {error}") from error
-    require(settings)
-    return settings
-
-
 def resolve_entries(series: DataFrame, policies: DataFrame) -> DataFrame:
     """Join each distinct row of `series` to the unchecked table entry that governs it in each component."""
     candidates = series.withColumn("_named", F.explode(F.array_distinct(F.array("sensor", F.lit(DEFAULT)))))

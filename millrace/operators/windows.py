@@ -9,20 +9,29 @@ from millrace.functions.numbers import floor_div
 from millrace.operators.ordering import Ordering, Reach, previous, row_count
 from millrace.operators.relational import as_lookup, expand_range
 from millrace.readings import SERIES, time_order
+from millrace.session import materialize
 
 # What a row needs to know about its series' grid, all in microseconds. `horizon` is the latest sample.
 GRID = ("origin", "width", "horizon")
 
 
-def with_time_windows(readings: DataFrame, width: Column | int, origin: datetime | None = None) -> DataFrame:
+def series_bounds(readings: DataFrame) -> DataFrame:
+    """Each series' earliest time as `origin`, its latest as `horizon`, and its `count` of samples."""
+    at = F.unix_micros("ts")
+    measures = F.min(at).alias("origin"), F.max(at).alias("horizon"), F.count("*").alias("count")
+    return materialize(readings.groupBy(*SERIES).agg(*measures))
+
+
+def with_time_windows(
+    readings: DataFrame, width: Column | int, origin: datetime | None = None, bounds: DataFrame | None = None
+) -> DataFrame:
     """Add the `GRID` columns and `window_no`, the sample's left-closed window of `width` microseconds.
 
     Each series' grid starts at its earliest sample, or passes through `origin` if that is given. The
-    bounds come from an aggregate that is joined back, so no series is ever gathered in one task.
+    `series_bounds` are an aggregate that is joined back, so no series is ever gathered in one task.
     """
-    at = F.unix_micros("ts")
-    bounds = readings.groupBy(*SERIES).agg(F.min(at).alias("origin"), F.max(at).alias("horizon"))
-    rows = readings.join(as_lookup(bounds), list(SERIES)).withColumn("width", F.lit(width).cast("bigint"))
+    grids = as_lookup(bounds or series_bounds(readings)).drop("count")
+    rows = readings.join(grids, list(SERIES)).withColumn("width", F.lit(width).cast("bigint"))
     if origin is not None:
         rows = rows.withColumn("origin", F.unix_micros(F.lit(origin)))
     return rows.withColumn("window_no", window_number())

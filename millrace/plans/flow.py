@@ -6,27 +6,33 @@
                {"name": "time_aggregator", "config": {"default": {"method": "mean", "window_size": "5s"}}},
                {"name": "point_store", "config": {"measurement": "downsampled"}}]}
 
-`input` names a table of the landing area. With `source_topic` instead, the flow reads the envelopes that
-others publish. The same flow runs over stored data or, as a component, over a stream.
+`input` names a table of the landing area. With `source_topic` instead, the flow reads the messages that
+others publish. Messages are envelopes, or vendor JSON if there is a `mapping` as in `sources.vendor_json`;
+`topics` picks some of them. The same flow runs over stored data or, as a component, over a stream.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace import config
 from millrace.config import ConfigError, Settings
-from millrace.plans.steps import BUILT_IN, Step
+from millrace.intake import load_new_deliveries
+from millrace.plans.steps import BUILT_IN, MessageStep, Restricted, Sink, Step
+from millrace.readings import COLUMNS, usable
 from millrace.session import materialize
 from millrace.sinks.topics import FolderTopic
 from millrace.sinks.workspace import Output, Workspace
-from millrace.sources import envelopes, landed, messages
-from millrace.streaming.components import Component
+from millrace.sources import envelopes, landed, messages, vendor_json
+from millrace.streaming.components import Component, consumer
 
-INPUT_TABLES = ("envelopes", "readings")
+INPUT_TABLES = ("envelopes", "foreign_messages", "readings")
+NumberedStep = tuple[int, str, Step]
 
 
 class StepFailed(RuntimeError):
@@ -38,7 +44,9 @@ class Flow:
     name: str
     input_table: str
     source_topic: str | None
-    steps: tuple[tuple[str, Step], ...]
+    topics: tuple[str, ...]
+    mappings: Sequence[vendor_json.PathMapping]
+    steps: tuple[NumberedStep, ...]
     settings: Settings
 
     @classmethod
@@ -48,56 +56,113 @@ class Flow:
         """Check the whole configuration. `custom_steps` adds step names in the form of `steps.BUILT_IN`."""
         known = BUILT_IN | dict(custom_steps or {})
         steps = []
-        for number, step in enumerate(config.items(*config.require(settings, "steps"), "steps"), start=1):
+        for number, entry in enumerate(config.items(*config.require(settings, "steps"), "steps"), start=1):
             try:
-                name, step_settings = config.require(step, "name", "config")
-                make_step = known[config.one_of(name, known, "step")]
-                steps.append((config.folder_name(name, "a step name"), make_step(step_settings)))
+                name, step_settings = config.require(entry, "name", "config")
+                step = known[config.one_of(name, known, "step")](step_settings)
+                if isinstance(step, MessageStep) and (steps or "mapping" in settings or _takes_readings(settings)):
+                    raise ConfigError(f"{name} must be the first step of a flow over envelopes")
+                steps.append((number, config.folder_name(name, "a step name"), step))
             except ConfigError as error:
                 raise ConfigError(f"step {number}: {error}") from error
         name = re.sub(r"\s+", "-", config.text(settings.get("name", "flow"), "name"))
         input_table = config.one_of(settings.get("input", "envelopes"), INPUT_TABLES, "input")
-        topic = config.folder_name(settings["source_topic"], "source_topic") if "source_topic" in settings else None
-        return cls(config.folder_name(name, "name"), input_table, topic, tuple(steps), settings)
+        is_mapped = input_table == "foreign_messages" or "mapping" in settings
+        return cls(
+            config.folder_name(name, "name"),
+            input_table,
+            config.folder_name(settings["source_topic"], "source_topic") if "source_topic" in settings else None,
+            config.names(settings.get("topics", []), "topics"),
+            vendor_json.mappings_from_config(*config.require(settings, "mapping")) if is_mapped else [],
+            tuple(steps),
+            settings,
+        )
 
     def run(self, rows: DataFrame, out: Output) -> DataFrame:
-        """Pass readings through all steps and return what is left. Checked rows are first sorted out.
+        """Pass readings through all steps and return what is left. Checked rows are first sorted out."""
+        self._check(rows.sparkSession, on_stream=out.state is not None)
+        return self._through(self.steps, out.accept(rows) if "reason" in rows.columns else rows, out)
 
-        Each step's result is computed before the next begins. Later steps read it more than once, and a
-        failure can then be put down to the step that caused it.
-        """
-        readings = out.accept(rows) if "reason" in rows.columns else rows
-        for number, (name, step) in enumerate(self.steps, start=1):
-            try:
-                result = step(readings, out.part(f"{number}-{name}"))
-                readings = readings if result is readings else materialize(result)
-            except Exception as error:
-                raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
-        return readings
+    def run_stored(self, workspace: Workspace, data_dir: str) -> DataFrame | None:
+        """Run over the flow's stored input in time order, and return what its steps derive, if anything.
 
-    def run_stored(self, workspace: Workspace, data_dir: str) -> DataFrame:
-        """Run over all of the flow's input, in time order. A topic must be one that the workspace's folder keeps."""
+        The sinks at the head of the flow add each new delivery to what they hold. From the first other step on,
+        results depend on all deliveries so far, and replace the earlier ones. For that, the workspace keeps the
+        samples of messages. It keeps landed readings too if `keep_input` says that they will not stay where they are.
+        """
+        self._check(workspace.spark, on_stream=False)
         if self.source_topic:
             topic = workspace.topic(self.source_topic)
             if not isinstance(topic, FolderTopic):
                 raise ConfigError("a Kafka topic can only be read as a stream")
-            paths, rows = [topic.path], envelopes.decode(messages.each_once(topic.read().drop("landed_at")))
-        elif self.input_table == "envelopes":
-            paths = landed.paths(data_dir, "envelopes")
-            rows = envelopes.decode(messages.read(workspace.spark, data_dir, "envelopes"))
-        else:
-            paths, rows = landed.paths(data_dir, "readings"), landed.readings(workspace.spark, data_dir)
-        return self.run(rows, workspace.output(self.name, paths, self.settings))
+            out = workspace.output(self.name, [topic.path], self.settings)
+            return self._through(self.steps, self._readings(messages.each_once(topic.read()), out), out)
+
+        sinks = tuple(takewhile(lambda step: isinstance(step[-1], Sink), self.steps))
+        deriving, kept = self.steps[len(sinks) :], workspace.table(f"{self.name}_input")
+        keeps = deriving and (self.settings.get("keep_input") or not _takes_readings(self.settings))
+
+        def add(rows: DataFrame, out: Output) -> None:
+            readings = self._readings(rows if _takes_readings(self.settings) else messages.each_once(rows), out)
+            self._through(sinks, readings, out)
+            if keeps:
+                kept.write(readings, out.load)
+
+        if sinks or keeps:
+            load_new_deliveries(workspace, self.name, data_dir, self.input_table, add)
+        if not deriving:
+            return None
+        if keeps:
+            return self._through(deriving, kept.read(), workspace.output(self.name, [], (self.settings, kept.loads())))
+        out = workspace.output(self.name, landed.paths(data_dir, "readings"), self.settings)
+        return self._through(deriving, landed.readings(workspace.spark, data_dir), out)
 
     def component(self, workspace: Workspace, data_dir: str) -> Component:
         """The flow as a stream over its input, in arrival order.
 
         A step's state belongs to its name and place in the list, so a step that is moved starts afresh.
         """
+        self._check(workspace.spark, on_stream=True)
+        on_messages = [step for step in self.steps if isinstance(step[-1], MessageStep)]
+
+        def handle(rows: DataFrame, out: Output) -> None:
+            readings = self._readings(rows, out, on_messages)
+            self._through(self.steps[len(on_messages) :], readings, out)
+
         if self.source_topic:
-            rows = envelopes.decode(workspace.topic(self.source_topic).stream())
-        elif self.input_table == "envelopes":
-            rows = envelopes.decode(messages.stream(workspace.spark, data_dir, "envelopes"))
-        else:
-            rows = landed.reading_stream(workspace.spark, data_dir)
-        return Component(self.name, rows, self.run)
+            return consumer(self.name, workspace.topic(self.source_topic).stream(), handle)
+        source = landed.stream(workspace.spark, data_dir, self.input_table)
+        return (Component if _takes_readings(self.settings) else consumer)(self.name, source, handle)
+
+    def _check(self, spark: SparkSession, on_stream: bool) -> None:
+        for number, _, step in self.steps:
+            try:
+                if isinstance(step, Restricted):
+                    step.check(spark, on_stream)
+            except ConfigError as error:
+                raise ConfigError(f"step {number}: {error}") from error
+
+    def _readings(self, rows: DataFrame, out: Output, on_messages: Sequence[NumberedStep] = ()) -> DataFrame:
+        if _takes_readings(self.settings):
+            return usable(rows).select(*COLUMNS)
+        rows = self._through(on_messages, rows.where(F.col("topic").isin(*self.topics)) if self.topics else rows, out)
+        if self.mappings:
+            return vendor_json.in_written_order(out.accept(vendor_json.extract(rows, self.mappings)))
+        return out.accept(envelopes.decode(rows))
+
+    def _through(self, steps: Sequence[NumberedStep], rows: DataFrame, out: Output) -> DataFrame:
+        """Each step's result is computed before the next begins.
+
+        Later steps read it more than once, and a failure can then be put down to the step that caused it.
+        """
+        for number, name, step in steps:
+            try:
+                result = step(rows, out.part(f"{number}-{name}"))
+                rows = rows if result is rows else materialize(result)
+            except Exception as error:
+                raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
+        return rows
+
+
+def _takes_readings(settings: Settings) -> bool:
+    return settings.get("input") == "readings" and "source_topic" not in settings

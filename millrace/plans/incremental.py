@@ -3,36 +3,50 @@
 Every load adds its samples to a history split by date and recomputes only the results that they can change.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import DAY, HOUR, floor_time, utc_date
+from millrace.functions.times import HOUR, floor_time, utc_date
+from millrace.intake import Handler, load_new_deliveries
 from millrace.operators import rollups
 from millrace.operators.alignment import device_timeline, select_sensors
 from millrace.operators.billing import Tariff
 from millrace.operators.metering import Meter, edge_samples, usage, usage_sums
 from millrace.operators.relational import as_lookup, union_all
 from millrace.readings import SERIES, numeric, usable
-from millrace.session import materialize
 from millrace.sinks.history import DATE, on_dates_of, store_history
-from millrace.sinks.tables import KeyedTable, Load
+from millrace.sinks.tables import KeyedTable, Load, Table
 from millrace.sinks.workspace import Output, Workspace
 
 SAMPLE_COLUMNS = (*SERIES, "ts", "seq", "value")
 
 
-def load_by_landing_date(stored: DataFrame, workspace: Workspace, apply: Callable[[DataFrame, Output], None]) -> None:
-    """Call `apply` with the usable readings of each landing date, in date order.
+def update_history(workspace: Workspace, data_dir: str) -> Table:
+    """Add the newly landed readings to the workspace's history, which is split by date."""
+    load_new_deliveries(workspace, "history", data_dir, "readings", store_history)
+    return workspace.table("history")
+
+
+def load_by_landing_date(workspace: Workspace, writer: str, data_dir: str, apply: Handler) -> None:
+    """Call `apply` with the usable readings that `writer` has not loaded yet, one landing date at a time, in order.
 
-    A load is named by its date and size, so a date that has grown since the last run is loaded again.
+    A load is named by its delivery and date. A delivery that spans several dates is first split by date, once.
     """
-    day = F.unix_date(utc_date("landed_at"))
-    for number, size in sorted(stored.groupBy(day).count().collect()) or [(0, 0)]:
-        start, end = (F.timestamp_micros(F.lit(days * DAY)) for days in (number, number + 1))
-        rows = stored.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
-        apply(usable(rows), Output(workspace, Load("daily", f"day{number}-rows{size}")))
+
+    def by_date(delivered: DataFrame, out: Output) -> None:
+        rows = delivered.withColumn("day", F.unix_date(utc_date("landed_at")))
+        days = sorted(row.day for row in rows.select("day").distinct().collect())
+        if len(days) > 1:
+            rows = out.store(f"{writer}_deliveries", rows, partition_by=["day"])
+        for day in days or [0]:
+            load = Load(writer, f"{out.load.key}-day{day}")
+            apply(usable(rows.where(F.col("day") == day).drop("day")), Output(workspace, load))
+
+    load_new_deliveries(workspace, writer, data_dir, "readings", by_date)
+
+
+def landing_date(load: Load) -> Column:
+    return F.date_from_unix_date(F.lit(int(load.key.rpartition("-day")[2])))
 
 
 def hourly_rollup(workspace: Workspace) -> KeyedTable:
@@ -98,22 +112,20 @@ def _affected_days(edges: DataFrame, new_edges: DataFrame, meter: Meter) -> Data
 
 
 def point_history(workspace: Workspace) -> KeyedTable:
-    """One value per series and time. `action` tells whether a merge `kept`, `updated` or `inserted` it."""
-    return workspace.keyed_table("point_history", key=["ts", *SERIES], partition_by=[DATE])
-
-
-def start_history(readings: DataFrame, out: Output) -> None:
-    point_history(out.workspace).write(_dated_points(readings).withColumn("action", F.lit("kept")), out.load)
+    """For each series and time, the last value to arrive of the starting history and of the `incoming` points."""
+    key = ["ts", *SERIES, "incoming"]
+    return workspace.keyed_table("point_history", key, version=["seq", "pos"], partition_by=[DATE])
 
 
-def merge_into_history(readings: DataFrame, out: Output) -> None:
-    """Upsert the readings that have a number. Stored files are not rewritten, so a stop loses nothing."""
-    history = point_history(out.workspace)
-    incoming = materialize(_dated_points(readings))
-    stored = on_dates_of(history.read(), incoming).where(F.col("action") != "inserted")
-    overwritten = stored.select("ts", *SERIES, F.lit("updated").alias("action"))
-    history.write(incoming.join(overwritten, ["ts", *SERIES], "left").fillna({"action": "inserted"}), out.load)
+def add_to_history(readings: DataFrame, out: Output, incoming: bool) -> None:
+    """Upsert the readings that have a number. Stored files are neither read nor rewritten, so a stop loses nothing."""
+    pos = F.col("pos") if "pos" in readings.columns else F.lit(0)
+    marks = pos.alias("pos"), F.lit(incoming).alias("incoming"), utc_date("ts").alias(DATE)
+    point_history(out.workspace).write(numeric(readings).select(*SAMPLE_COLUMNS, *marks), out.load)
 
 
-def _dated_points(readings: DataFrame) -> DataFrame:
-    return rollups.winning_samples(readings).drop("seq").withColumn(DATE, utc_date("ts"))
+def merged_history(workspace: Workspace) -> DataFrame:
+    """One `value` per series and time, an incoming one winning, and whether it was `kept`, `updated` or `inserted`."""
+    value = F.max_by("value", F.struct("incoming", "seq", "pos"))
+    action = F.when(~F.bool_or("incoming"), "kept").when(F.bool_and("incoming"), "inserted").otherwise("updated")
+    return point_history(workspace).versions().groupBy(*SERIES, "ts").agg(value.alias("value"), action.alias("action"))

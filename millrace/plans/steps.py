@@ -5,12 +5,14 @@ output to the readings that go on. Sinks return their input, so one flow can sto
 A step runs its streaming form when its output has state.
 """
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import config
@@ -20,27 +22,78 @@ from millrace.operators.anonymize import anonymize, anonymize_by_time
 from millrace.operators.billing import BillingPlan, bill, cost_readings
 from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by_count, downsample_by_time
 from millrace.operators.mask_policy import MaskPolicy
+from millrace.operators.records import RecordRules, episodes
 from millrace.operators.relational import union_all
 from millrace.readings import bare, numeric
+from millrace.session import materialize
 from millrace.sinks import envelopes, line_protocol, points, webhook
 from millrace.sinks.documents import without_dots
 from millrace.sinks.workspace import Output
-from millrace.streaming import blocks, time_windows
+from millrace.streaming import blocks, buffers, time_windows
 from millrace.streaming.billing import bill_batch
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame, Output], DataFrame]
 
 
+@dataclass(frozen=True)
+class Sink:
+    """A step that writes readings and passes them on. It needs no readings but those at hand."""
+
+    write: Callable[[DataFrame, Output], object]
+
+    def __call__(self, readings: DataFrame, out: Output) -> DataFrame:
+        self.write(readings, out)
+        return readings
+
+
+@dataclass(frozen=True)
+class Restricted:
+    """A step with a `check` that a flow calls before it writes, with the session and whether it runs as a stream."""
+
+    step: Step
+    check: Callable[[SparkSession, bool], None]
+
+    def __call__(self, rows: DataFrame, out: Output) -> DataFrame:
+        return self.step(rows, out)
+
+
+class MessageStep(Restricted):
+    """A step from messages to messages, which comes before they are decoded."""
+
+
+def buffer(settings: Settings) -> Step:
+    """Merge each device's envelopes per `period` seconds of landing time, and publish them if there is a `topic`."""
+    config.allow(settings, "period", "topic")
+    period = config.duration_micros(settings.get("period", 60))
+    topic = config.folder_name(settings["topic"], "topic") if "topic" in settings else None
+
+    def step(messages: DataFrame, out: Output) -> DataFrame:
+        merged = buffers.merge_batch(messages, period, out)
+        merged = materialize(merged.withColumn("topic", F.lit(topic).cast("string")))
+        if topic:
+            out.publish(topic, merged)
+        return merged
+
+    return MessageStep(step, lambda _, on_stream: _refuse(not on_stream, "messages wait only on a stream"))
+
+
 def anonymizer(settings: Settings) -> Step:
     """A `MaskPolicy`, either bare or as `sensor_config` beside `seed` and, for release by time, `window_size`."""
     entries, options = _split(settings)
-    policy, seed = MaskPolicy.from_config(entries), options.get("seed")
+    return masking(MaskPolicy.from_config(entries), options)
+
+
+def masking(policy: MaskPolicy, options: Settings) -> Step:
+    seed = options.get("seed")
     policy.check_seed(seed)
     width = config.duration_micros(options["window_size"]) if "window_size" in options else None
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
+        if out.state and width:
+            return time_windows.anonymize_batch(readings, policy, width, seed, out)
         if out.state:
-            _refuse_on_stream(options, "window_size")
             return blocks.anonymize_batch(bare(readings), policy, seed, out.state)
         if width:
             return bare(anonymize_by_time(bare(readings), policy, width, seed))
@@ -52,22 +105,30 @@ def anonymizer(settings: Settings) -> Step:
 def time_aggregator(settings: Settings) -> Step:
     """A `TimePolicy`, either bare or as `sensor_config` beside `origin`, `include_open` and `fill_empty`."""
     entries, options = _split(settings)
-    policy, origin = TimePolicy.from_config(entries), _origin(options.get("origin", "first"))
-    switches = {name: bool(options.get(name)) for name in ("include_open", "fill_empty")}
+    return windowing(TimePolicy.from_config(entries), options)
+
+
+def windowing(policy: TimePolicy, options: Settings) -> Step:
+    grid = {"origin": _origin(options.get("origin", "first")), "fill_empty": bool(options.get("fill_empty"))}
+    include_open = bool(options.get("include_open"))
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
         if out.state:
-            _refuse_on_stream(options, *switches)
-            return time_windows.downsample_batch(readings, policy, out, origin)
-        return downsample_by_time(bare(readings), policy, origin=origin, **switches)
+            return time_windows.downsample_batch(readings, policy, out, **grid)
+        return downsample_by_time(bare(readings), policy, include_open=include_open, **grid)
 
-    return step
+    def check(_: SparkSession, on_stream: bool) -> None:
+        _refuse(on_stream and include_open, "include_open can only be used on stored data")
+
+    return Restricted(step, check)
 
 
 def count_aggregator(settings: Settings) -> Step:
     """A `CountPolicy`, either bare or as `sensor_config`."""
-    policy = CountPolicy.from_config(_split(settings)[0])
+    return blocking(CountPolicy.from_config(_split(settings)[0]))
+
 
+def blocking(policy: CountPolicy) -> Step:
     def step(readings: DataFrame, out: Output) -> DataFrame:
         if out.state:
             return blocks.downsample_batch(readings, policy, out.state)
@@ -76,6 +137,33 @@ def count_aggregator(settings: Settings) -> Step:
     return step
 
 
+def rules(settings: Settings) -> Step:
+    """Align sensors into records, classify them by `RecordRules`, and write them to `table`. The readings go on.
+
+    With `episodes`, the runs of records in which its `field` is not `normal` go to its own `table`.
+    """
+    config.allow(settings, "sensors", "fields", "rules", "table", "episodes")
+    classifier = RecordRules.from_config(settings)
+    table = config.folder_name(*config.require(settings, "table"), "table")
+    if "episodes" in settings:
+        runs_table, field, normal = config.require(settings["episodes"], "table", "field", "normal")
+        config.folder_name(runs_table, "table")
+        config.one_of(field, classifier.fields, "field")
+
+    def step(readings: DataFrame, out: Output) -> DataFrame:
+        records = out.store(table, classifier.classify(readings))
+        if "episodes" in settings:
+            runs = episodes(records, field, list(classifier.sensors))
+            out.store(runs_table, runs.where(~F.col(field).eqNullSafe(normal)))
+        return readings
+
+    def check(spark: SparkSession, on_stream: bool) -> None:
+        _refuse(on_stream, "rules over aligned sensors can only be used on stored data")
+        classifier.check(spark)
+
+    return Restricted(step, check)
+
+
 def billing(settings: Settings) -> Step:
     """A `BillingPlan`. The cost series go on, and `with_raw` keeps the incoming readings beside them."""
     plan = BillingPlan.from_config(settings)
@@ -91,7 +179,7 @@ def billing(settings: Settings) -> Step:
 def store(settings: Settings) -> Step:
     """Write the readings as they are to `table`."""
     table = config.folder_name(*config.require(settings, "table"), "table")
-    return _sink(lambda readings, out: out.workspace.table(table).write(readings, out.load))
+    return Sink(lambda readings, out: out.workspace.table(table).write(readings, out.load))
 
 
 def point_store(settings: Settings) -> Step:
@@ -102,7 +190,7 @@ def point_store(settings: Settings) -> Step:
     measurement = config.text(*config.require(settings, "measurement"), "measurement")
     kind = settings.get("tags") or settings.get("mapper") or "none"
     tags = points.TAGGERS[config.one_of(kind, points.TAGGERS, "kind of tags")]
-    forward = _poster(settings["forward"]) if "forward" in settings else None
+    forward = _forwarder(settings)
 
     def write(readings: DataFrame, out: Output) -> None:
         table = points.point_store(out.workspace)
@@ -110,45 +198,48 @@ def point_store(settings: Settings) -> Step:
         if forward:
             forward(line_protocol.to_requests(line_protocol.to_lines(table.read_load(out.load))), out)
 
-    return _sink(write)
+    return Sink(write)
 
 
 def document_store(settings: Settings) -> Step:
     """Write one document per device and `period` seconds to `collection`, without dots in sensor names.
 
-    With a receiver under `forward`, such as a sender that wraps a database client, they also go there.
+    A period goes in consecutive parts of `part_samples` samples. With a receiver under `forward`, such as a sender
+    that wraps a database client, the documents also go there.
     """
     collection = config.folder_name(*config.require(settings, "collection"), "collection")
-    period = config.duration_micros(settings.get("period", 60))
-    forward = _poster(settings["forward"]) if "forward" in settings else None
+    pack, forward = _packer(settings), _forwarder(settings)
 
     def write(readings: DataFrame, out: Output) -> None:
-        packed = envelopes.pack_by_period(readings.withColumn("sensor", without_dots(F.col("sensor"))), period)
-        document = envelopes.envelope_text(F.col("metadata"), F.col("data"))
-        stored = out.store(collection, packed.select(F.col("id").alias("document_id"), document.alias("document")))
+        packed = pack(readings.withColumn("sensor", without_dots(F.col("sensor"))))
+        document = envelopes.envelope_text(F.col("metadata"), F.col("data")).alias("document")
+        columns = F.col("id").alias("document_id"), "device_id", "period", "part", document
+        stored = out.store(collection, packed.select(*columns))
         if forward:
-            forward(stored.toDF("delivery_id", "body"), out)
+            forward(stored.select("document_id", "document").toDF("delivery_id", "body"), out)
 
-    return _sink(write)
+    return Sink(write)
 
 
 def post_to_webhook(settings: Settings) -> Step:
-    """Post one envelope per device and `period` seconds to a receiver; `quoted` sends its members as JSON strings."""
-    post = _poster(settings)
-    period = config.duration_micros(settings.get("period", 60))
+    """Post one envelope per device and `period` seconds to a receiver; `quoted` sends its members as JSON strings.
+
+    A period goes in consecutive parts of `part_samples` samples.
+    """
+    post, pack = _poster(settings), _packer(settings)
     body_of = webhook.quoted_body if settings.get("quoted") else envelopes.envelope_text
 
     def write(readings: DataFrame, out: Output) -> None:
         body = body_of(F.col("metadata"), F.col("data")).alias("body")
-        post(envelopes.pack_by_period(readings, period).select(F.col("id").alias("delivery_id"), body), out)
+        post(pack(readings).select(F.col("id").alias("delivery_id"), body), out)
 
-    return _sink(write)
+    return Sink(write)
 
 
 def publish(settings: Settings) -> Step:
     """Publish the readings to `topic` as envelopes keyed by device."""
     topic = config.folder_name(*config.require(settings, "topic"), "topic")
-    return _sink(lambda readings, out: out.publish(topic, envelopes.message_per_arrival(readings)))
+    return Sink(lambda readings, out: out.publish(topic, envelopes.message_per_arrival(readings)))
 
 
 def report(_: Settings) -> Step:
@@ -157,7 +248,7 @@ def report(_: Settings) -> Step:
     def write(readings: DataFrame, out: Output) -> None:
         out.report(readings.agg(F.count("*").alias("out"), F.count("value").alias("out_with_number")).first().asDict())
 
-    return _sink(write)
+    return Sink(write)
 
 
 def _with_defaults(make: Callable[[Settings], Step], defaults: Settings, settings: Settings) -> Step:
@@ -168,10 +259,12 @@ def _with_defaults(make: Callable[[Settings], Step], defaults: Settings, setting
 # Step names. The second group is how configurations written for gateways spell them; there, `connector`
 # stands for the source, which a flow here is handed as its input.
 BUILT_IN: dict[str, Callable[[Settings], Step]] = {
+    "buffer": buffer,
     "anonymizer": anonymizer,
     "time_aggregator": time_aggregator,
     "count_aggregator": count_aggregator,
     "billing": billing,
+    "rules": rules,
     "store": store,
     "point_store": point_store,
     "document_store": document_store,
@@ -179,7 +272,7 @@ BUILT_IN: dict[str, Callable[[Settings], Step]] = {
     "publish": publish,
     "report": report,
 } | {
-    "connector": lambda _: lambda readings, _: readings,
+    "connector": lambda _: Sink(lambda readings, out: None),
     "aggregator_ts": time_aggregator,
     "agg": time_aggregator,
     "aggregator": count_aggregator,
@@ -190,18 +283,24 @@ BUILT_IN: dict[str, Callable[[Settings], Step]] = {
 }
 
 
-def _sink(write: Callable[[DataFrame, Output], object]) -> Step:
-    def step(readings: DataFrame, out: Output) -> DataFrame:
-        write(readings, out)
-        return readings
+def _poster(receiver: Settings) -> Callable[[DataFrame, Output], object]:
+    """Posts deliveries to a receiver, as `webhook.sender_from_config` reads it, and logs them."""
+    sender_in = webhook.sender_from_config(receiver)
+    return lambda deliveries, out: webhook.deliver_new(deliveries, sender_in(out.workspace.root), out)
 
-    return step
 
+def _forwarder(settings: Settings) -> Callable[[DataFrame, Output], object] | None:
+    if "forward" in settings:
+        return _poster(settings["forward"])
+    if settings.get("host") or settings.get("port"):
+        log.warning("host and port are not used: the store is a table of the workspace, unless 'forward' is given")
+    return None
 
-def _poster(receiver: Settings) -> Callable[[DataFrame, Output], object]:
-    """Posts deliveries to a receiver, as `webhook.sender_from_config` reads it, and logs them in `deliveries`."""
-    sender_in = webhook.sender_from_config(receiver)
-    return lambda deliveries, out: out.store("deliveries", webhook.deliver(deliveries, sender_in(out.workspace.root)))
+
+def _packer(settings: Settings) -> Callable[[DataFrame], DataFrame]:
+    period = config.duration_micros(settings.get("period", 60))
+    part_samples = config.sample_count(settings.get("part_samples", envelopes.SAMPLES_PER_PART))
+    return partial(envelopes.pack_by_period, period=period, part_samples=part_samples)
 
 
 def _split(settings: Settings) -> tuple[Settings, Settings]:
@@ -210,9 +309,9 @@ def _split(settings: Settings) -> tuple[Settings, Settings]:
     return (settings["sensor_config"], settings) if "sensor_config" in settings else (settings, {})
 
 
-def _refuse_on_stream(options: Settings, *names: str) -> None:
-    if used := [name for name in names if options.get(name)]:
-        raise ConfigError(f"{', '.join(used)} can only be used on stored data")
+def _refuse(condition: bool, complaint: str) -> None:
+    if condition:
+        raise ConfigError(complaint)
 
 
 def _origin(text: Any) -> datetime | None:

@@ -39,7 +39,7 @@ class Source:
 
 def all_sources(discovery: opcua.Discovery, layout: csv_logs.Layout) -> list[Source]:
     def from_changes(changes: DataFrame, nodes: DataFrame) -> DataFrame:
-        notifications = messages.each_once(changes, "change_id")
+        notifications = messages.each_once(changes)
         return qualify(opcua.convert_changes(notifications, opcua.discover(nodes, discovery)), "server_id")
 
     def from_polls(polls: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The columns of the quarantine. `seq` is the id of the input record; `sensor`, `pos` and `detail` point into it.
+# `raw` has the original bytes of a record that did not come as text.
 REJECT_TYPES = {
     "seq": "bigint",
     "topic": "string",
+    "device_id": "string",
     "sensor": "string",
     "pos": "int",
     "reason": "string",
     "detail": "string",
     "payload": "string",
+    "raw": "binary",
 }
 
 
@@ -25,7 +28,7 @@ def verdict(reason: Column, payload: Column) -> list[Column]:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).drop("reason", "payload")
+    return checked.where(F.col("reason").isNull()).drop("reason", "payload", "raw")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import json_values as J
-from millrace.functions.numbers import finite
+from millrace.functions.numbers import finite, floor_div
 from millrace.functions.times import floor_time
-from millrace.operators.relational import as_lookup
-from millrace.readings import time_order
+from millrace.operators.ordering import Ordering, row_count
+from millrace.readings import arrival_order, time_order
 
+SAMPLES_PER_PART = 10_000
 _TIME_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -65,9 +66,12 @@ def message_per_reading(readings: DataFrame, *extra: str) -> DataFrame:
     return readings.select(*message_columns(reading_text(readings)), *extra)
 
 
-def message_per_arrival(readings: DataFrame) -> DataFrame:
-    """One message for the readings of a device that share `seq` and metadata, keyed by device."""
-    packed = pack(readings, ["device_id", "seq", "metadata"])
+def message_per_arrival(readings: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One message for the readings of a device that share `seq` and metadata, keyed by device.
+
+    Samples keep the order in which they arrived, or else the given one, since consumers go by that.
+    """
+    packed = pack(readings, ["device_id", "seq", "metadata"], order or [*arrival_order(readings), "ts"])
     return packed.select(*message_columns(envelope_text(F.coalesce("metadata", device_metadata()), F.col("data"))))
 
 
@@ -77,14 +81,14 @@ def message_columns(payload: Column, msg_id: Column | None = None) -> list[Colum
     return [msg_id.alias("msg_id"), F.col("device_id").alias("msg_key"), payload.alias("payload")]
 
 
-def pack(readings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, `data` as JSON text with samples in time order, and its counts and first and last time.
+def pack(readings: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Per group, `data` as JSON text with samples in time order or in `order`, and its counts and first and last time.
 
     A group becomes a single message, so `by` must limit it: to one source record, or to a short period.
     """
     sample = _sample_text(_time_text(F.col("ts")), _published_value(readings)).alias("text")
     grouped = readings.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("sensor", *time_order(readings), sample))).alias("samples"),
+        F.sort_array(F.collect_list(F.struct("sensor", *(order or time_order(readings)), sample))).alias("samples"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -104,15 +108,15 @@ def pack(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     ).drop("samples")
 
 
-def pack_by_period(readings: DataFrame, period: int, max_samples: int = 10_000) -> DataFrame:
-    """`metadata` and `data` per device and clock period, with an `id` that depends only on the content.
+def pack_by_period(readings: DataFrame, period: int, part_samples: int = SAMPLES_PER_PART) -> DataFrame:
+    """`metadata` and `data` per device, clock period and `part`, with an `id` that depends only on the content.
 
-    A period with more than `max_samples` is dealt out by hash into parts of about that size.
+    Every period is cut, in time order, into parts of `part_samples` samples, which are numbered from 0.
+    Samples of a part that differ in their metadata are packed apart.
     """
     rows, key = readings.withColumn("period", floor_time("ts", period)), ["period", "device_id"]
-    crowded = rows.groupBy(*key).agg(F.ceil(F.count("*") / max_samples).alias("n_parts")).where("n_parts > 1")
-    part = F.pmod(F.xxhash64("sensor", *time_order(rows)), "n_parts")
-    packed = pack(rows.join(as_lookup(crowded), key, "left").withColumn("part", part), [*key, "part", "metadata"])
+    rows = Ordering(rows, key, [*time_order(rows), "sensor"]).scan(rows, part=row_count())
+    packed = pack(rows.withColumn("part", floor_div(F.col("part") - 1, part_samples)), [*key, "part", "metadata"])
     packed = packed.withColumn("metadata", F.coalesce("metadata", device_metadata()))
     return packed.withColumn("id", F.md5(F.concat_ws("\n", "device_id", "part", "metadata", "data")))
 

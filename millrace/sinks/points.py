@@ -5,6 +5,7 @@ earlier ones. Tags are (key, value) pairs sorted by key, so that equal sets comp
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,35 +23,48 @@ def no_tags() -> Column:
     return F.array().cast(_TAGS_TYPE)
 
 
-def metadata_tags() -> Column:
-    """Every top-level string of the reading's metadata."""
-    strings = F.transform_values(J.as_object(F.try_parse_json("metadata")), lambda _, value: J.as_string(value))
-    return _present(F.map_entries(strings))
-
-
 def named_tags(**values: Column) -> Column:
     """The given tags, without those that are null."""
     return _present(F.array(*(F.struct(F.lit(key), value) for key, value in values.items())).cast(_TAGS_TYPE))
 
 
-def provider_tags() -> Column:
-    """`location` and `provider` of the first provider in the metadata whose `dataStreams` list the sensor."""
+@dataclass(frozen=True)
+class Tagger:
+    """How tags come from metadata: `read` parses it, which once per message is enough, and `pick` gives a sample's."""
+
+    read: Callable[[], Column]
+    pick: Callable[[Column], Column] = lambda tags: tags
+
+    def __call__(self) -> Column:
+        return self.pick(self.read())
+
+
+def _strings() -> Column:
+    strings = F.transform_values(J.as_object(F.try_parse_json("metadata")), lambda _, value: J.as_string(value))
+    return _present(F.map_entries(strings))
+
+
+def _providers() -> Column:
     # Unlike a variant, a map from `from_json` keeps the members in their written order.
     nested = F.when(F.col("metadata").contains("dataStreams"), F.col("metadata"))
-    providers = F.map_entries(F.from_json(nested, "map<string, variant>"))
 
-    def lists_sensor(provider: Column) -> Column:
-        return F.map_contains_key(J.as_object(J.member(provider["value"], "dataStreams")), F.col("sensor"))
-
-    def tags(provider: Column) -> Column:
+    def described(provider: Column) -> Column:
         location = J.as_string(J.member(provider["value"], "location"))
         name = F.when(J.member(provider["value"], "untitled").isNull(), provider["key"])
-        return named_tags(location=location, provider=name)
+        sensors = J.keys_of(J.member(provider["value"], "dataStreams"))
+        return F.struct(sensors.alias("sensors"), named_tags(location=location, provider=name).alias("tags"))
+
+    return F.transform(F.map_entries(F.from_json(nested, "map<string, variant>")), described)
+
 
-    return F.coalesce(F.get(F.transform(F.filter(providers, lists_sensor), tags), 0), no_tags())
+def _of_first_provider(providers: Column) -> Column:
+    listing = F.filter(providers, lambda provider: F.array_contains(provider["sensors"], F.col("sensor")))
+    return F.coalesce(F.get(listing, 0)["tags"], no_tags())
 
 
-TAGGERS: dict[str, Callable[[], Column]] = {"none": no_tags, "metadata": metadata_tags, "provider": provider_tags}
+# `metadata` gives every top-level string of the metadata. `provider` gives the `location` and name of the first
+# provider whose `dataStreams` list the sensor.
+TAGGERS = {"none": Tagger(no_tags), "metadata": Tagger(_strings), "provider": Tagger(_providers, _of_first_provider)}
 
 
 def tag(key: str) -> Column:

@@ -7,7 +7,7 @@ only, and a load that already has one is skipped. Nothing is ever changed in pla
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +67,15 @@ class Table:
         # A complete load may have been replaced since, which only its writer's other loads can tell.
         return self._folders(load.writer, "*" if load.complete else load.key).get(load)
 
-    def loads(self) -> list[Load]:
-        """The loads that count, oldest first."""
-        return list(self._folders())
+    def loads(self, writer: str = "*") -> list[Load]:
+        """The loads that count, of one writer or of all, oldest first."""
+        return list(self._folders(writer))
 
-    def read(self) -> DataFrame:
-        return self._scan(list(self._folders().values())).drop("load")
+    def read(self, loads: Collection[Load] | None = None) -> DataFrame:
+        """What the table holds, or would hold with only the given `loads`."""
+        folders = self._folders()
+        chosen = folders.keys() if loads is None else set(loads)
+        return self._merged({load: folder for load, folder in folders.items() if load in chosen})
 
     def read_load(self, load: Load) -> DataFrame:
         folder = self.folder_of(load)
@@ -81,6 +84,9 @@ class Table:
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self._partition_by).save(folder, self._format)
 
+    def _merged(self, folders: dict[Load, str]) -> DataFrame:
+        return self._scan(list(folders.values())).drop("load")
+
     def _folders(self, writer: str = "*", key: str = "*") -> dict[Load, str]:
         current: dict[Load, str] = {}
         for marker in self._files.glob(f"{escape_glob(self.path)}/load=*~{writer}~{key}~*/{COMMITTED}"):
@@ -124,8 +130,9 @@ class KeyedTable(Table):
         """Upsert `rows`. Without a `version`, their keys must be distinct."""
         super().write(latest_per_key(rows, self._key, self._version) if self._version else rows, load)
 
-    def read(self) -> DataFrame:
-        return self._merged(self._folders())
+    def versions(self) -> DataFrame:
+        """All stored rows, also replaced ones, for a reader that reconciles them in an aggregate of its own."""
+        return super()._merged(self._folders())
 
     def compact(self, beyond: int = 1) -> None:
         """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile."""

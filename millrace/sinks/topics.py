@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.files import escape_glob
 from millrace.sinks.tables import Load, Table
-from millrace.sources import landed, messages
+from millrace.sources import landed
 
 ID_HEADER = "msg_id"
 
@@ -20,7 +20,7 @@ class Topic(Protocol):
         """Send rows of `msg_id`, `msg_key` and `payload`. A `topic` column routes each to a topic of its own."""
 
     def stream(self) -> DataFrame:
-        """All messages from the earliest on, each once."""
+        """All deliveries from the earliest on. A message may come more than once."""
 
 
 class FolderTopic(Table):
@@ -40,7 +40,7 @@ class FolderTopic(Table):
 
     def stream(self) -> DataFrame:
         pattern = f"{escape_glob(self.path)}/load=*/route=*"
-        return messages.each_once(self.spark.readStream.schema(landed.MESSAGE_SCHEMA).parquet(pattern))
+        return self.spark.readStream.schema(landed.MESSAGE_SCHEMA).parquet(pattern)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         """Reveal all files of a load at once, or a consumer could see later messages before earlier ones."""
@@ -65,14 +65,17 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true", **self.options}
-        return messages.each_once(from_kafka(self.spark.readStream.format("kafka").options(**options).load()))
+        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
 
 def to_kafka(outgoing: DataFrame) -> DataFrame:
-    """Messages as Kafka records. Kafka keeps order per key and producer, so each key is sent by one task."""
+    """Messages as Kafka records. Kafka keeps order per key and producer, so each key is sent by one task.
+
+    Messages without a key have no order to keep, and are spread over all tasks.
+    """
     header = F.struct(F.lit(ID_HEADER).alias("key"), F.col("msg_id").cast("string").cast("binary").alias("value"))
     return (
-        outgoing.repartition("topic", "msg_key")
+        outgoing.repartition("topic", "msg_key", F.when(F.col("msg_key").isNull(), F.col("msg_id")))
         .sortWithinPartitions("msg_id")
         .select(
             "topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers")

@@ -4,12 +4,10 @@ Tasks post in parallel, and a retried task posts again. Every delivery therefore
 the same, by which the receiver can drop repeats.
 """
 
-import json
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -20,13 +18,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millrace import config
 from millrace.functions import json_values as J
 from millrace.operators.relational import computed_once
+from millrace.session import materialize
 from millrace.sinks.envelopes import envelope_text
-from millrace.sinks.task_files import new_file
+from millrace.sinks.workspace import Output
 
+LOG = "deliveries"
 Post = Callable[[str, str], None]
 
 
-class Sender(Protocol):
+class Client(Protocol):
     def connect(self) -> AbstractContextManager[Post]:
         """Called once per task. Yields a function of (delivery id, body) that raises if the delivery fails."""
 
@@ -54,10 +54,8 @@ class FolderSender:
 
     folder: str
 
-    @contextmanager
-    def connect(self) -> Iterator[Post]:
-        with new_file(self.folder, f"{uuid.uuid4().hex}.jsonl") as stream:
-            yield lambda key, body: stream.write(f"{json.dumps({'delivery_id': key, 'body': body})}\n".encode())
+
+Sender = Client | FolderSender
 
 
 def sender_from_config(settings: Mapping[str, Any]) -> Callable[[str], Sender]:
@@ -102,8 +100,12 @@ def deliver(deliveries: DataFrame, sender: Sender) -> DataFrame:
     """Post each non-null `body` under its `delivery_id`, and add `error`, which is null unless that failed.
 
     A failure holds up no other delivery. Bodies are posted whenever the result is computed, so write it
-    to a table once and read that.
+    to a table once and read that. A folder is written at once, by Spark's own writer.
     """
+    if isinstance(sender, FolderSender):
+        deliveries = materialize(deliveries)
+        deliveries.select("delivery_id", "body").dropna().write.json(sender.folder, mode="append")
+        return deliveries.withColumn("error", F.lit(None).cast("string"))
 
     def attempt(post: Post, delivery_id: str, body: str | None) -> str | None:
         try:
@@ -123,6 +125,20 @@ def deliver(deliveries: DataFrame, sender: Sender) -> DataFrame:
     return deliveries.mapInArrow(send, StructType([*deliveries.schema, StructField("error", StringType())]))
 
 
+def deliver_new(deliveries: DataFrame, sender: Sender, out: Output) -> None:
+    """Post deliveries once, and add them to the table `LOG`.
+
+    A complete load repeats what its writer's earlier loads held, so the ids that have got through are left out.
+    """
+    log, load = out.workspace.table(LOG), replace(out.load, complete=False)
+    if log.has(load):
+        return
+    if out.load.complete and (earlier := log.loads(load.writer)):
+        sent = log.read(earlier).where(F.col("error").isNull())
+        deliveries = deliveries.join(sent, "delivery_id", "left_anti")
+    log.write(deliver(deliveries, sender), load)
+
+
 def undelivered(log: DataFrame) -> DataFrame:
     """The deliveries in a log of `deliver` that no attempt has got through, ready to be delivered again."""
     succeeded = log.where(F.col("error").isNull()).select("delivery_id")

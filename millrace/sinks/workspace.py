@@ -5,6 +5,7 @@
     quarantine/          rejected input of all writers, with reasons
     reports/             counts per writer and load, as JSON
     checkpoints/<name>/  progress and state of each stream
+    intake/<name>/       the files and rows that each batch job has loaded
 
 Running a job again on the same folder resumes it.
 """
@@ -12,6 +13,7 @@ Running a job again on the same folder resumes it.
 import hashlib
 import json
 import logging
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import rejects
+from millrace.config import ConfigError
 from millrace.files import Files
 from millrace.session import materialize, new_work_dir, side_by_side
 from millrace.sinks.tables import KeyedTable, Load, Table
@@ -29,6 +32,7 @@ from millrace.streaming.state import State
 log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "writer string, load string, figures map<string, string>"
+_SEED_HASH_ROUNDS = 600_000
 
 
 class Workspace:
@@ -61,15 +65,29 @@ class Workspace:
         return self.spark.read.json(f"{self.root}/reports", REPORT_SCHEMA)
 
     def output(self, writer: str, inputs: Sequence[str], settings: Any = None) -> "Output":
-        """Where a batch job writes the result of all its `inputs`.
+        """Where a batch job writes a result that is derived from all its `inputs`.
 
         A rerun on unchanged inputs and `settings` only adds what is still missing. After a change, the
-        new result replaces the old one.
+        new result replaces the old one. Stores, which must keep what they hold, are fed by `millrace.intake`.
         """
         facts = [Files(self.spark, path).fingerprint(path) for path in inputs]
         key = hashlib.sha256(repr((facts, settings)).encode()).hexdigest()[:16]
         return Output(self, Load(writer, key, complete=True))
 
+    def pin_seed(self, seed: str) -> None:
+        """Refuse any seed but the first that is used here, as the noise that the workspace holds was made with that.
+
+        What is kept is a salted, slow hash.
+        """
+        path = f"{self.root}/seed-check"
+        pinned = self.files.read_text(path) if self.files.exists(path) else None
+        salt = pinned.split()[0] if pinned else secrets.token_hex(16)
+        check = f"{salt} {hashlib.pbkdf2_hmac('sha256', seed.encode(), salt.encode(), _SEED_HASH_ROUNDS).hex()}"
+        if pinned is None:
+            self.files.write_whole(path, check)
+        elif pinned != check:
+            raise ConfigError(f"{self.root} holds noise that was made with another seed; use a new workspace")
+
 
 @dataclass(frozen=True)
 class Output:

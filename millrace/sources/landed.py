@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.files import escape_glob
 from millrace.readings import COLUMNS, usable
 
-BATCH_BYTES_SETTING = "spark.millrace.maxBytesPerBatch"
-
 MESSAGE_SCHEMA = "msg_id bigint, topic string, msg_key string, payload string, landed_at timestamp"
 SCHEMAS = {
     "readings": """
@@ -41,21 +39,15 @@ def paths(data_dir: str, *tables: str) -> list[str]:
     return [f"{data_dir}/{table}.parquet" for table in tables]
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(*paths(escape_glob(data_dir), table))
+def read(spark: SparkSession, data_dir: str, table: str, like: str | None = None) -> DataFrame:
+    """A declared table, or one of another name with the schema of the table `like`."""
+    return spark.read.schema(SCHEMAS[like or table]).parquet(*paths(escape_glob(data_dir), table))
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table as a stream, from its earliest file.
-
-    All waiting files form one micro-batch, which is right however a backlog is spread over files. Where
-    files land in arrival order, `BATCH_BYTES_SETTING` can limit the size of a micro-batch.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if limit := spark.conf.get(BATCH_BYTES_SETTING, None):
-        reader = reader.option("maxBytesPerTrigger", limit)
+    """The table as a stream, from its earliest file. All waiting files form one micro-batch, in no order."""
     # The braces make this a pattern, which unlike a plain path may match a single file.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from millrace.operators.relational import spread
 from millrace.sources import landed
 
-REDELIVERY_SETTING = "spark.millrace.redeliveryHorizon"
-
 
 def read(spark: SparkSession, data_dir: str, table: str, topics: Sequence[str] | None = None) -> DataFrame:
     """The landed messages of `topics`, or of all topics, each once."""
@@ -17,24 +15,17 @@ def read(spark: SparkSession, data_dir: str, table: str, topics: Sequence[str] |
 
 
 def stream(spark: SparkSession, data_dir: str, table: str, topics: Sequence[str] | None = None) -> DataFrame:
-    """Like `read`, as a stream from the earliest message."""
-    return each_once(_of_topics(landed.stream(spark, data_dir, table), topics))
+    """The deliveries of `topics` as a stream from the earliest on. A `components.consumer` drops the copies."""
+    return _of_topics(landed.stream(spark, data_dir, table), topics)
 
 
-def each_once(messages: DataFrame, id_column: str = "msg_id") -> DataFrame:
-    """Drop redelivered copies. The same content under a new id is a new message and stays.
+def each_once(messages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Drop redelivered copies, each task its own first. The same content under a new id is a new message and stays.
 
-    A stream remembers two numbers per message in Spark's state store: for ever by default, or for the
-    interval in `REDELIVERY_SETTING`, such as `7 days`, counted in `landed_at`.
+    The result is `spread` for parsing if the `scan` that the messages come from has few splits.
     """
-    if not messages.isStreaming:
-        return spread(messages.distinct(), scan=messages)
-    # Producers that share a topic number their messages independently, so the id alone is not enough.
-    marked = messages.withColumn("_content", F.xxhash64(*(name for name in messages.columns if name != "landed_at")))
-    identity = [id_column, "_content"]
-    if horizon := messages.sparkSession.conf.get(REDELIVERY_SETTING, None):
-        return marked.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(identity).drop("_content")
-    return marked.dropDuplicates(identity).drop("_content")
+    content = [name for name in messages.columns if name != "landed_at"]
+    return spread(messages.groupBy(*content).agg(F.min("landed_at").alias("landed_at")), scan or messages)
 
 
 def stable_id() -> Column:

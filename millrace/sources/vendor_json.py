@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import config, rejects
@@ -39,6 +39,8 @@ class PathMapping:
     name: str | None = None
     metadata_path: Path = ()
 
+    OPTIONS = ("field_name", "value_pos", "timestamp_pos", "name_pos", "name", "data_path", "metadata_pos")
+
     @classmethod
     def from_config(cls, settings: Mapping[str, Any], metadata_path: Path = ()) -> Self:
         field, value_pos, _ = config.require(settings, "field_name", "value_pos", "timestamp_pos")
@@ -109,6 +111,12 @@ def extract(messages: DataFrame, mappings: Sequence[PathMapping]) -> DataFrame:
     )
 
 
+def in_written_order(found: DataFrame) -> DataFrame:
+    """Accepted points as plain readings, whose `pos` counts on through all records of their message and sensor."""
+    written = Window.partitionBy("seq", "device_id", "sensor").orderBy("record_no", "pos")
+    return found.withColumn("pos", F.row_number().over(written) - 1).drop("record_no")
+
+
 def _points(records: DataFrame, context: list[str]) -> DataFrame:
     """One row per `sent` value with its `sent_time`, or a single one with the `fault` of a whole record."""
     value, time = F.col("record.value"), F.col("record.time")

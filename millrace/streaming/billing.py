@@ -7,6 +7,9 @@ Two small tables are carried. `accounts` has each device's grid and its totals u
 window. `samples` has the samples of open windows, and of the closed ones only those that later rows
 depend on: each sensor's latest, and the device's first row. Metering these together with the new samples
 gives the same additions as metering the whole history.
+
+A device whose clock is missing, stopped or stuck closes no window, so its open samples would pile up. They are
+parked instead: appended once to a side table, and read again only when that clock moves on.
 """
 
 from pyspark.sql import DataFrame
@@ -21,11 +24,14 @@ from millrace.operators.relational import as_lookup, union_all
 from millrace.readings import arrival_order, bare
 from millrace.session import materialize, side_by_side
 from millrace.sinks.envelopes import reading_text
+from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Output
 from millrace.streaming.state import State
 
 SAMPLES = "samples"
 ACCOUNTS = "accounts"
+PARKED = "parked"
+PARKED_SINCE = "parked_since"
 
 
 def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output, as_one_message: bool = False) -> DataFrame:
@@ -38,10 +44,16 @@ def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output, as_one_message:
     arrivals = select_sensors(bare(batch), plan.meter.sensors).withColumn("metadata", F.lit(None).cast("string"))
     placed = _place_arrivals(arrivals, out.state.load(SAMPLES), plan, as_one_message)
     timely = placed.where(F.col("reason").isNull())
+    moving = timely.where("moves").select("device_id", "origin", "latest_tick", "moves").distinct()
+    idle = timely.where(F.col("is_new") & ~F.col("moves"))
+    if (since := out.state.load(PARKED_SINCE)) is not None:
+        timely = union_all([timely, *_unparked(since.join(moving, "device_id"), out.state)])
+        since = since.join(moving, "device_id", "left_anti")
     totals, *_ = side_by_side(
         batch.sparkSession,
         lambda: _advance_accounts(timely.where(F.col("origin").isNotNull()), plan, out.state),
         lambda: out.state.save(SAMPLES, _samples_to_hold(timely, plan)),
+        lambda: _park(bare(idle), since, out.state),
         lambda: out.quarantine(placed.withColumn("payload", reading_text(placed))),
     )
     return billing.price_windows(totals, plan, first_window=F.col("first_unbilled"))
@@ -51,14 +63,17 @@ def _advance_accounts(samples: DataFrame, plan: BillingPlan, state: State) -> Da
     """The running totals of all windows that are not billed yet."""
     timeline = device_timeline(samples, plan.meter.sensors)
     usage = billing.usage_by_window(metered_rows(samples, plan.meter, timeline, carry=["origin"]), plan)
-    totals = materialize(billing.accumulate(_continue_accounts(usage, state.load(ACCOUNTS)), timeline, plan))
-    state.save(ACCOUNTS, _accounts(totals))
+    totals = materialize(billing.accumulate(billing.continue_accounts(usage, state.load(ACCOUNTS)), timeline, plan))
+    state.save(ACCOUNTS, billing.closing_accounts(totals))
     return totals
 
 
 def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPlan, as_one_message: bool) -> DataFrame:
-    """All samples with their device's `origin` and `latest_tick`, and a `reason` if they are late."""
-    rows = arrivals.withColumns({"origin": F.lit(None).cast("bigint"), "is_new": F.lit(True)})
+    """All samples with their device's `origin` and `latest_tick`, and a `reason` if they are late.
+
+    `moves` says that this micro-batch closes a window of the device.
+    """
+    rows = arrivals.withColumns({"origin": F.lit(None).cast("bigint"), "is_new": F.lit(True), "parked": F.lit(False)})
     if held is not None:
         rows = union_all([rows, held.withColumn("is_new", F.lit(False))])
 
@@ -76,37 +91,34 @@ def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPl
     rows = rows.withColumn("origin", F.coalesce("known_origin", F.unix_micros("first_tick.ts")))
     open_on_arrival = billing_window(F.greatest("known_tick", "earlier_tick"), plan)
     is_late = F.col("is_new") & (billing_window("ts", plan) < open_on_arrival)
-    return materialize(
-        rows.select(*arrivals.columns, "origin", "latest_tick", F.when(is_late, "window_closed").alias("reason"))
-    )
+    moves = billing_window("latest_tick", plan) > billing_window("known_tick", plan)
+    found = moves.alias("moves"), F.when(is_late, "window_closed").alias("reason")
+    return materialize(rows.select(*arrivals.columns, "origin", "latest_tick", "is_new", "parked", *found))
 
 
 def _samples_to_hold(timely: DataFrame, plan: BillingPlan) -> DataFrame:
-    is_closed = billing_window("ts", plan) < billing_window("latest_tick", plan)
-    columns = [*bare(timely).columns, "origin"]
-    return edge_samples(timely.where(is_closed).select(*columns)).unionByName(timely.where(~is_closed).select(*columns))
-
-
-def _continue_accounts(usage: DataFrame, accounts: DataFrame | None) -> DataFrame:
-    """Replace the billed windows by a single one that holds their totals, and add `first_unbilled`."""
-    if accounts is None:
-        return usage.withColumn("first_unbilled", F.lit(0).cast("bigint"))
-    unbilled = (
-        usage.join(as_lookup(accounts.select("device_id", "first_unbilled")), "device_id", "left")
-        .fillna({"first_unbilled": 0})
-        .where(F.col("window_no") >= F.col("first_unbilled"))
-    )
-    return union_all([unbilled, accounts.withColumn("window_no", F.col("first_unbilled") - 1)])
-
-
-def _accounts(totals: DataFrame) -> DataFrame:
-    """Each billed device's totals up to its open window."""
-    last_closed = totals.where(F.col("billable") & (F.col("next_occupied") == F.col("open_window")))
-    return last_closed.select(
-        "device_id",
-        "origin",
-        F.col("open_window").alias("first_unbilled"),
-        F.col("total_kwh").alias("kwh"),
-        F.col("total_seconds").alias("seconds"),
-        F.col("total_quantity").alias("quantity"),
-    )
+    """Of parked samples, as of closed ones, only the edges are held: they show which sensors have reported."""
+    rows = timely.withColumn("parked", ~F.col("moves") & (F.col("is_new") | F.col("parked")))
+    is_spare = F.col("parked") | (billing_window("ts", plan) < billing_window("latest_tick", plan))
+    columns = [*bare(timely).columns, "origin", "parked"]
+    edges = edge_samples(rows.where(is_spare).select(*columns), "parked")
+    return edges.unionByName(rows.where(~is_spare).select(*columns))
+
+
+def _park(idle: DataFrame, since: DataFrame | None, state: State) -> None:
+    """Append samples to the side table, and note for each device the first batch whose samples still wait there."""
+    numbered = idle.withColumn("batch", F.lit(state.batch_id).cast("bigint"))
+    state.table(PARKED).write(numbered.hint("rebalance"), Load("batch", str(state.batch_id)))
+    waiting = union_all(part.select("device_id", "batch") for part in (numbered, since) if part is not None)
+    state.save(PARKED_SINCE, waiting.groupBy("device_id").agg(F.min("batch").alias("batch")))
+
+
+def _unparked(waking: DataFrame, state: State) -> list[DataFrame]:
+    """The parked samples of the `waking` devices, if there are any."""
+    oldest = waking.agg(F.min("batch")).first()[0]
+    if oldest is None:
+        return []
+    table = state.table(PARKED)
+    parked = table.read([load for load in table.loads() if oldest <= int(load.key) < state.batch_id])
+    found = parked.join(as_lookup(waking.withColumnRenamed("batch", "since")), "device_id").where("batch >= since")
+    return [found.drop("batch", "since")]

@@ -22,14 +22,14 @@ OPEN_BLOCKS = "open_blocks"
 
 def downsample_batch(batch: DataFrame, policy: CountPolicy, state: State) -> DataFrame:
     """The readings of the blocks that this micro-batch fills."""
-    arrived = _number_arrivals(batch.where(policy.uses(policy.aggregates)), policy, "size", state)
+    arrived = _number_arrivals(policy.only(batch, policy.aggregates), policy, "size", state)
     return with_passed_samples(summarize_blocks(arrived, policy), batch, policy)
 
 
 def anonymize_batch(batch: DataFrame, policy: MaskPolicy, seed: str | None, state: State) -> DataFrame:
     """The readings that this micro-batch releases. Samples that wait for their block stay in the checkpoint."""
     policy.check_seed(seed)
-    arrived = _number_arrivals(batch.where(policy.uses(anonymize.BY_BLOCK)), policy, "block", state)
+    arrived = _number_arrivals(policy.only(batch, anonymize.BY_BLOCK), policy, "block", state)
     released = [anonymize.mask_blocks(arrived, policy, seed), anonymize.mask_samples(batch, policy)]
     return union_all(bare(part) for part in released)
 

@@ -1,7 +1,7 @@
 """Components: named streams that can be started, stopped and restarted one by one."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,22 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace import config
+from millrace.intake import Handler, unseen
 from millrace.session import materialize
 from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Output, Workspace
+from millrace.sources.messages import each_once
+from millrace.streaming.backlog import loads_of
 from millrace.streaming.state import State
 
 
 @dataclass(frozen=True)
 class Component:
-    """A streaming `source`, and a function that writes each of its micro-batches to a workspace.
+    """A streaming `source`, and a function that writes its rows to a workspace, load by load.
 
-    Each micro-batch is one load, so a replay completes the writes that are missing and repeats none.
+    A load is a micro-batch, or a range of the column `arrival` of a large one. A replay completes the writes
+    that are missing and repeats none.
     """
 
     name: str
     source: DataFrame
-    handle: Callable[[DataFrame, Output], object]
+    handle: Handler
+    arrival: str | None = "seq"
     output_mode: str = "append"
 
     def start(self, workspace: Workspace, every: str | None = None) -> StreamingQuery:
@@ -35,13 +40,14 @@ class Component:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # With a new checkpoint, batches count from 0 again; its id keeps them apart from the old ones.
             stream_id = json.loads(workspace.files.read_text(f"{checkpoint}/metadata"))["id"][:8]
-            state = State(batch.sparkSession, f"{checkpoint}/carried", batch_id, saved_state)
             if workspace.files.exists(f"{checkpoint}/state"):
                 # Spark commits its own state as the batch is computed, so that must happen in full and once.
                 batch = materialize(batch)
             with _adaptive(batch.sparkSession):
-                self.handle(batch, Output(workspace, Load(self.name, f"{stream_id}-{batch_id}"), state))
-            state.drop_outdated()
+                for number, rows in loads_of(batch, batch_id, self.arrival, f"{checkpoint}/backlog"):
+                    state = State(batch.sparkSession, f"{checkpoint}/carried", number, saved_state)
+                    self.handle(rows, Output(workspace, Load(self.name, f"{stream_id}-{number}"), state))
+                    state.drop_outdated()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -52,6 +58,16 @@ class Component:
         )
 
 
+def consumer(name: str, deliveries: DataFrame, handle: Handler, id_column: str = "msg_id") -> Component:
+    """A component that hands each message to `handle` once, however often and however late it is delivered."""
+
+    def handle_new(batch: DataFrame, out: Output) -> None:
+        with unseen(batch, id_column, out) as fresh:
+            handle(each_once(fresh, scan=batch), out)
+
+    return Component(name, deliveries, handle_new, id_column)
+
+
 def drain(workspace: Workspace, *components: Component) -> None:
     """Run components side by side until each has processed the input that was waiting for it."""
     with _running(workspace, components, every=None) as queries:

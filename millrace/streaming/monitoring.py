@@ -1,4 +1,4 @@
-"""Live views that Spark's own streaming aggregation maintains. Each task pre-aggregates its rows."""
+"""Live views of a stream. All are aggregates, so each task combines its own rows first."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import HOUR, floor_time
 from millrace.operators.relational import computed_once, union_all
 from millrace.readings import SERIES, numeric
-from millrace.sources import envelopes, messages
+from millrace.sources import envelopes
 
 
 def clock_windows(readings: DataFrame, width: str, wait: str) -> DataFrame:
@@ -34,12 +34,12 @@ def latest_values(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*SERIES).agg(newest, F.count("*").alias("n_seen")).select(*SERIES, "newest.*", "n_seen")
 
 
-def ingest_counts(deliveries: DataFrame) -> DataFrame:
-    """What became of the envelopes of each topic and hour, redelivered copies included, for update mode."""
+def ingest_counts(deliveries: DataFrame, new_messages: DataFrame) -> DataFrame:
+    """What became of one load's `deliveries` per topic and hour. Those that are not `new_messages` are copies."""
     keys = ["topic", floor_time("landed_at", HOUR).alias("hour_start")]
     is_sound, data = F.col("fault").isNull(), F.col("data")
     contents = computed_once(
-        envelopes.parse(messages.each_once(deliveries)),
+        envelopes.parse(new_messages),
         samples=F.when(is_sound, envelopes.sample_count(data)).otherwise(0),
         elements=F.when(is_sound, envelopes.element_count(data)).otherwise(0),
     )

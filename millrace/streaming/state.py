@@ -30,7 +30,7 @@ class State:
 
     def load(self, name: str) -> DataFrame | None:
         """What the previous batch saved, or None if this step has not run before."""
-        table, before = self._table(name), _version(self.batch_id - 1)
+        table, before = self.table(name), _version(self.batch_id - 1)
         if table.has(before):
             return table.read_load(before)
         if any(int(load.key) < self.batch_id for load in table.loads()):
@@ -38,7 +38,7 @@ class State:
         return None
 
     def save(self, name: str, rows: DataFrame) -> None:
-        table, version = self._table(name), _version(self.batch_id)
+        table, version = self.table(name), _version(self.batch_id)
         if not table.has(version):
             table.write(rows.hint("rebalance"), version)
             self.written.setdefault(self.batch_id, []).append(table.folder_of(version))
@@ -49,7 +49,8 @@ class State:
             for folder in self.written.pop(batch_id):
                 Files(self.spark, folder).remove(folder)
 
-    def _table(self, name: str) -> Table:
+    def table(self, name: str) -> Table:
+        """A table beside the state. Loads that a step appends to it are never dropped."""
         return Table(self.spark, f"{self.path}/{name}")
 
 

@@ -10,17 +10,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators import windows
-from millrace.operators.downsample import TimePolicy, summarize_windows, with_passed_samples
-from millrace.operators.ordering import Ordering, Reach, highest, lowest
+from millrace.functions.numbers import floor_div
+from millrace.operators import anonymize, windows
+from millrace.operators.downsample import TimePolicy, empty_window, summarize_windows, with_passed_samples
+from millrace.operators.mask_policy import THIN, MaskPolicy
+from millrace.operators.ordering import Ordering, Reach, highest, lowest, row_count
 from millrace.operators.policies import ENTRY, WITHHOLD, entry
-from millrace.operators.relational import union_all
-from millrace.readings import SERIES, arrival_order, bare
+from millrace.operators.relational import expand_range, union_all
+from millrace.readings import SERIES, arrival_order, bare, time_order
 from millrace.session import materialize, side_by_side
 from millrace.sinks.envelopes import reading_text
 from millrace.sinks.workspace import Output
+from millrace.streaming import blocks
+from millrace.streaming.state import State
 
 OPEN_SAMPLES = "open_samples"
+EMITTED = "emitted"
 
 
 def place_arrivals(batch: DataFrame, held: DataFrame | None, origin: datetime | None = None) -> DataFrame:
@@ -66,31 +71,81 @@ def still_open(placed: DataFrame) -> DataFrame:
     return placed.where(F.col("reason").isNull() & ~windows.is_closed()).select(*bare(placed).columns, grid)
 
 
-def downsample_batch(batch: DataFrame, policy: TimePolicy, out: Output, origin: datetime | None = None) -> DataFrame:
+def place_by_policy(
+    batch: DataFrame, held: DataFrame | None, policy: TimePolicy, origin: datetime | None = None
+) -> DataFrame:
+    """`place_arrivals` for the sensors that the policy aggregates, each with its own width."""
+
+    def with_width(rows: DataFrame) -> DataFrame:
+        return policy.only(policy.attach(rows), policy.aggregates).withColumn("width", entry("size")).drop(ENTRY)
+
+    return place_arrivals(with_width(batch), None if held is None else with_width(held), origin)
+
+
+def downsample_batch(
+    batch: DataFrame, policy: TimePolicy, out: Output, origin: datetime | None = None, fill_empty: bool = False
+) -> DataFrame:
     """The readings of the windows that this micro-batch closes. Late samples go to the quarantine.
 
     `seq` is the window's start in microseconds, so that later steps see windows arrive in time order.
     The policy may change between runs: open samples are then finished under their sensor's new entry.
     """
     batch, held = bare(batch), out.state.load(OPEN_SAMPLES)
-
-    def with_width(rows: DataFrame) -> DataFrame:
-        return policy.attach(rows.where(policy.uses(policy.aggregates))).withColumn("width", entry("size")).drop(ENTRY)
-
-    placed = place_arrivals(with_width(batch), None if held is None else with_width(held), origin)
+    placed = place_by_policy(batch, held, policy, origin)
     to_hold = [still_open(placed)]
     if held is not None:
-        to_hold.append(held.where(policy.uses([WITHHOLD])))
+        to_hold.append(policy.only(held, [WITHHOLD]))
         batch = union_all([batch, bare(held)])
+
+    summary = summarize_windows(policy.attach(_release(placed, union_all(to_hold), out)), policy)
+    if fill_empty:
+        empty = _closing_windows(placed, out.state).join(summary, [*SERIES, "window_no"], "left_anti")
+        empty = policy.attach(empty).withColumns({"method": entry("method"), "ts": windows.window_start()})
+        summary = summary.unionByName(empty.withColumns(empty_window()).select(*summary.columns))
+    return with_passed_samples(summary.withColumn("seq", F.unix_micros("ts")), batch, policy)
+
+
+def anonymize_batch(batch: DataFrame, policy: MaskPolicy, width: int, seed: str | None, out: Output) -> DataFrame:
+    """The masked samples of the windows that this micro-batch closes. Late samples go to the quarantine.
+
+    To later steps, each window arrives as one message: `seq` is its start, and `pos` follows the samples' times.
+    """
+    held, size = out.state.load(OPEN_SAMPLES), F.lit(width).cast("bigint")
+    visible = policy.without(bare(batch), [WITHHOLD])
+    placed = place_arrivals(visible.withColumn("width", size), held and held.withColumn("width", size))
+    closed = _release(placed, still_open(placed), out)
+    closed = Ordering(closed, [*SERIES, "window_no"], time_order(closed)).scan(closed, place=row_count())
+    as_message = {"seq": F.unix_micros(windows.window_start()), "pos": (F.col("place") - 1).cast("int")}
+    released = [anonymize.mask_windows(closed, policy, seed).withColumns(as_message)]
+    if THIN in policy.methods:
+        thinned = policy.only(closed, [THIN]).withColumns(as_message)
+        released.append(blocks.anonymize_batch(bare(thinned), policy, seed, out.state))
+    return union_all(bare(part) for part in released)
+
+
+def _release(placed: DataFrame, to_hold: DataFrame, out: Output) -> DataFrame:
+    """Save the open samples, quarantine the late ones, and return those of the windows that have closed."""
     side_by_side(
-        batch.sparkSession,
-        lambda: out.state.save(OPEN_SAMPLES, union_all(to_hold)),
+        placed.sparkSession,
+        lambda: out.state.save(OPEN_SAMPLES, to_hold),
         lambda: out.quarantine(placed.withColumn("payload", reading_text(placed))),
     )
-
-    closed = placed.where(F.col("reason").isNull() & windows.is_closed())
-    summary = summarize_windows(policy.attach(closed), policy).withColumn("seq", F.unix_micros("ts"))
-    return with_passed_samples(summary, batch, policy)
+    return placed.where(F.col("reason").isNull() & windows.is_closed())
+
+
+def _closing_windows(placed: DataFrame, state: State) -> DataFrame:
+    """Every window, with or without samples, from where each series' emitted windows end up to its open one."""
+    timely = placed.where(F.col("reason").isNull())
+    grids = timely.groupBy(*SERIES, *windows.GRID).agg(F.min("window_no").alias("earliest"))
+    if (emitted := state.load(EMITTED)) is None:
+        grids = grids.withColumn("until", F.lit(None).cast("bigint"))
+    else:
+        grids = grids.join(emitted, list(SERIES), "left")
+    first = F.coalesce(floor_div(F.col("until") - F.col("origin"), F.col("width")), "earliest")
+    last = floor_div(F.col("horizon") - 1 - F.col("origin"), F.col("width")) - 1
+    until = F.when(first <= last, F.col("origin") + (last + 1) * F.col("width")).otherwise(F.col("until"))
+    state.save(EMITTED, grids.select(*SERIES, until.alias("until")))
+    return expand_range(grids, SERIES, first, last, "window_no")
 
 
 def _open_from() -> Column:

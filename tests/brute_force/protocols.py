@@ -61,6 +61,16 @@ def mqtt_decode(landing):
         }
 
 
+def quarantine_replay(landing):
+    changed = {"mqtt_messages": landing["mqtt_messages"], "mqtt_mappings": landing["mqtt_mappings_next"]}
+    reading = ("provider_id", "provider", "location", "sensor", "measurement", "ts", "value")
+    recovered = {row["seq"]: pick(row, *reading) for row in mqtt_ingest(changed)}
+    for first, second in zip(_outcomes(landing), _outcomes(changed)):
+        if first["outcome"] != "sent":
+            outcomes = {"first_outcome": first["outcome"], "outcome": second["outcome"]}
+            yield pick(first, "seq", "topic") | outcomes | recovered.get(first["seq"], dict.fromkeys(reading))
+
+
 def mqtt_ingest(landing):
     columns = ("seq", "provider_id", "provider", "location", "sensor", "measurement", "ts", "value")
     sent = (row for row in _outcomes(landing) if row["outcome"] == "sent")

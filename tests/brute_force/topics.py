@@ -15,7 +15,11 @@ def _by_message(rows):
 
 
 def topic_downsample(landing):
-    for (device, sensor), series in v.by_series(samples(landing)).items():
+    return closed_windows(samples(landing))
+
+
+def closed_windows(arrived):
+    for (device, sensor), series in v.by_series(arrived).items():
         origin = newest = series[0]["ts"]
         open_windows = {}
         for arrivals in _by_message(series):

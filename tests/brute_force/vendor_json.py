@@ -58,8 +58,11 @@ def path_map_multikey(landing):
     )
 
 
-def mapped_point_store_load(landing):
+def batch_points(landing):
     fields = {"torque": "torque_nm", "speed": "speed_rpm"}
-    points = _points(landing, "vendor-batch", lambda document: _named_bodies(_below(document, "data", "body"), fields))
+    return _points(landing, "vendor-batch", lambda document: _named_bodies(_below(document, "data", "body"), fields))
+
+
+def mapped_point_store_load(landing):
     key = ("device_id", "field", "ts", "pos")
-    return v.last_per_key((v.pick(point, *key, "value") for point in points), *key)
+    return v.last_per_key((v.pick(point, *key, "value") for point in batch_points(landing)), *key)

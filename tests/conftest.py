@@ -71,6 +71,7 @@ def plant(spark, tmp_path_factory):
         rows = pq.read_table(sample / f"{table}.parquet").to_pylist() + awkward.TABLES[table]
         random.Random(0).shuffle(rows)
         landing.deliver(table, rows)
+    landing.deliver("mqtt_mappings_next", pq.read_table(sample / "mqtt_mappings_next.parquet").to_pylist())
     return landing
 
 

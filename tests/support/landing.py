@@ -12,8 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.readings import COLUMNS, usable
-from millrace.sources.landed import SCHEMAS
+from millrace.sources import landed
 
+SCHEMAS = landed.SCHEMAS | {"mqtt_mappings_next": landed.SCHEMAS["mqtt_mappings"]}
 # Off the clock's five-second grid, so that anchored and clock-aligned windows differ.
 START = datetime(2024, 3, 5, 9, 0, 2, tzinfo=timezone.utc)
 
@@ -26,11 +27,12 @@ class Landing:
         self.path = str(folder)
         self._rows = defaultdict(list)
 
-    def deliver(self, table, rows):
-        """Land `rows` as one more file of `table`."""
+    def deliver(self, table, rows, name=None):
+        """Land `rows` as one more file of `table`, or as the file `name`."""
         folder = self.folder / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+        name = name or f"part-{len(list(folder.iterdir())):04d}"
+        pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / f"{name}.parquet")
         self._rows[table] += rows
 
     def __getitem__(self, table):
@@ -109,5 +111,5 @@ def local(path):
 
 def received(workspace):
     """What a folder sender has written to the workspace's folder `webhook`."""
-    files = (local(workspace.root) / "webhook").glob("*.jsonl")
-    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    files = (local(workspace.root) / "webhook").glob("*.json")
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]

@@ -12,7 +12,7 @@ from millrace.operators.anonymize import anonymize
 from millrace.operators.mask_policy import MaskPolicy
 from tests.brute_force import readings as stored
 from tests.brute_force.values import by_series
-from tests.support.compare import assert_same, rows_of, timeline
+from tests.support.compare import assert_same, counts, rows_of, timeline
 from tests.support.landing import readings_frame, series
 
 
@@ -114,9 +114,10 @@ def test_the_shareable_copy_follows_the_policy_table(spark, plant, workspace):
     shared = rows_of(anonymization.policy_anonymize(spark, plant.path, workspace.root, seed="test"))
     originals = {row["seq"]: row for row in stored.in_time_order(plant)}
     by_sensor = {sensor: [value for _, value in pairs] for sensor, pairs in timeline(shared, "value_raw").items()}
-    (report,) = rows_of(workspace.reports())
+    with pytest.raises(ConfigError, match="another seed"):
+        anonymization.policy_anonymize(spark, plant.path, workspace.root, seed="changed")
 
-    assert dict(report["figures"]).keys() == {"humidity", "limits"}
+    assert counts(workspace.table("configuration_errors").read(), "sensor").keys() == {"humidity", "limits"}
     assert not {"operator_badge", "humidity", "limits"} & by_sensor.keys()
     assert set(by_sensor["spindle.temp"]) <= {"cool", "warm", "hot"}
     assert all(float(text) in (0, 10) or 2 <= float(text) <= 9 for text in by_sensor["pressure"])
@@ -149,3 +150,9 @@ def test_bad_entries_are_refused(entry, complaint):
 def test_noise_needs_a_seed(spark):
     with pytest.raises(ConfigError, match="seed"):
         anonymize(readings_frame(spark, []), MaskPolicy.from_config({"default": noise(1, 9)}))
+
+
+def test_jobs_add_no_noise_without_a_secret(spark, plant, monkeypatch):
+    monkeypatch.delenv(anonymization.SEED_VARIABLE, raising=False)
+    with pytest.raises(ConfigError, match="seed"):
+        anonymization.add_noise(spark, plant.path)

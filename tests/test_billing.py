@@ -3,9 +3,13 @@
 import pytest
 
 from millrace.config import ConfigError
+from millrace.jobs.streams import topic_billing
 from millrace.operators.billing import BillingPlan, bill, cost_readings
-from tests.support.compare import timeline
-from tests.support.landing import reading, readings_frame, series
+from millrace.streaming.billing import PARKED, SAMPLES
+from millrace.streaming.state import State
+from tests.brute_force import topics
+from tests.support.compare import assert_same, timeline
+from tests.support.landing import message, numbered, reading, readings_frame, sample, series
 
 SETTINGS = {
     "window_size": 2,
@@ -69,3 +73,23 @@ def test_units_can_be_counted_on_another_sensor_ignoring_falls_from_zero(spark):
 def test_bad_plans_are_refused(settings, complaint):
     with pytest.raises(ConfigError, match=complaint):
         BillingPlan.from_config(settings)
+
+
+def test_samples_that_wait_for_a_clock_are_written_once_and_billed_once(spark, landing, workspace):
+    def sent(sensors, seconds):
+        return [{"data": {name: [sample(second, second % 7)] for name in sensors}} for second in seconds]
+
+    others = topics.METERED[1:]
+    batches = [
+        sent(others, range(50)),
+        sent(others, range(50, 100)),
+        sent(["voltage_1"], [0, 70]),
+        sent(others, range(100, 150)),
+        sent(["voltage_1"], [160]),
+    ]
+    state = State(spark, f"{workspace.root}/checkpoints/billing/carried/windows", 0)
+    for number, payloads in enumerate(batches):
+        landing.deliver("envelopes", numbered(map(message, payloads), "msg_id", 1000 * number))
+        assert_same(topic_billing(spark, landing.path, workspace.root), topics.topic_billing(landing))
+    parked, held = ([t.read_load(load).count() for load in t.loads()] for t in map(state.table, (PARKED, SAMPLES)))
+    assert parked == [150, 150, 0, 150, 0] and held[:2] == [6, 6]

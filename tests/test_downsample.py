@@ -8,7 +8,7 @@ from millrace.functions.statistics import METHODS
 from millrace.functions.times import EPOCH
 from millrace.jobs.downsampling import policy_downsample
 from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by_count, downsample_by_time
-from tests.support.compare import rows_of, timeline
+from tests.support.compare import counts, timeline
 from tests.support.landing import reading, readings_frame, series
 
 SAMPLES = [(0, 1), (1, 2), (4, 6), (5, 10), (6, 20), (11, 7), (23, 9), (26, 4)]
@@ -102,6 +102,19 @@ def test_bad_policies_are_refused(entries, complaint):
 
 def test_invalid_table_entries_are_reported(spark, plant, workspace):
     policy_downsample(spark, plant.path, workspace.root)
-    (report,) = rows_of(workspace.reports())
-    assert {"limits", "huge", ""} <= dict(report["figures"]).keys()
-    assert "default" not in dict(report["figures"])
+    faulty = counts(workspace.table("configuration_errors").read(), "sensor")
+    assert {"limits", "huge", ""} <= faulty.keys() and "default" not in faulty
+
+
+def test_a_policy_table_of_any_size_stays_on_the_cluster(spark):
+    table = spark.range(150_000).selectExpr(
+        "'count_aggregator' AS component",
+        "concat('s', id) AS sensor",
+        "CASE id % 3 WHEN 0 THEN 'max' WHEN 1 THEN 'None' ELSE 'blur' END AS method_name",
+        "'2' AS window_size",
+    )
+    policy = CountPolicy.from_table(table)
+    assert list(policy.entries) == ["default"] and policy.errors.count() == 50_000
+    rows = [row for sensor in ("s149997", "s149998", "s149999", "unlisted") for row in series([1, 2], sensor)]
+    result = downsample_by_count(readings_frame(spark, rows), policy)
+    assert timeline(result) == {"s149997": [(1, 2)], "s149998": [(0, 1), (1, 2)]}

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from millrace import cli
 from millrace.config import ConfigError
 from millrace.jobs import flows
+from millrace.jobs.anonymization import FROM_3_TO_7
 from millrace.jobs.billing import PAY_PER_USE
+from millrace.jobs.messages import KEYED_TORQUE
 from millrace.operators.billing import COST_SERIES
 from millrace.plans.flow import Flow, StepFailed
 from millrace.sinks import envelopes, points
@@ -19,7 +21,18 @@ from tests.brute_force import envelopes as brute_force
 from tests.support.awkward import METERED
 from tests.support.compare import assert_same, counts, rows_of, timeline
 from tests.support.faults import stop_before_commit
-from tests.support.landing import at, message, numbered, reading, readings_frame, received, sample, series
+from tests.support.landing import (
+    at,
+    local,
+    message,
+    numbered,
+    offset,
+    reading,
+    readings_frame,
+    received,
+    sample,
+    series,
+)
 
 EXAMPLES = sorted((Path(__file__).parent.parent / "examples").glob("*.json"))
 
@@ -54,6 +67,8 @@ def machine_messages():
         (flow_of(("point_store", {"measurement": "m", "mapper": "other"})), "unknown kind of tags"),
         (flow_of(("time_aggregator", {"sensor_config": {"default": ["max", 1]}, "origin": "noon"})), "origin"),
         (flow_of(("store", {"table": "a"}), input="facts"), "unknown input"),
+        (flow_of(("store", {"table": "a"}), input="foreign_messages"), "missing 'mapping'"),
+        (flow_of(("store", {"table": "a"}), ("buffer", {})), "step 2: buffer must be the first step"),
     ],
 )
 def test_bad_flows_are_refused(settings, complaint):
@@ -178,7 +193,43 @@ def test_the_example_flows_are_valid(path):
     Flow.from_config(json.loads(path.read_text()))
 
 
-def test_a_crowded_period_is_packed_into_several_envelopes(spark):
-    packed = envelopes.pack_by_period(readings_frame(spark, series(range(1000))), period=10**12, max_samples=100)
-    sizes = [row["n_samples"] for row in rows_of(packed)]
-    assert sum(sizes) == 1000 and max(sizes) < 150
+@pytest.mark.parametrize("n_samples", [100, 950])
+def test_a_period_is_packed_into_consecutive_parts_at_every_size(spark_as_if_huge, n_samples):
+    packed = envelopes.pack_by_period(readings_frame(spark_as_if_huge, series(range(n_samples))), 10**12, 100)
+    spans = sorted((row["part"], offset(row["first_ts"]), row["n_samples"]) for row in rows_of(packed))
+    assert spans == [(start // 100, start, min(100, n_samples - start)) for start in range(0, n_samples, 100)]
+
+
+def test_what_a_flow_cannot_do_is_refused_before_it_writes(landing, workspace):
+    first, rules = ("store", {"table": "a"}), flows.ALARMS["steps"][0]["config"]
+    with_open = {"sensor_config": {"default": ["max", 1]}, "include_open": True}
+    unfinished = Flow.from_config(flow_of(first, ("agg", with_open)))
+    with pytest.raises(ConfigError, match="step 2: include_open"):
+        unfinished.component(workspace, landing.path)
+    misspelt = Flow.from_config(flow_of(first, ("rules", rules | {"sensors": ["pressure"]})))
+    with pytest.raises(ConfigError, match="step 2: rule 'vibration'"):
+        misspelt.run_stored(workspace, landing.path)
+    assert not local(workspace.root).exists()
+
+
+def test_release_by_time_and_empty_windows_give_the_same_on_a_stream_of_vendor_json(spark, landing, workspace):
+    schema = [KEYED_TORQUE, KEYED_TORQUE | {"field_name": "thinned"}]
+    masks = {"default": FROM_3_TO_7 | {"substitution": ["delete", "mean"]}, "thinned": {"name": "skip_n", "N": 3}}
+    flow = Flow.from_config(
+        flow_of(
+            ("anonymizer", {"sensor_config": masks, "window_size": 4}),
+            ("agg", {"sensor_config": {"default": ["sum", 3]}, "fill_empty": True, "origin": "epoch"}),
+            ("store", {"table": "result"}),
+            input="foreign_messages",
+            mapping={"schema": schema},
+        )
+    )
+    seconds = [*range(0, 14, 2), *range(40, 60, 2)]
+    payloads = ({"data": {"torque": [sample(second, second % 11), sample(second + 1, 5)]}} for second in seconds)
+    rows = numbered(map(message, payloads), "msg_id")
+    for piece in (rows[:7], rows[7:]):
+        landing.deliver("foreign_messages", piece)
+        drain(workspace, flow.component(workspace, landing.path))
+    in_one_pass = flow.run_stored(Workspace(spark), landing.path)
+    assert counts(in_one_pass, "n")[0] > 10
+    assert_same(workspace.table("result").read().drop("seq"), in_one_pass.drop("seq"))

@@ -8,6 +8,7 @@ import pytest
 from millrace.jobs import billing, billing_sql, history, history_sql
 from millrace.plans import incremental
 from tests.brute_force import envelopes as brute_force
+from tests.brute_force import streams as stream_models
 from tests.support.awkward import METERED, erratic_machine
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import Stop, stop_before_commit
@@ -36,6 +37,22 @@ def test_the_ledger_equals_one_pass_although_samples_land_in_any_order(spark, la
         assert len(incremental.ledger(workspace).loads()) == 3
 
 
+def test_issued_windows_never_change_although_samples_land_in_any_order(spark, landing, workspace):
+    chance = random.Random(1)
+    rows = [row for number in range(150) for row in erratic_machine(f"machine {number}", number, 5 + number // 4, 90)]
+    rows = numbered(row | {"landed_at": at(chance.choice([0, 0, 1, 2]) * DAY)} for row in rows)
+    landing.deliver("readings", [row for row in rows if row["landed_at"] < at(2 * DAY)])
+    with stop_before_commit(workspace, "issued_windows", after=1), pytest.raises(Stop):
+        billing.incremental_billing(spark, landing.path, workspace.root)
+    landing.deliver("readings", [row for row in rows if row["landed_at"] == at(2 * DAY)])
+
+    expected = list(stream_models.incremental_billing(landing))
+    for _ in range(2):
+        assert_same(billing.incremental_billing(spark, landing.path, workspace.root), expected)
+    assert len(counts(expected, "load_date")) == 3
+    assert set(counts(workspace.quarantine().read(), "seq").values()) == {1}
+
+
 def test_a_correction_restates_its_own_day_and_the_next_only(spark, landing, workspace):
     rows = [
         reading(day * DAY + second, 1, sensor, device)

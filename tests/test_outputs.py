@@ -2,13 +2,14 @@
 
 import json
 from contextlib import contextmanager
+from decimal import Decimal
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace import rejects
-from millrace.jobs import flows, history, ingest, messages, stores
+from millrace.jobs import anonymization, flows, history, ingest, messages, stores
 from millrace.plans import unify
 from millrace.plans.flow import Flow
 from millrace.sinks import webhook
@@ -17,7 +18,7 @@ from tests.brute_force import protocols, readings
 from tests.brute_force.values import pick
 from tests.support import awkward
 from tests.support.compare import assert_same, counts, rows_of
-from tests.support.landing import local, message, numbered, received, time_text
+from tests.support.landing import local, message, numbered, received, sample, time_text
 
 
 def decoded(workspace, topic):
@@ -124,10 +125,31 @@ def test_replayed_history_decodes_to_exactly_the_same_samples(spark, plant, work
 def test_listed_rejects_keep_their_original_payload(spark, plant, workspace):
     messages.envelope_quarantine(spark, plant.path, workspace.root)
     payloads = {row["msg_id"]: row["payload"] for row in plant["envelopes"]}
-    assert all(row["payload"] == payloads[row["seq"]] for row in rows_of(workspace.quarantine().read()))
+    originals = ({"seq": seq, "payload": payloads[seq]} for seq in counts(workspace.quarantine().read(), "seq"))
+    assert_same(workspace.table("rejected_messages").read(), originals, payload=str)
     assert workspace.table("samples").read().count() == messages.envelope_decode(spark, plant.path).count()
 
 
+def test_numerals_that_no_double_holds_are_passed_on_as_sent(spark, landing):
+    def exact(text):
+        return json.loads(text, parse_float=Decimal)
+
+    numbers = r'{"big": 1e999, "long": [1709539200.123456789012345, -1E-999], "text": "a\"1e999\\", "n": 12}'
+    whole = f'{{"metadata": {numbers}, "data": {{"s": [{json.dumps(sample(0, 1))}, {numbers}]}}}}'
+    bare = '{"metadata": -1e999, "data": {"s": [{}]}, "extra": 0.1234567890123456789012345}'
+    landing.deliver("envelopes", numbered([message(whole), message(bare, key="other")], "msg_id"))
+
+    def texts(job, column, order="msg_id"):
+        return [exact(row[column]) for row in rows_of(job(spark, landing.path).orderBy(order))]
+
+    expected = [exact(whole), pick(exact(bare), "metadata", "data")]
+    assert texts(stores.webhook_delivery, "body") == texts(stores.document_store_load, "document") == expected
+    assert texts(anonymization.hide_sensors, "payload") == [exact(whole), exact(bare)]
+    assert texts(messages.envelope_decode, "metadata") == [exact(numbers)]
+    quoted = texts(flows.flow_buffered_webhook, "body", "device_id")[0]
+    assert {key: exact(text) for key, text in quoted.items()} == exact(whole)
+
+
 def test_line_protocol_files_are_in_time_order(spark, plant, workspace):
     lines = history.line_protocol_export(spark, plant.path, workspace.root)
     files = [file.read_text().split("\n")[:-1] for file in local(workspace.root).glob("tables/line_protocol/*/part-*")]
@@ -139,12 +161,18 @@ def test_line_protocol_files_are_in_time_order(spark, plant, workspace):
 
 def test_a_failed_delivery_is_logged_and_holds_up_no_other(spark, landing, workspace):
     folder = webhook.FolderSender(f"{workspace.root}/webhook")
+    inbox = local(folder.folder)
 
     class PickySender:
         @contextmanager
         def connect(self):
-            with folder.connect() as post:
-                yield lambda key, body: post(key, body) if "refuse" not in body else 1 / 0
+            def post(key, body):
+                if "refuse" in body:
+                    raise ConnectionError("refused")
+                (inbox / f"{key}.json").write_text(json.dumps({"delivery_id": key, "body": body}))
+
+            inbox.mkdir(exist_ok=True)
+            yield post
 
     payloads = [{"data": "refuse", "metadata": 1}, "{", {"data": {}, "metadata": None, "extra": 1}]
     landing.deliver("envelopes", numbered(map(message, payloads), "msg_id"))

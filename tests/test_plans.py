@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs import anonymization, billing, downsampling, grading, history, messages
+from millrace.operators import large_groups
 from millrace.operators.relational import BROADCAST_BYTES_SETTING, as_lookup, expand_range
 from millrace.session import shared_dir
 
@@ -48,6 +49,11 @@ def test_billing_reads_only_its_sensors_and_columns(spark, plant, plan_of):
     assert "ReadSchema: struct<seq:bigint,device_id:string,sensor:string,ts:timestamp,value:double>" in plan
 
 
+def test_time_windows_read_the_history_only_once_after_their_bounds(spark, plant, plan_of, monkeypatch):
+    monkeypatch.setattr(large_groups, "Ordering", lambda *_, **__: pytest.fail("the groups were measured again"))
+    assert plan_of(downsampling.time_window(spark, plant.path)).count("FileScan parquet") == 1
+
+
 def test_each_payload_is_parsed_once(spark, plant, plan_of):
     assert plan_of(messages.envelope_decode(spark, plant.path)).count("parseJson") == 1
 
