@@ -4,7 +4,6 @@ Both go through Spark's own file sources, so they work on every file system that
 task leaves no second copy.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ from pyspark.sql.types import DataType
 from millrace.files import Files, escape_glob
 from millrace.llm import warc_format
 from millrace.llm.warc_format import Gap
-from millrace.session import materialize_as_table
+from millrace.operators.relational import as_lookup
 
 ARCHIVE_BYTES = 64 * 1024 * 1024
 PAGE_URN = "urn:millrace:page:"
@@ -42,7 +41,7 @@ class Salvaged:
 
     @property
     def records(self) -> DataFrame:
-        """`path`, `offset`, the main WARC fields, `http_headers` and `payload` of each record that passed its checks."""
+        """`path`, `offset`, the main WARC fields, `http_headers` and `payload` of each valid record."""
         return self.rows.where(F.col("reason").isNull()).drop("gap_bytes", "reason")
 
     @property
@@ -62,27 +61,27 @@ def write_archives(
 
     The payload is the html in UTF-8, and empty if that is null. Of pages with the same payload of at least
     `min_revisit_bytes`, the one with the least id is a response, and the others are revisits that refer to it.
-    Repeated rows give repeated records. A row without an id is always a response. An archive holds about
-    `archive_bytes` before compression.
+    Repeated rows give repeated records. A row without an id is always a response. Each task starts a new
+    archive after `archive_bytes`. Payloads are shuffled only if the list of repeated ones is too long to broadcast.
     """
-    spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("binary"), payload.alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    index = materialize_as_table(rows.select("page_id", "content", F.length("payload").alias("size")))
-    total = index.agg(F.sum(F.col("size") + _RECORD_OVERHEAD)).first()[0] or 0
-    archives = max(math.ceil(total / archive_bytes), spark.sparkContext.defaultParallelism)
-
-    # One shuffle of the payloads both deals them into archives and brings them their revisit entries.
-    key = ["page_id", "content"]
-    revisits = _revisits(index.where(F.col("size") >= min_revisit_bytes)).repartition(archives, *key)
-    dealt = rows.repartition(archives, *key).join(revisits.hint("shuffle_hash"), key, "left")
+    repeated = (
+        rows.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("content")
+        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    original = F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")).alias("original")
+    marked = rows.join(as_lookup(repeated), "content", "left").select("page_id", "url", "payload", original)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = dealt.select("page_id", "url", "payload", "original").mapInArrow(partial(_members, date), "value binary")
-    members.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    members = marked.mapInArrow(partial(_members, date, archive_bytes), "segment long, value binary")
+    as_lines = members.withColumn("value", F.col("value").cast("string"))
+    as_lines.write.partitionBy("segment").text(folder, compression="none", lineSep="\0")
 
-    files = Files(spark, folder)
-    for part in files.glob(f"{escape_glob(folder)}/part-*.txt"):
+    files = Files(pages.sparkSession, folder)
+    for part in files.glob(f"{escape_glob(folder)}/segment=*/part-*.txt"):
         files.rename(part, part.removesuffix(".txt") + ".warc.gz")
 
 
@@ -116,29 +115,23 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, f"^<{PAGE_URN}(-?[0-9]+):", 1).try_cast("long")
 
 
-def _revisits(index: DataFrame) -> DataFrame:
-    originals = materialize_as_table(
-        index.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    )
-    later = index.join(originals, "content").where("page_id > original")
-    return materialize_as_table(later.select("page_id", "content", "original")).distinct()
-
-
-def _members(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _members(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's gzip member without its last byte, a zero, which the text writer adds as the line end.
 
     That byte is the highest of the member's length. Where it is not zero, an empty member follows.
     """
 
     def lines() -> Iterator[tuple[int, tuple]]:
+        written = 0
         for batch in batches:
             for page in zip(*batch.columns):
                 member = warc_format.gzip_member(_page_record(date, *(cell.as_py() for cell in page)))
                 if member[-1]:
                     member += warc_format.gzip_member(b"")
-                yield len(member), (member[:-1],)
+                yield len(member), (written // archive_bytes, member[:-1])
+                written += len(member)
 
-    return _batched(lines(), pa.struct([("value", pa.binary())]))
+    return _batched(lines(), pa.struct([("segment", pa.int64()), ("value", pa.binary())]))
 
 
 def _page_record(date: str, page_id: int | None, url: bytes | None, payload: bytes, original: int | None) -> bytes:
