@@ -65,7 +65,7 @@ def unseen(rows: DataFrame, id_column: str, out: Output) -> Iterator[DataFrame]:
         yield rows.join(earlier, (F.col(id_column) == F.col("_id")) & (content == F.col("_content")), "left_anti")
     else:
         yield rows
-    seen.write(rows.select(F.col(id_column).alias("_id"), content.alias("_content")).distinct(), own)
+    seen.write(rows.select(F.col(id_column).alias("_id"), content.alias("_content")), own)
 
 
 def _version(spark: SparkSession, file: str) -> str | None:

@@ -32,7 +32,7 @@ from millrace.streaming.state import State
 log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "writer string, load string, figures map<string, string>"
-_SEED_HASH_ROUNDS = 600_000
+_SEED_HASH_ITERATIONS = 600_000
 
 
 class Workspace:
@@ -82,7 +82,7 @@ class Workspace:
         path = f"{self.root}/seed-check"
         pinned = self.files.read_text(path) if self.files.exists(path) else None
         salt = pinned.split()[0] if pinned else secrets.token_hex(16)
-        check = f"{salt} {hashlib.pbkdf2_hmac('sha256', seed.encode(), salt.encode(), _SEED_HASH_ROUNDS).hex()}"
+        check = f"{salt} {hashlib.pbkdf2_hmac('sha256', seed.encode(), salt.encode(), _SEED_HASH_ITERATIONS).hex()}"
         if pinned is None:
             self.files.write_whole(path, check)
         elif pinned != check:
