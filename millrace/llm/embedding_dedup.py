@@ -1,7 +1,8 @@
 """Near-duplicate vectors by random-hyperplane hashing, exact cosines and connected components.
 
-In each of several tables, the signs of a vector's projections on random hyperplanes name its bucket. Members of
-a bucket are compared by one matrix product, and a pair counts only in the first table in which it meets. Tasks
+In each of several tables, the signs of a vector's projections on random hyperplanes name its bucket. Only a short
+sketch of further signs goes to every bucket. The vector follows where the sketch has a close partner, and those
+vectors are compared exactly, by one matrix product. A pair counts only in the first table in which it meets. Tasks
 return link counts and a spanning forest, so pairs never become rows. Three things keep crowds cheap and exact:
 
 - Equal vectors are hashed once, with their number as a weight.
@@ -25,6 +26,8 @@ from millrace.operators.relational import as_lookup
 from millrace.session import materialize_as_table
 
 _BUCKET = ["length", "table", "code"]
+_TILE = [*_BUCKET, "low", "high"]
+_SKETCH_BITS = 256
 _NO_CLIQUE = -1
 _LEAST_SAMPLED_CLIQUE = 4
 
@@ -54,7 +57,25 @@ class SignHashing:
         """The number of tables, and of hyperplanes in each."""
         planes = max(4, math.ceil(math.log2(max(vectors, 1) / self.bucket_rows)))
         meeting = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log(self.miss_probability) / math.log1p(-meeting)), planes
+        return math.ceil(math.log(0.99 * self.miss_probability) / math.log1p(-meeting)), planes
+
+    def codes(self, vectors: np.ndarray, table: int, planes: int) -> np.ndarray:
+        normals = np.random.default_rng([self.seed, 0, table]).standard_normal((vectors.shape[1], planes))
+        return (vectors @ normals > 0) @ (1 << np.arange(planes))
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        normals = np.random.default_rng([self.seed, 1]).standard_normal((vectors.shape[1], _SKETCH_BITS))
+        return np.packbits(vectors @ normals > 0, axis=1)
+
+    @property
+    def sketch_distance(self) -> int:
+        """The most bits in which the sketches of linked vectors differ, but for a hundredth of the allowed misses."""
+        flip, beyond = math.acos(self.threshold) / math.pi, 0.0
+        for bits in range(_SKETCH_BITS, 0, -1):
+            beyond += math.comb(_SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (_SKETCH_BITS - bits)
+            if beyond > 0.01 * self.miss_probability:
+                return bits
+        return 0
 
     @property
     def clique_cosine(self) -> float:
@@ -76,8 +97,12 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: SignHashing = SignHas
     distinct = materialize_as_table(
         rows.dropna().distinct().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    signed = materialize_as_table(with_fields(distinct, _signatures(distinct, hashing)))
-    found = materialize_as_table(_verified_links(signed, hashing).union(_clique_links(signed)))
+    count = distinct.count()
+    tables, planes = hashing.shape(count)
+    signatures = _signatures(hashing, tables, planes, _centres(distinct, count, hashing))
+    signed = materialize_as_table(with_fields(distinct, signatures))
+    candidates = _screened(_tiled(signed, hashing.tile_rows), hashing.sketch_distance).join(distinct, "node")
+    found = materialize_as_table(_verified_links(candidates, hashing, planes).union(_clique_links(signed)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
         distinct.join(degrees, "node", "left")
@@ -135,27 +160,25 @@ def _centres(distinct: DataFrame, count: int, hashing: SignHashing) -> list[np.n
     return centres
 
 
-def _signatures(distinct: DataFrame, hashing: SignHashing) -> Column:
-    """A vector's bucket `codes`, one per table, and the number of its `clique`."""
-    count = distinct.count()
-    tables, planes = hashing.shape(count)
-    centres = _centres(distinct, count, hashing)
+def _signatures(hashing: SignHashing, tables: int, planes: int, centres: list[np.ndarray]) -> Column:
+    """A vector's bucket `codes`, one per table, its `sketch`, and the number of its `clique`."""
 
     def sign(vectors: pa.Array) -> pa.Array:
         codes = np.zeros((len(vectors), tables), np.int64)
+        sketches = np.zeros((len(vectors), _SKETCH_BITS // 8), np.uint8)
         cliques = np.full(len(vectors), _NO_CLIQUE, np.int32)
         for places, units in _directions(vectors):
-            length = units.shape[1]
+            sketches[places] = hashing.sketches(units)
             for table in range(tables):
-                normals = np.random.default_rng([hashing.seed, table]).standard_normal((length, planes))
-                codes[places, table] = (units @ normals > 0) @ (1 << np.arange(planes))
-            if numbers := [number for number, centre in enumerate(centres) if len(centre) == length]:
+                codes[places, table] = hashing.codes(units, table, planes)
+            if numbers := [number for number, centre in enumerate(centres) if len(centre) == units.shape[1]]:
                 inside = units @ np.array([centres[number] for number in numbers]).T >= hashing.clique_cosine
                 cliques[places] = np.where(inside.any(axis=1), np.take(numbers, inside.argmax(axis=1)), _NO_CLIQUE)
         lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * tables, codes.ravel())
-        return pa.StructArray.from_arrays([lists, pa.array(cliques)], ["codes", "clique"])
+        fields = lists, pa.array(map(bytes, sketches), pa.binary()), pa.array(cliques)
+        return pa.StructArray.from_arrays(fields, ["codes", "sketch", "clique"])
 
-    return F.arrow_udf(sign, "codes array<long>, clique int")("vector")
+    return F.arrow_udf(sign, "codes array<long>, sketch binary, clique int")("vector")
 
 
 def _clique_links(signed: DataFrame) -> DataFrame:
@@ -167,11 +190,12 @@ def _clique_links(signed: DataFrame) -> DataFrame:
 
 
 def _tiled(signed: DataFrame, tile_rows: int) -> DataFrame:
-    """Each vector once per table and tile, with its own `part` and the tile's parts `low` and `high`.
+    """Each sketch once per table and tile, with its own `part` and the tile's parts `low` and `high`.
 
     A large bucket's largest clique is its core. Parts of the core meet the loose parts but not each other.
     """
-    members = signed.select("*", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code"))
+    buckets = F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code")
+    members = signed.select("node", "sketch", "clique", *buckets)
     largest = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
     core_rows = F.coalesce("largest.count", F.lit(0))
     crowded = (
@@ -201,29 +225,51 @@ def _tiled(signed: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _verified_links(signed: DataFrame, hashing: SignHashing) -> DataFrame:
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of a tile's two parts, and which of their pairs need comparing: each once, and none of a clique."""
+    parts, cliques = tile["part"].to_numpy(), tile["clique"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    rows, columns = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
+    apart = (cliques[rows, None] != cliques[columns]) | (cliques[columns] == _NO_CLIQUE)
+    return rows, columns, np.triu(apart, 1) if low == high else apart
+
+
+def _screened(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """The members of each tile whose sketch is close to that of another."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        rows, columns, close = _sides(tile)
+        words = np.frombuffer(b"".join(tile["sketch"].to_numpy()), np.uint64).reshape(len(tile), -1)
+        distances = np.zeros(close.shape, np.uint16)
+        for word in words.T:
+            distances += np.bitwise_count(word[rows, None] ^ word[columns])
+        close &= distances <= max_distance
+        return tile.take(np.union1d(rows[close.any(axis=1)], columns[close.any(axis=0)])).drop_columns("sketch")
+
+    return tiled.groupBy(_TILE).applyInArrow(screen, tiled.drop("sketch").schema.toNullable())
+
+
+def _verified_links(candidates: DataFrame, hashing: SignHashing, planes: int) -> DataFrame:
     """Per tile and linked vector, the number of `links` first found there, and a `leader` that they lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
-        nodes, copies, cliques, parts = (tile[name].to_numpy() for name in ("node", "copies", "clique", "part"))
-        table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         matrix = _matrix(tile["vector"].combine_chunks())
         norms = np.linalg.norm(matrix, axis=1)
-        rows, columns = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-        close = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns]) >= hashing.threshold
-        close &= (cliques[rows, None] != cliques[columns]) | (cliques[columns] == _NO_CLIQUE)
-        left, right = np.nonzero(np.triu(close, 1) if low == high else close)
+        rows, columns, close = _sides(tile)
+        close &= matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns]) >= hashing.threshold
+        left, right = np.nonzero(close)
         left, right = rows[left], columns[right]
-        codes = tile["codes"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-        for earlier in codes.T[:table]:
-            new = earlier[left] != earlier[right]
-            left, right = left[new], right[new]
+        for earlier in range(tile["table"][0].as_py()):
+            if len(left):
+                codes = hashing.codes(matrix, earlier, planes)
+                new = codes[left] != codes[right]
+                left, right = left[new], right[new]
         links = np.zeros(len(nodes), np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         leaders = nodes[least_reachable(len(nodes), left, right)]
         return pa.table({"node": nodes, "links": links, "leader": leaders}).filter(links > 0)
 
-    tiles = _tiled(signed, hashing.tile_rows).groupBy(*_BUCKET, "low", "high")
-    return tiles.applyInArrow(verify, "node long, links long, leader long")
+    return candidates.groupBy(_TILE).applyInArrow(verify, "node long, links long, leader long")

@@ -32,10 +32,11 @@ def all_pairs(rows):
         if row["vec_id"] is not None and row["embedding"] and np.isfinite(np.array(row["embedding"], float)).all()
     }
     norms = {vec_id: np.linalg.norm(vector) for vec_id, vector in usable.items() if vector.any()}
-    links = {
-        a: {b for b in norms if len(usable[a]) == len(usable[b]) and usable[a] @ usable[b] / (norms[a] * norms[b]) >= 0.9}
-        for a in norms
-    }
+
+    def close(a, b):
+        return len(usable[a]) == len(usable[b]) and usable[a] @ usable[b] / (norms[a] * norms[b]) >= 0.9
+
+    links = {a: {b for b in norms if close(a, b)} for a in norms}
     least = least_connected(links, lambda a, b: b in links[a])
     for vec_id in (row["vec_id"] for row in rows):
         component = least.get(vec_id, vec_id)
@@ -74,3 +75,13 @@ def test_recall_at_the_threshold_holds_at_every_size(vectors):
     normals = chance.normal(size=(300, tables, planes, 2))
     same_side = (normals[..., 0] > 0) == (normals @ [math.cos(angle), math.sin(angle)] > 0)
     assert same_side.all(axis=2).any(axis=1).mean() > 0.99
+
+
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
+    hashing, frames = SignHashing(), np.linalg.qr(np.random.default_rng(0).normal(size=(5000, 64, 2)))[0]
+
+    def distances(cosine):
+        one, other = frames[..., 0], frames @ [cosine, math.sqrt(1 - cosine**2)]
+        return np.bitwise_count(hashing.sketches(one) ^ hashing.sketches(other)).sum(axis=1)
+
+    assert distances(0.9).max() <= hashing.sketch_distance < distances(0.2).min()
