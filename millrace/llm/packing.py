@@ -5,7 +5,6 @@ their length histogram; a join with the plan gives each piece its sequence and o
 """
 
 from collections import Counter
-from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
@@ -15,11 +14,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm import tokens
 from millrace.llm.best_fit import Step, best_fit_decreasing
-from millrace.llm.columns import per_text, unused_name
+from millrace.llm.columns import unused_name
 from millrace.session import materialize_as_table
 
 SEQUENCE_TOKENS = 4096
-_PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 # Spark's increasing ids hold the partition above this bit and the row's place in the partition below it.
 _PARTITION_BIT = 33
 
@@ -31,8 +29,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     unsigned 32-bit numbers. A null or empty text is `end_id` alone. Every row is cut, also a repeated one or one
     without an id. `tokenizer_file` is read where the application starts, and travels with the tasks.
     """
-    cutter = _Cutter(Path(tokenizer_file).read_text(encoding="utf-8"), end_id, capacity)
-    return docs.select("doc_id", F.inline_outer(per_text(cutter, _PIECES)))
+    of_text = tokens.token_ids(F.col("text"), Path(tokenizer_file).read_text(encoding="utf-8"))
+    whole = docs.select("doc_id", F.concat(of_text, F.lit(tokens.packed([end_id]))).alias("whole"))
+    size, piece = capacity * tokens.ID_BYTES, F.col("piece")
+    numbered = whole.withColumn("piece", F.explode(F.sequence(F.lit(0), ((F.length("whole") - 1) / size).cast("int"))))
+    ids = F.substring("whole", piece * size + 1, size)
+    start, length = piece.cast("long") * capacity, (F.length(ids) / tokens.ID_BYTES).cast("long")
+    return numbered.select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -88,25 +91,6 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-class _Cutter:
-    """Tokenizes and cuts texts. Each task builds its own tokenizer when it meets its first text."""
-
-    def __init__(self, definition: str, end_id: int, capacity: int):
-        self._definition = definition
-        self._end = tokens.packed([end_id])
-        self._capacity = capacity
-
-    @cached_property
-    def _encode(self):
-        return tokens.encoder(self._definition)
-
-    def __call__(self, text: bytes) -> list[tuple]:
-        ids = self._encode(text) + self._end
-        size = self._capacity * tokens.ID_BYTES
-        pieces = (ids[start : start + size] for start in range(0, len(ids), size))
-        return [(n, n * self._capacity, len(piece) // tokens.ID_BYTES, piece) for n, piece in enumerate(pieces)]
-
-
 def _small_table(spark: SparkSession, rows: list[tuple], names: tuple[str, ...]) -> DataFrame:
     records = pa.array(rows, pa.struct([(name, pa.int64()) for name in names]))
     return F.broadcast(spark.createDataFrame(pa.Table.from_struct_array(records)))

@@ -2,10 +2,15 @@
 
 import json
 import re
-import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
-from tokenizers import Tokenizer
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
 ID_BYTES = 4
 
@@ -33,59 +38,81 @@ _WORDWISE_STEPS = {
     },
 }
 # Latin-1 letters, which those steps map one by one, then marks that start no contraction and no special token.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 64
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = rf"^(?P<stem>{_LETTER}+)(?P<marks>[!-&(-/:;?]*)$"
+_BYTES_AT_ONCE = 16 * 1024 * 1024
+_STEMS_PER_CALL = 256
 
 
-def packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def token_ids(text: Column, definition: str) -> Column:
+    """The ids of a text, null being empty, without added special tokens, for the tokenizer's JSON `definition`."""
 
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(definition)
+        for batch in batches:
+            portions = np.cumsum(pc.binary_length(batch).to_numpy()) // _BYTES_AT_ONCE
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(portions)) + 1, len(batch)]):
+                yield encoder.encode(batch[start:end].cast(pa.binary()))
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, without added special tokens, for the JSON `definition`."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _is_wordwise(json.loads(definition)):
-        return lambda text: _encode(tokenizer, text.decode(errors="replace"))
-    known = _WordIds(tokenizer)
-    return lambda text: b"".join(map(known.__getitem__, text.split()))
+    return F.arrow_udf(encode, "binary")(F.coalesce(text.cast("binary"), F.lit(b"")))
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+def packed(ids: Sequence[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+class Encoder:
+    """Encodes many texts at once. If the tokenizer works word by word, it sees each distinct word only once."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._merger = None
+        if _is_wordwise(json.loads(definition)):
+            # The same model without the text handling, which is most of the cost and for plain letters is a table.
+            self._merger = Tokenizer(tokenizer.model)
+            self._merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self._spelling = {
+                code: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(chr(code)))[0][0]
+                for code in range(256)
+                if re.fullmatch(_LETTER, chr(code))
+            }
+            suffix = tokenizer.model.end_of_word_suffix
+            self._word_ends = np.array([n for token, n in self._merger.get_vocab().items() if token.endswith(suffix)])
+
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        if self._merger is None:
+            return self._one_by_one(texts)
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        stem, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        stems = pc.utf8_lower(stem).dictionary_encode()
+        rests = pc.coalesce(marks, words.dictionary).view(pa.binary()).dictionary_encode()
+        heads = self._merged(stems.dictionary).take(stems.indices).fill_null(b"")
+        by_word = pc.binary_join_element_wise(heads, self._one_by_one(rests.dictionary).take(rests.indices), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, by_word.take(words.indices)), b"")
+
+    def _one_by_one(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array([packed(encoding.ids) for encoding in encoded], pa.binary())
+
+    def _merged(self, stems: pa.StringArray) -> pa.BinaryArray:
+        ids = []
+        for start in range(0, len(stems), _STEMS_PER_CALL):
+            spelt = " ".join(stems.slice(start, _STEMS_PER_CALL).to_numpy(False)).translate(self._spelling)
+            ids += self._merger.encode(spelt).ids
+        ids = np.array(ids, "<u4")
+        offsets = ID_BYTES * np.flatnonzero(np.append(True, np.isin(ids, self._word_ends))).astype(np.int32)
+        if len(offsets) != len(stems) + 1:
+            raise ValueError("the tokenizer's vocabulary lacks a letter")
+        return pa.Array.from_buffers(pa.binary(), len(stems), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def _is_wordwise(definition: dict) -> bool:
-    """Whether a text's ids are certain to be those of its words, one after another."""
+    """Whether a text's ids are certain to be those of its words, one after another, and show where each ends."""
     bracketed = all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     same_steps = all(definition[name] == steps for name, steps in _WORDWISE_STEPS.items())
-    return bracketed and same_steps and not definition["model"].get("dropout")
-
-
-class _WordIds(dict):
-    """The ids of the words met lately. Nine words in ten have been met before, and need no tokenizer call."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._spelling = {
-            code: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(chr(code)))[0][0]
-            for code in range(256)
-            if _PLAIN_WORD.fullmatch(chr(code))
-        }
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = _encode(self._tokenizer, text)
-        elif (stem := plain[1].lower()) != text:
-            ids = self[stem.encode()] + self[plain[2].encode()]
-        else:
-            ids = packed([token.id for token in self._merge(text.translate(self._spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+    model = definition["model"]
+    return bracketed and same_steps and bool(model.get("end_of_word_suffix")) and not model.get("dropout")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +30,7 @@ from tests.support.compare import assert_same, rows_of
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def plain_and_fast(request):
     definition = (Path(os.environ["TOKENIZER_DIR"]) / request.param).read_text()
-    return Tokenizer.from_str(definition), tokens.encoder(definition)
+    return Tokenizer.from_str(definition), tokens.Encoder(definition)
 
 
 @pytest.fixture(scope="module")
@@ -76,10 +77,12 @@ def test_the_plan_stays_small_for_billions_of_items():
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from([*"aJzÉßÿ.,!'<|> \n1̌ ", "'s", "the", "<|endoftext|>"]) | st.characters()))
-def test_remembering_words_changes_no_id(plain_and_fast, parts):
+def test_encoding_each_distinct_word_once_changes_no_id(plain_and_fast, parts):
     plain, fast = plain_and_fast
     text = "".join(parts).encode(errors="replace")
-    assert fast(text) == tokens.packed(plain.encode(text.decode(), add_special_tokens=False).ids)
+    texts = [text, b"", text[::-1], text.upper()]
+    expected = [plain.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+    assert fast.encode(pa.array([b"skipped", *texts])[1:]).to_pylist() == list(map(tokens.packed, expected))
 
 
 def test_the_job_cuts_and_packs_like_the_plain_version(spark, tmp_path, ids_of):
