@@ -40,7 +40,7 @@ _WORDWISE_STEPS = {
 # Latin-1 letters, which those steps map one by one, then marks that start no contraction and no special token.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _PLAIN_WORD = rf"^(?P<stem>{_LETTER}+)(?P<marks>[!-&(-/:;?]*)$"
-_BYTES_AT_ONCE = 16 * 1024 * 1024
+_BYTES_AT_ONCE = 8 * 1024 * 1024
 _STEMS_PER_CALL = 256
 
 
@@ -53,6 +53,7 @@ def token_ids(text: Column, definition: str) -> Column:
             portions = np.cumsum(pc.binary_length(batch).to_numpy()) // _BYTES_AT_ONCE
             for start, end in pairwise([0, *np.flatnonzero(np.diff(portions)) + 1, len(batch)]):
                 yield encoder.encode(batch[start:end].cast(pa.binary()))
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(encode, "binary")(F.coalesce(text.cast("binary"), F.lit(b"")))
 
