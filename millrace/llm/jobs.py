@@ -122,5 +122,19 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+JOBS = (
+    embedding_duplicates,
+    personal_data,
+    source_mix,
+    license_notices,
+    deduplicated_lines,
+    likelihood_scores,
+    archived_pages,
+    quality_verdicts,
+    packed_pieces,
+    simhash_duplicates,
+)
+
+
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spread(corpus.read(spark, data_dir, "documents").select("doc_id", "text", *columns))
