@@ -53,7 +53,7 @@ def apply_per_series(
     state: State | None = None,
     leap: Leap | None = None,
 ) -> DataFrame:
-    """The outputs of `step`, which have the given schema, over all series in time order.
+    """The outputs of `step`, which have the given schema, over all series in time order. Readings need a `value`.
 
     In a stream, pass the micro-batch's `state`. Samples then come in arrival order, and each series
     continues where the previous batch left it.

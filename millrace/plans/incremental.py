@@ -34,10 +34,13 @@ def load_by_landing_date(workspace: Workspace, writer: str, data_dir: str, apply
     """
 
     def by_date(delivered: DataFrame, out: Output) -> None:
+        staged = workspace.table(f"{writer}_deliveries", partition_by=["day"])
         rows = delivered.withColumn("day", F.unix_date(utc_date("landed_at")))
-        days = sorted(row.day for row in rows.select("day").distinct().collect())
+        known = staged.read_load(out.load) if staged.has(out.load) else rows
+        days = sorted(row.day for row in known.select("day").distinct().collect())
         if len(days) > 1:
-            rows = out.store(f"{writer}_deliveries", rows, partition_by=["day"])
+            staged.write(rows, out.load)
+            rows = staged.read_load(out.load)
         for day in days or [0]:
             load = Load(writer, f"{out.load.key}-day{day}")
             apply(usable(rows.where(F.col("day") == day).drop("day")), Output(workspace, load))

@@ -1,6 +1,6 @@
 """The operators on streams.
 
-Whatever Spark can keep as state itself (duplicates, clock-aligned windows, counters) is left to it.
+Whatever Spark can keep as state itself (clock-aligned windows, latest values) is left to it.
 Operators that depend on arrival order run in `foreachBatch` on the same DataFrame code as their batch
 forms, and carry the few samples that are still open as a table. A keyed state function would instead send
 a micro-batch of the busiest series through one Python task.
