@@ -12,6 +12,7 @@ from millrace.operators.ordering import Ordering
 from millrace.operators.policies import resolve_entries
 from millrace.operators.relational import union_all
 from millrace.readings import SERIES, sort_key, time_order
+from millrace.session import side_by_side
 from millrace.sinks.workspace import Workspace
 from millrace.sources import landed
 
@@ -60,8 +61,12 @@ def policy_downsample(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     policy = TimePolicy.from_table(landed.read(spark, data_dir, "sensor_policies"))
     out = Workspace(spark, out_dir).output("configuration-errors", landed.paths(data_dir, "sensor_policies"))
-    out.store("configuration_errors", policy.errors)
-    return downsample_by_time(_without_metadata(spark, data_dir), policy).select(*SERIES, "seq", "ts", "value")
+    summary, _ = side_by_side(
+        spark,
+        lambda: downsample_by_time(_without_metadata(spark, data_dir), policy),
+        lambda: out.store("configuration_errors", policy.errors),
+    )
+    return summary.select(*SERIES, "seq", "ts", "value")
 
 
 def clock_downsample(spark: SparkSession, data_dir: str, policy: Settings = QUARTER_HOUR_POLICY) -> DataFrame:
