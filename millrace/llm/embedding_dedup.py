@@ -91,31 +91,21 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: SignHashing = SignHas
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and neither do
     vectors of different lengths or rows without an id. A repeated row is one vector, whose result is repeated.
+    Different vectors under one id each get their own result.
     """
     vector = F.when(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    distinct = materialize_as_table(
-        rows.dropna().distinct().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
+    equal = rows.dropna().distinct().groupBy("vector")
+    copies = equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = materialize_as_table(copies.withColumn("node", F.monotonically_increasing_id()))
     count = distinct.count()
     tables, planes = hashing.shape(count)
     signatures = _signatures(hashing, tables, planes, _centres(distinct, count, hashing))
     signed = materialize_as_table(with_fields(distinct, signatures))
     candidates = _screened(_tiled(signed, hashing.tile_rows), hashing.sketch_distance).join(distinct, "node")
     found = materialize_as_table(_verified_links(candidates, hashing, planes).union(_clique_links(signed)))
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = (
-        distinct.join(degrees, "node", "left")
-        .join(connected_components(found.select("node", "leader")), "node", "left")
-        .select(
-            "vector",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-            F.coalesce("component_id", "node").alias("least"),
-        )
-        .where("links > 0")
-    )
     component = F.coalesce("least", "vec_id")
-    return rows.join(linked, "vector", "left").select(
+    return rows.join(_linked(distinct, found), "vector", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -123,6 +113,17 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: SignHashing = SignHas
     )
 
 
+def _linked(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """The `nodes` that have links, copies included, with the number of `links` and the `least` id that they lead to."""
+    linked = materialize_as_table(
+        nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(found.select("node", "leader")), "node", "left")
+        .withColumns({"links": F.zeroifnull("links") + F.col("copies") - 1, "root": F.coalesce("component_id", "node")})
+        .where("links > 0")
+    )
+    return linked.join(materialize_as_table(linked.groupBy("root").agg(F.min("first_id").alias("least"))), "root")
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
     return finite & F.exists(vector, lambda number: number != 0)
@@ -145,8 +146,8 @@ def _directions(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 def _centres(distinct: DataFrame, count: int, hashing: SignHashing) -> list[np.ndarray]:
     """Unit vectors in the middle of the crowds that are large enough to show in a sample."""
-    chosen = F.pmod(F.xxhash64("node"), max(count, 1)) < hashing.sample_rows
-    sample = distinct.where(chosen).orderBy("node").limit(2 * hashing.sample_rows).select("vector").toArrow()
+    chosen = F.pmod(F.xxhash64("vector"), max(count, 1)) < hashing.sample_rows
+    sample = distinct.where(chosen).orderBy("vector").limit(2 * hashing.sample_rows).select("vector").toArrow()
     centres = []
     for _, units in _directions(sample.column(0).combine_chunks()):
         near = units @ units.T >= hashing.clique_cosine

@@ -53,6 +53,19 @@ def test_the_job_on_copies_chains_ties_and_odd_vectors(spark, tmp_path):
     assert_same(jobs.embedding_duplicates(spark, land(tmp_path, embeddings=rows)), all_pairs(rows))
 
 
+def test_different_vectors_under_one_id_each_get_their_own_result(spark):
+    across, up = ([1.0, 0.0], [1.0, 0.1], [1.0, 0.2]), ([0.0, 1.0], [0.1, 1.0])
+    rows = [row | {"vec_id": vec_id} for vec_id, row in zip((7, 1, 2, 7, 3), embeddings([*across, *up]))]
+    result = near_duplicate_vectors(frame(spark, rows, TABLES["embeddings"]))
+    assert sorted(map(tuple, result.collect())) == [
+        (1, 2, 1, True),
+        (2, 2, 1, False),
+        (3, 1, 3, True),
+        (7, 1, 3, False),
+        (7, 2, 1, False),
+    ]
+
+
 def test_cliques_and_tiles_count_every_link_once(spark):
     rows = embeddings([*crowd(4, 80, 0.05), *crowd(4, 60, 0.3), *crowd(4, 5, 0), *crowd(5, 40, 9)])
     table = with_clashing_columns(frame(spark, rows, TABLES["embeddings"]), "vector", "node", "n_links", "kept")
