@@ -94,18 +94,19 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: SignHashing = SignHas
     Different vectors under one id each get their own result.
     """
     vector = F.when(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.col("embedding"))
-    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    equal = rows.dropna().distinct().groupBy("vector")
-    copies = equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize_as_table(copies.withColumn("node", F.monotonically_increasing_id()))
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector")).withColumn("digest", _digest())
+    ids = materialize_as_table(rows.drop("vector"))
+    distinct = _distinct_vectors(rows, ids)
     count = distinct.count()
     tables, planes = hashing.shape(count)
     signatures = _signatures(hashing, tables, planes, _centres(distinct, count, hashing))
-    signed = materialize_as_table(with_fields(distinct, signatures))
-    candidates = _screened(_tiled(signed, hashing.tile_rows), hashing.sketch_distance).join(distinct, "node")
+    sized = distinct.select("node", "copies", "vector", F.size("vector").alias("length"))
+    signed = materialize_as_table(with_fields(sized, signatures).drop("vector"))
+    screened = _screened(_tiled(signed, hashing.tile_rows), hashing.sketch_distance)
+    candidates = screened.join(sized.drop("length"), "node")
     found = materialize_as_table(_verified_links(candidates, hashing, planes).union(_clique_links(signed)))
     component = F.coalesce("least", "vec_id")
-    return rows.join(_linked(distinct, found), "vector", "left").select(
+    return ids.join(_linked(distinct.drop("vector"), found), "digest", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -113,6 +114,20 @@ def near_duplicate_vectors(embeddings: DataFrame, hashing: SignHashing = SignHas
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand in for the `vector`, so that counting copies and handing out results move no vectors."""
+    halves = (F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low"))
+    return F.when(F.col("vector").isNotNull(), F.struct(*halves))
+
+
+def _distinct_vectors(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each `digest` once, with its `vector`, the number of `copies`, their `first_id`, and a `node` number."""
+    equal = ids.dropna().distinct().groupBy("digest")
+    copies = equal.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    vectors = rows.groupBy("digest").agg(F.any_value("vector").alias("vector"))
+    return materialize_as_table(vectors.join(copies, "digest").withColumn("node", F.monotonically_increasing_id()))
+
+
 def _linked(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """The `nodes` that have links, copies included, with the number of `links` and the `least` id that they lead to."""
     linked = materialize_as_table(
@@ -195,8 +210,7 @@ def _tiled(signed: DataFrame, tile_rows: int) -> DataFrame:
 
     A large bucket's largest clique is its core. Parts of the core meet the loose parts but not each other.
     """
-    buckets = F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code")
-    members = signed.select("node", "sketch", "clique", *buckets)
+    members = signed.select("node", "sketch", "clique", "length", F.posexplode("codes").alias("table", "code"))
     largest = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
     core_rows = F.coalesce("largest.count", F.lit(0))
     crowded = (
