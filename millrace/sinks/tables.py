@@ -7,10 +7,12 @@ only, and a load that already has one is skipped. Nothing is ever changed in pla
 
 import json
 import time
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.files import Files, escape_glob
@@ -18,6 +20,8 @@ from millrace.operators.relational import latest_per_key
 
 COMMITTED = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
+_KEPT_FILE = "_kept.json"
+_FIRST_LOAD = "_first_load"
 
 
 @dataclass(frozen=True)
@@ -57,8 +61,7 @@ class Table:
             return
         folder = f"{self.path}/{load.new_folder()}"
         self._save(rows, folder)
-        self._files.write_text(f"{folder}/{SCHEMA_FILE}", rows.schema.json())
-        self._files.write_text(f"{folder}/{COMMITTED}", "")
+        self._commit(folder, rows.schema)
 
     def has(self, load: Load) -> bool:
         return self.folder_of(load) is not None
@@ -84,6 +87,10 @@ class Table:
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self._partition_by).save(folder, self._format)
 
+    def _commit(self, folder: str, schema: StructType) -> None:
+        self._files.write_text(f"{folder}/{SCHEMA_FILE}", schema.json())
+        self._files.write_text(f"{folder}/{COMMITTED}", "")
+
     def _merged(self, folders: dict[Load, str]) -> DataFrame:
         return self._scan(list(folders.values())).drop("load")
 
@@ -99,10 +106,15 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of `folders`, with the folder's name as the column `load`."""
+        return self._rows(folders, self._schema(folders))
+
+    def _schema(self, folders: list[str]) -> StructType:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/{SCHEMA_FILE}")))
-        schema.add("load", "string")
+        return StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/{SCHEMA_FILE}")))
+
+    def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
+        schema = StructType([*schema]).add("load", "string")
         reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
         return reader.load([escape_glob(folder) for folder in folders]).select(*schema.names)
 
@@ -135,13 +147,48 @@ class KeyedTable(Table):
         return super()._merged(self._folders())
 
     def compact(self, beyond: int = 1) -> None:
-        """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile."""
+        """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile.
+
+        Only the partitions that several of the loads hold are rewritten. The others stay where they are, and the
+        new load lists them.
+        """
         for writer in {load.writer for load in self.loads()}:
             if len(folders := self._folders(writer)) > beyond:
-                super().write(self._merged(folders), Load(writer, f"compacted-{time.time_ns()}", complete=True))
+                self._fold(list(folders.values()), Load(writer, f"compacted-{time.time_ns()}", complete=True))
+
+    def _fold(self, folders: list[str], load: Load) -> None:
+        partitions = {part: part.partition("/")[2] for folder in folders for part in self._parts(folder)}
+        holders = Counter(partitions.values())
+        kept = [part for part, partition in partitions.items() if holders[partition] == 1]
+        shared = [f"{self.path}/{part}" for part, partition in partitions.items() if holders[partition] > 1]
+        folder, schema = f"{self.path}/{load.new_folder()}", self._schema(folders)
+        if shared:
+            self._save(self._latest(self._rows(shared, schema)).withColumnRenamed("load", _FIRST_LOAD), folder)
+        self._files.write_text(f"{folder}/{_KEPT_FILE}", json.dumps(kept))
+        self._commit(folder, schema)
+
+    def _parts(self, folder: str) -> list[str]:
+        """The partition folders that make up a load, relative to the table."""
+        own = self._files.glob(escape_glob(folder) + "".join(f"/{name}=*" for name in self._partition_by))
+        return [path[path.rindex("/load=") + 1 :] for path in own] + self._kept(folder)
+
+    def _kept(self, folder: str) -> list[str]:
+        listing = f"{folder}/{_KEPT_FILE}"
+        is_folded = Load.of_folder(folder).complete and self._files.exists(listing)
+        return json.loads(self._files.read_text(listing)) if is_folded else []
 
     def _merged(self, folders: dict[Load, str]) -> DataFrame:
         rows = self._scan(list(folders.values()))
-        if len(folders) > 1:
-            rows = latest_per_key(rows, self._key, [*self._version, "load"])
-        return rows.drop("load")
+        return (self._latest(rows) if len(folders) > 1 else rows).drop("load")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, [*self._version, "load"])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        kept = [f"{self.path}/{part}" for folder in folders for part in self._kept(folder)]
+        return self._rows(folders + kept, self._schema(folders))
+
+    def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
+        """A rewritten row keeps the `load` that brought it, or it would win ties against other writers' later rows."""
+        rows = super()._rows(folders, StructType([*schema]).add(_FIRST_LOAD, "string"))
+        return rows.withColumn("load", F.coalesce(_FIRST_LOAD, "load")).drop(_FIRST_LOAD)

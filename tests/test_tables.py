@@ -8,6 +8,9 @@ from millrace.sinks.topics import from_kafka, to_kafka
 from millrace.streaming.state import State
 from tests.support.compare import assert_same
 from tests.support.faults import Stop, stop_before_commit
+from tests.support.landing import local
+
+_DAILY = "key string, kind string, day int, id int"
 
 
 def ids(table):
@@ -56,6 +59,37 @@ def test_upserts_keep_the_greatest_version_before_and_after_compaction(spark, wo
     assert table.has(Load("writer", "1"))
 
 
+def test_compaction_rewrites_only_the_partitions_that_several_loads_hold(spark, workspace):
+    table = workspace.keyed_table("current", key=["key"], partition_by=["kind", "day"])
+
+    def upsert(number, *days):
+        rows = spark.createDataFrame([("k", "a/b [c]", day, 10 * number + day) for day in days], _DAILY)
+        table.write(rows, Load("writer", str(number)))
+
+    def rewritten_days():
+        table.compact()
+        (load,) = table.loads()
+        return sorted(folder.name for folder in local(table.folder_of(load)).glob("kind=*/day=*"))
+
+    upsert(1, 1, 2, 3)
+    upsert(2, 3, 4)
+    assert rewritten_days() == ["day=3"] and ids(table) == [11, 12, 23, 24]
+    upsert(3, 1)
+    assert rewritten_days() == ["day=1"] and ids(table) == [12, 23, 24, 31]
+    upsert(4, 5)
+    upsert(5)
+    assert rewritten_days() == [] and ids(table) == [12, 23, 24, 31, 45]
+    assert table.read().where("day = 2").collect() == [("k", "a/b [c]", 2, 12)]
+
+
+def test_compaction_leaves_a_tie_between_writers_with_the_later_load(spark, workspace):
+    table = workspace.keyed_table("current", key=["key"])
+    for number, writer in enumerate(["early", "early", "late"]):
+        table.write(spark.range(number, number + 1).withColumn("key", F.lit("k")), Load(writer, str(number)))
+    table.compact()
+    assert ids(table) == [2]
+
+
 def test_state_drops_only_the_outdated_versions_of_its_own_run(spark, tmp_path):
     State(spark, str(tmp_path), 0).save("rows", spark.range(1))
     written = {}
