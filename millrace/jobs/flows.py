@@ -1,4 +1,4 @@
-"""Whole flows over stored messages and readings, from source to store or webhook."""
+"""Whole flows over messages and readings, from source to store or webhook."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from millrace.operators.messages import merge_waiting
 from millrace.operators.relational import as_lookup, latest_per_key
 from millrace.plans import producers
 from millrace.plans.flow import Flow
+from millrace.plans.steps import episode_store
 from millrace.readings import SERIES
 from millrace.sinks import envelopes as encoding
 from millrace.sinks import points, webhook
@@ -167,7 +168,20 @@ def flow_rule_alarms(
     """Classify each machine's pressure and vibration by rules, and store its warning and alarm episodes."""
     workspace = Workspace(spark, out_dir)
     Flow.from_config(settings).run_stored(workspace, data_dir)
-    stored = workspace.table("episodes").read()
+    return _alarms(workspace)
+
+
+def stream_rule_alarms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = ALARMS
+) -> DataFrame:
+    """Keep each machine's warning and alarm episodes current from a live stream. A running one has no `end_ts`."""
+    workspace = Workspace(spark, out_dir)
+    drain(workspace, Flow.from_config(settings).component(workspace, data_dir))
+    return _alarms(workspace)
+
+
+def _alarms(workspace: Workspace) -> DataFrame:
+    stored = episode_store(workspace, "episodes").read()
     return stored.select("device_id", "start_ts", "end_ts", "status", "n_records", "peak_vibration")
 
 

@@ -1,4 +1,4 @@
-"""What the example flow over readings stores, in DuckDB's SQL."""
+"""What the example flows over readings store, in DuckDB's SQL."""
 
 from millrace.jobs.readings_sql import SAMPLES
 
@@ -17,3 +17,45 @@ FROM anonymized
 GROUP BY device_id, sensor, block_no
 HAVING count(*) = 5
 """
+
+_ALARM_INPUT = f"""
+{SAMPLES},
+arrivals AS (
+    SELECT seq, device_id, sensor, ts, value,
+           us + 10000000 < max(us) OVER (PARTITION BY device_id) AS is_final,
+           coalesce(us + 10000000 < max(us) OVER earlier, false) AS is_late
+    FROM samples
+    WHERE sensor IN ('pressure', 'vibration') AND value IS NOT NULL
+    WINDOW earlier AS (PARTITION BY device_id ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)"""
+
+TOO_LATE_FOR_ALARMS = f"WITH {_ALARM_INPUT} SELECT seq FROM arrivals WHERE is_late"
+
+LIVE_ALARM_EPISODES = f"""
+WITH {_ALARM_INPUT},
+fresh AS (
+    SELECT device_id, ts,
+           arg_max(value, seq) FILTER (sensor = 'pressure') AS pressure,
+           arg_max(value, seq) FILTER (sensor = 'vibration') AS vibration
+    FROM arrivals
+    WHERE is_final AND NOT is_late
+    GROUP BY ALL
+),
+records AS (
+    SELECT device_id, ts, lead(ts) OVER timeline AS next_ts,
+           last_value(pressure IGNORE NULLS) OVER timeline AS p, last_value(vibration IGNORE NULLS) OVER timeline AS v,
+           CASE WHEN v > 7 THEN 'alarm' WHEN p < 3 OR p > 7 THEN 'warning' ELSE 'ok' END AS status
+    FROM fresh
+    WINDOW timeline AS (PARTITION BY device_id ORDER BY ts)
+),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts)
+              - row_number() OVER (PARTITION BY device_id, status ORDER BY ts) AS run
+    FROM records
+)
+SELECT device_id, min(ts) AS start_ts, last(next_ts ORDER BY ts) AS end_ts, status,
+       count(*) AS n_records, max(v) AS peak_vibration
+FROM runs
+WHERE status <> 'ok'
+GROUP BY device_id, status, run
+"""

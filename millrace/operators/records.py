@@ -55,10 +55,11 @@ class RecordRules:
         return F.struct(*measured, *(F.expr(start).alias(name) for name, start in self.fields.items())).alias("fact")
 
 
-def episodes(records: DataFrame, field: str, peaks: Sequence[str]) -> DataFrame:
+def episodes(records: DataFrame, field: str, peaks: Sequence[str], weight: Column | None = None) -> DataFrame:
     """One row per run of a device's consecutive records with the same `field`, however long they pause.
 
     `end_ts` is the time of the next record, if there is one. Each of `peaks` gives a column `peak_<name>`.
+    With a `weight`, a row stands for that many records.
     """
     timeline, current = Ordering(records, ["device_id"], ["ts"]), F.struct(field)
     rows = timeline.scan(records, _before=previous(current), _next=following(F.col("ts")))
@@ -66,7 +67,7 @@ def episodes(records: DataFrame, field: str, peaks: Sequence[str]) -> DataFrame:
     runs = rows.groupBy("device_id", "_run", field).agg(
         F.min("ts").alias("start_ts"),
         F.max_by("_next", "ts").alias("end_ts"),
-        F.count("*").alias("n_records"),
+        (F.count("*") if weight is None else F.sum(weight)).alias("n_records"),
         *(F.max(name).alias(f"peak_{name}") for name in peaks),
     )
     return runs.drop("_run")

@@ -28,9 +28,11 @@ from millrace.readings import bare, numeric
 from millrace.session import materialize
 from millrace.sinks import envelopes, line_protocol, points, webhook
 from millrace.sinks.documents import without_dots
-from millrace.sinks.workspace import Output
+from millrace.sinks.tables import KeyedTable
+from millrace.sinks.workspace import Output, Workspace
 from millrace.streaming import blocks, buffers, time_windows
 from millrace.streaming.billing import bill_batch
+from millrace.streaming.records import classify_batch, episodes_batch
 
 log = logging.getLogger(__name__)
 
@@ -140,10 +142,11 @@ def blocking(policy: CountPolicy) -> Step:
 def rules(settings: Settings) -> Step:
     """Align sensors into records, classify them by `RecordRules`, and write them to `table`. The readings go on.
 
-    With `episodes`, the runs of records in which its `field` is not `normal` go to its own `table`.
+    With `episodes`, the runs of records in which its `field` is not `normal` go to its own `table`, an
+    `episode_store`. On a stream, a record waits `wait` seconds of its device's time for slower sensors.
     """
-    config.allow(settings, "sensors", "fields", "rules", "table", "episodes")
-    classifier = RecordRules.from_config(settings)
+    config.allow(settings, "sensors", "fields", "rules", "table", "episodes", "wait")
+    classifier, wait = RecordRules.from_config(settings), config.duration_micros(settings.get("wait", 10))
     table = config.folder_name(*config.require(settings, "table"), "table")
     if "episodes" in settings:
         runs_table, field, normal = config.require(settings["episodes"], "table", "field", "normal")
@@ -151,17 +154,19 @@ def rules(settings: Settings) -> Step:
         config.one_of(field, classifier.fields, "field")
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
-        records = out.store(table, classifier.classify(readings))
+        final = classify_batch(readings, classifier, wait, out) if out.state else classifier.classify(readings)
+        records, peaks = out.store(table, final), list(classifier.sensors)
         if "episodes" in settings:
-            runs = episodes(records, field, list(classifier.sensors))
-            out.store(runs_table, runs.where(~F.col(field).eqNullSafe(normal)))
+            runs = episodes_batch(records, field, peaks, out.state) if out.state else episodes(records, field, peaks)
+            episode_store(out.workspace, runs_table).write(runs.where(~F.col(field).eqNullSafe(normal)), out.load)
         return readings
 
-    def check(spark: SparkSession, on_stream: bool) -> None:
-        _refuse(on_stream, "rules over aligned sensors can only be used on stored data")
-        classifier.check(spark)
+    return Restricted(step, lambda spark, _: classifier.check(spark))
 
-    return Restricted(step, check)
+
+def episode_store(workspace: Workspace, name: str) -> KeyedTable:
+    """The episodes of a `rules` step. A stream shows each from its first record on, and updates it until it ends."""
+    return workspace.keyed_table(name, key=["device_id", "start_ts"])
 
 
 def billing(settings: Settings) -> Step:
