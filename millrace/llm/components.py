@@ -29,6 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             return parents.toDF("node", "component_id")
 
 
+def with_least_id(members: DataFrame) -> DataFrame:
+    """Add `least`, the least `first_id` among the members with the same `root`. One root may have most of them."""
+    members = materialize_as_table(members)
+    return members.join(materialize_as_table(members.groupBy("root").agg(F.min("first_id").alias("least"))), "root")
+
+
 def _stored_edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
     return materialize_as_table(rows.where(one != other).groupBy(*ends).agg(F.bool_or(moved).alias("moved")))

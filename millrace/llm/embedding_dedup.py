@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import with_fields
-from millrace.llm.components import connected_components, least_reachable
+from millrace.llm.components import connected_components, least_reachable, with_least_id
 from millrace.operators.relational import as_lookup
 from millrace.session import materialize_as_table
 
@@ -130,13 +130,12 @@ def _distinct_vectors(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _linked(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """The `nodes` that have links, copies included, with the number of `links` and the `least` id that they lead to."""
-    linked = materialize_as_table(
+    return with_least_id(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(connected_components(found.select("node", "leader")), "node", "left")
         .withColumns({"links": F.zeroifnull("links") + F.col("copies") - 1, "root": F.coalesce("component_id", "node")})
         .where("links > 0")
     )
-    return linked.join(materialize_as_table(linked.groupBy("root").agg(F.min("first_id").alias("least"))), "root")
 
 
 def _has_direction(vector: Column) -> Column:

@@ -15,8 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import let, per_text
-from millrace.llm.components import connected_components, least_reachable
+from millrace.llm.columns import let, per_text, unused_name, with_fields
+from millrace.llm.components import connected_components, least_reachable, with_least_id
 from millrace.operators.relational import union_all
 from millrace.session import materialize_as_table
 
@@ -50,20 +50,21 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits; `bucket_rows` changes only how the work is
     cut. Null and empty texts have the fingerprint zero and link like any other. Repeated rows get the same
-    result. A row without an id links with nothing, and its `component_id` is null.
+    result, and different texts under one id each get their own. A row without an id links with nothing, and its
+    `component_id` is null.
     """
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 63")
-    signed = per_text(partial(fingerprint, shingle_words=shingle_words), "long")
-    prints = materialize_as_table(docs.select(F.col("doc_id").cast("long"), signed.alias("fingerprint")))
+    prints = materialize_as_table(docs.select(*_id_and_fingerprint(shingle_words)))
     distinct = materialize_as_table(
-        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    components = connected_components(_links(distinct.drop("copies"), max_distance, bucket_rows))
-    shared = (
-        distinct.join(components, "node", "left")
-        .where((F.col("copies") > 1) | F.col("component_id").isNotNull())
-        .select("fingerprint", F.coalesce("component_id", "node").alias("least"))
+    components = connected_components(_links(distinct.select("fingerprint"), max_distance, bucket_rows))
+    roots = components.select(F.col("component_id").alias("node"), "component_id").distinct()
+    shared = with_least_id(
+        distinct.join(components.union(roots).toDF("fingerprint", "root"), "fingerprint", "left")
+        .where((F.col("copies") > 1) | F.col("root").isNotNull())
+        .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
     return prints.join(shared, "fingerprint", "left").select("doc_id", "fingerprint", component.alias("component_id"))
@@ -72,7 +73,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least id of each group, once even if its row is repeated. Rows without an id stay."""
+    """Keep the document with the least id of each group, once even if its row is repeated.
+
+    Rows without an id stay. An id with different texts stays once for each of their fingerprints that leads a group.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).dropna()
     leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
     exceptions = materialize_as_table(
@@ -82,11 +86,20 @@ def drop_near_duplicates(
     repeated = exceptions.where("leads")
     if repeated.isEmpty():
         return kept
-    return kept.union(docs.join(repeated, docs.doc_id == repeated.doc_id, "left_semi").dropDuplicates(["doc_id"]))
+    key = unused_name(docs, "_key")
+    rows = docs.join(repeated, docs.doc_id == repeated.doc_id, "left_semi")
+    keyed = with_fields(rows, F.struct(F.struct(*_id_and_fingerprint(shingle_words)).alias(key))).dropDuplicates([key])
+    leaders = groups.where("doc_id = component_id").select(F.struct("doc_id", "fingerprint").alias(key)).distinct()
+    return kept.union(keyed.join(leaders, key, "left_semi").drop(key))
+
+
+def _id_and_fingerprint(shingle_words: int) -> list[Column]:
+    signed = per_text(partial(fingerprint, shingle_words=shingle_words), "long")
+    return [F.col("doc_id").cast("long").alias("doc_id"), signed.alias("fingerprint")]
 
 
 def _links(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
-    """Links between the nodes of distinct fingerprints that connect all those within `max_distance`."""
+    """Links between distinct fingerprints that connect all those within `max_distance`."""
     blocks = max_distance + 1
     masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     members = prints.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
@@ -103,7 +116,7 @@ def _links(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
         if crowded.isEmpty():
             return union_all([*links, _verified(keyed, max_distance)])
         links.append(_verified(materialize_as_table(keyed.join(crowded, _BUCKET, "left_anti")), max_distance))
-        split = keyed.join(crowded, _BUCKET).select("fingerprint", "node", F.explode("finer").alias("mask"))
+        split = keyed.join(crowded, _BUCKET).select("fingerprint", F.explode("finer").alias("mask"))
         members = materialize_as_table(split.distinct())
 
 
@@ -125,17 +138,17 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = batch.column(0)
-            nodes, prints = (field.to_numpy() for field in buckets.flatten().flatten())
+            nodes = buckets.flatten().to_numpy()
             bounds = (buckets.offsets.to_numpy() - buckets.offsets[0].as_py()).tolist()
             leaders = nodes.copy()
             for start, end in zip(bounds, bounds[1:]):
-                bits = prints[start:end].view(np.uint64)
+                bits = nodes[start:end].view(np.uint64)
                 left, right = np.nonzero(np.bitwise_count(bits[:, None] ^ bits) <= max_distance)
                 if len(left) > len(bits):
                     leaders[start:end] = nodes[start + least_reachable(len(bits), left, right)]
             linked = leaders != nodes
             yield pa.record_batch({"node": nodes[linked], "leader": leaders[linked]})
 
-    buckets = members.groupBy(_BUCKET).agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+    buckets = members.groupBy(_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
     shared = buckets.where(F.size("members") > 1).select(F.sort_array("members"))
     return shared.mapInArrow(forests, "node long, leader long")

@@ -75,3 +75,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 1, 3, None]
+
+
+def test_different_texts_under_one_id_do_not_join_their_groups(spark):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    rows = [(1, first), (7, first), (7, second), (7, third), (7, third), (8, second)]
+    docs = with_clashing_columns(docs_frame(spark, [document(*row) for row in rows]), "fingerprint")
+    groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(1, 1), (7, 1), (7, 7), (7, 7), (7, 7), (8, 7)]
+    kept = simhash.drop_near_duplicates(docs).select("doc_id", "text")
+    assert sorted(kept.collect()) == sorted([(1, first), (7, second), (7, third)])
