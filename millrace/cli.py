@@ -19,6 +19,7 @@ from millrace.jobs.plant import PLANT
 from millrace.plans.flow import Flow, StepFailed
 from millrace.plans.mesh import Mesh
 from millrace.session import build_session
+from millrace.sinks import webhook
 from millrace.sinks.points import point_store
 from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Workspace
@@ -86,8 +87,10 @@ def _run_mesh(arguments: argparse.Namespace) -> None:
     mesh.run(arguments.only, arguments.every)
 
 
-def _compact_points(arguments: argparse.Namespace) -> None:
-    point_store(_workspace(arguments)).compact()
+def _compact(arguments: argparse.Namespace) -> None:
+    workspace = _workspace(arguments)
+    for table in (point_store(workspace), workspace.quarantine(), workspace.table(webhook.LOG)):
+        table.compact()
 
 
 def _read_json(path: Path) -> config.Settings:
@@ -124,9 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     mesh.add_argument("--only", action="append", metavar="COMPONENT", help="run just this component; may be repeated")
     mesh.set_defaults(run=_run_mesh)
 
-    compact = commands.add_parser("compact", help="fold the point store's loads into one, while nothing writes to it")
+    compact = commands.add_parser("compact", help="fold the point store, quarantine and delivery log while idle")
     compact.add_argument("out_dir", help="the workspace")
-    compact.set_defaults(run=_compact_points)
+    compact.set_defaults(run=_compact)
 
     for command in (job, flow, mesh):
         command.add_argument("data_dir", help="the landing area")

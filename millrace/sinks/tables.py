@@ -22,6 +22,7 @@ COMMITTED = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
 _KEPT_FILE = "_kept.json"
 _FIRST_LOAD = "_first_load"
+_FOLDED = "compacted-"
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,11 @@ class Load:
     key: str
     complete: bool = False
 
+    @property
+    def is_folded(self) -> bool:
+        """Whether compaction made this load."""
+        return self.complete and self.key.startswith(_FOLDED)
+
     def new_folder(self) -> str:
         """A folder name that sorts by time."""
         return f"load={time.time_ns():020d}~{self.writer}~{self.key}~{'all' if self.complete else 'more'}"
@@ -84,6 +90,42 @@ class Table:
         folder = self.folder_of(load)
         return self._scan([folder] if folder else []).drop("load")
 
+    def compact(self, beyond: int = 1) -> None:
+        """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile.
+
+        Only the partitions that several of the loads hold are rewritten. The others stay where they are, and the
+        new load lists them. A folded load is still skipped if it comes again, but `loads` no longer names it.
+        """
+        for writer in dict.fromkeys(load.writer for load in self.loads()):
+            if len(folders := self._folders(writer)) > beyond:
+                self._fold(list(folders.values()), Load(writer, f"{_FOLDED}{time.time_ns()}", complete=True))
+
+    def _fold(self, folders: list[str], load: Load) -> None:
+        parts = [part for folder in folders for part in self._parts(folder)]
+        partitions = {part: part.partition("/")[2] for part in self._foldable(parts)}
+        holders = Counter(partitions.values())
+        shared = {part: f"{self.path}/{part}" for part, partition in partitions.items() if holders[partition] > 1}
+        folder, schema = f"{self.path}/{load.new_folder()}", self._schema(folders)
+        if shared:
+            self._save(self._folded(self._rows(list(shared.values()), schema)), folder)
+        self._files.write_text(f"{folder}/{_KEPT_FILE}", json.dumps([part for part in parts if part not in shared]))
+        self._commit(folder, schema)
+
+    def _foldable(self, parts: list[str]) -> list[str]:
+        """The parts that no compaction has written, so that a row is rewritten once however old the table gets."""
+        return [part for part in parts if not Load.of_folder(part.partition("/")[0]).is_folded]
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("load").hint("rebalance", *self._partition_by)
+
+    def _parts(self, folder: str) -> list[str]:
+        """The partition folders that make up a load, relative to the table."""
+        own = self._files.glob(escape_glob(folder) + "".join(f"/{name}=*" for name in self._partition_by))
+        return [path[path.rindex("/load=") + 1 :] for path in own] + self._kept(folder)
+
+    def _kept(self, folder: str) -> list[str]:
+        return json.loads(self._files.read_text(f"{folder}/{_KEPT_FILE}")) if Load.of_folder(folder).is_folded else []
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self._partition_by).save(folder, self._format)
 
@@ -106,7 +148,8 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows of `folders`, with the folder's name as the column `load`."""
-        return self._rows(folders, self._schema(folders))
+        kept = [f"{self.path}/{part}" for folder in folders for part in self._kept(folder)]
+        return self._rows(folders + kept, self._schema(folders))
 
     def _schema(self, folders: list[str]) -> StructType:
         if not folders:
@@ -146,36 +189,12 @@ class KeyedTable(Table):
         """All stored rows, also replaced ones, for a reader that reconciles them in an aggregate of its own."""
         return super()._merged(self._folders())
 
-    def compact(self, beyond: int = 1) -> None:
-        """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile.
-
-        Only the partitions that several of the loads hold are rewritten. The others stay where they are, and the
-        new load lists them.
-        """
-        for writer in {load.writer for load in self.loads()}:
-            if len(folders := self._folders(writer)) > beyond:
-                self._fold(list(folders.values()), Load(writer, f"compacted-{time.time_ns()}", complete=True))
+    def _foldable(self, parts: list[str]) -> list[str]:
+        """Also those that were folded before, since a later load may have replaced any of their rows."""
+        return parts
 
-    def _fold(self, folders: list[str], load: Load) -> None:
-        partitions = {part: part.partition("/")[2] for folder in folders for part in self._parts(folder)}
-        holders = Counter(partitions.values())
-        kept = [part for part, partition in partitions.items() if holders[partition] == 1]
-        shared = [f"{self.path}/{part}" for part, partition in partitions.items() if holders[partition] > 1]
-        folder, schema = f"{self.path}/{load.new_folder()}", self._schema(folders)
-        if shared:
-            self._save(self._latest(self._rows(shared, schema)).withColumnRenamed("load", _FIRST_LOAD), folder)
-        self._files.write_text(f"{folder}/{_KEPT_FILE}", json.dumps(kept))
-        self._commit(folder, schema)
-
-    def _parts(self, folder: str) -> list[str]:
-        """The partition folders that make up a load, relative to the table."""
-        own = self._files.glob(escape_glob(folder) + "".join(f"/{name}=*" for name in self._partition_by))
-        return [path[path.rindex("/load=") + 1 :] for path in own] + self._kept(folder)
-
-    def _kept(self, folder: str) -> list[str]:
-        listing = f"{folder}/{_KEPT_FILE}"
-        is_folded = Load.of_folder(folder).complete and self._files.exists(listing)
-        return json.loads(self._files.read_text(listing)) if is_folded else []
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._latest(rows).withColumnRenamed("load", _FIRST_LOAD)
 
     def _merged(self, folders: dict[Load, str]) -> DataFrame:
         rows = self._scan(list(folders.values()))
@@ -184,10 +203,6 @@ class KeyedTable(Table):
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, [*self._version, "load"])
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        kept = [f"{self.path}/{part}" for folder in folders for part in self._kept(folder)]
-        return self._rows(folders + kept, self._schema(folders))
-
     def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
         """A rewritten row keeps the `load` that brought it, or it would win ties against other writers' later rows."""
         rows = super()._rows(folders, StructType([*schema]).add(_FIRST_LOAD, "string"))

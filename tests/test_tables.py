@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millrace import cli
 from millrace.sinks.tables import Load
 from millrace.sinks.topics import from_kafka, to_kafka
 from millrace.streaming.state import State
@@ -90,6 +91,42 @@ def test_compaction_leaves_a_tie_between_writers_with_the_later_load(spark, work
     assert ids(table) == [2]
 
 
+def test_compacting_a_plain_table_keeps_its_rows_and_rewrites_each_once(spark, workspace):
+    table = workspace.table("numbers")
+
+    def rewritten_after(*numbers):
+        for number in numbers:
+            table.write(spark.range(2).select(F.lit(number).alias("id")), Load("writer", str(number)))
+        table.compact()
+        (load,) = table.loads()
+        return sorted(row.id for row in spark.read.schema("id int").parquet(table.folder_of(load)).collect())
+
+    assert rewritten_after(1, 2) == ids(table) == [1, 1, 2, 2]
+    assert rewritten_after(2, 3) == [] and ids(table) == [1, 1, 2, 2, 3, 3]
+    assert rewritten_after(4) == [3, 3, 4, 4] and ids(table) == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_stopped_compaction_changes_nothing(spark, workspace):
+    table = workspace.table("numbers", partition_by=["part"])
+    for start in (0, 3):
+        table.write(spark.range(start, start + 3).selectExpr("id", "id div 2 AS part"), Load("writer", str(start)))
+    with stop_before_commit(workspace, "numbers"), pytest.raises(Stop):
+        table.compact()
+    assert ids(table) == [*range(6)] and len(table.loads()) == 2
+    table.compact()
+    assert sorted(table.read().collect()) == [(number, number // 2) for number in range(6)] and len(table.loads()) == 1
+
+
+def test_the_command_line_compacts_the_quarantine_by_writer(spark, workspace, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for number, writer in enumerate("aabb"):
+        workspace.quarantine().write(spark.range(number, number + 1), Load(writer, str(number)))
+    assert cli.main(["compact", workspace.root]) == 0
+    assert [load.writer for load in workspace.quarantine().loads()] == ["a", "b"]
+    assert ids(workspace.quarantine()) == [0, 1, 2, 3]
+
+
 def test_state_drops_only_the_outdated_versions_of_its_own_run(spark, tmp_path):
     State(spark, str(tmp_path), 0).save("rows", spark.range(1))
     written = {}
