@@ -124,7 +124,9 @@ class Table:
         return [path[path.rindex("/load=") + 1 :] for path in own] + self._kept(folder)
 
     def _kept(self, folder: str) -> list[str]:
-        return json.loads(self._files.read_text(f"{folder}/{_KEPT_FILE}")) if Load.of_folder(folder).is_folded else []
+        listing = f"{folder}/{_KEPT_FILE}"
+        has_listing = Load.of_folder(folder).is_folded and self._files.exists(listing)
+        return json.loads(self._files.read_text(listing)) if has_listing else []
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self._partition_by).save(folder, self._format)
