@@ -93,6 +93,14 @@ def _compact(arguments: argparse.Namespace) -> None:
         table.compact()
 
 
+def _retry(arguments: argparse.Namespace) -> None:
+    sender_in = webhook.sender_from_config({"folder": arguments.folder} if arguments.folder else {"url": arguments.url})
+    workspace = _workspace(arguments)
+    writers = sorted({load.writer for load in workspace.table(webhook.LOG).loads()})
+    writer = config.one_of(arguments.writer, writers, "writer")
+    webhook.retry_failed(workspace, writer, sender_in(workspace.root)).groupBy("delivered").count().show()
+
+
 def _read_json(path: Path) -> config.Settings:
     try:
         settings = json.loads(path.read_text(encoding="utf-8"))
@@ -131,6 +139,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("out_dir", help="the workspace")
     compact.set_defaults(run=_compact)
 
+    retry = commands.add_parser("retry", help="post the webhook deliveries that have failed once more")
+    retry.add_argument("out_dir", help="the workspace")
+    retry.add_argument("--writer", default="webhook", help="the component or step that made the deliveries")
+    receiver = retry.add_mutually_exclusive_group(required=True)
+    receiver.add_argument("--url", help="the receiver")
+    receiver.add_argument("--folder", help="hand them over in this folder of the workspace instead")
+    retry.set_defaults(run=_retry)
+
     for command in (job, flow, mesh):
         command.add_argument("data_dir", help="the landing area")
         command.add_argument("out_dir", help="the workspace; use the same one again to resume")

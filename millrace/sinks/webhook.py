@@ -17,12 +17,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace import config
 from millrace.functions import json_values as J
-from millrace.operators.relational import computed_once
+from millrace.operators.relational import computed_once, union_all
 from millrace.session import materialize
 from millrace.sinks.envelopes import envelope_text
-from millrace.sinks.workspace import Output
+from millrace.sinks.tables import Load
+from millrace.sinks.workspace import Output, Workspace
 
 LOG = "deliveries"
+RETRY_LOG = "redeliveries"
 Post = Callable[[str, str], None]
 
 
@@ -133,8 +135,8 @@ def deliver_new(deliveries: DataFrame, sender: Sender, out: Output) -> None:
     log, load = out.workspace.table(LOG), replace(out.load, complete=False)
     if log.has(load):
         return
-    if out.load.complete and (earlier := log.loads(load.writer)):
-        sent = log.read(earlier).where(F.col("error").isNull())
+    if out.load.complete and log.loads(load.writer):
+        sent = attempts(out.workspace, load.writer).where(F.col("error").isNull())
         deliveries = deliveries.join(sent, "delivery_id", "left_anti")
     log.write(deliver(deliveries, sender), load)
 
@@ -142,5 +144,37 @@ def deliver_new(deliveries: DataFrame, sender: Sender, out: Output) -> None:
 def undelivered(log: DataFrame) -> DataFrame:
     """The deliveries in a log of `deliver` that no attempt has got through, ready to be delivered again."""
     succeeded = log.where(F.col("error").isNull()).select("delivery_id")
-    failed = log.where(F.col("error").isNotNull()).select("delivery_id", "body").distinct()
+    failed = log.dropna(subset=["error", "body"]).select("delivery_id", "body").distinct()
     return failed.join(succeeded, "delivery_id", "left_anti")
+
+
+def attempts(workspace: Workspace, writer: str) -> DataFrame:
+    """`delivery_id`, `error` and `retry` of each call that `writer` has logged. Only retry 0 has the `body`."""
+    log, retries = workspace.table(LOG), workspace.table(RETRY_LOG)
+    first = log.read(log.loads(writer)).dropna(subset="body").select("delivery_id", "body", "error")
+    later = [retries.read(loads)] if (loads := retries.loads(writer)) else []
+    return union_all([first.withColumn("retry", F.lit(0)), *later])
+
+
+def retry_failed(workspace: Workspace, writer: str, sender: Sender) -> DataFrame:
+    """Post once more, under their old ids, those of the `writer`'s deliveries that have not got through.
+
+    Returns each delivery that has ever failed: `delivery_id`, `n_attempts`, `delivered` and `last_error`. The calls
+    are added to the table `RETRY_LOG`, without their bodies. `LOG` is only read, so the writer may go on meanwhile.
+    """
+    retries = workspace.table(RETRY_LOG)
+    number = len(retries.loads(writer)) + 1
+    posted = deliver(undelivered(attempts(workspace, writer)), sender)
+    retries.write(posted.select("delivery_id", "error", F.lit(number).alias("retry")), Load(writer, f"retry{number}"))
+
+    failed = F.col("error").isNotNull()
+    return (
+        attempts(workspace, writer)
+        .groupBy("delivery_id")
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.bool_or(~failed).alias("delivered"),
+            F.max_by("error", F.when(failed, F.col("retry"))).alias("last_error"),
+        )
+        .dropna(subset="last_error")
+    )

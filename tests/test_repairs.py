@@ -1,14 +1,18 @@
-"""Late samples and rejected messages get a second chance, exactly once, wherever the repair is stopped."""
+"""Late samples, rejected messages and failed calls get a second chance, wherever the repair is stopped."""
+
+from contextlib import nullcontext
 
 import pytest
 
+from millrace import cli
 from millrace.jobs import ingest, streams
 from millrace.plans import backfill, replay
+from millrace.sinks import webhook
 from tests.brute_force import protocols
 from tests.brute_force import streams as brute_force
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import Stop, stop_before_commit
-from tests.support.landing import frame, numbered, offset, reading, series
+from tests.support.landing import frame, numbered, offset, reading, received, series
 
 
 def test_a_backfill_touches_only_new_late_windows_and_waits_for_open_ones(spark, landing, workspace):
@@ -49,3 +53,36 @@ def test_a_replay_leaves_each_message_either_published_once_or_quarantined(spark
     still_rejected = [(row["seq"], row["outcome"], *sent[row["seq"]]) for row in expected if row["outcome"] != "sent"]
     assert sorted(held) == still_rejected and len(held) < len(expected)
     assert counts(workspace.topic("mqtt").read(), "msg_id") == dict.fromkeys(sent.keys() - {row[0] for row in held}, 1)
+
+
+def test_failed_calls_are_retried_until_they_get_through_and_no_longer(spark, workspace, monkeypatch):
+    class Refusing:
+        def __init__(self, refused, why):
+            self.refused, self.why = refused, why
+
+        def connect(self):
+            return nullcontext(self.post)
+
+        def post(self, delivery_id, body):
+            if delivery_id in self.refused:
+                raise OSError(self.why)
+
+    def deliveries(ids):
+        return [{"delivery_id": key, "body": f'"{key}"'} for key in ids]
+
+    def post(writer, ids, sender):
+        rows = frame(spark, deliveries(ids), "delivery_id string, body string")
+        webhook.deliver_new(rows, sender, workspace.output(writer, [], ids))
+
+    post("hook", "abc", Refusing("bc", "down"))
+    post("other", "ab", Refusing("a", "down"))
+    with stop_before_commit(workspace, webhook.RETRY_LOG), pytest.raises(Stop):
+        webhook.retry_failed(workspace, "hook", Refusing("", ""))
+    outcomes = webhook.retry_failed(workspace, "hook", Refusing("c", "busy"))
+    assert sorted(outcomes.collect()) == [("b", 2, True, "OSError('down')"), ("c", 2, False, "OSError('busy')")]
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for writer, status in (("unknown", 1), ("hook", 0), ("hook", 0)):
+        assert cli.main(["retry", workspace.root, "--writer", writer, "--folder", "webhook"]) == status
+    post("hook", "abcd", webhook.FolderSender(f"{workspace.root}/webhook"))
+    assert_same(received(workspace), deliveries("cd"))
