@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import per_text, with_fields
-from millrace.llm.vocabulary import SHAPES, Vocabulary, count_vocabulary
+from millrace.llm.vocabulary import HALF_BYTES, Vocabulary, count_vocabulary
 from millrace.llm.window_network import Architecture, WindowNetwork
 from millrace.session import materialize_as_table
 
@@ -39,8 +39,8 @@ class Training:
     seed: int = 0
 
     def __post_init__(self):
-        if not SHAPES < self.architecture.tokens < 2**16:
-            raise ValueError(f"the vocabulary must have more than {SHAPES} ids, which must fit in 16 bits")
+        if not HALF_BYTES < self.architecture.tokens < 2**16:
+            raise ValueError(f"the vocabulary must have more than {HALF_BYTES} ids, which must fit in 16 bits")
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,12 @@ class MaskedModel:
     network: WindowNetwork
 
     def score(self, text: bytes) -> tuple[int, int, float, float | None]:
-        ids, total = self.vocabulary.read(text)
+        ids, total = self.vocabulary.read(text), 0.0
         windows = self.network.architecture.windows(ids, np.arange(len(ids)))
         for start in range(0, len(ids), _WINDOWS_PER_BLOCK):
             total += self.network.log_probabilities(windows[start : start + _WINDOWS_PER_BLOCK]).sum(dtype=float)
         perplexity = math.exp(min(-total / len(ids), 700)) if len(ids) else None
-        return len(ids), np.count_nonzero(ids < SHAPES), total, perplexity
+        return len(ids), np.count_nonzero(ids < HALF_BYTES), total, perplexity
 
 
 def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -62,7 +62,8 @@ def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFr
 
     The `model` is by default trained on `docs` themselves. `log_likelihood` sums, over all tokens, the natural
     logarithm of the token's probability given its neighbours on both sides. `pseudo_perplexity` is the exponential
-    of the negated mean, at most e^700; lower is more like the corpus.
+    of the negated mean, at most e^700; lower is more like the corpus. Tokens are words and parts of words.
+    `n_unknown` of them are halves of bytes that the vocabulary lacks, and are predicted like the others.
 
     Null and empty texts have a `log_likelihood` of zero and a null perplexity. Every row is scored, also a
     repeated one or one without an id.
@@ -86,10 +87,10 @@ def _masked_blocks(docs: DataFrame, vocabulary: Vocabulary, training: Training)
     """Blocks of `n` masked `windows`. Their `key` is a hash of the text, so copies of a text fall together."""
 
     def mask(text: bytes) -> list[tuple]:
-        ids, _ = vocabulary.read(text)
+        ids = vocabulary.read(text)
         random = np.random.default_rng(xxhash.xxh3_64_intdigest(text, training.seed))
         places = random.permutation(len(ids))[: math.ceil(training.masked_share * len(ids))]
-        windows = training.architecture.windows(ids.astype("<u2"), places)
+        windows = training.architecture.windows(ids, places)
         blocks = (windows[start : start + _WINDOWS_PER_BLOCK] for start in range(0, len(places), _WINDOWS_PER_BLOCK))
         return [(random.integers(2**63), len(block), block.tobytes()) for block in blocks]
 

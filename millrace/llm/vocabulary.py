@@ -1,9 +1,9 @@
-"""The words that a language model knows, counted over a whole corpus, and how it reads the others."""
+"""The words and parts of words that a language model predicts, counted over a whole corpus. They spell any text."""
 
-import string
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import repeat
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,50 +12,52 @@ from pyspark.sql import functions as F
 
 from millrace.session import materialize_as_table
 
-# An unknown word is read as its shape: which of these its first and its last character are among, if any.
-_FIRST = (string.ascii_uppercase, string.digits, string.punctuation)
-_LAST = (".!?", ",:;", string.punctuation + string.digits)
-SHAPES = (len(_FIRST) + 1) * (len(_LAST) + 1)
+HALF_BYTES = 16
 _LONGEST_WORD = 64
+_LONGEST_PART = 4
 _WORDS_PER_TALLY = 500_000
 
 
 class Vocabulary:
-    """Words are the runs between ASCII white space, as written. Ids below `SHAPES` stand for unknown words."""
+    """Words are the runs between ASCII white space, as written, each closed by one space and cut into `pieces`.
 
-    def __init__(self, counts: Mapping[bytes, int], unknown_words: int):
-        self._ids = {word: SHAPES + rank for rank, word in enumerate(counts)}
-        self.counts = np.array([unknown_words / SHAPES] * SHAPES + list(counts.values()))
-        self._first, self._last = _byte_classes(_FIRST) * (len(_LAST) + 1), _byte_classes(_LAST)
-        letters = 0.1 + np.bincount(np.frombuffer(b" ".join([*counts, b""]), np.uint8), minlength=256)
-        self._spelling = np.log(letters / letters.sum())
+    The pieces have the ids from `HALF_BYTES` on. A byte that no piece covers is spelt by two lesser ids, its halves.
+    So different words always have different ids.
+    """
 
-    def read(self, text: bytes) -> tuple[np.ndarray, float]:
-        """The ids of the words, and the log-probability of spelling out the unknown ones, byte by byte.
+    def __init__(self, counts: Mapping[bytes, int]):
+        self.pieces = list(counts)
+        self.counts = np.array([1] * HALF_BYTES + list(counts.values()))
+        ids = {bytes([code]): divmod(code, HALF_BYTES) for code in range(256)}
+        ids |= {piece: [number] for number, piece in enumerate(counts, HALF_BYTES)}
+        self._packed_ids = {piece: np.array(numbers, "<u2").tobytes() for piece, numbers in ids.items()}
+        self._longest = re.compile(b"|".join([*_branches(sorted(counts)), b"."]), re.DOTALL)
 
-        Without that charge, a text of nothing but unknown words would look very likely.
-        """
-        words = text.split()
-        ids = np.fromiter(map(self._ids.get, words, repeat(0)), np.int32, len(words))
-        unknown = np.flatnonzero(ids == 0)
-        spelt = np.frombuffer(b" ".join([b"", *map(words.__getitem__, unknown.tolist()), b""]), np.uint8)
-        spaces = np.flatnonzero(spelt == ord(" "))
-        ids[unknown] = self._first[spelt[spaces[:-1] + 1]] + self._last[spelt[spaces[1:] - 1]]
-        return ids, float(self._spelling.take(spelt[1:]).sum())
+    def read(self, text: bytes) -> np.ndarray:
+        """The ids of the text's words, taking the longest piece that fits from left to right."""
+        pieces = self._longest.findall(b" ".join([*text.split(), b""]))
+        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), "<u2")
 
 
 def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """The most frequent words of all texts, ties by spelling, so that there are at most `size` ids.
+    """At most `size` ids: up to half for the most frequent words, the rest for the most frequent parts of all others.
 
-    Words that occur once, and very long ones, stay unknown.
+    Ties go by spelling. Words that occur once, and very long ones, count only for their parts.
     """
     tallies = docs.select(F.col("text").cast("binary")).mapInArrow(_tallies, "word binary, n long")
     totals = tallies.groupBy("word").agg(F.sum("n").alias("n"))
-    eligible = (F.col("n") > 1) & (F.length("word") <= _LONGEST_WORD)
-    counts = materialize_as_table(totals.select(F.when(eligible, F.col("word")).alias("word"), "n"))
-    frequent = materialize_as_table(counts.dropna().orderBy(F.desc("n"), "word").limit(size - SHAPES)).collect()
-    known = {bytes(word): n for word, n in sorted(frequent, key=lambda row: (-row.n, row.word))}
-    return Vocabulary(known, (counts.agg(F.sum("n")).first()[0] or 0) - sum(known.values()))
+    words = materialize_as_table(totals.select(F.concat("word", F.lit(b" ")).alias("piece"), "n"))
+    eligible = (F.col("n") > 1) & (F.length("piece") <= _LONGEST_WORD + 1)
+    whole = _most_frequent(words.where(eligible), (size - HALF_BYTES) // 2)
+    taken = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"piece": pa.array(whole, pa.binary())})))
+    parts = words.join(taken, "piece", "left_anti").mapInArrow(_part_tallies, "piece binary, n long")
+    parts = parts.groupBy("piece").agg(F.sum("n").alias("n")).join(taken, "piece", "left_anti")
+    return Vocabulary(whole | _most_frequent(parts, size - HALF_BYTES - len(whole)))
+
+
+def _most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
+    frequent = materialize_as_table(counts.orderBy(F.desc("n"), "piece").limit(size)).collect()
+    return {bytes(piece): n for piece, n in sorted(frequent, key=lambda row: (-row.n, row.piece))}
 
 
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,5 +74,28 @@ def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(seen)
 
 
-def _byte_classes(classes: tuple[str, ...]) -> np.ndarray:
-    return np.array([next((n for n, chars in enumerate(classes, 1) if chr(code) in chars), 0) for code in range(256)])
+def _part_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run of up to `_LONGEST_PART` bytes occurs inside counted words."""
+    for batch in batches:
+        words = batch["piece"].to_pylist()
+        spelt = np.frombuffer(b"".join(words), np.uint8)
+        weights = np.repeat(batch["n"].to_numpy(), list(map(len, words)))
+        ends, codes = np.arange(len(spelt)), np.zeros(len(spelt), np.int64)
+        for length in range(1, _LONGEST_PART + 1):
+            codes = codes << 8 | spelt[ends]
+            runs = pa.table({"code": codes, "n": weights[ends]})
+            sums = runs.group_by("code", use_threads=False).aggregate([("n", "sum")])
+            parts = pa.array([code.to_bytes(length) for code in sums["code"].to_numpy().tolist()], pa.binary())
+            yield pa.record_batch({"piece": parts, "n": sums["n_sum"].combine_chunks()})
+            inside = spelt[ends] != ord(" ")
+            ends, codes = ends[inside] + 1, codes[inside]
+
+
+def _branches(pieces: list[bytes]) -> list[bytes]:
+    """Patterns for the longest of the sorted `pieces`, as a tree that tests a shared beginning once."""
+    branches = []
+    for first, group in groupby(pieces, lambda piece: piece[:1]):
+        rest = b"|".join(_branches([piece[1:] for piece in group])) if first else b""
+        branches.append(re.escape(first) + (b"(?:%b)" % rest if rest else b""))
+    # Large branches are the likely ones, and the empty one, where a piece ends, must come last.
+    return sorted(branches, key=len, reverse=True)
