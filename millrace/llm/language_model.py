@@ -1,6 +1,6 @@
 """Scoring documents by masked pseudo-likelihood, with a bidirectional window network trained on the corpus.
 
-Training masks a share of the tokens of every distinct text. The masked windows are dealt by hash into phases,
+Training masks every token of every distinct text once. Blocks of token ids are dealt by hash into phases,
 and each phase into shards of bounded size. Every shard trains a copy of the network, and Spark averages the
 copies before the next phase. Scoring masks every token in turn and sums the log-probabilities.
 """
@@ -31,7 +31,6 @@ class Training:
     """A shard holds about `shard_windows` windows, and is learned in up to `steps` batches."""
 
     architecture: Architecture = Architecture()
-    masked_share: float = 0.15
     phases: int = 4
     shard_windows: int = 250_000
     steps: int = 250
@@ -77,41 +76,47 @@ def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel
     vocabulary = count_vocabulary(docs, architecture.tokens)
     counts = np.pad(vocabulary.counts, (0, architecture.tokens - len(vocabulary.counts)))
     network = WindowNetwork.untrained(architecture, counts, training.seed)
-    blocks = materialize_as_table(_masked_blocks(docs, vocabulary, training))
+    blocks = materialize_as_table(_id_blocks(docs, vocabulary, training))
     for phase, windows in sorted(blocks.groupBy("phase").sum("n").collect()):
         network = _averaged(blocks.where(F.col("phase") == phase), windows, network, training)
     return MaskedModel(vocabulary, network)
 
 
-def _masked_blocks(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
-    """Blocks of `n` masked `windows`. Their `key` is a hash of the text, so copies of a text fall together."""
+def _id_blocks(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
+    """The `ids` of `n` tokens and of their neighbours. The `key` is a hash of the text, so copies fall together."""
+    reach = training.architecture.reach
 
-    def mask(text: bytes) -> list[tuple]:
-        ids = vocabulary.read(text)
+    def cut(text: bytes) -> list[tuple]:
+        padding = np.full(reach, training.architecture.tokens, "<u2")
+        ids = np.concatenate([padding, vocabulary.read(text), padding])
         random = np.random.default_rng(xxhash.xxh3_64_intdigest(text, training.seed))
-        places = random.permutation(len(ids))[: math.ceil(training.masked_share * len(ids))]
-        windows = training.architecture.windows(ids, places)
-        blocks = (windows[start : start + _WINDOWS_PER_BLOCK] for start in range(0, len(places), _WINDOWS_PER_BLOCK))
-        return [(random.integers(2**63), len(block), block.tobytes()) for block in blocks]
+        starts = range(0, len(ids) - 2 * reach, _WINDOWS_PER_BLOCK)
+        blocks = (ids[start : start + _WINDOWS_PER_BLOCK + 2 * reach] for start in starts)
+        return [(random.integers(2**63), len(block) - 2 * reach, block.tobytes()) for block in blocks]
 
-    blocks = docs.select(F.inline_outer(per_text(mask, "array<struct<key: long, n: long, windows: binary>>")))
+    blocks = docs.select(F.inline_outer(per_text(cut, "array<struct<key: long, n: long, ids: binary>>")))
     return blocks.dropna().distinct().withColumn("phase", F.col("key") % training.phases)
 
 
+def _windows(blocks: list[bytes], architecture: Architecture) -> np.ndarray:
+    """The window of each token of the blocks. The ids at both ends of a block are only neighbours."""
+    reach, runs = architecture.reach, (np.frombuffer(block, "<u2") for block in blocks)
+    return np.concatenate([architecture.windows(ids, np.arange(reach, len(ids) - reach)) for ids in runs])
+
+
 def _averaged(blocks: DataFrame, windows: int, network: WindowNetwork, training: Training) -> WindowNetwork:
     """Train one copy of the network per shard, and move it by the mean of their changes, weighted by their size."""
     shards = math.ceil(windows / training.shard_windows)
 
     def learn(shard: pa.Table) -> pa.Table:
-        stored = b"".join(shard.sort_by("key")["windows"].to_pylist())
-        seen = np.frombuffer(stored, "<u2").reshape(-1, 2 * network.architecture.reach + 1)
+        seen = _windows(shard.sort_by("key")["ids"].to_pylist(), network.architecture)
         seen = seen[np.random.default_rng(training.seed).permutation(len(seen))]
         steps = min(training.steps, math.ceil(len(seen) / _LEAST_BATCH))
         change = network.trained(seen, steps, training.learning_rate).parameters - network.parameters
         units = np.rint(change.astype(float) * (len(seen) * shards / windows) / _WEIGHT_UNIT).astype(np.int64)
         return pa.table({"index": np.arange(len(units), dtype=np.int32), "units": units})
 
-    sharded = blocks.select("key", "windows", F.pmod(F.xxhash64("key"), shards).alias("shard"))
+    sharded = blocks.select("key", "ids", F.pmod(F.xxhash64("key"), shards).alias("shard"))
     changes = sharded.groupBy("shard").applyInArrow(learn, "index int, units long")
     total = changes.groupBy("index").agg(F.sum("units").alias("units")).toArrow().sort_by("index")
     change = total["units"].to_numpy() * _WEIGHT_UNIT / shards
