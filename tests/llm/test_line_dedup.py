@@ -101,6 +101,23 @@ def test_frequent_lines_are_cut_too_and_make_one_pair_per_document(spark):
     assert sorted(tuple(block.values()) for block in blocks) == expected
 
 
+def kept_texts(spark, texts):
+    result = remove_repeated_blocks(docs_frame(spark, documents(texts)))
+    return [kept for _, kept in sorted(result.select("doc_id", "text").collect())]
+
+
+def test_moved_and_repeated_blocks_are_cut_from_the_same_size_as_aligned_ones(spark):
+    a, b, c = (letter * RULES.min_block_bytes for letter in "abc")
+    texts = [text(a, b, c), text(1, c, b, a), text(2, c, b, a), text(a, 3, a)]
+    assert kept_texts(spark, texts) == [texts[0], text(1), text(2), text(3)]
+
+
+def test_a_short_line_is_cut_once_it_is_frequent(spark):
+    texts = [text("Ad", n, "Yes.", n + 100, "", n + 200, " Ad\r", n + 300, "Yes.") for n in range(RULES.rare_docs)]
+    later = [text(n, "Yes.", n + 100, "", n + 200, n + 300, "Yes.") for n in range(1, RULES.rare_docs)]
+    assert kept_texts(spark, [*texts, "Ad"]) == [texts[0], *later, ""]
+
+
 def test_the_job_agrees_with_a_scan_in_id_order(spark, tmp_path):
     rows = sample_rows("documents")
     result = {row["doc_id"]: row for row in rows_of(jobs.deduplicated_lines(spark, land(tmp_path, documents=rows)))}
@@ -108,7 +125,7 @@ def test_the_job_agrees_with_a_scan_in_id_order(spark, tmp_path):
     for row in sorted(rows, key=lambda row: row["doc_id"]):
         lines, kept = row["text"].split("\n"), result[row["doc_id"]]["text"].split("\n")
         assert [line for line in kept if line and line not in seen] == [line for line in lines if line not in seen]
-        assert not [line for line in kept if line in seen and len(line) >= RULES.min_moved_bytes]
+        assert not [line for line in kept if line in seen and len(line) >= RULES.min_block_bytes]
         n_repeated += sum(len(line) >= RULES.min_block_bytes for line in lines if line in seen)
         n_left += sum(len(line) >= RULES.min_block_bytes for line in kept if line in seen)
         seen.update(lines)
