@@ -1,11 +1,13 @@
 """Judging documents by how far their characters and common words are from those of a language.
 
 A language's reference is a histogram of character classes and one of its most common words, counted over all
-plain prose of a corpus. A document is compared with the nearest reference by the Jensen-Shannon distance, so a
-missing or wrong language label costs it nothing. Histograms of short texts are noisy: very short ones fail
-outright, and the limits for the others widen by the distance that chance alone would give.
+plain prose of a corpus. A document is compared with the nearest reference by the Jensen-Shannon distance, among
+that of its own label and those of the largest languages. In these, a missing or wrong label costs it nothing.
+Histograms of short texts are noisy: very short ones fail outright, and the limits for the others widen by the
+distance that chance alone would give.
 """
 
+import json
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -16,10 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from millrace.llm.columns import per_text, with_fields
+from millrace.llm.columns import per_text, unused_name, with_fields
+from millrace.operators.relational import as_lookup
 from millrace.session import materialize_as_table
 
 CHARACTER_CLASSES = ("small_letter", "capital", "digit", "space", "line_break", "punctuation", "emphasis", "symbol")
@@ -76,23 +81,36 @@ class Reference:
     n_words: int
 
 
-def judge_quality(
-    docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()
-) -> DataFrame:
+@dataclass(frozen=True)
+class References:
+    """The references of the `largest` languages, and a table of all `others`, if any: `lang` and a JSON `profile`."""
+
+    largest: Sequence[Reference]
+    others: DataFrame | None = None
+
+
+def judge_quality(docs: DataFrame, references: References | None = None, limits: Limits = Limits()) -> DataFrame:
     """`docs` with their `Counts` and the verdict; `references` are by default fitted on `docs` themselves.
 
     `base_failed` says that a text is too short or too repetitive. The others get `nearest_lang`, `char_distance`
     and `word_distance`. `reason` names the first test that failed, and `kept` says that none did.
 
     Null and empty texts are too short. Without any reference, only the guards apply. Every row is judged, also a
-    repeated one or one without an id. Of equally near references the first is taken.
+    repeated one or one without an id. Of equally near references the first is taken. `docs` need a `lang` for
+    fitting, and where the references have `others`.
     """
     references = fit_references(docs, limits) if references is None else references
-    return with_fields(docs, per_text(_Judge(references, limits), _VERDICT))
+    judge = _Judge(references.largest, limits)
+    if references.others is None:
+        return with_fields(docs, per_text(judge, _VERDICT))
+    name = unused_name(docs, "_own")
+    own, others = F.col(name), as_lookup(references.others.select(F.struct("lang", "profile").alias(name)))
+    joined = docs.join(others, F.col("lang").cast("string").eqNullSafe(own.lang), "left")
+    return with_fields(joined, _verdicts(judge, own.profile)).drop(name)
 
 
-def fit_references(docs: DataFrame, limits: Limits = Limits(), max_languages: int = MAX_LANGUAGES) -> list[Reference]:
-    """A reference for each of the `max_languages` values of `lang` with the most words, null being one value.
+def fit_references(docs: DataFrame, limits: Limits = Limits(), max_languages: int = MAX_LANGUAGES) -> References:
+    """A reference for every value of `lang`, null being one. The `max_languages` with the most words are collected.
 
     Every document counts that passes the guards and is plain prose. Common words are the `COMMON_WORDS` most
     frequent ones of up to `LONGEST_COMMON_WORD` characters, without case or punctuation; ties go by spelling.
@@ -110,16 +128,32 @@ def fit_references(docs: DataFrame, limits: Limits = Limits(), max_languages: in
         .groupBy("lang")
         .agg(F.map_from_entries(F.collect_list(F.struct("kind", "entries"))).alias("kinds"))
     )
-    largest = profiles.orderBy(F.col("kinds")["total"]["words"].desc(), "lang").limit(max_languages).collect()
-    return [
-        Reference(
-            lang,
-            tuple(kinds["class"][name] for name in CHARACTER_CLASSES),
-            dict(sorted(kinds.get("word", {}).items())),
-            kinds["total"]["words"],
-        )
-        for lang, kinds in largest
-    ]
+    n_words, profile = F.col("kinds")["total"]["words"], F.to_json(F.struct("lang", "kinds"))
+    table = materialize_as_table(profiles.select("lang", n_words.alias("n_words"), profile.alias("profile")))
+    largest = table.orderBy(F.desc("n_words"), "lang").limit(max_languages)
+    others = table.exceptAll(largest).drop("n_words") if table.count() > max_languages else None
+    return References([_reference(row.profile) for row in largest.collect()], others)
+
+
+def _reference(profile: str) -> Reference:
+    fields = json.loads(profile)
+    kinds = fields["kinds"]
+    return Reference(
+        fields.get("lang"),
+        tuple(kinds["class"][name] for name in CHARACTER_CLASSES),
+        dict(sorted(kinds.get("word", {}).items())),
+        kinds["total"]["words"],
+    )
+
+
+def _verdicts(judge: "_Judge", own_profile: Column) -> Column:
+    spark_type = DataType.fromDDL(_VERDICT)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_texts(texts: pa.Array, profiles: pa.Array) -> pa.Array:
+        return pa.array([judge(text.as_py() or b"", own.as_py()) for text, own in zip(texts, profiles)], arrow_type)
+
+    return F.arrow_udf(over_texts, spark_type)(F.col("text").cast("binary"), own_profile)
 
 
 def count_text(text: bytes) -> Counts:
@@ -223,12 +257,18 @@ class _Tally(_Profiler):
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
-class _Judge(_Profiler):
-    def __init__(self, references: Sequence[Reference], limits: Limits):
+class _Match(NamedTuple):
+    lang: str | None
+    char_distance: float
+    word_distance: float
+    words: np.ndarray
+
+
+class _Candidates:
+    def __init__(self, references: Sequence[Reference], least_width: int = 0):
         self._references = references
-        self._limits = limits
         # One row per language: its common words, padded with a word that no text has, and then all other words.
-        width = max((len(reference.common_words) for reference in references), default=0)
+        self.width = width = max([least_width, *(len(reference.common_words) for reference in references)])
         rows = [[*reference.common_words, *[""] * (width + 1)][: width + 1] for reference in references]
         self._vocabulary = [word.encode() for row in rows for word in row]
         self._word_counts = np.zeros((len(references), width + 1), np.int64)
@@ -237,20 +277,32 @@ class _Judge(_Profiler):
             counts[-1] = reference.n_words - counts.sum()
         self._class_counts = np.array([reference.classes for reference in references])
 
-    def __call__(self, text: bytes) -> tuple:
+    def nearest(self, classes: np.ndarray, seen: Counter) -> _Match:
+        words = np.array([seen.get(word, 0) for word in self._vocabulary]).reshape(self._word_counts.shape)
+        words[:, -1] = seen.total() - words.sum(axis=1)
+        by_class, by_word = jensen_shannon(classes, self._class_counts), jensen_shannon(words, self._word_counts)
+        nearest = np.argmin(by_class + by_word)
+        return _Match(self._references[nearest].lang, by_class[nearest], by_word[nearest], words[nearest])
+
+
+class _Judge(_Profiler):
+    def __init__(self, references: Sequence[Reference], limits: Limits):
+        self._largest = [_Candidates(references)] if references else []
+        self._width = self._largest[0].width if references else 0
+        self._limits = limits
+
+    def __call__(self, text: bytes, own_profile: str | None = None) -> tuple:
         counts = count_text(text)
-        if (guard := self._limits.failed_guard(counts)) or not self._references:
+        if (guard := self._limits.failed_guard(counts)) or not (self._largest or own_profile):
             return *counts, guard is not None, guard is None, guard, None, None, None
         classes, split = self.profile(text)
         seen = Counter(split)
-        words = np.array([seen.get(word, 0) for word in self._vocabulary]).reshape(self._word_counts.shape)
-        words[:, -1] = len(split) - words.sum(axis=1)
-        by_class, by_word = jensen_shannon(classes, self._class_counts), jensen_shannon(words, self._word_counts)
-        nearest = np.argmin(by_class + by_word)
+        own = [_Candidates([_reference(own_profile)], self._width)] if own_profile else []
+        matches = (candidates.nearest(classes, seen) for candidates in self._largest + own)
+        nearest = min(matches, key=lambda match: match.char_distance + match.word_distance)
         reason = None
-        if by_class[nearest] > _widened(self._limits.char_distance, classes):
+        if nearest.char_distance > _widened(self._limits.char_distance, classes):
             reason = "unusual_characters"
-        elif by_word[nearest] > _widened(self._limits.word_distance, words[nearest]):
+        elif nearest.word_distance > _widened(self._limits.word_distance, nearest.words):
             reason = "unusual_words"
-        lang = self._references[nearest].lang
-        return *counts, False, reason is None, reason, lang, by_class[nearest], by_word[nearest]
+        return *counts, False, reason is None, reason, nearest.lang, nearest.char_distance, nearest.word_distance
