@@ -11,7 +11,9 @@ from millrace.llm.budget import OTHERS
 from millrace.llm.mixing import Recipe
 
 TOKENIZER = "word_bpe_49k.json"
+# The ids that close a document in unpadded sequences, and in padded context windows.
 END_OF_DOCUMENT = 1
+WINDOW_SEPARATOR = 2
 
 # Each domain's weight and sources. Sources that are not listed count as web text.
 DOMAINS = {

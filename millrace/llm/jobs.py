@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import corpus, packing, warc
+from millrace.llm import corpus, packing, warc, whitening, window_packing
 from millrace.llm.columns import with_fields, word_count
 from millrace.llm.embedding_dedup import near_duplicate_vectors
 from millrace.llm.language_model import score_documents
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.line_dedup import remove_repeated_blocks
+from millrace.llm.merkle import build_manifest
 from millrace.llm.mixing import mix
 from millrace.llm.pii import find_personal_data
 from millrace.llm.quality import judge_quality
@@ -122,6 +123,38 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the leading `components`, and how well the fit has worked.
+
+    `deviation` is null where it exceeds 64 bits; `whitening.whiten` has it in full.
+    """
+    embeddings = corpus.read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings)
+    rows = materialize_as_table(whitening.whiten(embeddings, model, components).drop("embedding"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        "whitened",
+        F.lit(model.explained[:components]).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(whitening.identity_error(rows, components)).alias("identity_error"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents and the subroot of each language, with each document's leaf and proof."""
+    return build_manifest(corpus.read(spark, data_dir, "documents"))
+
+
+def filled_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in padded context windows, with the CRC-32 of its ids."""
+    docs, tokenizer = _documents(spark, data_dir), corpus.tokenizer_file(tokenizer_dir)
+    pieces = window_packing.cut_to_windows(docs, tokenizer, corpus.WINDOW_SEPARATOR)
+    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return window_packing.fill_windows(described)
+
+
 JOBS = (
     embedding_duplicates,
     personal_data,
@@ -133,6 +166,9 @@ JOBS = (
     quality_verdicts,
     packed_pieces,
     simhash_duplicates,
+    whitened_embeddings,
+    dataset_manifest,
+    filled_windows,
 )
 
 
