@@ -4,7 +4,7 @@ A shared rare line is good evidence that two documents overlap, so it pairs each
 first one that does. Patience diff aligns the pair, and the common blocks go from the later document. Frequent
 lines mostly fall inside those blocks. Only those that are left over get an alignment of their own, again with
 their first holder. So n documents that share a line make n - 1 pairs at most, and no line is too frequent.
-A frequent line that is too short to pair documents is a block by itself, and needs no alignment.
+Nothing is cut but what comparing a pair finds, and by one rule at every frequency.
 """
 
 from collections.abc import Iterator
@@ -21,8 +21,8 @@ from millrace.llm.patience import Lines, aligned_blocks, moved_blocks
 from millrace.operators.relational import latest_per_key
 from millrace.session import materialize_as_table
 
-_OUTLINE = """hashes array<long>, sizes array<int>, n_lines int,
-    short_lines array<struct<content: binary, lines: array<int>>>, anchors array<struct<anchor: long, line: int>>"""
+_OUTLINE = "hashes array<long>, sizes array<int>, n_lines int, anchors array<struct<anchor: long, line: int>>"
+_SIGNS = bytes(code for code in range(128) if not chr(code).isalnum())
 _BLOCK_COLUMNS = ("doc_id", "earlier_id", "first_line", "last_line")
 _BLOCK_SCHEMA = pa.schema([(name, pa.int64()) for name in _BLOCK_COLUMNS])
 _LINES_PER_GROUP = 1024
@@ -30,14 +30,14 @@ _LINES_PER_GROUP = 1024
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Which common blocks are deleted. Sizes are UTF-8 bytes, without the white space around each line.
+    """Which common blocks are deleted. Sizes are UTF-8 bytes, not counting ASCII white space and signs.
 
-    A block needs `min_block_bytes`, whether it is aligned, out of order or repeated, so that short lines that agree
-    by chance stay. A line is rare if at most `rare_docs` documents hold it. Any other line that is not blank is a
-    block whatever its size.
+    A block needs `min_block_bytes`, about two words, whether it is aligned, out of order or repeated. So braces,
+    rules and short replies stay, however many documents agree in them. A line is rare, and pairs documents first,
+    if at most `rare_docs` of them hold it.
     """
 
-    min_block_bytes: int = 32
+    min_block_bytes: int = 12
     rare_docs: int = 16
 
 
@@ -45,9 +45,9 @@ def remove_repeated_blocks(docs: DataFrame, rules: BlockRules = BlockRules()) ->
     """All rows of `docs`, with repeated blocks cut from `text`, and with `n_lines_removed`.
 
     Lines end at line feeds, and are compared without the white space around them. The earlier of two documents
-    has the lesser id. A copy of an earlier text becomes empty; null texts and rows without an id stay as they
-    are. Repeated rows are one document and get the same result. Of different texts under one id, only the one
-    with the greatest hash takes part.
+    has the lesser id. A copy of an earlier text becomes empty unless it is smaller than a block. Null texts and
+    rows without an id stay as they are. Repeated rows are one document and get the same result. Of different texts
+    under one id, only the one with the greatest hash takes part.
     """
     name = unused_name(docs, "_cut")
     outlines = _outlines(docs, rules)
@@ -71,29 +71,25 @@ def repeated_blocks(docs: DataFrame, rules: BlockRules = BlockRules()) -> DataFr
 
 
 def outline(text: bytes, min_block_bytes: int) -> tuple:
-    """The hashes and sizes of the lines, their number, the short lines' places, and each anchor's first line.
+    """The hashes and sizes of the lines, their number, and each anchor's first line.
 
     An anchor is the hash of a line. A line too short to be a block takes in the following ones until it is one.
     Anchors and lines use different hash functions, so it takes two collisions to delete a wrong line.
     """
     lines = [line.strip() for line in text.split(b"\n")]
-    places = [place for place, line in enumerate(lines) if line]
+    sizes = [len(line.translate(None, _SIGNS)) for line in lines]
+    places = [place for place, size in enumerate(sizes) if size]
     filled = [lines[place] for place in places]
     anchors: dict[int, int] = {}
     end = size = 0
     for start, place in enumerate(places):
-        while end < len(filled) and (size < min_block_bytes or end == start):
-            size, end = size + len(filled[end]), end + 1
+        while end < len(places) and (size < min_block_bytes or end == start):
+            size, end = size + sizes[places[end]], end + 1
         if size < min_block_bytes:
             break
         anchors.setdefault(xxhash.xxh3_64_intdigest(b"\n".join(filled[start:end])) - 2**63, place)
-        size -= len(filled[start])
-    hashes = [xxhash.xxh64_intdigest(line) - 2**63 for line in lines]
-    short_lines: dict[bytes, list[int]] = {}
-    for place, line in zip(places, filled):
-        if len(line) < min_block_bytes:
-            short_lines.setdefault(line, []).append(place)
-    return hashes, list(map(len, lines)), len(lines), list(short_lines.items()), list(anchors.items())
+        size -= sizes[place]
+    return [xxhash.xxh64_intdigest(line) - 2**63 for line in lines], sizes, len(lines), list(anchors.items())
 
 
 def blocks_to_delete(later: Lines, earlier: Lines, rules: BlockRules) -> list[range]:
@@ -123,20 +119,7 @@ def _blocks(outlines: DataFrame, rules: BlockRules) -> DataFrame:
     rare = F.col("holders") <= rules.rare_docs
     by_rare_lines = materialize_as_table(_aligned(leads.where(rare), outlines, rules))
     left_over = leads.where(~rare).join(_lines_of(by_rare_lines), ["doc_id", "line"], "left_anti")
-    return by_rare_lines.union(_aligned(left_over, outlines, rules)).union(_frequent_short_lines(outlines, rules))
-
-
-def _frequent_short_lines(outlines: DataFrame, rules: BlockRules) -> DataFrame:
-    """A block for each occurrence of a short, frequent line outside its first holder."""
-    held = outlines.select("doc_id", F.inline("short_lines"))
-    first_holders = materialize_as_table(
-        held.groupBy("content")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("earlier_id"))
-        .where(F.col("holders") > rules.rare_docs)
-    )
-    later = held.join(first_holders, "content").where("doc_id > earlier_id")
-    lines = later.select("doc_id", "earlier_id", F.explode(F.col("lines").cast("array<long>")).alias("first_line"))
-    return lines.withColumn("last_line", F.col("first_line"))
+    return by_rare_lines.union(_aligned(left_over, outlines, rules))
 
 
 def _aligned(leads: DataFrame, outlines: DataFrame, rules: BlockRules) -> DataFrame:

@@ -8,7 +8,7 @@ Match = tuple[int, int]
 
 
 class Lines:
-    """A document as the hashes and sizes of its lines. Blank lines, of size zero, are never looked up."""
+    """A document as the hashes and sizes of its lines. Lines of size zero are never looked up."""
 
     def __init__(self, hashes: Sequence[int], sizes: Sequence[int]):
         self.hashes = hashes

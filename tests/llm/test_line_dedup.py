@@ -1,7 +1,9 @@
 """Repeated blocks stay in their first document only, however many documents share them."""
 
 import time
+from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -112,24 +114,48 @@ def test_moved_and_repeated_blocks_are_cut_from_the_same_size_as_aligned_ones(sp
     assert kept_texts(spark, texts) == [texts[0], text(1), text(2), text(3)]
 
 
-def test_a_short_line_is_cut_once_it_is_frequent(spark):
-    texts = [text("Ad", n, "Yes.", n + 100, "", n + 200, " Ad\r", n + 300, "Yes.") for n in range(RULES.rare_docs)]
-    later = [text(n, "Yes.", n + 100, "", n + 200, n + 300, "Yes.") for n in range(1, RULES.rare_docs)]
-    assert kept_texts(spark, [*texts, "Ad"]) == [texts[0], *later, ""]
-
-
-def test_the_job_agrees_with_a_scan_in_id_order(spark, tmp_path):
-    rows = sample_rows("documents")
-    result = {row["doc_id"]: row for row in rows_of(jobs.deduplicated_lines(spark, land(tmp_path, documents=rows)))}
-    seen, n_repeated, n_left = set(), 0, 0
-    for row in sorted(rows, key=lambda row: row["doc_id"]):
-        lines, kept = row["text"].split("\n"), result[row["doc_id"]]["text"].split("\n")
+@pytest.mark.parametrize("n_docs", [16, 17, 1000])
+def test_one_rule_holds_at_every_frequency(spark, n_docs):
+    functions = [text(f"int answer{n}(void)", "{", f"    return {n};", "}", n, "Yes.", n + 5000) for n in range(n_docs)]
+    texts = [text(function, "Share this page") for function in functions]
+    assert kept_texts(spark, texts) == [texts[0], *functions[1:]]
+
+
+def size(lines):
+    return sum(code > 127 or chr(code).isalnum() for code in "".join(lines).encode())
+
+
+def pair_by_pair(texts):
+    """Each text without the blocks that it shares with the first holders of its rare, and then its other, lines."""
+    docs = [[line.strip() for line in whole.split("\n")] for whole in texts]
+    outlines = [Lines(lines, [size(line) for line in lines]) for lines in docs]
+    anchors, holders = [{} for _ in docs], defaultdict(list)
+    for number, lines in enumerate(docs):
+        for start in (start for start, first in enumerate(lines) if size(first)):
+            runs = (tuple(filter(size, lines[start : end + 1])) for end in range(start, len(lines)))
+            anchor = next((run for run in runs if size(run) >= RULES.min_block_bytes), None)
+            if anchor and anchors[number].setdefault(anchor, start) == start:
+                holders[anchor].append(number)
+    for number, whole in enumerate(texts):
+        gone = set()
+        for most in (RULES.rare_docs, len(texts)):
+            leads = (holders[anchor] for anchor, start in anchors[number].items() if start not in gone)
+            for earlier in {found[0] for found in leads if len(found) <= most} - {number}:
+                gone.update(*blocks_to_delete(outlines[number], outlines[earlier], RULES))
+        yield "\n".join(line for place, line in enumerate(whole.split("\n")) if place not in gone)
+
+
+def test_the_job_equals_a_plain_version_and_leaves_no_repeated_line(spark, tmp_path):
+    rows = sorted(sample_rows("documents"), key=lambda row: row["doc_id"])
+    result = rows_of(jobs.deduplicated_lines(spark, land(tmp_path, documents=rows)).orderBy("doc_id"))
+    assert [row["text"] for row in result] == list(pair_by_pair([row["text"] for row in rows]))
+    seen = set()
+    for row, cut in zip(rows, result):
+        lines, kept = row["text"].split("\n"), cut["text"].split("\n")
         assert [line for line in kept if line and line not in seen] == [line for line in lines if line not in seen]
-        assert not [line for line in kept if line in seen and len(line) >= RULES.min_block_bytes]
-        n_repeated += sum(len(line) >= RULES.min_block_bytes for line in lines if line in seen)
-        n_left += sum(len(line) >= RULES.min_block_bytes for line in kept if line in seen)
+        assert not [line for line in kept if line in seen and size(line) >= RULES.min_block_bytes]
         seen.update(lines)
-    assert n_left < 0.02 * n_repeated
+    assert sum(row["n_lines_removed"] for row in result) > len(rows) / 2
 
 
 def test_short_lines_anchor_together():
