@@ -1,8 +1,8 @@
 """Judging documents by how far their characters and common words are from those of a language.
 
 A language's reference is a histogram of character classes and one of its most common words, counted over all
-plain prose of a corpus. A document is compared with the nearest reference by the Jensen-Shannon distance, among
-that of its own label and those of the largest languages. In these, a missing or wrong label costs it nothing.
+plain prose of a corpus. A document is compared with the nearest of all references by the Jensen-Shannon distance,
+so a missing or wrong label costs it nothing. A label needs many texts to get a reference, or junk would make its own.
 Histograms of short texts are noisy: very short ones fail outright, and the limits for the others widen by the
 distance that chance alone would give.
 """
@@ -14,23 +14,23 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from millrace.llm.columns import per_text, unused_name, with_fields
-from millrace.operators.relational import as_lookup
 from millrace.session import materialize_as_table
 
 CHARACTER_CLASSES = ("small_letter", "capital", "digit", "space", "line_break", "punctuation", "emphasis", "symbol")
 COMMON_WORDS = 32
 LONGEST_COMMON_WORD = 5
-MAX_LANGUAGES = 128
+LEAST_TEXTS = 20
+REFERENCES_PER_PASS = 4096
 
 _SYMBOLS = b"#*$%&|<>"
 _PUNCTUATION = "\"'(),-.:;"
@@ -75,52 +75,51 @@ class Limits:
 class Reference:
     """Counts of the `CHARACTER_CLASSES`, of the common words, and of all words, in one language."""
 
-    lang: str | None
+    lang: str
     classes: tuple[int, ...]
     common_words: dict[str, int]
     n_words: int
 
 
-@dataclass(frozen=True)
-class References:
-    """The references of the `largest` languages, and a table of all `others`, if any: `lang` and a JSON `profile`."""
-
-    largest: Sequence[Reference]
-    others: DataFrame | None = None
-
-
-def judge_quality(docs: DataFrame, references: References | None = None, limits: Limits = Limits()) -> DataFrame:
-    """`docs` with their `Counts` and the verdict; `references` are by default fitted on `docs` themselves.
+def judge_quality(
+    docs: DataFrame, references: DataFrame | None = None, limits: Limits = Limits(), per_pass: int = REFERENCES_PER_PASS
+) -> DataFrame:
+    """`docs` with their `Counts` and the verdict. `references` are by default fitted on `docs`, by their `lang`.
 
     `base_failed` says that a text is too short or too repetitive. The others get `nearest_lang`, `char_distance`
-    and `word_distance`. `reason` names the first test that failed, and `kept` says that none did.
+    and `word_distance`. `reason` names the first test that failed, and `kept` says that none did. The references
+    travel with the tasks, `per_pass` of them at a time; more take further passes and give the same verdicts.
 
     Null and empty texts are too short. Without any reference, only the guards apply. Every row is judged, also a
-    repeated one or one without an id. Of equally near references the first is taken. `docs` need a `lang` for
-    fitting, and where the references have `others`.
+    repeated one or one without an id. Of equally near references, that of the least `lang` is taken. A task needs
+    about thirty times the size of its longest text.
     """
     references = fit_references(docs, limits) if references is None else references
-    judge = _Judge(references.largest, limits)
-    if references.others is None:
-        return with_fields(docs, per_text(judge, _VERDICT))
-    name = unused_name(docs, "_own")
-    own, others = F.col(name), as_lookup(references.others.select(F.struct("lang", "profile").alias(name)))
-    joined = docs.join(others, F.col("lang").cast("string").eqNullSafe(own.lang), "left")
-    return with_fields(joined, _verdicts(judge, own.profile)).drop(name)
-
-
-def fit_references(docs: DataFrame, limits: Limits = Limits(), max_languages: int = MAX_LANGUAGES) -> References:
-    """A reference for every value of `lang`, null being one. The `max_languages` with the most words are collected.
-
-    Every document counts that passes the guards and is plain prose. Common words are the `COMMON_WORDS` most
-    frequent ones of up to `LONGEST_COMMON_WORD` characters, without case or punctuation; ties go by spelling.
+    waiting = (_reference(row.profile) for row in references.orderBy("lang").toLocalIterator())
+    verdict = per_text(_Judge(list(islice(waiting, per_pass)), limits), _VERDICT)
+    name = unused_name(docs, "_so_far")
+    while further := list(islice(waiting, per_pass)):
+        docs, so_far = materialize_as_table(docs.withColumn(name, verdict)), F.col(name)
+        other = per_text(_Judge(further, limits), _VERDICT)
+        is_nearer = other.char_distance + other.word_distance < so_far.char_distance + so_far.word_distance
+        verdict = F.when(is_nearer, other).otherwise(so_far)
+    return with_fields(docs, verdict).drop(name)
+
+
+def fit_references(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The `lang` and the JSON `profile` of each language that the documents support.
+
+    Every document counts that has a label, passes the guards and is plain prose. A language needs `LEAST_TEXTS`
+    different texts, none of which holds half of its words. Common words are the `COMMON_WORDS` most frequent ones
+    of up to `LONGEST_COMMON_WORD` characters, without case or punctuation; ties go by spelling.
     """
-    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
     tallies = texts.mapInArrow(_Tally(limits), "lang string, kind string, item string, n long")
     by_frequency = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
     entries = F.map_from_entries(F.collect_list(F.struct("item", "n")))
+    total = F.when(F.col("kind") == "text", F.max("n")).otherwise(F.sum("n"))
     profiles = (
-        materialize_as_table(tallies.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
+        materialize_as_table(tallies.groupBy("lang", "kind", "item").agg(total.alias("n")))
         .withColumn("rank", F.row_number().over(by_frequency))
         .where(F.col("rank") <= COMMON_WORDS)
         .groupBy("lang", "kind")
@@ -128,34 +127,22 @@ def fit_references(docs: DataFrame, limits: Limits = Limits(), max_languages: in
         .groupBy("lang")
         .agg(F.map_from_entries(F.collect_list(F.struct("kind", "entries"))).alias("kinds"))
     )
-    n_words, profile = F.col("kinds")["total"]["words"], F.to_json(F.struct("lang", "kinds"))
-    table = materialize_as_table(profiles.select("lang", n_words.alias("n_words"), profile.alias("profile")))
-    largest = table.orderBy(F.desc("n_words"), "lang").limit(max_languages)
-    others = table.exceptAll(largest).drop("n_words") if table.count() > max_languages else None
-    return References([_reference(row.profile) for row in largest.collect()], others)
+    n_words, longest_texts = F.col("kinds")["total"]["words"], F.map_values(F.col("kinds")["text"])
+    supported = profiles.where((F.size(longest_texts) >= LEAST_TEXTS) & (2 * F.array_max(longest_texts) < n_words))
+    return materialize_as_table(supported.select("lang", F.to_json(F.struct("lang", "kinds")).alias("profile")))
 
 
 def _reference(profile: str) -> Reference:
     fields = json.loads(profile)
     kinds = fields["kinds"]
     return Reference(
-        fields.get("lang"),
+        fields["lang"],
         tuple(kinds["class"][name] for name in CHARACTER_CLASSES),
         dict(sorted(kinds.get("word", {}).items())),
         kinds["total"]["words"],
     )
 
 
-def _verdicts(judge: "_Judge", own_profile: Column) -> Column:
-    spark_type = DataType.fromDDL(_VERDICT)
-    arrow_type = to_arrow_type(spark_type)
-
-    def over_texts(texts: pa.Array, profiles: pa.Array) -> pa.Array:
-        return pa.array([judge(text.as_py() or b"", own.as_py()) for text, own in zip(texts, profiles)], arrow_type)
-
-    return F.arrow_udf(over_texts, spark_type)(F.col("text").cast("binary"), own_profile)
-
-
 def count_text(text: bytes) -> Counts:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -225,29 +212,30 @@ class _Tally(_Profiler):
         self._prose_shares = np.array([_PROSE_SHARES.get(name, 1) for name in CHARACTER_CLASSES])
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, words, held = defaultdict(int), defaultdict(Counter), 0
+        classes, words, texts, held = defaultdict(int), defaultdict(Counter), [], 0
         for lang, found, split in self._prose(batches):
             classes[lang] += found
+            texts.append((lang, "text", xxhash.xxh3_64_hexdigest(b" ".join(split)), len(split)))
             held -= len(words[lang])
             words[lang].update(split)
-            held += len(words[lang])
+            held += len(words[lang]) + 1
             if held > _WORDS_PER_TALLY:
-                yield self._rows(classes, words)
-                classes, words, held = defaultdict(int), defaultdict(Counter), 0
-        yield self._rows(classes, words)
+                yield self._rows(classes, words, texts)
+                classes, words, texts, held = defaultdict(int), defaultdict(Counter), [], 0
+        yield self._rows(classes, words, texts)
 
-    def _prose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, np.ndarray, list[bytes]]]:
+    def _prose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
         for batch in batches:
             for lang, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = cell.as_py() or b""
+                text = cell.as_py()
                 found, split = self.profile(text)
                 plain = (found <= self._prose_shares * found.sum()).all()
                 if plain and split and not self._limits.failed_guard(count_text(text)):
                     yield lang, found, split
 
     @staticmethod
-    def _rows(classes: dict, words: dict) -> pa.RecordBatch:
-        rows = []
+    def _rows(classes: dict, words: dict, texts: list[tuple]) -> pa.RecordBatch:
+        rows = list(texts)
         for lang, seen in words.items():
             rows.append((lang, "total", "words", seen.total()))
             rows += [(lang, "class", name, n) for name, n in zip(CHARACTER_CLASSES, classes[lang].tolist())]
@@ -258,20 +246,20 @@ class _Tally(_Profiler):
 
 
 class _Match(NamedTuple):
-    lang: str | None
+    lang: str
     char_distance: float
     word_distance: float
     words: np.ndarray
 
 
 class _Candidates:
-    def __init__(self, references: Sequence[Reference], least_width: int = 0):
+    def __init__(self, references: Sequence[Reference]):
         self._references = references
         # One row per language: its common words, padded with a word that no text has, and then all other words.
-        self.width = width = max([least_width, *(len(reference.common_words) for reference in references)])
-        rows = [[*reference.common_words, *[""] * (width + 1)][: width + 1] for reference in references]
+        width = COMMON_WORDS + 1
+        rows = [[*reference.common_words, *[""] * width][:width] for reference in references]
         self._vocabulary = [word.encode() for row in rows for word in row]
-        self._word_counts = np.zeros((len(references), width + 1), np.int64)
+        self._word_counts = np.zeros((len(references), width), np.int64)
         for counts, reference in zip(self._word_counts, references):
             counts[: len(reference.common_words)] = list(reference.common_words.values())
             counts[-1] = reference.n_words - counts.sum()
@@ -282,24 +270,22 @@ class _Candidates:
         words[:, -1] = seen.total() - words.sum(axis=1)
         by_class, by_word = jensen_shannon(classes, self._class_counts), jensen_shannon(words, self._word_counts)
         nearest = np.argmin(by_class + by_word)
-        return _Match(self._references[nearest].lang, by_class[nearest], by_word[nearest], words[nearest])
+        reference = self._references[nearest]
+        unpadded = np.delete(words[nearest], slice(len(reference.common_words), -1))
+        return _Match(reference.lang, by_class[nearest], by_word[nearest], unpadded)
 
 
 class _Judge(_Profiler):
     def __init__(self, references: Sequence[Reference], limits: Limits):
-        self._largest = [_Candidates(references)] if references else []
-        self._width = self._largest[0].width if references else 0
+        self._candidates = _Candidates(references) if references else None
         self._limits = limits
 
-    def __call__(self, text: bytes, own_profile: str | None = None) -> tuple:
+    def __call__(self, text: bytes) -> tuple:
         counts = count_text(text)
-        if (guard := self._limits.failed_guard(counts)) or not (self._largest or own_profile):
+        if (guard := self._limits.failed_guard(counts)) or self._candidates is None:
             return *counts, guard is not None, guard is None, guard, None, None, None
         classes, split = self.profile(text)
-        seen = Counter(split)
-        own = [_Candidates([_reference(own_profile)], self._width)] if own_profile else []
-        matches = (candidates.nearest(classes, seen) for candidates in self._largest + own)
-        nearest = min(matches, key=lambda match: match.char_distance + match.word_distance)
+        nearest = self._candidates.nearest(classes, Counter(split))
         reason = None
         if nearest.char_distance > _widened(self._limits.char_distance, classes):
             reason = "unusual_characters"

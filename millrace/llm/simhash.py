@@ -51,7 +51,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits; `bucket_rows` changes only how the work is
     cut. Null and empty texts have the fingerprint zero and link like any other. Repeated rows get the same
     result, and different texts under one id each get their own. A row without an id links with nothing, and its
-    `component_id` is null.
+    `component_id` is null. A task needs about thirty times the size of its longest text.
     """
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("a shingle needs a word, and the distance must be from 0 to 63")
