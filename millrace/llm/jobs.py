@@ -87,14 +87,20 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive the pages in the new folder `archive_dir`, and describe each record as it is read back."""
+    """Archive the pages in the new folder `archive_dir`, and describe each record as it is read back.
+
+    The log of damaged bytes, which should be empty, goes to the table `_gaps` in that folder.
+    """
     folder = archive_dir or new_work_dir(spark)
     warc.write_archives(corpus.read(spark, data_dir, "pages"), folder)
     announced = F.regexp_extract("http_headers", r"Content-Length: ([0-9]+)", 1).try_cast("long")
     size = F.when(F.col("record_type") == "revisit", announced).otherwise(F.length("payload"))
-    return warc.read_archives(spark, folder).records.select(
+    sized = warc.read_archives(spark, folder).rows.withColumn("payload_bytes", size)
+    read = warc.Salvaged(materialize_as_table(sized.drop("http_headers", "payload")))
+    read.gaps.write.parquet(f"{folder}/_gaps")
+    return read.records.select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
-        size.alias("payload_bytes"),
+        "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type",
         warc.page_id_of(F.col("refers_to")).alias("refers_to"),

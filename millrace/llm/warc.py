@@ -9,9 +9,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -85,29 +88,30 @@ def write_archives(
         files.rename(part, part.removesuffix(".txt") + ".warc.gz")
 
 
-def read_archives(spark: SparkSession, folder: str, max_member_bytes: int = warc_format.MAX_MEMBER_BYTES) -> Salvaged:
+def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = warc_format.MAX_RECORD_BYTES) -> Salvaged:
     """Read all `.warc` and `.warc.gz` files below `folder`, checking framing, lengths, checksums and digests.
 
     Damage costs only the records that it touches; see `warc_format.salvage`. An empty file has neither records
-    nor gaps. A task holds one archive at a time, which must be smaller than 2 GB, and a gzip member that inflates
-    beyond `max_member_bytes` is quarantined.
+    nor gaps. Each archive is streamed through one task, so it may be of any size, as may its gzip members. Only a
+    record must fit in a row: one that states more than `max_record_bytes` is logged as a gap.
     """
     schema = DataType.fromDDL(_SCANNED)
     row_type = to_arrow_type(schema)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for found in warc_format.salvage(content.as_py(), max_member_bytes):
-                    if isinstance(found, Gap):
-                        yield 0, (path, found.offset, *[None] * (len(_FIELDS) + 2), found.length, found.reason)
-                    else:
-                        fields, headers = map(found.fields.get, _FIELDS), found.http_headers.decode("latin-1")
-                        yield len(found.payload), (path, found.offset, *fields, headers, found.payload, None, None)
-
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    archives = reader.load(escape_glob(folder)).select("path", "content")
-    return Salvaged(archives.mapInArrow(lambda batches: _batched(scanned(batches), row_type), schema))
+        for path, chunks in groupby(_chunks(batches), itemgetter(0)):
+            for found in warc_format.salvage(map(itemgetter(1), chunks), max_record_bytes):
+                if isinstance(found, Gap):
+                    yield 0, (path, found.offset, *[None] * (len(_FIELDS) + 2), found.length, found.reason)
+                else:
+                    fields, headers = map(found.fields.get, _FIELDS), found.http_headers.decode("latin-1")
+                    yield len(found.payload), (path, found.offset, *fields, headers, found.payload, None, None)
+
+    plain, zipped = (
+        _raw_lines(spark, folder, suffix).mapInArrow(lambda batches: _batched(scanned(batches), row_type), schema)
+        for suffix in (".warc", ".warc.gz")
+    )
+    return Salvaged(plain.union(zipped))
 
 
 def page_id_of(record_id: Column) -> Column:
@@ -115,6 +119,34 @@ def page_id_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, f"^<{PAGE_URN}(-?[0-9]+):", 1).try_cast("long")
 
 
+def _raw_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The bytes of files as they are stored, cut at line feeds: the one way in which Spark streams any file.
+
+    Hadoop's pass-through codec keeps Spark from inflating a file, and from splitting it between tasks.
+    """
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": suffix,
+        # The same option, as the shaded Hadoop client that comes with Spark spells it.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+    }
+    reader = spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, lineSep="\n", **as_stored)
+    line = F.col("value").cast("binary").alias("line")
+    return reader.text(escape_glob(folder)).select("_metadata.file_path", "_metadata.file_size", line)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Paths and consecutive chunks from `_raw_lines`. A file's size tells whether it ends in a line feed."""
+    current = None
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]):
+            if (path := batch["file_path"][start].as_py()) != current:
+                current, left = path, batch["file_size"][start].as_py()
+            chunk = b"\n".join([*batch["line"][start:end].to_numpy(False), b""])[:left]
+            left -= len(chunk)
+            yield path, chunk
+
+
 def _members(date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's gzip member without its last byte, a zero, which the text writer adds as the line end.
 

@@ -4,15 +4,18 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-MAX_MEMBER_BYTES = 1 << 30
+# The largest binary value that a row can hold. Archives and gzip members may be of any size.
+MAX_RECORD_BYTES = 2**31 - 2**20
 
 _BLANK_LINE = b"\r\n\r\n"
+_LINE_END = re.compile(rb"\r\n")
 _GZIP_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_START) + b"|" + _VERSION_LINE.pattern)
+_VERSION_BYTES = 10
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*([^\r\n]*)")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -41,6 +44,66 @@ class _Damaged(Exception):
     pass
 
 
+class _Stream:
+    """Bytes that come in chunks, addressed by their offset. Only those from `start` on are held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks = iter(chunks)
+        self._held = bytearray()
+        self.start = 0
+
+    def read(self, start: int, length: int) -> bytes:
+        """Fewer bytes than asked for mean that the stream has ended."""
+        while self._end < start + length and self._take_more():
+            pass
+        return bytes(memoryview(self._held)[start - self.start : start + length - self.start])
+
+    def find(self, pattern: re.Pattern, start: int, forgetting: bool = False) -> int:
+        """The offset of the next match of a pattern that is no longer than a version line, or of the end."""
+        while not (found := pattern.search(self._held, start - self.start)):
+            start = max(start, self._end - _VERSION_BYTES)
+            if forgetting:
+                self.forget_before(start)
+            if not self._take_more():
+                return self._end
+        return self.start + found.start()
+
+    def forget_before(self, offset: int) -> None:
+        del self._held[: offset - self.start]
+        self.start = offset
+
+    @property
+    def _end(self) -> int:
+        return self.start + len(self._held)
+
+    def _take_more(self) -> bool:
+        chunk = next(self._chunks, None)
+        self._held += chunk or b""
+        return chunk is not None
+
+
+class _Member:
+    """A gzip member's content in chunks. `end` is how far it has been read, and `reason` what has stopped that."""
+
+    def __init__(self, archive: _Stream, start: int):
+        self._archive = archive
+        self.end = start
+        self.reason: str | None = None
+
+    def __iter__(self) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(_GZIP_WINDOW)
+        while not inflater.eof and not self.reason:
+            compressed = self._archive.read(self.end, _INFLATE_STEP)
+            try:
+                content = inflater.decompress(compressed)
+            except zlib.error:
+                self.reason = "bad_gzip"
+            else:
+                self.end += len(compressed) - len(inflater.unused_data)
+                self.reason = None if compressed else "truncated"
+                yield content
+
+
 def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -56,85 +119,75 @@ def gzip_member(content: bytes) -> bytes:
     return zlib.compress(content, 1, _GZIP_WINDOW)
 
 
-def salvage(archive: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Record | Gap]:
-    """The valid records and the gaps between them, in order. Records may be plain or in gzip members.
+def salvage(chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+    """The valid records of an archive and the gaps between them, in order. Records may be plain or in gzip members.
 
     After a failed check, reading goes on at the next gzip header or version line from which a valid record can
     be read. The search starts right behind the start of the damaged record, whose length cannot be trusted.
-    A member that inflates but holds damage is a gap as a whole, and its valid records are returned all the same.
+    A member that holds damage is a gap as a whole, and its valid records are returned all the same. No more is
+    held than about two records, by the lengths that they state.
     """
-    place, gap = 0, None
-    while place < len(archive):
-        try:
-            if archive.startswith(_GZIP_START, place):
-                found, end = _read_member(archive, place, max_member_bytes)
-            else:
-                record, end = _read_record(archive, place)
-                found = [record]
-        except _Damaged as damage:
-            gap = gap or Gap(place, 0, str(damage))
-            place = _next(_ANY_START, archive, place)
-            continue
-        if gap:
-            yield gap._replace(length=place - gap.offset)
-        yield from found
-        place, gap = end, None
+    gap = None
+    for found in _stretches(_Stream(chunks), max_record_bytes):
+        if isinstance(found, Gap):
+            gap = gap._replace(length=found.offset + found.length - gap.offset) if gap else found
+        else:
+            yield from [gap, found] if gap else [found]
+            gap = None
     if gap:
-        yield gap._replace(length=len(archive) - gap.offset)
-
+        yield gap
 
-def _next(start: re.Pattern, data: bytes, place: int) -> int:
-    found = start.search(data, place + 1)
-    return found.start() if found else len(data)
 
-
-def _read_member(archive: bytes, start: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
-    """A member may hold many records, as when a whole archive was compressed at once."""
-    content, end, reason = _inflate(archive, start, max_bytes)
-    whole = reason is None
-    records, place = [], 0
-    while place < len(content):
+def _stretches(archive: _Stream, max_bytes: int, starts: re.Pattern = _ANY_START) -> Iterator[Record | Gap]:
+    """Records, and a gap for each failed attempt to read one at one of the `starts`."""
+    place = 0
+    while head := archive.read(place, len(_GZIP_START)):
+        archive.forget_before(place)
         try:
-            record, place = _read_record(content, place)
+            if starts.fullmatch(head):
+                end = yield from _read_member(archive, place, max_bytes)
+            else:
+                record, end = _read_record(archive, place, max_bytes)
+                yield record
         except _Damaged as damage:
-            reason, place = reason or str(damage), _next(_VERSION_LINE, content, place)
-            continue
-        # Without the member's checksum, only a record's own digest vouches for it.
-        if whole or "warc-block-digest" in record.fields:
-            records.append(record._replace(offset=start))
-    if not whole:
-        # No digest covers a record's fields, so the record nearest to the damage is not trusted either.
-        records, end = records[:-1], _next(_ANY_START, archive, start)
-        if not records:
-            raise _Damaged(reason)
-    return [*records, *([Gap(start, end - start, reason)] if reason else [])], end
-
-
-def _inflate(archive: bytes, start: int, max_bytes: int) -> tuple[bytes, int, str | None]:
-    """As much of a member's content as can be had, the member's end, and what is wrong with it."""
-    inflater = zlib.decompressobj(_GZIP_WINDOW)
-    parts, size, place, reason = [], 0, start, None
-    while not inflater.eof and not reason:
-        compressed = archive[place : place + _INFLATE_STEP]
-        place += len(compressed)
-        try:
-            parts.append(inflater.decompress(compressed))
-        except zlib.error:
-            reason = "bad_gzip"
-        else:
-            size += len(parts[-1])
-            reason = "truncated" if not compressed else "too_large" if size > max_bytes else None
-    return b"".join(parts), place - len(inflater.unused_data), reason
+            end = archive.find(starts, place + 1, forgetting=True)
+            yield Gap(place, end - place, str(damage))
+        place = end
+
 
+def _read_member(archive: _Stream, start: int, max_bytes: int) -> Generator[Record | Gap, None, int]:
+    """A member may hold many records, as when a whole archive was compressed at once. Returns where to go on.
 
-def _read_record(data: bytes, start: int) -> tuple[Record, int]:
-    if not (version := _VERSION_LINE.match(data, start)):
+    No digest covers a record's fields, so a record waits until the next one or the member's checksum vouches for it.
+    """
+    member, waiting, reason, sound_until = _Member(archive, start), [], None, start
+    for found in _stretches(_Stream(member), max_bytes, _VERSION_LINE):
+        if isinstance(found, Gap):
+            reason = reason or found.reason
+            continue
+        yield from waiting
+        archive.forget_before(sound_until)
+        waiting, sound_until = [found._replace(offset=start)], max(member.end - _INFLATE_STEP, start)
+    if member.reason:
+        end = archive.find(_ANY_START, archive.start + 1, forgetting=True)
+    else:
+        end = member.end
+        yield from waiting
+    if reason := member.reason or reason:
+        yield Gap(start, end - start, reason)
+    return end
+
+
+def _read_record(data: _Stream, start: int, max_bytes: int) -> tuple[Record, int]:
+    if not _VERSION_LINE.match(data.read(start, _VERSION_BYTES)):
         raise _Damaged("no_version_line")
-    fields, block_start = _read_fields(data, version.end())
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damaged("truncated" if block_end + len(_BLANK_LINE) > len(data) else "bad_length")
-    payload = block = data[block_start:block_end]
+    fields, block_start = _read_fields(data, start + _VERSION_BYTES)
+    if (length := int(fields["content-length"])) > max_bytes:
+        raise _Damaged("too_large")
+    block_end = block_start + length
+    if (ending := data.read(block_end, len(_BLANK_LINE))) != _BLANK_LINE:
+        raise _Damaged("truncated" if len(ending) < len(_BLANK_LINE) else "bad_length")
+    payload = block = data.read(block_start, length)
     http_headers = b""
     if fields.get("content-type", "").lower().startswith("application/http"):
         http_headers, _, payload = block.partition(_BLANK_LINE)
@@ -146,12 +199,12 @@ def _read_record(data: bytes, start: int) -> tuple[Record, int]:
     return Record(start, fields, http_headers, payload), block_end + len(_BLANK_LINE)
 
 
-def _read_fields(data: bytes, place: int) -> tuple[dict[str, str], int]:
+def _read_fields(data: _Stream, place: int) -> tuple[dict[str, str], int]:
     fields, name = {}, None
-    while (end := data.find(b"\r\n", place)) != place:
-        if end < 0:
+    while (spelt := data.read(place, data.find(_LINE_END, place) + 2 - place)) != b"\r\n":
+        if not spelt.endswith(b"\r\n"):
             raise _Damaged("truncated")
-        line, place = data[place:end].decode(errors="replace"), end + 2
+        line, place = spelt[:-2].decode(errors="replace"), place + len(spelt)
         if name and line[0] in " \t":
             fields[name] += " " + line.strip()
             continue

@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+import zlib
 from itertools import accumulate
 
 import pytest
@@ -25,7 +27,8 @@ def record(payload, **extra):
 
 
 def salvaged(archive, **options):
-    found = list(salvage(archive, **options))
+    found = list(salvage([archive], **options))
+    assert list(salvage((archive[at : at + 7] for at in range(0, len(archive), 7)), **options)) == found
     return [item.payload for item in found if isinstance(item, Record)], [item for item in found if type(item) is Gap]
 
 
@@ -58,7 +61,7 @@ def test_a_cut_off_record_is_one_gap_and_all_others_are_recovered(pack, victim,
 )
 def test_each_failed_check_is_named(damaged, reason):
     before, after = record(b"before"), gzip_member(record(b"after"))
-    found = salvaged(before + damaged + after, max_member_bytes=5000)
+    found = salvaged(before + damaged + after, max_record_bytes=5000)
     assert found == ([b"before", b"after"], [Gap(len(before), len(damaged), reason)])
 
 
@@ -70,6 +73,34 @@ def test_an_archive_that_was_compressed_at_once_is_salvaged_too():
     assert recovered == payloads[: len(recovered)] and len(recovered) > 30 and gap.reason == "truncated"
 
 
+@pytest.mark.parametrize("is_one_member", [False, True])
+def test_an_archive_of_any_size_is_read_in_little_memory(is_one_member):
+    def chunks():
+        deflater = zlib.compressobj(0, wbits=31)
+        for seed in range(400):
+            part = record(random.Random(seed).randbytes(100_000))
+            yield deflater.compress(part) if is_one_member else part
+        yield deflater.flush() if is_one_member else b""
+        yield from [bytes(100_000)] * 400
+
+    tracemalloc.start()
+    kinds = [type(found) for found in salvage(chunks())]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Record] * 400 + [Gap] and peak < 2_000_000
+
+
+def test_files_are_streamed_whole_however_spark_would_split_them(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    payloads = [random.Random(seed).randbytes(1000) for seed in range(200)]
+    archive = b"".join(map(record, payloads))
+    for name, content in {"a.warc": archive, "b.warc.gz": gzip.compress(archive), "c.warc": archive + b"junk"}.items():
+        (tmp_path / name).write_bytes(content)
+    read = warc.read_archives(spark, str(tmp_path))
+    assert sorted(row["payload"] for row in rows_of(read.records)) == sorted(payloads * 3)
+    assert [(gap["offset"], gap["gap_bytes"]) for gap in rows_of(read.gaps)] == [(len(archive), 4)]
+
+
 def test_the_job_reads_back_what_it_wrote(spark, tmp_path):
     rows = sample_rows("pages") + pages([*ODD_TEXTS, *ODD_TEXTS, record(b"inner").decode(), "x" * 2**24], -40)
     rows += [rows[-3], rows[-4], {"page_id": 10**15, "url": None, "html": "one"}]
@@ -89,7 +120,8 @@ def test_the_job_reads_back_what_it_wrote(spark, tmp_path):
                 "refers_to": first if is_revisit else None,
             }
         )
-    assert_same(jobs.archived_pages(spark, land(tmp_path, pages=rows)), expected)
+    assert_same(jobs.archived_pages(spark, land(tmp_path, pages=rows), str(tmp_path / "crawl")), expected)
+    assert (tmp_path / "crawl" / "_gaps" / "_SUCCESS").exists()
 
 
 def test_archives_are_plain_gzip_and_their_damage_is_logged(spark, tmp_path):
@@ -103,7 +135,7 @@ def test_archives_are_plain_gzip_and_their_damage_is_logged(spark, tmp_path):
     assert (content.count(b"WARC-Type: response"), content.count(b"WARC-Type: revisit")) == (203, 1)
 
     archive = bytearray(files[0].read_bytes())
-    intact = list(salvage(bytes(archive)))
+    intact = list(salvage([bytes(archive)]))
     archive[intact[2].offset + 40] ^= 0xFF
     damaged = tmp_path / "damaged"
     damaged.mkdir()
