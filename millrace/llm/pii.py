@@ -55,7 +55,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Train on `docs` and return each row's `doc_id` and `spans`, reading the texts once.
 
     A span has a `kind`, `start` and `end` (code points from 0, end exclusive) and the classifier's `probability`.
-    Spans are ordered by start, and those of different kinds may overlap. Email addresses, and IP addresses, card
+    Spans are ordered by start, then kind; different kinds may overlap. Email addresses, and IP addresses, card
     numbers and international phone numbers that pass their checks, are `certain` and always returned.
 
     Null and empty texts have no spans. Every row is scanned, also a repeated one or one without an id.

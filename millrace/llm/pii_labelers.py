@@ -172,10 +172,11 @@ FINDERS = (
         known=f" (?:{_STREET_WORDS})$",
     ),
 )
+KINDS = tuple(dict.fromkeys(finder.kind for finder in FINDERS))
 
 
 def candidates(text: Column) -> Column:
-    """The text's candidates, by start and then finder, as an array of structs.
+    """The text's candidates, by start and then in the order of `KINDS`, as an array of structs.
 
     `start` and `end` count code points from 0, the end being exclusive. `finder` is a place in `FINDERS`, and
     `votes` and `traits` follow `LABELERS` and `TRAITS`.
@@ -227,6 +228,7 @@ def _candidate(number: int, finder: Finder, end: Column, gap: Column, span: Colu
     certain = F.lit(finder.certain) if checked is None else F.lit(finder.certain) & checked
     return F.struct(
         (end - F.length(span)).alias("start"),
+        F.lit(KINDS.index(finder.kind)).alias("rank"),
         F.lit(number).alias("finder"),
         end.alias("end"),
         certain.alias("certain"),

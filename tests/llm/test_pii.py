@@ -117,3 +117,8 @@ def test_logistic_regression_recovers_its_coefficients():
     targets = weak_supervision.sigmoid(features @ [1.5, -1, 0])
     fitted = weak_supervision.fit_logistic(features, targets, np.full(200, 100), np.zeros(3))
     assert fitted == pytest.approx([1.5, -1, 0], abs=0.01)
+
+
+def test_spans_with_one_start_go_by_kind_whichever_finder_saw_them(spark):
+    docs = docs_frame(spark, documents(["mail 4111111111111111[at]example.com"]))
+    assert [span.kind for span in pii.find_personal_data(docs).first().spans][:2] == ["email", "card"]
