@@ -4,15 +4,17 @@ Every stage takes `(spark, docs, sf_dir)`, and all but the last return the colum
 treats nulls, repeated rows and empty tables as its operator does. Extra columns pass through under any name.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import corpus
+from millrace.llm import corpus, tokens
 from millrace.llm.columns import word_count
 from millrace.llm.jobs import packing_layout
 from millrace.llm.line_dedup import remove_repeated_blocks
 from millrace.llm.mixing import mix
-from millrace.llm.quality import judge_quality
+from millrace.llm.quality import Limits, judge_quality
 from millrace.llm.simhash import drop_near_duplicates
 from millrace.operators.relational import spread
 from millrace.session import materialize_as_table
@@ -36,9 +38,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents by the recipe's weights. One that is used in two epochs comes twice, under its own id."""
-    boxed = _boxed(docs, "doc_id", "text", "lang", "source")
-    return mix(boxed, corpus.RECIPE, corpus.levels(), word_count(F.col("text"))).select("doc.*")
+    """Choose documents by the recipe's weights, in the tokens that packing counts.
+
+    One that is used in two epochs comes twice, under its own id. Stubs, which cutting lines has left shorter than
+    the quality rules allow, are not eligible.
+    """
+    eligible = docs.where(word_count(F.col("text")) >= Limits().min_words)
+    ids = tokens.token_ids(F.col("text"), Path(corpus.tokenizer_file()).read_text(encoding="utf-8"))
+    boxed = _boxed(eligible, "doc_id", "text", "lang", "source")
+    return mix(boxed, corpus.RECIPE, corpus.levels(), F.length(ids) / tokens.ID_BYTES + 1).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
