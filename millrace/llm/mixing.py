@@ -50,9 +50,9 @@ def mix(docs: DataFrame, recipe: Recipe, levels: Sequence[Column], tokens: Colum
     """The chosen rows of `docs`, once per `epoch` (from 0) in which they are used, with that epoch's `order_key`.
 
     `levels` are a document's names at each level of the tree, and `tokens` is its size; null and negative sizes
-    are zero. Documents stay whole, so a leaf exceeds its quota by less than one of them. A document that no leaf
-    takes is left out, as are leaves without tokens. Rows that share an id, or have none, share their place in an
-    epoch and are chosen together.
+    are zero. Rows that share an id, or have none, share their place in an epoch and count as one document.
+    Documents stay whole, so a leaf exceeds its quota by less than one of them. A document that no leaf takes is
+    left out, as are leaves without tokens.
     """
     tree = _Tree(recipe, levels)
     plan = plan_mix(docs, recipe, levels, tokens)

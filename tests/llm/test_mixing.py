@@ -81,3 +81,9 @@ def test_the_job_meets_the_weights_of_the_domains(spark, tmp_path):
         by_domain[row["domain"]] += row["n_tokens"]
     shares = {domain: tokens / by_domain.total() for domain, tokens in by_domain.items()}
     assert shares == pytest.approx({domain: weight for domain, (weight, _) in corpus.DOMAINS.items()}, abs=0.015)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_with_one_place_at_the_cutoff_are_chosen_together(spark, doc_id):
+    docs = docs_frame(spark, [document(doc_id, text) for text in "abc"])
+    assert mix(docs, Recipe({"*": 1}, budget_tokens=1), [F.col("lang")], F.lit(10)).count() == 3
