@@ -70,9 +70,13 @@ def folder_name(value: Any, what: str) -> str:
 
 
 def sample_count(value: Any) -> int:
-    """A positive number of samples, written as `5` or `"5"`."""
+    return count(value, "samples")
+
+
+def count(value: Any, what: str) -> int:
+    """A positive whole number, written as `5` or `"5"`."""
     if not re.fullmatch(r"[0-9]{1,9}", str(value)) or int(value) == 0:
-        raise ConfigError(f"expected a positive number of samples, got {value!r}")
+        raise ConfigError(f"expected a positive number of {what}, got {value!r}")
     return int(value)
 
 

@@ -4,10 +4,11 @@ Tasks post in parallel, and a retried task posts again. Every delivery therefore
 the same, by which the receiver can drop repeats.
 """
 
-import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
+from queue import SimpleQueue
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -20,34 +21,22 @@ from millrace.functions import json_values as J
 from millrace.operators.relational import computed_once, union_all
 from millrace.session import materialize
 from millrace.sinks.envelopes import envelope_text
+from millrace.sinks.http import HttpSender
 from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Output, Workspace
 
 LOG = "deliveries"
 RETRY_LOG = "redeliveries"
+OPTIONS = ("url", "folder", "sender", "in_flight", "attempts")
 Post = Callable[[str, str], None]
 
 
 class Client(Protocol):
     def connect(self) -> AbstractContextManager[Post]:
-        """Called once per task. Yields a function of (delivery id, body) that raises if the delivery fails."""
+        """Yields a function of (delivery id, body) that raises if the delivery fails, and gets one call at a time.
 
-
-@dataclass(frozen=True)
-class HttpSender:
-    """POSTs each body to `url`, with the delivery id in the `Idempotency-Key` header."""
-
-    url: str
-    headers: tuple[tuple[str, str], ...] = (("Content-Type", "application/json"),)
-    timeout_seconds: float = 10.0
-
-    def connect(self) -> AbstractContextManager[Post]:
-        return nullcontext(self._post)
-
-    def _post(self, delivery_id: str, body: str) -> None:
-        headers = dict(self.headers) | {"Idempotency-Key": delivery_id}
-        request = urllib.request.Request(self.url, body.encode(), headers, method="POST")
-        urllib.request.urlopen(request, timeout=self.timeout_seconds).close()
+        A task connects once, or as often as the client's attribute `in_flight` says, if it has one.
+        """
 
 
 @dataclass(frozen=True)
@@ -61,7 +50,10 @@ Sender = Client | FolderSender
 
 
 def sender_from_config(settings: Mapping[str, Any]) -> Callable[[str], Sender]:
-    """Read a `url`, a `folder` name or a ready `sender`. Returns the sender as a function of the workspace's root."""
+    """Read a `folder` name, a ready `sender`, or a `url` with optional `in_flight` and `attempts`.
+
+    Returns the sender as a function of the workspace's root.
+    """
     config.require(settings)
     if "sender" in settings:
         return lambda _: settings["sender"]
@@ -71,7 +63,8 @@ def sender_from_config(settings: Mapping[str, Any]) -> Callable[[str], Sender]:
     url = config.text(*config.require(settings, "url"), "url")
     if not url.startswith(("http://", "https://")):
         raise config.ConfigError(f"url must start with http:// or https://, got {url!r}")
-    return lambda _: HttpSender(url)
+    limits = {name: config.count(settings[name], name) for name in ("in_flight", "attempts") if name in settings}
+    return lambda _: HttpSender(url, **limits)
 
 
 def with_nested_body(messages: DataFrame) -> DataFrame:
@@ -109,22 +102,34 @@ def deliver(deliveries: DataFrame, sender: Sender) -> DataFrame:
         deliveries.select("delivery_id", "body").dropna().write.json(sender.folder, mode="append")
         return deliveries.withColumn("error", F.lit(None).cast("string"))
 
-    def attempt(post: Post, delivery_id: str, body: str | None) -> str | None:
+    schema = StructType([*deliveries.schema, StructField("error", StringType())])
+    return deliveries.mapInArrow(lambda batches: post_batches(batches, sender), schema)
+
+
+def post_batches(batches: Iterator[pa.RecordBatch], client: Client) -> Iterator[pa.RecordBatch]:
+    """One task's part of `deliver`. Each delivery takes the next free connection, so a slow one holds up no other.
+
+    Deliveries start in their order, but with more than one in flight they may arrive in another.
+    """
+    n_connections, free = getattr(client, "in_flight", 1), SimpleQueue()
+
+    def attempt(delivery_id: str, body: str | None) -> str | None:
+        post = free.get()
         try:
             if body is not None:
                 post(delivery_id, body)
         except Exception as error:
             return repr(error)
+        finally:
+            free.put(post)
         return None
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with sender.connect() as post:
-            for batch in batches:
-                pending = zip(batch["delivery_id"].to_pylist(), batch["body"].to_pylist())
-                errors = [attempt(post, delivery_id, body) for delivery_id, body in pending]
-                yield batch.append_column("error", pa.array(errors, pa.string()))
-
-    return deliveries.mapInArrow(send, StructType([*deliveries.schema, StructField("error", StringType())]))
+    with ExitStack() as connections, ThreadPoolExecutor(n_connections) as pool:
+        for _ in range(n_connections):
+            free.put(connections.enter_context(client.connect()))
+        for batch in batches:
+            errors = pool.map(attempt, batch["delivery_id"].to_pylist(), batch["body"].to_pylist())
+            yield batch.append_column("error", pa.array(errors, pa.string()))
 
 
 def deliver_new(deliveries: DataFrame, sender: Sender, out: Output) -> None:

@@ -3,7 +3,6 @@
 import json
 from contextlib import contextmanager
 from decimal import Decimal
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,16 +184,6 @@ def test_a_failed_delivery_is_logged_and_holds_up_no_other(spark, landing, works
     assert_same(received(workspace), deliveries.where("body IS NOT NULL").select("delivery_id", "body"))
 
 
-def test_the_http_sender_posts_the_body_with_its_id():
-    with mock.patch(
-        "urllib.request.urlopen"
-    ) as urlopen, webhook.HttpSender("https://hook.invalid/a").connect() as post:
-        post("7-AB", '{"data": "ü"}')
-    (request,) = urlopen.call_args.args
-    assert (request.method, request.full_url) == ("POST", "https://hook.invalid/a")
-    assert (request.get_header("Idempotency-key"), request.data.decode()) == ("7-AB", '{"data": "ü"}')
-
-
 def test_reloading_one_source_leaves_the_others_untouched(spark, landing, workspace):
     for table, rows in awkward.TABLES.items():
         landing.deliver(table, rows)
