@@ -1,14 +1,16 @@
 """An example of a user-written step. It uses only the library's public hooks."""
 
+from collections import deque
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace import config
 from millrace.config import Settings
-from millrace.operators.custom import apply_per_series
+from millrace.operators.custom import Shortcut, apply_per_series
 from millrace.plans.flow import Flow
 from millrace.plans.steps import Step
 from millrace.readings import SERIES, bare, numeric
@@ -23,8 +25,8 @@ def keep_notable_changes(chunk: pa.RecordBatch, state: list | None, band: float)
     last_kept, n_skipped = state or (None, 0)
     kept, skipped = [], []
     values = chunk["value"].to_numpy()
-    if calm := pass_calm_stretch(state, len(values), values.min(), values.max(), band):
-        values, n_skipped = values[:0], calm[1]
+    if state and (np.abs(values - last_kept) <= band).all():
+        values, n_skipped = values[:0], n_skipped + len(values)
     for index, value in enumerate(values.tolist()):
         if last_kept is None or abs(value - last_kept) > band:
             kept.append(index)
@@ -36,18 +38,47 @@ def keep_notable_changes(chunk: pa.RecordBatch, state: list | None, band: float)
     return output, [last_kept, n_skipped]
 
 
-def pass_calm_stretch(state: list | None, n: int, low: float, high: float, band: float) -> list | None:
-    """The state after `n` values from `low` to `high`, if none of them would be kept."""
-    if state and max(abs(low - state[0]), abs(high - state[0])) <= band:
-        return [state[0], state[1] + n]
-    return None
+def survey_slice(values: np.ndarray, band: float) -> np.ndarray:
+    """The slice's length, and for each sample that can be the first to be kept: its value, and the state in the end.
+
+    Whatever was kept before, the first sample outside its band is a new extreme, and comes at the latest when the
+    values span two bands. From a kept sample, a pointer leads to the next one outside its band. The samples that
+    still wait for their pointer are within one band of each other, so in the order of their values they can leave
+    only at the two ends, and one pass follows all paths at once.
+    """
+    lows, highs = np.minimum.accumulate(values), np.maximum.accumulate(values)
+    could_all_be_skipped = (highs - lows <= 2 * band) | np.isclose(highs - lows, 2 * band)
+    is_extreme = (values[1:] < lows[:-1]) | (values[1:] > highs[:-1])
+    entries = [0, *(np.flatnonzero(is_extreme & could_all_be_skipped[:-1]) + 1).tolist()]
+    numbers, is_entry, pointers, waiting = values.tolist(), set(entries), {}, deque()
+    for place, value in enumerate(numbers):
+        n_waiting = len(waiting)
+        while waiting and abs(value - numbers[waiting[0]]) > band:
+            pointers[waiting.popleft()] = place
+        while waiting and abs(value - numbers[waiting[-1]]) > band:
+            pointers[waiting.pop()] = place
+        if len(waiting) < n_waiting or place in is_entry:
+            waiting.insert(len(waiting) if waiting and value > numbers[waiting[0]] else 0, place)
+    for place in sorted(pointers, reverse=True):
+        pointers[place] = pointers.get(pointers[place], pointers[place])
+    last_kept = np.array([pointers.get(place, place) for place in entries])
+    return np.concatenate([[len(values)], values[entries], values[last_kept], len(values) - 1 - last_kept])
+
+
+def cross_slice(state: list | None, survey: np.ndarray, band: float) -> list:
+    """The state after a slice, from the state before it and `survey_slice`."""
+    entries, last_kept, n_skipped = survey[1:].reshape(3, -1)
+    outside = np.flatnonzero(np.abs(entries - state[0]) > band) if state else [0]
+    if not len(outside):
+        return [state[0], state[1] + int(survey[0])]
+    return [float(last_kept[outside[0]]), int(n_skipped[outside[0]])]
 
 
 def deadband(readings: DataFrame, band: float, state: State | None = None) -> DataFrame:
     """The notable samples, each with the number of samples `skipped` before it."""
     schema = StructType([*readings.schema, StructField("skipped", LongType())])
-    step, leap = partial(keep_notable_changes, band=band), partial(pass_calm_stretch, band=band)
-    return apply_per_series(numeric(readings), step, schema, state, leap)
+    shortcut = Shortcut(partial(survey_slice, band=band), partial(cross_slice, band=band))
+    return apply_per_series(numeric(readings), partial(keep_notable_changes, band=band), schema, state, shortcut)
 
 
 def deadband_step(settings: Settings) -> Step:

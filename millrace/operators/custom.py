@@ -5,13 +5,16 @@ batches, so memory does not grow with the series. The state is None at first and
 
 Such a step is sequential, yet most forget the past quickly. A long series is therefore cut into slices that run
 side by side, each from a guessed state. A walk along the slices' end states then shows which guesses were wrong,
-and only those slices run again. Where nothing happens a step forgets nothing, so it may come with a `leap`
-that crosses a calm slice knowing only its size and range. The result always equals that of one sequential run,
-provided that the step is deterministic and has no side effects. States stay in tables throughout.
+and only those slices run again.
+
+A step that may never forget, as on a drifting value, can bring a `Shortcut` instead. All slices are then surveyed
+side by side, a walk along the surveys finds the true state at the start of each, and the step runs once.
+
+Either way the result equals that of one sequential run, provided that the step is deterministic and has no side
+effects. States stay in tables throughout.
 """
 
 import json
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, pairwise
@@ -33,25 +36,34 @@ from millrace.session import materialize
 from millrace.streaming.state import State
 
 SeriesStep = Callable[[pa.RecordBatch, Any], tuple[pa.RecordBatch, Any]]
-# From a state and the number, least and greatest of some values: the state after them if the step is sure to
-# return no rows for them, and otherwise None.
-Leap = Callable[[Any, int, float, float], Any]
 
 _KEY = [*SERIES, SLICE]
 _KEY_SCHEMA = f"device_id string, sensor string, {SLICE} int"
-_ENDING = "struct<start: string, end: string, n: bigint, low: double, high: double>"
+_ENDING = "struct<start: string, end: string>"
 _VERDICTS = f"{_KEY_SCHEMA}, _attempt int, _start string, _first_wrong int, _state string"
 _STEP_STATES = "step_states"
 # After this many attempts, the step evidently does not forget, and the rest of the series runs in one piece.
 _GUESSED_ATTEMPTS = 4
 
 
+@dataclass(frozen=True)
+class Shortcut:
+    """How to get a step's state across a slice without running the step.
+
+    `survey` turns a slice's values, in order, into a few numbers, without knowing the state. `cross` gives the state
+    after the slice from the one before it and those numbers.
+    """
+
+    survey: Callable[[np.ndarray], np.ndarray]
+    cross: Callable[[Any, np.ndarray], Any]
+
+
 def apply_per_series(
     readings: DataFrame,
     step: SeriesStep,
     schema: StructType | str,
     state: State | None = None,
-    leap: Leap | None = None,
+    shortcut: Shortcut | None = None,
 ) -> DataFrame:
     """The outputs of `step`, which have the given schema, over all series in time order. Readings need a `value`.
 
@@ -65,13 +77,17 @@ def apply_per_series(
     carried = state and state.load(_STEP_STATES)
     rows = ordering.sliced(readings)
     if carried is None:
-        runs = runner.run(rows.withColumn("_start", F.lit(None).cast("string")), 0)
+        started = rows.withColumn("_start", F.lit(None).cast("string"))
     else:
         starts = as_lookup(carried.withColumnRenamed("_state", "_start"))
-        runs = runner.run(rows.join(starts, list(SERIES), "left").select(*rows.columns, "_start"), 0)
-
-    if ordering.is_sliced:
-        runs, ends = _settle(runner, rows, materialize(runs), leap)
+        started = rows.join(starts, list(SERIES), "left").select(*rows.columns, "_start")
+    if ordering.is_sliced and shortcut:
+        walked = started.join(as_lookup(_true_starts(ordering.of_cut_series(started), order, shortcut)), _KEY, "left")
+        started = walked.select(*rows.columns, F.coalesce("_true_start", "_start").alias("_start"))
+
+    runs = runner.run(started, 0)
+    if ordering.is_sliced and not shortcut:
+        runs, ends = _settle(runner, rows, materialize(runs))
     elif state:
         runs = materialize(runs)
         ends = runs.select(*_KEY, F.col("_ending.end").alias("_state")).dropna()
@@ -95,20 +111,18 @@ class _Runner:
     def _over_slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(self.schema)
         for key, chunks in groupby(_chunks(batches), itemgetter(0)):
-            start, n, low, high = None, 0, math.inf, -math.inf
+            start = None
             for _, chunk in chunks:
                 if start is None:
                     start = chunk["_start"][0].as_py() or "null"
                     state = json.loads(start)
                 output, state = self.step(chunk.drop_columns([SLICE, "_start"]), state)
-                values = chunk["value"].drop_null().to_numpy()
-                n, low, high = n + len(chunk), values.min(initial=low), values.max(initial=high)
                 if len(output):
                     keys = [pa.repeat(chunk[name][0], len(output)) for name in _KEY]
                     no_ending = pa.nulls(len(output), schema.field("_ending").type)
                     row = output.cast(pa.schema(schema.field("_row").type)).to_struct_array()
                     yield pa.record_batch([*keys, no_ending, row], schema)
-            ending = start, json.dumps(state, sort_keys=True), n, low, high
+            ending = start, json.dumps(state, sort_keys=True)
             yield pa.RecordBatch.from_struct_array(pa.array([(*key, ending, None)], pa.struct(schema)))
 
 
@@ -121,10 +135,40 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Recor
             yield tuple(column[start].as_py() for column in keys), batch.slice(start, stop - start)
 
 
-def _settle(runner: _Runner, rows: DataFrame, runs: DataFrame, leap: Leap | None) -> tuple[DataFrame, DataFrame]:
+def _true_starts(rows: DataFrame, order: list[str], shortcut: Shortcut) -> DataFrame:
+    """Each slice's `_true_start`, given its series' `_start`. The task that walks a series gets only its surveys."""
+    surveyed = StructType.fromDDL(f"{_KEY_SCHEMA}, _start string, survey array<double>")
+    walked = StructType.fromDDL(f"{_KEY_SCHEMA}, _true_start string")
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, chunks in groupby(_chunks(batches), itemgetter(0)):
+            starts, values = zip(*((chunk["_start"][0].as_py(), np.array(chunk["value"])) for _, chunk in chunks))
+            yield _batch_of([(*key, starts[0], shortcut.survey(np.concatenate(values)))], surveyed)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series = None
+        for batch in batches:
+            starts = []
+            for key, row in _chunks([batch]):
+                if key[:-1] != series:
+                    series, state = key[:-1], json.loads(row["_start"][0].as_py() or "null")
+                starts.append((*key, json.dumps(state)))
+                state = shortcut.cross(state, row["survey"][0].values.to_numpy())
+            yield _batch_of(starts, walked)
+
+    in_order = rows.repartition(*_KEY).sortWithinPartitions(*SERIES, *order).select(*_KEY, "_start", "value")
+    surveys = in_order.mapInArrow(survey, surveyed)
+    return surveys.repartition(*SERIES).sortWithinPartitions(*_KEY).mapInArrow(walk, walked)
+
+
+def _batch_of(rows: list[tuple], schema: StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
+
+
+def _settle(runner: _Runner, rows: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Run slices again until each has run from its true start. Returns those runs, and every slice's end state."""
     for attempt in count(1):
-        verdicts = materialize(_verdicts(runs, leap))
+        verdicts = materialize(_verdicts(runs))
         if verdicts.where("_first_wrong IS NOT NULL").isEmpty():
             break
         if attempt < _GUESSED_ATTEMPTS:
@@ -141,9 +185,9 @@ def _settle(runner: _Runner, rows: DataFrame, runs: DataFrame, leap: Leap | None
     return runs.join(chosen, [*_KEY, "_attempt"], "left_semi"), verdicts.select(*_KEY, "_state")
 
 
-def _verdicts(runs: DataFrame, leap: Leap | None) -> DataFrame:
+def _verdicts(runs: DataFrame) -> DataFrame:
     """Walk along each series. A slice gets the `_attempt` that began in the right state, or the `_start` that it
-    needs, or neither if it is leapt over. `_state` is the state after it, a guess from `_first_wrong` on.
+    needs. `_state` is the state after it, a guess from `_first_wrong` on.
     """
     schema = StructType.fromDDL(_VERDICTS)
 
@@ -156,16 +200,13 @@ def _verdicts(runs: DataFrame, leap: Leap | None) -> DataFrame:
                 if series != (device, sensor):
                     series, state, first_wrong = (device, sensor), first["start"], None
                 right = next((run for run in attempts if run["start"] == state), None)
-                leapt = leap and leap(json.loads(state), first["n"], first["low"], first["high"])
                 if right:
                     attempt, start, state = right["_attempt"], None, right["end"]
-                elif leapt is not None:
-                    attempt, start, state = None, None, json.dumps(leapt, sort_keys=True)
                 else:
                     attempt, start, state = None, state, latest["end"]
                     first_wrong = number if first_wrong is None else first_wrong
                 verdicts.append((device, sensor, number, attempt, start, first_wrong, state))
-            yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(to_arrow_schema(schema))))
+            yield _batch_of(verdicts, schema)
 
     attempts = F.sort_array(F.collect_list(F.struct("_attempt", "_ending.*"))).alias("attempts")
     slices = runs.where(F.col("_ending").isNotNull()).repartition(*SERIES).groupBy(*_KEY).agg(attempts)

@@ -6,6 +6,8 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from millrace.jobs import deadband
@@ -27,6 +29,26 @@ def test_a_step_that_never_forgets_is_still_exact(spark_as_if_huge):
     assert_same(result, numbered({"sum": float(total)} for total in accumulate(values)))
 
 
+def test_a_step_that_forgets_runs_from_guesses_without_a_shortcut(spark_as_if_huge):
+    def change(chunk, state):
+        values = chunk["value"].to_numpy()
+        return pa.record_batch({"seq": chunk["seq"], "change": np.diff(values, prepend=state or 0)}), float(values[-1])
+
+    rows = readings_frame(spark_as_if_huge, series(range(1, 400)))
+    assert_same(apply_per_series(rows, change, "seq bigint, change double"), numbered([{"change": 1.0}] * 399))
+
+
+@given(
+    st.lists(st.sampled_from([0, 0.1, -0.1, 0.3, 0.5, -0.5, 1, -1, 3]), min_size=1, max_size=80),
+    st.sampled_from([0, 0.3, 1, 4]),
+)
+def test_the_shortcut_gives_the_state_of_the_step_from_any_start(steps, band):
+    values = np.cumsum(steps, dtype=float)
+    survey, chunk = deadband.survey_slice(values, band), pa.record_batch({"value": values})
+    for state in (None, *([tenths / 10, 2] for tenths in range(-55, 55, 5)), [0.3, 0], [-0.1, 9]):
+        assert deadband.cross_slice(state, survey, band) == deadband.keep_notable_changes(chunk, state, band)[1]
+
+
 def test_deadband_over_calm_and_lively_stretches(spark_as_if_huge, landing):
     chance = random.Random(0)
     values = [chance.uniform(0, width) for width in (0.5, 9, 1.2, 0.5, 9) for _ in range(400)]
@@ -34,20 +56,35 @@ def test_deadband_over_calm_and_lively_stretches(spark_as_if_huge, landing):
     assert_same(custom_step_deadband(spark_as_if_huge, landing.path), brute_force.custom_step_deadband(landing))
 
 
-@pytest.mark.parametrize("choices", [[5], [0, 1], range(50)], ids=["constant", "on and off", "lively"])
-def test_the_deadband_spreads_a_long_series_over_all_tasks(spark, landing, configure, monkeypatch, tmp_path, choices):
-    def counted(chunk, state, band):
-        task = TaskContext.get()
-        with (tmp_path / f"task-{task.stageId()}-{task.partitionId()}").open("a") as tally:
-            tally.write("x" * len(chunk))
-        return step(chunk, state, band)
+SHAPES = {
+    "constant": [5] * 20_000,
+    "on and off": random.Random(0).choices([0, 1], k=20_000),
+    "lively": random.Random(0).choices(range(50), k=20_000),
+    "counter": range(20_000),
+    "slow ramp": [0.07 * number for number in range(20_000)],
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_the_deadband_spreads_a_long_series_over_all_tasks(spark, landing, configure, monkeypatch, tmp_path, shape):
+    def count_work(name, size_of):
+        function = getattr(deadband, name)
+
+        def counted(*arguments, band):
+            task = TaskContext.get()
+            with (tmp_path / f"{name}-task-{task.stageId()}-{task.partitionId()}").open("a") as tally:
+                tally.write("x" * size_of(*arguments))
+            return function(*arguments, band)
+
+        monkeypatch.setattr(deadband, name, counted)
 
-    step = deadband.keep_notable_changes
-    monkeypatch.setattr(deadband, "keep_notable_changes", counted)
+    count_work("keep_notable_changes", lambda chunk, _: len(chunk))
+    count_work("survey_slice", len)
+    count_work("cross_slice", lambda _, survey: len(survey) // 3)
     # Spark would merge partitions as small as these.
     configure({LONG_SERIES_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    landing.deliver("readings", numbered(series(random.Random(0).choices(choices, k=20_000))))
+    landing.deliver("readings", numbered(series(SHAPES[shape])))
 
     assert_same(custom_step_deadband(spark, landing.path), brute_force.custom_step_deadband(landing))
-    rows_by_task = [tally.stat().st_size for tally in tmp_path.glob("task-*")]
-    assert max(rows_by_task) < 0.3 * 20_000 and sum(rows_by_task) <= 20_000 * (1 if len(choices) <= 2 else 2.2)
+    assert max(tally.stat().st_size for tally in tmp_path.glob("*-task-*")) < 0.3 * 20_000
+    assert sum(tally.stat().st_size for tally in tmp_path.glob("keep_*")) == 20_000
