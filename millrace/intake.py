@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import Files, escape_glob
-from millrace.sinks.tables import Load, Table
+from millrace.seen import SeenIds, buckets_of
+from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Output, Workspace
 from millrace.sources import landed
 
@@ -45,27 +46,24 @@ def unseen(rows: DataFrame, id_column: str, out: Output) -> Iterator[DataFrame]:
     """The rows that no earlier load of this writer has brought. They count as seen once the block has ended.
 
     A row is known by its arrival number and a hash of its content, since producers that share a topic number
-    their messages independently. Nothing is forgotten, however late a copy or a first delivery comes. Each load's
-    numbers are filed under their range, and only overlapping ranges are read, so the cost does not grow with age.
+    their messages independently. Nothing is forgotten, however late a copy or a first delivery comes, and only
+    the `SeenIds` next to those at hand are read.
     """
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    if low is None:
+    content = F.xxhash64(*(name for name in rows.columns if name != "landed_at"))
+    ids = rows.select(F.col(id_column).alias("_id"), content.alias("_content"))
+    if not (buckets := buckets_of(ids)):
         yield rows
         return
     folder = out.state.path if out.state else f"{out.workspace.root}/intake/{out.load.writer}"
-    seen, own = Table(rows.sparkSession, f"{folder}/seen"), Load(out.load.key, f"{low}_{high}")
-    content = F.xxhash64(*(name for name in rows.columns if name != "landed_at"))
-
-    def overlaps(load: Load) -> bool:
-        first, last = map(int, load.key.split("_"))
-        return load != own and first <= high and low <= last
-
-    if overlapping := list(filter(overlaps, seen.loads())):
-        earlier = seen.read(overlapping).where(F.col("_id").between(low, high))
-        yield rows.join(earlier, (F.col(id_column) == F.col("_id")) & (content == F.col("_content")), "left_anti")
-    else:
-        yield rows
-    seen.write(rows.select(F.col(id_column).alias("_id"), content.alias("_content")), own)
+    seen = SeenIds(rows.sparkSession, f"{folder}/seen")
+    if (earlier := seen.near(buckets)) is not None:
+        earlier = earlier.where(F.col("_load") != out.load.key)
+        rows = rows.join(earlier, (F.col(id_column) == F.col("_id")) & (content == F.col("_content")), "left_anti")
+        ids = ids.join(earlier, ids.columns, "left_anti")
+        buckets = buckets_of(ids)
+    yield rows
+    if buckets:
+        seen.add(ids.withColumn("_load", F.lit(out.load.key)), buckets)
 
 
 def _version(spark: SparkSession, file: str) -> str | None:

@@ -1,6 +1,7 @@
 """What the metering and billing jobs return, in DuckDB's SQL."""
 
-from millrace.jobs.readings_sql import WINNERS
+from millrace.jobs.readings_sql import SAMPLES, WINNERS
+from millrace.jobs.streams_sql import on_arrival_grid
 
 _METERED = "sensor IN ('voltage_1', 'current_1', 'voltage_2', 'current_2')"
 
@@ -36,12 +37,18 @@ def _additions(samples: str = "winners", is_unit: str = "voltage_1 < lag(voltage
     QUALIFY dt IS NOT NULL"""
 
 
-def _bills(additions: str, width: int, fixed_rate: float, minimum: int) -> str:
+def _latest(sensor: str) -> str:
+    return f"max(epoch_us(ts)) FILTER (sensor = '{sensor}')"
+
+
+def _bills(
+    additions: str, width: int, fixed_rate: float, minimum: int, winners: str = WINNERS, closers: str = "voltage_1"
+) -> str:
     return f"""
-    WITH {WINNERS},
+    WITH {winners},
     clocks AS (
         SELECT device_id, min(epoch_us(ts)) FILTER (sensor = 'voltage_1') AS origin,
-               max(epoch_us(ts)) FILTER (sensor = 'voltage_1') AS horizon
+               least({", ".join(map(_latest, closers.split()))}) AS horizon
         FROM winners
         WHERE {_METERED}
         GROUP BY ALL
@@ -77,6 +84,21 @@ _CURRENT_FELL = "current_1 < lag(current_1) OVER device AND lag(current_1) OVER
 
 USAGE_BILLS = f"SELECT * EXCLUDE (window_no) FROM ({_FIVE_SECOND_BILLS})"
 
+_DOWNSAMPLED_ON_ARRIVAL = f"""
+{SAMPLES},
+winners AS (
+    SELECT device_id, sensor, make_timestamptz(start) AS ts,
+           CASE sensor WHEN 'voltage_1' THEN last(value ORDER BY us, seq) ELSE avg(value) END AS value
+    FROM ({on_arrival_grid('samples', 5_000_000)})
+    WHERE reason IS NULL AND start + 5000000 < newest AND value IS NOT NULL
+    GROUP BY device_id, sensor, start
+)"""
+
+BILLS_OF_DOWNSAMPLED_STREAM = f"""
+SELECT * EXCLUDE (window_no)
+FROM ({_bills(_additions(), 5_000_000, 0.5, 200, _DOWNSAMPLED_ON_ARRIVAL, 'voltage_1 current_1 voltage_2 current_2')})
+"""
+
 BILLS_COUNTED_ON_CURRENT = f"""
 SELECT device_id, window_end, kwh, total_kwh, quantity, fixed_cost, risk_cost, total_price, price_per_unit
 FROM ({_bills(_additions(is_unit=_CURRENT_FELL), 10_000_000, 0.0031623, 5760)})

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace import rejects
+from millrace import config, rejects
 from millrace.config import Settings
 from millrace.functions import json_values as J
+from millrace.functions.numbers import finite
 from millrace.functions.text import join_sorted
 from millrace.functions.times import MINUTE, floor_time, utc_date
 from millrace.intake import load_new_deliveries
 from millrace.jobs.anonymization import FROM_3_TO_7, HIDE, UNCHANGED
+from millrace.jobs.downsampling import TIME_POLICY
 from millrace.operators.messages import merge_waiting
+from millrace.operators.ranges import merge_ranges
 from millrace.operators.relational import as_lookup, latest_per_key
 from millrace.plans import producers
 from millrace.plans.flow import Flow
+from millrace.plans.incremental import update_history
+from millrace.plans.revisions import Journal
 from millrace.plans.steps import episode_store
 from millrace.readings import SERIES
 from millrace.sinks import envelopes as encoding
@@ -30,6 +35,7 @@ RAW_STORE = {
 RAW_AND_DOWNSAMPLED = {
     "name": "raw-and-downsampled",
     "input": "envelopes",
+    "incremental": True,
     "steps": [
         {"name": "point_store", "config": {"measurement": "raw"}},
         {
@@ -42,6 +48,7 @@ RAW_AND_DOWNSAMPLED = {
 SHARE_BLOCKS = {
     "name": "share-blocks",
     "input": "readings",
+    "incremental": True,
     "steps": [
         {
             "name": "anonymizer",
@@ -52,6 +59,18 @@ SHARE_BLOCKS = {
         {"name": "webhook", "config": {"folder": "webhook"}},
     ],
 }
+CURRENT_WINDOWS = {
+    "name": "current-windows",
+    "input": "readings",
+    "incremental": True,
+    "by_landing_date": True,
+    "steps": [
+        {"name": "store", "config": {"table": "samples"}},
+        SHARE_BLOCKS["steps"][0],
+        {"name": "time_aggregator", "config": TIME_POLICY},
+        {"name": "store", "config": {"table": "windows", "log": "window_changes"}},
+    ],
+}
 ALARM_RULES = [
     {"name": "pressure", "priority": 20, "when": "pressure < 3 OR pressure > 7", "set": {"status": "'warning'"}},
     {"name": "vibration", "priority": 10, "when": "vibration > 7", "set": {"status": "'alarm'"}},
@@ -59,6 +78,7 @@ ALARM_RULES = [
 ALARMS = {
     "name": "alarms",
     "input": "readings",
+    "incremental": True,
     "steps": [
         {
             "name": "rules",
@@ -72,6 +92,7 @@ ALARMS = {
         }
     ],
 }
+INCIDENT = ("incident_start", "incident_end", "n_alarms")
 DOWNSAMPLE_MQTT = {
     "name": "downsample",
     "source_topic": "mqtt",
@@ -95,7 +116,18 @@ def flow_from_config(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """A configured flow that anonymises, downsamples by count, stores the blocks and posts them to a webhook."""
     workspace = Workspace(spark, out_dir)
     Flow.from_config(SHARE_BLOCKS).run_stored(workspace, data_dir)
-    return workspace.table("blocks").read().select(*SERIES, F.col("seq").alias("block_no"), "ts", "value")
+    return Journal(workspace, "blocks").read().select(*SERIES, F.col("seq").alias("block_no"), "ts", "value")
+
+
+def incremental_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep anonymised, downsampled windows current from daily loads, and return the log of what each load changed.
+
+    No sample is too late: it may shift its series' blocks or move its grid. Only what it can affect is derived again.
+    """
+    workspace = Workspace(spark, out_dir)
+    Flow.from_config(CURRENT_WINDOWS).run_stored(workspace, data_dir)
+    log = workspace.table("window_changes").read()
+    return log.select("load_date", *SERIES, F.col("ts").alias("window_start"), "action", "n", "value")
 
 
 def flow_raw_and_downsampled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,8 +199,26 @@ def flow_rule_alarms(
 ) -> DataFrame:
     """Classify each machine's pressure and vibration by rules, and store its warning and alarm episodes."""
     workspace = Workspace(spark, out_dir)
-    Flow.from_config(settings).run_stored(workspace, data_dir)
-    return _alarms(workspace)
+    Flow.from_config({**settings, "incremental": True}).run_stored(workspace, data_dir)
+    return _alarms(Journal(workspace, "episodes").read())
+
+
+def alarm_history_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = ALARMS, lead_seconds: int = 60
+) -> DataFrame:
+    """Cut all of a machine's readings around its alarms out of the stored history, for fault analysis.
+
+    An alarm asks for the time from `lead_seconds` before it to its end. Times that overlap or touch are one incident.
+    """
+    workspace, lead = Workspace(spark, out_dir), config.duration_micros(lead_seconds)
+    alarms = flow_rule_alarms(spark, data_dir, workspace.root, settings).where(F.col("status") == "alarm")
+    history = update_history(workspace, data_dir)
+    out = workspace.output("alarm-extract", [], (lead, history.loads(), Journal(workspace, "episodes").loads()))
+    asked = alarms.withColumns({"start": F.timestamp_micros(F.unix_micros("start_ts") - lead), "end": F.col("end_ts")})
+    incidents = out.store("incidents", merge_ranges(asked).toDF("device_id", *INCIDENT))
+    found = history.within(incidents.withColumns({"start": F.col("incident_start"), "end": F.col("incident_end")}))
+    value = finite(F.col("value")).alias("value")
+    return out.store("extract", found.select("seq", "device_id", *INCIDENT, "sensor", "ts", value, "value_raw"))
 
 
 def stream_rule_alarms(
@@ -177,11 +227,10 @@ def stream_rule_alarms(
     """Keep each machine's warning and alarm episodes current from a live stream. A running one has no `end_ts`."""
     workspace = Workspace(spark, out_dir)
     drain(workspace, Flow.from_config(settings).component(workspace, data_dir))
-    return _alarms(workspace)
+    return _alarms(episode_store(workspace, "episodes").read())
 
 
-def _alarms(workspace: Workspace) -> DataFrame:
-    stored = episode_store(workspace, "episodes").read()
+def _alarms(stored: DataFrame) -> DataFrame:
     return stored.select("device_id", "start_ts", "end_ts", "status", "n_records", "peak_vibration")
 
 

@@ -12,7 +12,7 @@ HAVING count(*) = 5
 """
 
 
-def _on_arrival_grid(samples: str, width: int) -> str:
+def on_arrival_grid(samples: str, width: int) -> str:
     return f"""
     SELECT seq, device_id, sensor, ts, us, value,
            first_value(us) OVER arrivals AS anchor, us - (us - anchor) % {width} AS start,
@@ -25,7 +25,7 @@ def _on_arrival_grid(samples: str, width: int) -> str:
 LATE_SAMPLES = f"""
 WITH {SAMPLES}
 SELECT seq, device_id, sensor, ts, reason, (seen - us) / 1e6 AS behind_seconds
-FROM ({_on_arrival_grid('samples', 5_000_000)})
+FROM ({on_arrival_grid('samples', 5_000_000)})
 WHERE reason IS NOT NULL
 """
 
@@ -33,7 +33,7 @@ THINNED_WINDOWS = f"""
 WITH {SAMPLES},
 thinned AS (FROM samples WHERE sensor <> 'operator_badge' AND arrival_no % 5 = 0)
 SELECT device_id, sensor, make_timestamptz(start) AS window_start, count(*) AS n, avg(value) AS value
-FROM ({_on_arrival_grid('thinned', 60_000_000)})
+FROM ({on_arrival_grid('thinned', 60_000_000)})
 WHERE reason IS NULL AND start + 60000000 < newest
 GROUP BY device_id, sensor, start
 """

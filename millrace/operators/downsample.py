@@ -115,7 +115,7 @@ def downsample_by_count(readings: DataFrame, policy: CountPolicy) -> DataFrame:
 def empty_window() -> dict[str, Column]:
     """The measures of a window without samples, given its `method`."""
     value = _by_method({name: F.lit(value) for name, value in EMPTY_WINDOW_VALUES.items()})
-    return {"n": F.lit(0), "value": value, "metadata": F.lit(None)}
+    return {"n": F.lit(0), "first_seq": F.lit(None), "value": value, "metadata": F.lit(None)}
 
 
 def summarize_windows(windowed: DataFrame, policy: TimePolicy, bounds: DataFrame | None = None) -> DataFrame:
@@ -170,7 +170,8 @@ def _measures(
         for name in methods
     }
     metadata = F.min_by("metadata", position) if "metadata" in rows.columns else F.lit(None).cast("string")
-    return [F.count("*").alias("n"), _by_method(results).alias("value"), metadata.alias("metadata")]
+    counts = F.count("*").alias("n"), F.min("seq").alias("first_seq")
+    return [*counts, _by_method(results).alias("value"), metadata.alias("metadata")]
 
 
 def _by_method(results: Mapping[str, Column]) -> Column:

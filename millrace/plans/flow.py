@@ -9,11 +9,17 @@
 `input` names a table of the landing area. With `source_topic` instead, the flow reads the messages that
 others publish. Messages are envelopes, or vendor JSON if there is a `mapping` as in `sources.vendor_json`;
 `topics` picks some of them. The same flow runs over stored data or, as a component, over a stream.
+
+Over stored data, a flow that is `incremental` derives only what each delivery can affect, as `plans.revisions`
+describes. With `by_landing_date`, it takes a delivery of readings one landing date at a time.
 """
 
+import json
 import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import takewhile
 from typing import Self
 
@@ -23,9 +29,12 @@ from pyspark.sql import functions as F
 from millrace import config
 from millrace.config import ConfigError, Settings
 from millrace.intake import load_new_deliveries
-from millrace.plans.steps import BUILT_IN, MessageStep, Restricted, Sink, Step
+from millrace.plans.incremental import load_by_landing_date
+from millrace.plans.revisions import Journal, Revision
+from millrace.plans.steps import BUILT_IN, MessageStep, Observer, Restatable, Restricted, Sink, Step
 from millrace.readings import COLUMNS, usable
 from millrace.session import materialize
+from millrace.sinks.tables import Load
 from millrace.sinks.topics import FolderTopic
 from millrace.sinks.workspace import Output, Workspace
 from millrace.sources import envelopes, landed, messages, vendor_json
@@ -62,9 +71,16 @@ class Flow:
                 step = known[config.one_of(name, known, "step")](step_settings)
                 if isinstance(step, MessageStep) and (steps or "mapping" in settings or _takes_readings(settings)):
                     raise ConfigError(f"{name} must be the first step of a flow over envelopes")
+                can_revise = isinstance(step, Restatable) or getattr(step, "revise", None)
+                if settings.get("incremental") and not can_revise:
+                    raise ConfigError(f"{name} cannot take back what it has written, as an incremental flow requires")
                 steps.append((number, config.folder_name(name, "a step name"), step))
             except ConfigError as error:
                 raise ConfigError(f"step {number}: {error}") from error
+        if settings.get("incremental") and "source_topic" in settings:
+            raise ConfigError("an incremental flow reads a landed table; run a flow over a topic as a stream")
+        if settings.get("by_landing_date") and not (settings.get("incremental") and _takes_readings(settings)):
+            raise ConfigError("by_landing_date is for incremental flows over readings")
         name = re.sub(r"\s+", "-", config.text(settings.get("name", "flow"), "name"))
         input_table = config.one_of(settings.get("input", "envelopes"), INPUT_TABLES, "input")
         is_mapped = input_table == "foreign_messages" or "mapping" in settings
@@ -89,8 +105,11 @@ class Flow:
         The sinks at the head of the flow add each new delivery to what they hold. From the first other step on,
         results depend on all deliveries so far, and replace the earlier ones. For that, the workspace keeps the
         samples of messages. It keeps landed readings too if `keep_input` says that they will not stay where they are.
+        An incremental flow keeps the result of every step instead, and its steps cannot be changed afterwards.
         """
         self._check(workspace.spark, on_stream=False)
+        if self.settings.get("incremental"):
+            return self._run_incrementally(workspace, data_dir)
         if self.source_topic:
             topic = workspace.topic(self.source_topic)
             if not isinstance(topic, FolderTopic):
@@ -103,7 +122,7 @@ class Flow:
         keeps = deriving and (self.settings.get("keep_input") or not _takes_readings(self.settings))
 
         def add(rows: DataFrame, out: Output) -> None:
-            readings = self._readings(rows if _takes_readings(self.settings) else messages.each_once(rows), out)
+            readings = self._delivered(rows, out)
             self._through(sinks, readings, out)
             if keeps:
                 kept.write(readings, out.load)
@@ -134,6 +153,41 @@ class Flow:
         source = landed.stream(workspace.spark, data_dir, self.input_table)
         return (Component if _takes_readings(self.settings) else consumer)(self.name, source, handle)
 
+    def _run_incrementally(self, workspace: Workspace, data_dir: str) -> DataFrame | None:
+        def revise(rows: DataFrame, out: Output) -> None:
+            revision = Revision.of_input(self._delivered(rows, out), *self._journal_after(0, out))
+            for number, name, step in self.steps:
+                with self._running(number, name, out) as part:
+                    if not isinstance(step, Sink):
+                        revision.save_anchors()
+                    if isinstance(step, Restatable):
+                        results, load = self._journal_after(number, out)
+                        revision = revision.derive(results, load, partial(step, out=part), step.restate)
+                    else:
+                        step.revise(revision, part)
+
+        entries = zip(self.settings["steps"], self.steps)
+        shape = [[name, step.table] if isinstance(step, Sink) else entry for entry, (_, name, step) in entries]
+        workspace.pin(f"intake/{self.name}/steps", json.dumps(shape, sort_keys=True), "results of other steps")
+        if self.settings.get("by_landing_date"):
+            load_by_landing_date(workspace, self.name, data_dir, revise)
+        else:
+            load_new_deliveries(workspace, self.name, data_dir, self.input_table, revise)
+        last = max((number for number, _, step in self.steps if isinstance(step, Restatable)), default=None)
+        return last and self._journal_after(last, workspace.output(self.name, []))[0].read()
+
+    def _journal_after(self, number: int, out: Output) -> tuple[Journal, Load]:
+        """Where the readings are kept that leave a step: in the next step's table, if that stores them anyway."""
+        table, part = f"{self.name}_step{number}", str(number)
+        for next_number, name, step in self.steps[number : number + 1]:
+            if isinstance(step, Sink) and step.table:
+                table, part = step.table, f"{next_number}-{name}"
+        load = out.part(part).load
+        return Journal(out.workspace, table, load.writer), load
+
+    def _delivered(self, rows: DataFrame, out: Output) -> DataFrame:
+        return self._readings(rows if _takes_readings(self.settings) else messages.each_once(rows), out)
+
     def _check(self, spark: SparkSession, on_stream: bool) -> None:
         for number, _, step in self.steps:
             try:
@@ -156,13 +210,18 @@ class Flow:
         Later steps read it more than once, and a failure can then be put down to the step that caused it.
         """
         for number, name, step in steps:
-            try:
-                result = step(rows, out.part(f"{number}-{name}"))
-                rows = rows if result is rows else materialize(result)
-            except Exception as error:
-                raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
+            with self._running(number, name, out) as part:
+                if (result := step(rows, part)) is not rows:
+                    rows, out = materialize(result), replace(out, is_derived=True)
         return rows
 
+    @contextmanager
+    def _running(self, number: int, name: str, out: Output) -> Iterator[Output]:
+        try:
+            yield out.part(f"{number}-{name}")
+        except Exception as error:
+            raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
+
 
 def _takes_readings(settings: Settings) -> bool:
     return settings.get("input") == "readings" and "source_topic" not in settings

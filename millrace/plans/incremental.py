@@ -14,17 +14,18 @@ from millrace.operators.billing import Tariff
 from millrace.operators.metering import Meter, edge_samples, usage, usage_sums
 from millrace.operators.relational import as_lookup, union_all
 from millrace.readings import SERIES, numeric, usable
-from millrace.sinks.history import DATE, on_dates_of, store_history
-from millrace.sinks.tables import KeyedTable, Load, Table
+from millrace.sinks.history import DATE, History, on_dates_of, store_history
+from millrace.sinks.tables import KeyedTable, Load
 from millrace.sinks.workspace import Output, Workspace
 
 SAMPLE_COLUMNS = (*SERIES, "ts", "seq", "value")
 
 
-def update_history(workspace: Workspace, data_dir: str) -> Table:
-    """Add the newly landed readings to the workspace's history, which is split by date."""
-    load_new_deliveries(workspace, "history", data_dir, "readings", store_history)
-    return workspace.table("history")
+def update_history(workspace: Workspace, data_dir: str) -> History:
+    """Add the newly landed readings to the workspace's history."""
+    history = History(workspace)
+    load_new_deliveries(workspace, "history", data_dir, "readings", lambda rows, out: history.write(rows, out.load))
+    return history
 
 
 def load_by_landing_date(workspace: Workspace, writer: str, data_dir: str, apply: Handler) -> None:
@@ -49,7 +50,9 @@ def load_by_landing_date(workspace: Workspace, writer: str, data_dir: str, apply
 
 
 def landing_date(load: Load) -> Column:
-    return F.date_from_unix_date(F.lit(int(load.key.rpartition("-day")[2])))
+    """The date of a load of `load_by_landing_date`, and null for any other."""
+    _, is_daily, day = load.key.rpartition("-day")
+    return F.date_from_unix_date(F.lit(int(day) if is_daily else None))
 
 
 def hourly_rollup(workspace: Workspace) -> KeyedTable:

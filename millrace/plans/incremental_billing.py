@@ -1,15 +1,14 @@
 """Billing stored history load by load: totals carry on, and a window that has been issued never changes.
 
 Each device has an account with its grid, its totals, the few billed samples that later ones depend on, and the
-time from which its history is unbilled. The ledger is written last, and accounts count only once it has been.
+time from which its history is unbilled. A run reads each device's history from that time on, and only if a window
+is due: one whose clock stands still, or that lacks a sensor, costs nothing however long it waits. The ledger is
+written last, and accounts count only once it has been.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH
 from millrace.operators import billing
 from millrace.operators.alignment import device_timeline, select_sensors
 from millrace.operators.billing import ACCOUNT, BillingPlan
@@ -18,7 +17,7 @@ from millrace.operators.relational import as_lookup
 from millrace.plans.incremental import SAMPLE_COLUMNS, landing_date
 from millrace.session import materialize, side_by_side
 from millrace.sinks.envelopes import reading_text
-from millrace.sinks.history import scan_history, store_history
+from millrace.sinks.history import History
 from millrace.sinks.tables import Table
 from millrace.sinks.workspace import Output, Workspace
 
@@ -27,7 +26,7 @@ _EDGE = ("sensor", "ts", "seq", "value")
 _ACCOUNTS = """
     device_id string, origin bigint, first_unbilled bigint, kwh double, seconds double, quantity bigint,
     billed_until timestamp, edges array<struct<sensor: string, ts: timestamp, seq: bigint, value: double>>,
-    unbilled_from timestamp, sensors array<string>"""
+    unbilled_from timestamp, sensors array<string>, first_tick timestamp, last_tick timestamp"""
 
 
 def issued_windows(workspace: Workspace) -> Table:
@@ -46,34 +45,41 @@ def bill_new_history(readings: DataFrame, out: Output, plan: BillingPlan) -> Non
     known = accounts.read(ledger.loads()) if ledger.loads() else spark.createDataFrame([], _ACCOUNTS).limit(0)
     is_billed = (F.col("ts") <= F.col("billed_until")).eqNullSafe(True)
 
-    arrived = select_sensors(store_history(readings, out, _HISTORY), plan.meter.sensors)
+    history = History(out.workspace, _HISTORY)
+    history.write(readings, out.load)
+    arrived = select_sensors(history.read_load(out.load), plan.meter.sensors)
     arrived = arrived.join(as_lookup(known.select("device_id", "billed_until")), "device_id", "left")
     late = arrived.withColumns({"reason": F.when(is_billed, "window_billed"), "payload": reading_text(arrived)})
-    touched, _ = side_by_side(spark, lambda: _touched(arrived.where(~is_billed), known), lambda: out.quarantine(late))
-
-    # A device that lacks a sensor cannot be billed, so its history is not read however long it waits.
-    ready = touched.where(F.size("sensors") == len(plan.meter.sensors))
-    start = ready.agg(F.unix_micros(F.min("unbilled_from"))).first()[0]
-    history = out.workspace.table(_HISTORY).read().where(F.lit(start is not None))
-    in_range = scan_history(history, plan.meter.sensors, EPOCH + timedelta(microseconds=start or 0))
-    unbilled = in_range.join(as_lookup(ready.select("device_id", "origin", "billed_until")), "device_id")
+    timely = arrived.where(~is_billed)
+    touched, _ = side_by_side(spark, lambda: _touched(timely, known, plan), lambda: out.quarantine(late))
+
+    due = touched.where("is_due")
+    bounds = F.col("unbilled_from").alias("start"), F.lit(None).cast("timestamp").alias("end")
+    unbilled = history.within(due.select("device_id", "origin", "billed_until", *bounds))
     unbilled = select_sensors(unbilled.where(~is_billed), plan.meter.sensors).select(*SAMPLE_COLUMNS, "origin")
-    samples = materialize(unbilled.unionByName(ready.select("device_id", "origin", F.inline("edges"))))
+    samples = materialize(unbilled.unionByName(due.select("device_id", "origin", F.inline("edges"))))
 
-    totals = materialize(_totals(samples, ready.dropna(subset="origin").select(*ACCOUNT), plan))
-    accounts.write(_settled(touched, totals, samples, plan), out.load)
+    totals = materialize(_totals(samples, due.dropna(subset="origin").select(*ACCOUNT), plan))
+    settled = _settled(due, totals, samples, plan)
+    accounts.write(settled.unionByName(touched.where("NOT is_due").select(*settled.columns)), out.load)
     bills = billing.price_windows(totals, plan, first_window=F.col("first_unbilled"))
     ledger.write(bills.withColumn("load_date", landing_date(out.load)), out.load)
 
 
-def _touched(timely: DataFrame, known: DataFrame) -> DataFrame:
-    """The accounts of the devices that got samples, with those samples' sensors and earliest time taken in."""
-    news = timely.groupBy("device_id").agg(F.min("ts").alias("new_from"), F.collect_set("sensor").alias("new_sensors"))
+def _touched(timely: DataFrame, known: DataFrame, plan: BillingPlan) -> DataFrame:
+    """The accounts of the devices that got samples, with those samples taken in, and whether a window `is_due`."""
+    tick = F.when(F.col("sensor") == plan.meter.clock, F.col("ts"))
+    news = timely.groupBy("device_id").agg(F.min("ts"), F.collect_set("sensor"), F.min(tick), F.max(tick))
+    news = news.toDF("device_id", "new_from", "new_sensors", "new_first_tick", "new_last_tick")
     merged = {
         "unbilled_from": F.least("unbilled_from", "new_from"),
         "sensors": F.array_union(F.coalesce("sensors", "new_sensors"), "new_sensors"),
+        "first_tick": F.least("first_tick", "new_first_tick"),
+        "last_tick": F.greatest("last_tick", "new_last_tick"),
     }
-    return materialize(news.join(known, "device_id", "left").withColumns(merged))
+    closes_one = F.unix_micros("last_tick") > F.unix_micros(F.coalesce("billed_until", "first_tick")) + plan.width
+    is_due = (F.size("sensors") == len(plan.meter.sensors)) & closes_one
+    return materialize(news.join(known, "device_id", "left").withColumns(merged).withColumn("is_due", is_due))
 
 
 def _totals(samples: DataFrame, accounts: DataFrame, plan: BillingPlan) -> DataFrame:
@@ -85,15 +91,15 @@ def _totals(samples: DataFrame, accounts: DataFrame, plan: BillingPlan) -> DataF
     return billing.accumulate(usage, timeline, plan)
 
 
-def _settled(touched: DataFrame, totals: DataFrame, samples: DataFrame, plan: BillingPlan) -> DataFrame:
+def _settled(due: DataFrame, totals: DataFrame, samples: DataFrame, plan: BillingPlan) -> DataFrame:
     until = F.timestamp_micros(F.col("origin") + F.col("first_unbilled") * plan.width)
     closing = as_lookup(billing.closing_accounts(totals).withColumn("billed_until", until))
     billed = samples.select(*SAMPLE_COLUMNS).join(closing, "device_id").where("ts <= billed_until")
     edges = edge_samples(billed.select(*SAMPLE_COLUMNS))
     edges = edges.groupBy("device_id").agg(F.collect_list(F.struct(*_EDGE)).alias("edges"))
     return (
-        touched.select("device_id", "sensors", "unbilled_from")
+        due.select("device_id", "sensors", "first_tick", "last_tick")
         .join(closing, "device_id", "left")
         .join(edges, "device_id", "left")
-        .withColumn("unbilled_from", F.coalesce("billed_until", "unbilled_from"))
+        .withColumn("unbilled_from", F.col("billed_until"))
     )

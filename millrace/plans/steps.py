@@ -2,12 +2,12 @@
 
 Each function checks a step's configuration and returns the step: a function from readings and the step's
 output to the readings that go on. Sinks return their input, so one flow can store raw and derived data.
-A step runs its streaming form when its output has state.
+A step runs its streaming form when its output has state. In an incremental flow, it `revise`s what it has written.
 """
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
@@ -24,7 +24,10 @@ from millrace.operators.downsample import CountPolicy, TimePolicy, downsample_by
 from millrace.operators.mask_policy import MaskPolicy
 from millrace.operators.records import RecordRules, episodes
 from millrace.operators.relational import union_all
-from millrace.readings import bare, numeric
+from millrace.plans import restating
+from millrace.plans.incremental import landing_date
+from millrace.plans.revisions import Journal, Revision
+from millrace.readings import SERIES, bare, numeric
 from millrace.session import materialize
 from millrace.sinks import envelopes, line_protocol, points, webhook
 from millrace.sinks.documents import without_dots
@@ -41,9 +44,15 @@ Step = Callable[[DataFrame, Output], DataFrame]
 
 @dataclass(frozen=True)
 class Sink:
-    """A step that writes readings and passes them on. It needs no readings but those at hand."""
+    """A step that writes readings and passes them on. It needs no readings but those at hand.
+
+    It can be part of an incremental flow if it can `revise` what it has written. One that keeps the readings as they
+    are names its `table`, which then serves as their journal.
+    """
 
     write: Callable[[DataFrame, Output], object]
+    revise: Callable[[Revision, Output], object] | None = None
+    table: str | None = None
 
     def __call__(self, readings: DataFrame, out: Output) -> DataFrame:
         self.write(readings, out)
@@ -55,7 +64,7 @@ class Restricted:
     """A step with a `check` that a flow calls before it writes, with the session and whether it runs as a stream."""
 
     step: Step
-    check: Callable[[SparkSession, bool], None]
+    check: Callable[[SparkSession, bool], None] = lambda spark, on_stream: None
 
     def __call__(self, rows: DataFrame, out: Output) -> DataFrame:
         return self.step(rows, out)
@@ -65,10 +74,24 @@ class MessageStep(Restricted):
     """A step from messages to messages, which comes before they are decoded."""
 
 
+@dataclass(frozen=True, kw_only=True)
+class Restatable(Restricted):
+    """A step that derives readings, and can `restate` them in the manner of the functions of `restating`."""
+
+    restate: Callable[[Revision, Journal], DataFrame]
+
+
+@dataclass(frozen=True, kw_only=True)
+class Observer(Restricted):
+    """A step that derives tables of its own from all readings, can `revise` them, and passes the readings on."""
+
+    revise: Callable[[Revision, Output], object]
+
+
 def buffer(settings: Settings) -> Step:
     """Merge each device's envelopes per `period` seconds of landing time, and publish them if there is a `topic`."""
     config.allow(settings, "period", "topic")
-    period = config.duration_micros(settings.get("period", 60))
+    period = _period(settings)
     topic = config.folder_name(settings["topic"], "topic") if "topic" in settings else None
 
     def step(messages: DataFrame, out: Output) -> DataFrame:
@@ -83,7 +106,7 @@ def buffer(settings: Settings) -> Step:
 
 def anonymizer(settings: Settings) -> Step:
     """A `MaskPolicy`, either bare or as `sensor_config` beside `seed` and, for release by time, `window_size`."""
-    entries, options = _split(settings)
+    entries, options = _split(settings, "seed", "window_size")
     return masking(MaskPolicy.from_config(entries), options)
 
 
@@ -92,37 +115,45 @@ def masking(policy: MaskPolicy, options: Settings) -> Step:
     policy.check_seed(seed)
     width = config.duration_micros(options["window_size"]) if "window_size" in options else None
 
+    def in_one_pass(readings: DataFrame) -> DataFrame:
+        return bare(anonymize_by_time(readings, policy, width, seed) if width else anonymize(readings, policy, seed))
+
     def step(readings: DataFrame, out: Output) -> DataFrame:
         if out.state and width:
             return time_windows.anonymize_batch(readings, policy, width, seed, out)
         if out.state:
             return blocks.anonymize_batch(bare(readings), policy, seed, out.state)
-        if width:
-            return bare(anonymize_by_time(bare(readings), policy, width, seed))
-        return bare(anonymize(bare(readings), policy, seed))
+        return in_one_pass(bare(readings))
 
-    return step
+    by_series = partial(restating.whole, keys=SERIES, derive=in_one_pass)
+    return Restatable(step, restate=by_series if width else partial(restating.masks, policy=policy, seed=seed))
 
 
 def time_aggregator(settings: Settings) -> Step:
-    """A `TimePolicy`, either bare or as `sensor_config` beside `origin`, `include_open` and `fill_empty`."""
-    entries, options = _split(settings)
+    """A `TimePolicy`, bare or as `sensor_config` beside `origin`, `include_open`, `fill_empty` and `keep_samples`."""
+    entries, options = _split(settings, "origin", "include_open", "fill_empty", "keep_samples")
     return windowing(TimePolicy.from_config(entries), options)
 
 
 def windowing(policy: TimePolicy, options: Settings) -> Step:
-    grid = {"origin": _origin(options.get("origin", "first")), "fill_empty": bool(options.get("fill_empty"))}
-    include_open = bool(options.get("include_open"))
+    origin = _origin(options.get("origin", "first"))
+    fill_empty, include_open = bool(options.get("fill_empty")), bool(options.get("include_open"))
+
+    def in_one_pass(readings: DataFrame) -> DataFrame:
+        return downsample_by_time(readings, policy, origin=origin, include_open=include_open, fill_empty=fill_empty)
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
-        if out.state:
-            return time_windows.downsample_batch(readings, policy, out, **grid)
-        return downsample_by_time(bare(readings), policy, include_open=include_open, **grid)
+        if out.state is None:
+            return in_one_pass(bare(readings))
+        keep_samples = bool(options.get("keep_samples"))
+        return time_windows.downsample_batch(readings, policy, out, origin, fill_empty, keep_samples)
 
     def check(_: SparkSession, on_stream: bool) -> None:
         _refuse(on_stream and include_open, "include_open can only be used on stored data")
 
-    return Restricted(step, check)
+    by_series = partial(restating.whole, keys=SERIES, derive=in_one_pass)
+    by_window = partial(restating.time_windows, policy=policy, origin=origin, include_open=include_open)
+    return Restatable(step, check, restate=by_series if fill_empty else by_window)
 
 
 def count_aggregator(settings: Settings) -> Step:
@@ -136,14 +167,15 @@ def blocking(policy: CountPolicy) -> Step:
             return blocks.downsample_batch(readings, policy, out.state)
         return downsample_by_count(bare(readings), policy)
 
-    return step
+    return Restatable(step, restate=partial(restating.count_blocks, policy=policy))
 
 
 def rules(settings: Settings) -> Step:
     """Align sensors into records, classify them by `RecordRules`, and write them to `table`. The readings go on.
 
     With `episodes`, the runs of records in which its `field` is not `normal` go to its own `table`, an
-    `episode_store`. On a stream, a record waits `wait` seconds of its device's time for slower sensors.
+    `episode_store`. On a stream, a record waits `wait` seconds of its device's time for slower sensors. In an
+    incremental flow, both tables are journals.
     """
     config.allow(settings, "sensors", "fields", "rules", "table", "episodes", "wait")
     classifier, wait = RecordRules.from_config(settings), config.duration_micros(settings.get("wait", 10))
@@ -161,7 +193,19 @@ def rules(settings: Settings) -> Step:
             episode_store(out.workspace, runs_table).write(runs.where(~F.col(field).eqNullSafe(normal)), out.load)
         return readings
 
-    return Restricted(step, lambda spark, _: classifier.check(spark))
+    def notable_episodes(records: DataFrame) -> DataFrame:
+        runs = episodes(records, field, list(classifier.sensors))
+        return runs.where(~F.col(field).eqNullSafe(normal)).withColumn("ts", F.col("start_ts"))
+
+    def revise(revision: Revision, out: Output) -> None:
+        journal = partial(Journal, out.workspace, writer=out.load.writer)
+        restate = partial(restating.classified_records, rules=classifier)
+        records = revision.derive(journal(table), out.load, classifier.classify, restate)
+        if "episodes" in settings:
+            restate = partial(restating.episodes, derive=notable_episodes)
+            records.derive(journal(runs_table), out.load, notable_episodes, restate)
+
+    return Observer(step, lambda spark, _: classifier.check(spark), revise=revise)
 
 
 def episode_store(workspace: Workspace, name: str) -> KeyedTable:
@@ -170,21 +214,41 @@ def episode_store(workspace: Workspace, name: str) -> KeyedTable:
 
 
 def billing(settings: Settings) -> Step:
-    """A `BillingPlan`. The cost series go on, and `with_raw` keeps the incoming readings beside them."""
+    """A `BillingPlan`. The cost series go on, and `with_raw` keeps the incoming readings beside them.
+
+    The bills also go to the table `ledger`, if one is named. On a stream, readings that an earlier step has derived
+    are billed `by_frontier`, as `streaming.billing` describes; set it for those that another flow has derived.
+    """
     plan = BillingPlan.from_config(settings)
+    ledger = config.folder_name(settings["ledger"], "ledger") if "ledger" in settings else None
+
+    def passed_on(readings: DataFrame, bills: DataFrame) -> DataFrame:
+        return union_all([bare(readings), cost_readings(bills)]) if settings.get("with_raw") else cost_readings(bills)
 
     def step(readings: DataFrame, out: Output) -> DataFrame:
-        bills = bill_batch(readings, plan, out, as_one_message=True) if out.state else bill(readings, plan)
-        costs = cost_readings(bills)
-        return union_all([bare(readings), costs]) if settings.get("with_raw") else costs
+        by_frontier = bool(settings.get("by_frontier", out.is_derived))
+        bills = bill_batch(readings, plan, out, by_frontier) if out.state else bill(readings, plan)
+        return passed_on(readings, out.store(ledger, bills) if ledger else bills)
 
-    return step
+    by_device = partial(restating.whole, keys=["device_id"], derive=lambda rows: passed_on(rows, bill(rows, plan)))
+    return step if ledger else Restatable(step, restate=by_device)
 
 
 def store(settings: Settings) -> Step:
-    """Write the readings as they are to `table`."""
+    """Write the readings as they are to `table`.
+
+    In an incremental flow that is a `Journal`, and each load's `restating.change_log` can go to the table `log`.
+    """
     table = config.folder_name(*config.require(settings, "table"), "table")
-    return Sink(lambda readings, out: out.workspace.table(table).write(readings, out.load))
+    log_table = config.folder_name(settings["log"], "log") if "log" in settings else None
+
+    def revise(revision: Revision, out: Output) -> None:
+        Journal(out.workspace, table).write(revision.changes, out.load)
+        if log_table:
+            labels = {"load_no": F.lit(revision.number), "load_date": landing_date(out.load)}
+            out.store(log_table, restating.change_log(revision).withColumns(labels))
+
+    return Sink(lambda readings, out: out.workspace.table(table).write(readings, out.load), revise, table)
 
 
 def point_store(settings: Settings) -> Step:
@@ -197,13 +261,22 @@ def point_store(settings: Settings) -> Step:
     tags = points.TAGGERS[config.one_of(kind, points.TAGGERS, "kind of tags")]
     forward = _forwarder(settings)
 
-    def write(readings: DataFrame, out: Output) -> None:
+    def as_points(readings: DataFrame) -> DataFrame:
+        return points.to_points(numeric(readings), measurement, tags())
+
+    def upsert(rows: DataFrame, out: Output) -> None:
         table = points.point_store(out.workspace)
-        table.write(points.to_points(numeric(readings), measurement, tags()), out.load)
+        table.write(rows, out.load)
         if forward:
-            forward(line_protocol.to_requests(line_protocol.to_lines(table.read_load(out.load))), out)
+            forward(line_protocol.to_requests(line_protocol.to_lines(table.read([out.load]))), out)
 
-    return Sink(write)
+    def revise(revision: Revision, out: Output) -> None:
+        if not revision.is_derived:
+            return upsert(as_points(revision.added), out)
+        standing, withdrawn = as_points(revision.around(SERIES, period=1)), as_points(revision.withdrawn)
+        return upsert(points.revised(standing, withdrawn, revision.number), out)
+
+    return Sink(lambda readings, out: upsert(as_points(readings), out), revise)
 
 
 def document_store(settings: Settings) -> Step:
@@ -229,7 +302,7 @@ def document_store(settings: Settings) -> Step:
 def post_to_webhook(settings: Settings) -> Step:
     """Post one envelope per device and `period` seconds to a receiver; `quoted` sends its members as JSON strings.
 
-    A period goes in consecutive parts of `part_samples` samples.
+    A period goes in consecutive parts of `part_samples` samples. One that is revised goes again, under a new id.
     """
     post, pack = _poster(settings), _packer(settings)
     body_of = webhook.quoted_body if settings.get("quoted") else envelopes.envelope_text
@@ -238,7 +311,11 @@ def post_to_webhook(settings: Settings) -> Step:
         body = body_of(F.col("metadata"), F.col("data")).alias("body")
         post(pack(readings).select(F.col("id").alias("delivery_id"), body), out)
 
-    return Sink(write)
+    def revise(revision: Revision, out: Output) -> None:
+        periods = materialize(revision.around(["device_id"], _period(settings)))
+        write(periods, replace(out, load=replace(out.load, complete=True)))
+
+    return Sink(write, revise)
 
 
 def publish(settings: Settings) -> Step:
@@ -253,7 +330,7 @@ def report(_: Settings) -> Step:
     def write(readings: DataFrame, out: Output) -> None:
         out.report(readings.agg(F.count("*").alias("out"), F.count("value").alias("out_with_number")).first().asDict())
 
-    return Sink(write)
+    return Sink(write, lambda revision, out: write(revision.added, out))
 
 
 def _with_defaults(make: Callable[[Settings], Step], defaults: Settings, settings: Settings) -> Step:
@@ -261,21 +338,29 @@ def _with_defaults(make: Callable[[Settings], Step], defaults: Settings, setting
     return make({**defaults, **settings})
 
 
+def _only(make: Callable[[Settings], Step], *options: str) -> Callable[[Settings], Step]:
+    def checked(settings: Settings) -> Step:
+        config.allow(settings, *options)
+        return make(settings)
+
+    return checked
+
+
 # Step names. The second group is how configurations written for gateways spell them; there, `connector`
-# stands for the source, which a flow here is handed as its input.
+# stands for the source, which a flow here is handed as its input, and options for devices are let pass.
 BUILT_IN: dict[str, Callable[[Settings], Step]] = {
     "buffer": buffer,
     "anonymizer": anonymizer,
     "time_aggregator": time_aggregator,
     "count_aggregator": count_aggregator,
-    "billing": billing,
+    "billing": _only(billing, *BillingPlan.OPTIONS, "with_raw", "ledger", "by_frontier"),
     "rules": rules,
-    "store": store,
-    "point_store": point_store,
-    "document_store": document_store,
-    "webhook": post_to_webhook,
-    "publish": publish,
-    "report": report,
+    "store": _only(store, "table", "log"),
+    "point_store": _only(point_store, "measurement", "tags", "mapper", "forward"),
+    "document_store": _only(document_store, "collection", "period", "part_samples", "forward"),
+    "webhook": _only(post_to_webhook, *webhook.OPTIONS, "period", "part_samples", "quoted"),
+    "publish": _only(publish, "topic"),
+    "report": _only(report),
 } | {
     "connector": lambda _: Sink(lambda readings, out: None),
     "aggregator_ts": time_aggregator,
@@ -303,15 +388,21 @@ def _forwarder(settings: Settings) -> Callable[[DataFrame, Output], object] | No
 
 
 def _packer(settings: Settings) -> Callable[[DataFrame], DataFrame]:
-    period = config.duration_micros(settings.get("period", 60))
     part_samples = config.sample_count(settings.get("part_samples", envelopes.SAMPLES_PER_PART))
-    return partial(envelopes.pack_by_period, period=period, part_samples=part_samples)
+    return partial(envelopes.pack_by_period, period=_period(settings), part_samples=part_samples)
+
+
+def _period(settings: Settings) -> int:
+    return config.duration_micros(settings.get("period", 60))
 
 
-def _split(settings: Settings) -> tuple[Settings, Settings]:
-    """A step's sensor policy and its other options."""
+def _split(settings: Settings, *options: str) -> tuple[Settings, Settings]:
+    """A step's sensor policy and its other `options`."""
     config.require(settings)
-    return (settings["sensor_config"], settings) if "sensor_config" in settings else (settings, {})
+    if "sensor_config" not in settings:
+        return settings, {}
+    config.allow(settings, "sensor_config", *options)
+    return settings["sensor_config"], settings
 
 
 def _refuse(condition: bool, complaint: str) -> None:

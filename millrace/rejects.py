@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The columns of the quarantine. `seq` is the id of the input record; `sensor`, `pos` and `detail` point into it.
-# `raw` has the original bytes of a record that did not come as text.
+# `raw` has the original bytes of a record that did not come as text. With a `partition_no`, `seq` is an offset there.
 REJECT_TYPES = {
     "seq": "bigint",
     "topic": "string",
+    "partition_no": "int",
     "device_id": "string",
     "sensor": "string",
     "pos": "int",

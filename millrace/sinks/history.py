@@ -1,19 +1,92 @@
-"""Stored history: readings split by the date of their device time."""
+"""Stored history: readings split by the date of their device time, and reading only the ranges that are wanted."""
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import utc_date
-from millrace.sinks.workspace import Output
+from millrace.files import escape_glob
+from millrace.functions.numbers import floor_div
+from millrace.functions.times import DAY, EPOCH, HOUR, utc_date
+from millrace.operators.relational import as_lookup, union_all
+from millrace.readings import SERIES
+from millrace.session import materialize
+from millrace.sinks.tables import Load, Table
+from millrace.sinks.workspace import Output, Workspace
 
 DATE = "ts_date"
+BUCKET = "device_bucket"
+DEVICE_BUCKETS = 16
 
 
-def store_history(readings: DataFrame, out: Output, table: str = "history") -> DataFrame:
-    """Write readings by date and return them as stored. Readings without a time go to a folder of their own."""
+class History(Table):
+    """Rows with a `device_id` and a `ts`, laid out so that each device can be read over a time range of its own.
+
+    Folders go by date and by a hash of the device, and files are sorted by device and time. Rows without a time
+    have a folder of their own. With a `writer`, only that one's rows are read.
+    """
+
+    def __init__(self, workspace: Workspace, name: str = "history", writer: str = "*"):
+        super().__init__(workspace.spark, workspace.table(name).path, [DATE, BUCKET])
+        self._writer = writer
+
+    def write(self, rows: DataFrame, load: Load) -> None:
+        placed = rows.withColumns({DATE: utc_date("ts"), BUCKET: _bucket()}).hint("rebalance", DATE, BUCKET)
+        super().write(placed.sortWithinPartitions(DATE, BUCKET, "device_id", "ts"), load)
+
+    def loads(self, writer: str | None = None) -> list[Load]:
+        return super().loads(writer or self._writer)
+
+    def read(self, loads: Collection[Load] | None = None) -> DataFrame:
+        return super().read(self.loads() if loads is None else loads).drop(BUCKET)
+
+    def read_load(self, load: Load) -> DataFrame:
+        return super().read_load(load).drop(DATE, BUCKET)
+
+    def within(self, ranges: DataFrame) -> DataFrame:
+        """The rows that lie in one of the `ranges`, with that range's further columns.
+
+        A range has a `device_id`, may have a `sensor`, and lasts from `start` up to, but not including, `end`. Either
+        may be null, for no bound. Ranges of one device or series should not overlap, or rows come twice.
+
+        Ranges are cut at the stored dates, and of each date only the folders of the devices that want it are read,
+        so one device's long range widens no other's. They are then cut at full hours and joined by device and hour.
+        A row thus meets only the few ranges near it, however many its device has.
+        """
+        folders, hour = self._date_folders(), floor_div(F.unix_micros("ts"), HOUR)
+        by_hour = materialize(_cut(ranges, sorted(folders)))
+        extremes = F.min("device_id"), F.max("device_id"), F.min("_first"), F.max("_last")
+        wanted = by_hour.groupBy("_day").agg(F.sort_array(F.collect_set(_bucket())), *extremes)
+        alike = defaultdict(list)
+        for day, buckets, lowest, highest, first, last in wanted.collect():
+            alike[tuple(buckets), lowest, highest].append((day, first, last))
+
+        schema, scans = self._schema(list(self._folders(self._writer).values())), []
+        for (buckets, lowest, highest), spans in alike.items():
+            days, firsts, lasts = zip(*spans)
+            times = (F.timestamp_micros(F.lit(at)) for at in (min(firsts), max(lasts)))
+            is_near = F.col("device_id").between(lowest, highest) & F.col("ts").between(*times)
+            paths = [path for day in days for path in folders[day]]
+            scans.append(self._scan(paths, schema).where(F.col(BUCKET).isin(*buckets) & is_near))
+        rows = union_all(scans or [self.spark.createDataFrame([], schema).limit(0)]).drop("load", DATE, BUCKET)
+        keys = [*(name for name in SERIES if name in ranges.columns), "_hour"]
+        joined = rows.withColumn("_hour", hour).join(as_lookup(by_hour), keys)
+        inside = F.unix_micros("ts").between(F.col("_first"), F.col("_last"))
+        return joined.where(inside).drop("_day", "_hour", "_first", "_last")
+
+    def _date_folders(self) -> dict[int, list[str]]:
+        """By the number of the day since 1970."""
+        folders = defaultdict(list)
+        for load in self._folders(self._writer).values():
+            for path in self._files.glob(f"{escape_glob(load)}/{DATE}=[0-9]*"):
+                folders[(date.fromisoformat(path.rpartition("=")[2]) - EPOCH.date()).days].append(path)
+        return folders
+
+
+def store_history(readings: DataFrame, out: Output, table: str) -> DataFrame:
+    """Write readings by date alone, which takes no shuffle, and return them as stored."""
     return out.store(table, readings.withColumn(DATE, utc_date("ts")), partition_by=[DATE])
 
 
@@ -34,3 +107,23 @@ def on_dates_of(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The part of a table split by date that has the dates of `changes`. The calendar bounds their number."""
     dates = [row[0] for row in changes.select(F.unix_date(DATE)).distinct().collect()]
     return history.where(F.unix_date(DATE).isin(dates))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("device_id"), DEVICE_BUCKETS).cast("int")
+
+
+def _cut(ranges: DataFrame, days: list[int]) -> DataFrame:
+    """A row for each `_hour` that a range has on one of the `days`, with its `_first` and `_last` instant that day."""
+
+    def first(day: Column) -> Column:
+        return F.greatest(F.unix_micros("start"), day * DAY)
+
+    def last(day: Column) -> Column:
+        return F.least(F.unix_micros("end"), (day + 1) * DAY) - 1
+
+    touched = F.filter(F.lit(days).cast("array<bigint>"), lambda day: first(day) <= last(day))
+    by_day, day = ranges.withColumn("_day", F.explode(touched)), F.col("_day")
+    by_day = by_day.withColumns({"_first": first(day), "_last": last(day)}).drop("start", "end")
+    hours = F.sequence(floor_div(F.col("_first"), HOUR), floor_div(F.col("_last"), HOUR))
+    return by_day.withColumn("_hour", F.explode(hours))

@@ -4,7 +4,7 @@ A point is identified by measurement, device, tags, field and time, and the last
 earlier ones. Tags are (key, value) pairs sorted by key, so that equal sets compare equal.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions import json_values as J
 from millrace.functions.times import utc_date
-from millrace.sinks.tables import KeyedTable
+from millrace.operators.relational import latest_per_key
+from millrace.sinks.tables import KeyedTable, Load
 from millrace.sinks.workspace import Workspace
 from millrace.sources.envelopes import sent_text
 
+_KEY = ["ts", "device_id", "field", "tags"]
 _TAGS_TYPE = "array<struct<key: string, value: string>>"
 
 
@@ -85,14 +87,25 @@ def to_points(readings: DataFrame, measurement: str, tags: Column) -> DataFrame:
         (sent_text() if from_message else F.when(F.col("value").isNull(), F.col("value_raw"))).alias("value_text"),
         "seq",
         (F.col("pos") if "pos" in readings.columns else F.lit(0)).alias("pos"),
+        F.lit(True).alias("stands"),
         utc_date("ts").alias("ts_date"),
     )
 
 
-def point_store(workspace: Workspace, name: str = "points") -> KeyedTable:
-    return workspace.keyed_table(
-        name, key=["ts", "device_id", "field", "tags"], version=["seq", "pos"], partition_by=["measurement", "ts_date"]
-    )
+def revised(standing: DataFrame, withdrawn: DataFrame, revision: int) -> DataFrame:
+    """Points that replace those of earlier revisions. One that is withdrawn and not replaced no longer `stands`."""
+    both = standing.unionByName(withdrawn.withColumn("stands", F.lit(False)))
+    as_arrival = {"seq": F.lit(revision).cast("bigint"), "pos": F.lit(0)}
+    return latest_per_key(both, _KEY, ["stands", "seq", "pos"]).withColumns(as_arrival)
+
+
+class PointStore(KeyedTable):
+    def read(self, loads: Collection[Load] | None = None) -> DataFrame:
+        return super().read(loads).where("stands").drop("stands")
+
+
+def point_store(workspace: Workspace, name: str = "points") -> PointStore:
+    return PointStore(workspace.spark, workspace.table(name).path, _KEY, ["seq", "pos"], ["measurement", "ts_date"])
 
 
 def _present(tags: Column) -> Column:

@@ -7,7 +7,6 @@ only, and a load that already has one is skipped. Nothing is ever changed in pla
 
 import json
 import time
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -20,9 +19,6 @@ from millrace.operators.relational import latest_per_key
 
 COMMITTED = "_COMMITTED"
 SCHEMA_FILE = "_schema.json"
-_KEPT_FILE = "_kept.json"
-_FIRST_LOAD = "_first_load"
-_FOLDED = "compacted-"
 
 
 @dataclass(frozen=True)
@@ -36,11 +32,6 @@ class Load:
     key: str
     complete: bool = False
 
-    @property
-    def is_folded(self) -> bool:
-        """Whether compaction made this load."""
-        return self.complete and self.key.startswith(_FOLDED)
-
     def new_folder(self) -> str:
         """A folder name that sorts by time."""
         return f"load={time.time_ns():020d}~{self.writer}~{self.key}~{'all' if self.complete else 'more'}"
@@ -67,7 +58,8 @@ class Table:
             return
         folder = f"{self.path}/{load.new_folder()}"
         self._save(rows, folder)
-        self._commit(folder, rows.schema)
+        self._files.write_text(f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+        self._files.write_text(f"{folder}/{COMMITTED}", "")
 
     def has(self, load: Load) -> bool:
         return self.folder_of(load) is not None
@@ -91,50 +83,21 @@ class Table:
         return self._scan([folder] if folder else []).drop("load")
 
     def compact(self, beyond: int = 1) -> None:
-        """Fold each writer's loads into one, if it has more than `beyond`. Nothing may write meanwhile.
+        """Write each writer's rows as one complete load, if it has more than `beyond`. Nothing may write meanwhile.
 
-        Only the partitions that several of the loads hold are rewritten. The others stay where they are, and the
-        new load lists them. A folded load is still skipped if it comes again, but `loads` no longer names it.
+        A load that was folded in is still skipped if it comes again, but `loads` no longer names it.
         """
         for writer in dict.fromkeys(load.writer for load in self.loads()):
-            if len(folders := self._folders(writer)) > beyond:
-                self._fold(list(folders.values()), Load(writer, f"{_FOLDED}{time.time_ns()}", complete=True))
-
-    def _fold(self, folders: list[str], load: Load) -> None:
-        parts = [part for folder in folders for part in self._parts(folder)]
-        partitions = {part: part.partition("/")[2] for part in self._foldable(parts)}
-        holders = Counter(partitions.values())
-        shared = {part: f"{self.path}/{part}" for part, partition in partitions.items() if holders[partition] > 1}
-        folder, schema = f"{self.path}/{load.new_folder()}", self._schema(folders)
-        if shared:
-            self._save(self._folded(self._rows(list(shared.values()), schema)), folder)
-        self._files.write_text(f"{folder}/{_KEPT_FILE}", json.dumps([part for part in parts if part not in shared]))
-        self._commit(folder, schema)
-
-    def _foldable(self, parts: list[str]) -> list[str]:
-        """The parts that no compaction has written, so that a row is rewritten once however old the table gets."""
-        return [part for part in parts if not Load.of_folder(part.partition("/")[0]).is_folded]
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("load").hint("rebalance", *self._partition_by)
-
-    def _parts(self, folder: str) -> list[str]:
-        """The partition folders that make up a load, relative to the table."""
-        own = self._files.glob(escape_glob(folder) + "".join(f"/{name}=*" for name in self._partition_by))
-        return [path[path.rindex("/load=") + 1 :] for path in own] + self._kept(folder)
-
-    def _kept(self, folder: str) -> list[str]:
-        listing = f"{folder}/{_KEPT_FILE}"
-        has_listing = Load.of_folder(folder).is_folded and self._files.exists(listing)
-        return json.loads(self._files.read_text(listing)) if has_listing else []
+            if len(self.loads(writer)) > beyond:
+                rows = self._rows_of(writer).drop("load").hint("rebalance", *self._partition_by)
+                self.write(rows, Load(writer, f"compacted-{time.time_ns()}", complete=True))
+
+    def _rows_of(self, writer: str) -> DataFrame:
+        return self._scan(list(self._folders(writer).values()))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self._partition_by).save(folder, self._format)
 
-    def _commit(self, folder: str, schema: StructType) -> None:
-        self._files.write_text(f"{folder}/{SCHEMA_FILE}", schema.json())
-        self._files.write_text(f"{folder}/{COMMITTED}", "")
-
     def _merged(self, folders: dict[Load, str]) -> DataFrame:
         return self._scan(list(folders.values())).drop("load")
 
@@ -148,18 +111,14 @@ class Table:
             current.setdefault(load, folder)
         return current
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows of `folders`, with the folder's name as the column `load`."""
-        kept = [f"{self.path}/{part}" for folder in folders for part in self._kept(folder)]
-        return self._rows(folders + kept, self._schema(folders))
-
     def _schema(self, folders: list[str]) -> StructType:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return StructType.fromJson(json.loads(self._files.read_text(f"{folders[-1]}/{SCHEMA_FILE}")))
 
-    def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
-        schema = StructType([*schema]).add("load", "string")
+    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of loads' `folders`, or with a `schema` of any below them, and the load's folder name as `load`."""
+        schema = StructType([*(schema or self._schema(folders))]).add("load", "string")
         reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
         return reader.load([escape_glob(folder) for folder in folders]).select(*schema.names)
 
@@ -191,12 +150,10 @@ class KeyedTable(Table):
         """All stored rows, also replaced ones, for a reader that reconciles them in an aggregate of its own."""
         return super()._merged(self._folders())
 
-    def _foldable(self, parts: list[str]) -> list[str]:
-        """Also those that were folded before, since a later load may have replaced any of their rows."""
-        return parts
-
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return self._latest(rows).withColumnRenamed("load", _FIRST_LOAD)
+    def _rows_of(self, writer: str) -> DataFrame:
+        """Only those that win, or in their new load they would win ties against other writers' later rows."""
+        winners = self._latest(self._scan(list(self._folders().values())))
+        return winners.where(F.split("load", "~")[1] == writer)
 
     def _merged(self, folders: dict[Load, str]) -> DataFrame:
         rows = self._scan(list(folders.values()))
@@ -204,8 +161,3 @@ class KeyedTable(Table):
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, [*self._version, "load"])
-
-    def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
-        """A rewritten row keeps the `load` that brought it, or it would win ties against other writers' later rows."""
-        rows = super()._rows(folders, StructType([*schema]).add(_FIRST_LOAD, "string"))
-        return rows.withColumn("load", F.coalesce(_FIRST_LOAD, "load")).drop(_FIRST_LOAD)

@@ -13,11 +13,15 @@ from millrace.sinks.tables import Load, Table
 from millrace.sources import landed
 
 ID_HEADER = "msg_id"
+_PARTITION_BITS, _OFFSET_BITS = 9, 12
 
 
 class Topic(Protocol):
-    def publish(self, outgoing: DataFrame, load: Load) -> None:
-        """Send rows of `msg_id`, `msg_key` and `payload`. A `topic` column routes each to a topic of its own."""
+    def publish(self, outgoing: DataFrame, load: Load, mark: int | None = None) -> None:
+        """Send rows of `msg_id`, `msg_key` and `payload`. A `topic` column routes each to a topic of its own.
+
+        A `mark` says that the writer has now sent all its messages up to that id. Only folders carry marks.
+        """
 
     def stream(self) -> DataFrame:
         """All deliveries from the earliest on. A message may come more than once."""
@@ -30,17 +34,24 @@ class FolderTopic(Table):
         super().__init__(spark, path, partition_by=["route"])
         self._name = name
 
-    def publish(self, outgoing: DataFrame, load: Load) -> None:
-        routed = _routed(outgoing, self._name)
-        landed_at = F.current_timestamp().alias("landed_at")
-        self.write(routed.select("msg_id", "topic", "msg_key", "payload", landed_at, routed.topic.alias("route")), load)
+    def publish(self, outgoing: DataFrame, load: Load, mark: int | None = None) -> None:
+        rows = _routed(outgoing, self._name).select("msg_id", "topic", "msg_key", "payload", F.lit(False))
+        if mark is not None:
+            as_row = map(F.lit, (mark, self._name, None, None, True))
+            rows = rows.union(rows.sparkSession.range(1, numPartitions=1).select(*as_row))
+        stamps = {"writer": F.lit(load.writer), "landed_at": F.current_timestamp(), "route": F.col("topic")}
+        self.write(rows.toDF(*rows.columns[:-1], "is_mark").withColumns(stamps), load)
 
     def read(self) -> DataFrame:
-        return super().read().drop("route")
+        return _without_marks(super().read().drop("route"))
 
     def stream(self) -> DataFrame:
-        pattern = f"{escape_glob(self.path)}/load=*/route=*"
-        return self.spark.readStream.schema(landed.MESSAGE_SCHEMA).parquet(pattern)
+        return _without_marks(self.stream_with_marks())
+
+    def stream_with_marks(self) -> DataFrame:
+        """`stream` with each row's `writer`, and with a row that `is_mark` for each of their marks."""
+        schema = f"{landed.MESSAGE_SCHEMA}, writer string, is_mark boolean"
+        return self.spark.readStream.schema(schema).parquet(f"{escape_glob(self.path)}/load=*/route=*")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         """Reveal all files of a load at once, or a consumer could see later messages before earlier ones."""
@@ -60,7 +71,7 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str]
 
-    def publish(self, outgoing: DataFrame, load: Load) -> None:
+    def publish(self, outgoing: DataFrame, load: Load, mark: int | None = None) -> None:
         to_kafka(_routed(outgoing, self.name)).write.format("kafka").options(**self.options).save()
 
     def stream(self) -> DataFrame:
@@ -84,16 +95,30 @@ def to_kafka(outgoing: DataFrame) -> DataFrame:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Records of other producers have no id header and use their offset."""
+    """Kafka records as messages.
+
+    Records of other producers have no id header. They keep their `partition_no` and `record_offset`, which tell
+    them apart. Offsets give no order across partitions, so their id rises with the record's time, and within a
+    millisecond with the low bits of the partition and the offset.
+    """
     header = F.get(F.filter("headers", lambda header: header["key"] == ID_HEADER), 0)["value"]
+    own_id, by_time = header.cast("string").try_cast("bigint"), F.unix_millis("timestamp")
+    for name, bits in (("partition", _PARTITION_BITS), ("offset", _OFFSET_BITS)):
+        by_time = F.shiftleft(by_time, bits) + F.col(name) % 2**bits
     return records.select(
-        F.coalesce(header.cast("string").try_cast("bigint"), "offset").alias("msg_id"),
+        F.coalesce(own_id, by_time).alias("msg_id"),
         "topic",
+        F.when(own_id.isNull(), F.col("partition")).alias("partition_no"),
+        F.when(own_id.isNull(), F.col("offset")).alias("record_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("landed_at"),
     )
 
 
+def _without_marks(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_mark").eqNullSafe(True)).drop("writer", "is_mark")
+
+
 def _routed(outgoing: DataFrame, default: str) -> DataFrame:
     return outgoing if "topic" in outgoing.columns else outgoing.withColumn("topic", F.lit(default))

@@ -32,7 +32,7 @@ from millrace.streaming.state import State
 log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "writer string, load string, figures map<string, string>"
-_SEED_HASH_ITERATIONS = 600_000
+_HASH_ITERATIONS = 600_000
 
 
 class Workspace:
@@ -75,27 +75,37 @@ class Workspace:
         return Output(self, Load(writer, key, complete=True))
 
     def pin_seed(self, seed: str) -> None:
-        """Refuse any seed but the first that is used here, as the noise that the workspace holds was made with that.
+        """Refuse any seed but the first that is used here, as the noise that the workspace holds was made with that."""
+        self.pin("seed-check", seed, "noise that was made with another seed")
 
-        What is kept is a salted, slow hash.
+    def pin(self, name: str, setting: str, held: str) -> None:
+        """Refuse any `setting` but the first under this `name`, for the sake of what is `held`.
+
+        It may contain a secret, so what is kept is a salted, slow hash.
         """
-        path = f"{self.root}/seed-check"
+        path = f"{self.root}/{name}"
         pinned = self.files.read_text(path) if self.files.exists(path) else None
         salt = pinned.split()[0] if pinned else secrets.token_hex(16)
-        check = f"{salt} {hashlib.pbkdf2_hmac('sha256', seed.encode(), salt.encode(), _SEED_HASH_ITERATIONS).hex()}"
+        check = f"{salt} {hashlib.pbkdf2_hmac('sha256', setting.encode(), salt.encode(), _HASH_ITERATIONS).hex()}"
         if pinned is None:
             self.files.write_whole(path, check)
         elif pinned != check:
-            raise ConfigError(f"{self.root} holds noise that was made with another seed; use a new workspace")
+            raise ConfigError(f"{self.root} holds {held}; use a new workspace")
 
 
 @dataclass(frozen=True)
 class Output:
-    """One load's access to a workspace. In a stream, `state` holds what earlier micro-batches left."""
+    """One load's access to a workspace. In a stream, `state` holds what earlier micro-batches left.
+
+    A `mark` goes along with what the load publishes, and tells readers up to which id its writer has come.
+    `is_derived` tells a step that an earlier one has made the readings which it gets.
+    """
 
     workspace: Workspace
     load: Load
     state: State | None = None
+    mark: int | None = None
+    is_derived: bool = False
 
     def part(self, name: str) -> Self:
         """The output of one step of the work, whose writes and state are apart from the other steps'."""
@@ -109,7 +119,7 @@ class Output:
         return table.read_load(self.load)
 
     def publish(self, topic: str, outgoing: DataFrame) -> None:
-        self.workspace.topic(topic).publish(outgoing, self.load)
+        self.workspace.topic(topic).publish(outgoing, self.load, self.mark)
 
     def accept(self, checked: DataFrame) -> DataFrame:
         """Compute checked rows once, quarantine the bad ones, report the counts and return the good ones."""

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import escape_glob
 from millrace.operators.relational import spread
 from millrace.sources import landed
 
+# Records without a message id. Their topic, partition and offset identify them, and `landed_at` is the record time.
+RECORD_SCHEMA = """
+    topic string, partition_no int, record_offset bigint, msg_key string, payload string, landed_at timestamp"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str, topics: Sequence[str] | None = None) -> DataFrame:
     """The landed messages of `topics`, or of all topics, each once."""
@@ -19,6 +24,11 @@ def stream(spark: SparkSession, data_dir: str, table: str, topics: Sequence[str]
     return _of_topics(landed.stream(spark, data_dir, table), topics)
 
 
+def partitioned_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that other programs write to `folder/<topic>/<partition>/`, from the earliest offsets on."""
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(f"{escape_glob(folder)}/[^_.]*/*")
+
+
 def each_once(messages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Drop redelivered copies, each task its own first. The same content under a new id is a new message and stays.
 

@@ -1,20 +1,26 @@
 """Pay-per-use billing on a stream.
 
-A device's windows start at its first clock sample to arrive. A clock sample beyond a window's end closes
-it, and later messages' samples for that window are late.
+A device's windows start at its first clock sample to arrive. Raw samples arrive about as they were measured, so a
+clock sample beyond a window's end closes it, and later messages' samples for that window are late.
+
+Derived readings have no order across sensors: an earlier step releases each sensor's whenever its window or block
+is full. They go by frontier instead. A sensor's frontier is its latest time, a window closes when the least of the
+frontiers is beyond its end, and a reading is late only if it is behind its own sensor's frontier. Nothing then
+depends on how the sensors interleave, or on where the stream is cut.
 
 Two small tables are carried. `accounts` has each device's grid and its totals up to the last billed
 window. `samples` has the samples of open windows, and of the closed ones only those that later rows
 depend on: each sensor's latest, and the device's first row. Metering these together with the new samples
 gives the same additions as metering the whole history.
 
-A device whose clock is missing, stopped or stuck closes no window, so its open samples would pile up. They are
-parked instead: appended once to a side table, and read again only when that clock moves on.
+A device that waits for a missing, stopped or stuck sensor closes no window, so its open samples would pile up. They
+are parked instead: appended once to a side table, and read again only when that sensor moves on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import all_of
 from millrace.operators import billing
 from millrace.operators.alignment import device_timeline, select_sensors
 from millrace.operators.billing import BillingPlan, billing_window
@@ -34,17 +40,16 @@ PARKED = "parked"
 PARKED_SINCE = "parked_since"
 
 
-def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output, as_one_message: bool = False) -> DataFrame:
+def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output, by_frontier: bool = False) -> DataFrame:
     """The bills of the windows that this micro-batch closes. Late samples go to the quarantine.
 
     A device's closed windows wait until every metered sensor has reported, and are then billed at once.
-    Use `as_one_message` for derived readings, whose `seq` gives no order across sensors. Only earlier batches
-    can then make a sample late.
+    Go `by_frontier` for derived readings.
     """
     arrivals = select_sensors(bare(batch), plan.meter.sensors).withColumn("metadata", F.lit(None).cast("string"))
-    placed = _place_arrivals(arrivals, out.state.load(SAMPLES), plan, as_one_message)
+    placed = _place_arrivals(arrivals, out.state.load(SAMPLES), plan, by_frontier)
     timely = placed.where(F.col("reason").isNull())
-    moving = timely.where("moves").select("device_id", "origin", "latest_tick", "moves").distinct()
+    moving = timely.where("moves").select("device_id", "origin", "reached", "moves").distinct()
     idle = timely.where(F.col("is_new") & ~F.col("moves"))
     if (since := out.state.load(PARKED_SINCE)) is not None:
         timely = union_all([timely, *_unparked(since.join(moving, "device_id"), out.state)])
@@ -60,16 +65,17 @@ def bill_batch(batch: DataFrame, plan: BillingPlan, out: Output, as_one_message:
 
 
 def _advance_accounts(samples: DataFrame, plan: BillingPlan, state: State) -> DataFrame:
-    """The running totals of all windows that are not billed yet."""
+    """The running totals of all windows that are not billed yet. The time `reached` lies in the open one."""
     timeline = device_timeline(samples, plan.meter.sensors)
-    usage = billing.usage_by_window(metered_rows(samples, plan.meter, timeline, carry=["origin"]), plan)
+    metered = metered_rows(samples, plan.meter, timeline, carry=["origin", "reached"])
+    usage = billing.usage_by_window(metered.withColumn("ticks", F.col("ts") == F.col("reached")), plan)
     totals = materialize(billing.accumulate(billing.continue_accounts(usage, state.load(ACCOUNTS)), timeline, plan))
     state.save(ACCOUNTS, billing.closing_accounts(totals))
     return totals
 
 
-def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPlan, as_one_message: bool) -> DataFrame:
-    """All samples with their device's `origin` and `latest_tick`, and a `reason` if they are late.
+def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPlan, by_frontier: bool) -> DataFrame:
+    """All samples with their device's `origin` and the time that it has `reached`, and a `reason` if they are late.
 
     `moves` says that this micro-batch closes a window of the device.
     """
@@ -77,29 +83,41 @@ def _place_arrivals(arrivals: DataFrame, held: DataFrame | None, plan: BillingPl
     if held is not None:
         rows = union_all([rows, held.withColumn("is_new", F.lit(False))])
 
-    is_tick = F.col("sensor") == plan.meter.clock
-    tick = F.when(is_tick, F.col("ts"))
-    rows = rows.withColumn("arrival", F.unix_micros("ts") if as_one_message else F.col("seq"))
-    rows = Ordering(rows, ["device_id"], ["arrival"], ties=True).scan(
+    closers = plan.meter.sensors if by_frontier else [plan.meter.clock]
+    frontiers = {}
+    for i, sensor in enumerate(closers):
+        time = F.when(F.col("sensor") == sensor, F.col("ts"))
+        frontiers[f"known_{i}"] = highest(F.when(~F.col("is_new"), time), Reach.WHOLE)
+        frontiers[f"earlier_{i}"] = highest(time, Reach.BEFORE)
+        frontiers[f"latest_{i}"] = highest(time, Reach.WHOLE)
+    tick = F.struct(*(["seq"] if by_frontier else arrival_order(rows)), "ts")
+    rows = Ordering(rows, ["device_id"], ["seq"], ties=True).scan(
         rows,
         known_origin=lowest(F.col("origin"), Reach.WHOLE),
-        first_tick=lowest(F.when(is_tick, F.struct("arrival", *arrival_order(rows), "ts")), Reach.WHOLE),
-        known_tick=highest(F.when(~F.col("is_new"), tick), Reach.WHOLE),
-        earlier_tick=highest(tick, Reach.BEFORE),
-        latest_tick=highest(tick, Reach.WHOLE),
+        first_tick=lowest(F.when(F.col("sensor") == plan.meter.clock, tick), Reach.WHOLE),
+        **frontiers,
     )
+
+    def least(moment: str) -> Column:
+        times = [F.col(f"{moment}_{i}") for i in range(len(closers))]
+        return F.when(all_of(time.isNotNull() for time in times), F.array_min(F.array(*times)))
+
+    on_arrival = {sensor: F.greatest(f"known_{i}", f"earlier_{i}") for i, sensor in enumerate(closers)}
+    if by_frontier:
+        own = F.coalesce(*(F.when(F.col("sensor") == sensor, time) for sensor, time in on_arrival.items()))
+        reason = F.when(F.col("ts") < own, "behind_frontier")
+    else:
+        reason = F.when(billing_window("ts", plan) < billing_window(*on_arrival.values(), plan), "window_closed")
+    moves = billing_window(least("latest"), plan) > billing_window(least("known"), plan)
+    found = least("latest").alias("reached"), moves.alias("moves"), F.when(F.col("is_new"), reason).alias("reason")
     rows = rows.withColumn("origin", F.coalesce("known_origin", F.unix_micros("first_tick.ts")))
-    open_on_arrival = billing_window(F.greatest("known_tick", "earlier_tick"), plan)
-    is_late = F.col("is_new") & (billing_window("ts", plan) < open_on_arrival)
-    moves = billing_window("latest_tick", plan) > billing_window("known_tick", plan)
-    found = moves.alias("moves"), F.when(is_late, "window_closed").alias("reason")
-    return materialize(rows.select(*arrivals.columns, "origin", "latest_tick", "is_new", "parked", *found))
+    return materialize(rows.select(*arrivals.columns, "origin", "is_new", "parked", *found))
 
 
 def _samples_to_hold(timely: DataFrame, plan: BillingPlan) -> DataFrame:
     """Of parked samples, as of closed ones, only the edges are held: they show which sensors have reported."""
     rows = timely.withColumn("parked", ~F.col("moves") & (F.col("is_new") | F.col("parked")))
-    is_spare = F.col("parked") | (billing_window("ts", plan) < billing_window("latest_tick", plan))
+    is_spare = F.col("parked") | (billing_window("ts", plan) < billing_window("reached", plan))
     columns = [*bare(timely).columns, "origin", "parked"]
     edges = edge_samples(rows.where(is_spare).select(*columns), "parked")
     return edges.unionByName(rows.where(~is_spare).select(*columns))

@@ -4,8 +4,9 @@ Each micro-batch reads the version that its predecessor saved and saves its own.
 starts from the same state as its first attempt.
 """
 
+import json
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,18 @@ class State:
             table.write(rows.hint("rebalance"), version)
             self.written.setdefault(self.batch_id, []).append(table.folder_of(version))
 
+    def recall(self, name: str) -> Any:
+        """What the previous batch noted, or None."""
+        files, path = Files(self.spark, self.path), f"{self.path}/{name}/{self.batch_id - 1}.json"
+        return json.loads(files.read_text(path)) if files.exists(path) else None
+
+    def note(self, name: str, figures: Any) -> None:
+        """Like `save`, for a few figures as JSON."""
+        files, path = Files(self.spark, self.path), f"{self.path}/{name}/{self.batch_id}.json"
+        if not files.exists(path):
+            files.write_whole(path, json.dumps(figures))
+            self.written.setdefault(self.batch_id, []).append(path)
+
     def drop_outdated(self) -> None:
         """Remove this run's versions that even a replay of the current batch would not read."""
         for batch_id in [batch_id for batch_id in self.written if batch_id < self.batch_id - 1]:

@@ -1,8 +1,8 @@
 """Time windows on a stream, anchored at the first sample of each series to arrive.
 
 A window closes after a message that brings its own series a time strictly beyond the window's end. No
-other series closes it, and neither does the wall clock. The state is the samples of open windows. They
-always include the series' latest sample, so they can carry its grid too.
+other series closes it, and neither does the wall clock. The state is the samples of open windows, or
+one summary of each where that is enough. Either way it has the series' latest time, and carries its grid too.
 """
 
 from datetime import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
-from millrace.operators import anonymize, windows
+from millrace.operators import anonymize, summaries, windows
 from millrace.operators.downsample import TimePolicy, empty_window, summarize_windows, with_passed_samples
 from millrace.operators.mask_policy import THIN, MaskPolicy
 from millrace.operators.ordering import Ordering, Reach, highest, lowest, row_count
@@ -31,10 +31,10 @@ EMITTED = "emitted"
 def place_arrivals(batch: DataFrame, held: DataFrame | None, origin: datetime | None = None) -> DataFrame:
     """Put a micro-batch and the `held` samples on their grids. Both have each series' `width`.
 
-    Adds the grid columns, `window_no`, `is_new`, `seen` (the latest time in the series' earlier messages)
-    and, for late samples, the `reason`: `before_origin` or `window_closed`. Where the width has changed
-    since samples were held, the new grid starts where the closed windows end. A grid through a
-    fixed `origin` has no first window, so nothing is before it.
+    Adds the grid columns, `window_no`, `is_new`, `seen` (the latest time in the series' earlier messages),
+    `was_open` (the window may have held samples) and, for late samples, the `reason`: `before_origin` or
+    `window_closed`. Where the width has changed since samples were held, the new grid starts where the closed
+    windows end. A grid through a fixed `origin` has no first window, so nothing is before it.
     """
     rows = batch.withColumn("held_origin", F.lit(None).cast("bigint"))
     if held is not None:
@@ -61,14 +61,15 @@ def place_arrivals(batch: DataFrame, held: DataFrame | None, origin: datetime |
     ).withColumn("window_no", windows.window_number())
     is_early = F.lit(origin is None) & (F.col("window_no") < 0)
     reason = F.when(is_early, "before_origin").when(windows.window_end() < F.col("seen"), "window_closed")
-    rows = rows.withColumn("reason", F.when(F.col("is_new"), reason))
+    was_open = (F.unix_micros(windows.window_start()) <= F.col("known_horizon")).eqNullSafe(True)
+    rows = rows.withColumns({"reason": F.when(F.col("is_new"), reason), "was_open": was_open})
     return materialize(rows.drop("held_origin", "known_origin", "first_arrival", "known_horizon"))
 
 
-def still_open(placed: DataFrame) -> DataFrame:
-    """The samples to hold for the next micro-batch."""
+def still_open(placed: DataFrame, *extra: str) -> DataFrame:
+    """The samples to hold for the next micro-batch, with the `extra` columns."""
     grid = F.struct("origin", "width", _open_from().alias("open_from")).alias("held")
-    return placed.where(F.col("reason").isNull() & ~windows.is_closed()).select(*bare(placed).columns, grid)
+    return placed.where(F.col("reason").isNull() & ~windows.is_closed()).select(*bare(placed).columns, *extra, grid)
 
 
 def place_by_policy(
@@ -83,26 +84,49 @@ def place_by_policy(
 
 
 def downsample_batch(
-    batch: DataFrame, policy: TimePolicy, out: Output, origin: datetime | None = None, fill_empty: bool = False
+    batch: DataFrame,
+    policy: TimePolicy,
+    out: Output,
+    origin: datetime | None = None,
+    fill_empty: bool = False,
+    keep_samples: bool = False,
+    seq: Column | None = None,
 ) -> DataFrame:
     """The readings of the windows that this micro-batch closes. Late samples go to the quarantine.
 
-    `seq` is the window's start in microseconds, so that later steps see windows arrive in time order.
-    The policy may change between runs: open samples are then finished under their sensor's new entry.
+    A window's `seq` is by default its start in microseconds, so that later steps see windows arrive in time order.
+    The column `first_seq`, the least of its samples', is another choice.
+
+    An open window is held as one summary, however many samples it gets, unless its method needs them all. The
+    policy may change between runs, and open windows are then finished under their sensor's new entry. That is exact
+    with `keep_samples`, and from one of the `summaries.FROM_SUMMARY` to another. Otherwise a summary goes whole to
+    the new window of its latest sample, and methods that need samples, like passing through, get that sample alone.
     """
     batch, held = bare(batch), out.state.load(OPEN_SAMPLES)
     placed = place_by_policy(batch, held, policy, origin)
-    to_hold = [still_open(placed)]
+    foldable = [] if keep_samples else [method for method in policy.aggregates if method in summaries.FROM_SUMMARY]
+    timely = policy.attach(placed.where(F.col("reason").isNull()))
+    is_folded = entry("method").isin(foldable) & (F.col("was_open") | ~windows.is_closed())
+    to_hold, closed = [still_open(timely.where(~is_folded))], []
+    if foldable:
+        folded = summaries.fold(timely.where(is_folded), [*SERIES, "window_no", *windows.GRID, "reason", ENTRY])
+        to_hold.append(still_open(folded, summaries.SUMMARY))
+        if held is not None:
+            labels = {"ts": windows.window_start(), "method": entry("method")}
+            finished = folded.withColumns(labels | summaries.measures(entry("method"), foldable))
+            closed.append(finished.where(windows.is_closed()))
     if held is not None:
         to_hold.append(policy.only(held, [WITHHOLD]))
         batch = union_all([batch, bare(held)])
+    _hold(placed, union_all(to_hold), out)
 
-    summary = summarize_windows(policy.attach(_release(placed, union_all(to_hold), out)), policy)
+    summary = summarize_windows(timely.where(~is_folded & windows.is_closed()), policy)
+    summary = union_all([summary, *closed]).select(*summary.columns)
     if fill_empty:
         empty = _closing_windows(placed, out.state).join(summary, [*SERIES, "window_no"], "left_anti")
         empty = policy.attach(empty).withColumns({"method": entry("method"), "ts": windows.window_start()})
         summary = summary.unionByName(empty.withColumns(empty_window()).select(*summary.columns))
-    return with_passed_samples(summary.withColumn("seq", F.unix_micros("ts")), batch, policy)
+    return with_passed_samples(summary.withColumn("seq", F.unix_micros("ts") if seq is None else seq), batch, policy)
 
 
 def anonymize_batch(batch: DataFrame, policy: MaskPolicy, width: int, seed: str | None, out: Output) -> DataFrame:
@@ -113,7 +137,8 @@ def anonymize_batch(batch: DataFrame, policy: MaskPolicy, width: int, seed: str
     held, size = out.state.load(OPEN_SAMPLES), F.lit(width).cast("bigint")
     visible = policy.without(bare(batch), [WITHHOLD])
     placed = place_arrivals(visible.withColumn("width", size), held and held.withColumn("width", size))
-    closed = _release(placed, still_open(placed), out)
+    _hold(placed, still_open(placed), out)
+    closed = placed.where(F.col("reason").isNull() & windows.is_closed())
     closed = Ordering(closed, [*SERIES, "window_no"], time_order(closed)).scan(closed, place=row_count())
     as_message = {"seq": F.unix_micros(windows.window_start()), "pos": (F.col("place") - 1).cast("int")}
     released = [anonymize.mask_windows(closed, policy, seed).withColumns(as_message)]
@@ -123,14 +148,13 @@ def anonymize_batch(batch: DataFrame, policy: MaskPolicy, width: int, seed: str
     return union_all(bare(part) for part in released)
 
 
-def _release(placed: DataFrame, to_hold: DataFrame, out: Output) -> DataFrame:
-    """Save the open samples, quarantine the late ones, and return those of the windows that have closed."""
+def _hold(placed: DataFrame, to_hold: DataFrame, out: Output) -> None:
+    """Save what is open, and quarantine the late samples."""
     side_by_side(
         placed.sparkSession,
         lambda: out.state.save(OPEN_SAMPLES, to_hold),
         lambda: out.quarantine(placed.withColumn("payload", reading_text(placed))),
     )
-    return placed.where(F.col("reason").isNull() & windows.is_closed())
 
 
 def _closing_windows(placed: DataFrame, state: State) -> DataFrame:

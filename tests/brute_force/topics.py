@@ -2,6 +2,7 @@
 
 import statistics
 from datetime import timedelta
+from operator import itemgetter
 
 from tests.brute_force import values as v
 from tests.brute_force.envelopes import samples
@@ -97,3 +98,25 @@ def _bills(device, arrived, origin):
             "total_price": price,
             "price_per_unit": price / max(quantity, 1),
         }
+
+
+def as_records(envelopes):
+    """The messages, which are in arrival order, as another program would write them on four partitions."""
+    offsets, records = {}, []
+    for row in envelopes:
+        known = offsets.setdefault((row["topic"], row["msg_id"] % 4), {})
+        place = {"partition_no": row["msg_id"] % 4, "record_offset": known.setdefault(row["msg_id"], len(known))}
+        time = {"landed_at": row["landed_at"].replace(microsecond=0)}
+        records.append(v.pick(row, "topic", "msg_key", "payload") | place | time)
+    return records
+
+
+def record_points(records):
+    place = ("topic", "partition_no", "record_offset")
+    found = samples({"envelopes": [row | {"msg_id": tuple(row[name] for name in place)} for row in records]})
+    writes = v.grouped((row for row in found if row["value"] is not None), itemgetter("device_id", "sensor", "ts"))
+    return [
+        v.pick(max(rivals, key=itemgetter("landed_at", *place, "pos")), "device_id", "sensor", "ts", "value", *place)
+        | {"n_writes": len(rivals)}
+        for rivals in writes.values()
+    ]

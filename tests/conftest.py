@@ -8,6 +8,7 @@ import pytest
 from millrace.files import Files
 from millrace.operators.ordering import LONG_SERIES_SETTING
 from millrace.operators.relational import BROADCAST_BYTES_SETTING
+from millrace.seen import SeenIds
 from millrace.session import build_session
 from millrace.sinks.workspace import Workspace
 from millrace.sources.landed import SCHEMAS
@@ -48,6 +49,7 @@ def spark_as_if_huge(spark):
 def stoppable_commits():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Files, "write_text", faults.write_or_stop)
+        patch.setattr(SeenIds, "add", faults.add_or_stop)
         yield
 
 

@@ -1,11 +1,15 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment, and proving that it leaves some files unread."""
 
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
+
 from millrace.files import Files
+from millrace.seen import SeenIds
 from millrace.sinks.tables import COMMITTED
 
 _write_text = Files.write_text
+_add_ids = SeenIds.add
 _commits_left = {}
 
 
@@ -24,11 +28,41 @@ def stop_before_commit(workspace, folder, after=0):
         del _commits_left[table]
 
 
+@contextmanager
+def unreadable(files):
+    """Fill the files with zeros for a while, so that a job fails if it opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def files_without(folder, is_needed):
+    """The Parquet files below `folder` in which no row is needed."""
+    files = folder.glob("**/*.parquet")
+    return [file for file in files if not any(map(is_needed, pq.ParquetFile(file).read().to_pylist()))]
+
+
 def write_or_stop(files, path, text):
     """Takes the place of `Files.write_text` while the tests run."""
+    _count_commit(path)
+    _write_text(files, path, text)
+
+
+def add_or_stop(seen, ids, buckets):
+    """Takes the place of `SeenIds.add`, which counts as a commit to its folder."""
+    _count_commit(f"{seen.path}/load=/{COMMITTED}")
+    _add_ids(seen, ids, buckets)
+
+
+def _count_commit(path):
     for root, folder in list(_commits_left):
         if path.startswith(root) and folder in path and path.endswith(COMMITTED):
             if not _commits_left[root, folder]:
                 raise Stop("stopped on purpose")
             _commits_left[root, folder] -= 1
-    _write_text(files, path, text)

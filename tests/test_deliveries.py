@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.jobs import billing, billing_sql, flows, history, history_sql, stores, streams, streams_sql
+from millrace.jobs import billing, billing_sql, flows, flows_sql, history, history_sql, stores, streams, streams_sql
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.backlog import LOAD_ROWS_SETTING
 from tests.brute_force import envelopes as brute_force
@@ -20,6 +20,9 @@ IN_ONE_PASS = {
     history.history_merge: brute_force.history_merge,
     flows.flow_raw_store: brute_force.flow_raw_store,
     flows.flow_raw_and_downsampled: brute_force.flow_raw_and_downsampled,
+    flows.flow_from_config: lambda plant: plant.sql(flows_sql.ANONYMIZED_BLOCKS),
+    flows.flow_rule_alarms: lambda plant: plant.sql(flows_sql.ALARM_EPISODES),
+    flows.alarm_history_extract: lambda plant: plant.sql(flows_sql.READINGS_AROUND_ALARMS),
     history.history_scan: lambda plant: plant.sql(history_sql.SCANNED_RANGE),
     billing.history_billing: lambda plant: plant.sql(billing_sql.BILLS_COUNTED_ON_CURRENT),
 }

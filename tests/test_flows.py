@@ -63,6 +63,8 @@ def machine_messages():
             "seed",
         ),
         (flow_of(("store", {"table": "../elsewhere"})), "table must consist of"),
+        (flow_of(("billing", PAY_PER_USE | {"with_rwa": True})), "unknown option 'with_rwa'"),
+        (flow_of(("agg", {"sensor_config": {"default": ["max", 1]}, "fill": True})), "unknown option 'fill'"),
         (flow_of(("webhook", {"url": "file:///etc/hosts"})), "url must start with"),
         (flow_of(("point_store", {"measurement": "m", "mapper": "other"})), "unknown kind of tags"),
         (flow_of(("time_aggregator", {"sensor_config": {"default": ["max", 1]}, "origin": "noon"})), "origin"),

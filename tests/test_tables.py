@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace import cli
 from millrace.sinks.tables import Load
 from millrace.sinks.topics import from_kafka, to_kafka
+from millrace.sources.messages import each_once
 from millrace.streaming.state import State
 from tests.support.compare import assert_same
 from tests.support.faults import Stop, stop_before_commit
@@ -18,6 +19,12 @@ def ids(table):
     return sorted(row.id for row in table.read().collect())
 
 
+def compacted_ids(table):
+    table.compact()
+    (load,) = table.loads()
+    return sorted(row.id for row in table.spark.read.parquet(table.folder_of(load)).collect())
+
+
 def test_a_repeated_load_is_skipped(spark, workspace):
     table = workspace.table("numbers")
     for start, key in ((0, "a"), (2, "b"), (0, "a")):
@@ -60,26 +67,20 @@ def test_upserts_keep_the_greatest_version_before_and_after_compaction(spark, wo
     assert table.has(Load("writer", "1"))
 
 
-def test_compaction_rewrites_only_the_partitions_that_several_loads_hold(spark, workspace):
+def test_a_compacted_load_is_plain_parquet_that_holds_the_whole_table(spark, workspace):
     table = workspace.keyed_table("current", key=["key"], partition_by=["kind", "day"])
 
     def upsert(number, *days):
         rows = spark.createDataFrame([("k", "a/b [c]", day, 10 * number + day) for day in days], _DAILY)
         table.write(rows, Load("writer", str(number)))
 
-    def rewritten_days():
-        table.compact()
-        (load,) = table.loads()
-        return sorted(folder.name for folder in local(table.folder_of(load)).glob("kind=*/day=*"))
-
     upsert(1, 1, 2, 3)
     upsert(2, 3, 4)
-    assert rewritten_days() == ["day=3"] and ids(table) == [11, 12, 23, 24]
+    assert compacted_ids(table) == ids(table) == [11, 12, 23, 24]
     upsert(3, 1)
-    assert rewritten_days() == ["day=1"] and ids(table) == [12, 23, 24, 31]
     upsert(4, 5)
     upsert(5)
-    assert rewritten_days() == [] and ids(table) == [12, 23, 24, 31, 45]
+    assert compacted_ids(table) == ids(table) == [12, 23, 24, 31, 45]
     assert table.read().where("day = 2").collect() == [("k", "a/b [c]", 2, 12)]
 
 
@@ -91,20 +92,12 @@ def test_compaction_leaves_a_tie_between_writers_with_the_later_load(spark, work
     assert ids(table) == [2]
 
 
-def test_compacting_a_plain_table_keeps_its_rows_and_rewrites_each_once(spark, workspace):
+def test_compacting_a_plain_table_keeps_its_rows_and_still_skips_their_loads(spark, workspace):
     table = workspace.table("numbers")
-
-    def rewritten_after(*numbers):
+    for numbers, expected in (((1, 2), [1, 1, 2, 2]), ((2, 3), [1, 1, 2, 2, 3, 3])):
         for number in numbers:
             table.write(spark.range(2).select(F.lit(number).alias("id")), Load("writer", str(number)))
-        table.compact()
-        (load,) = table.loads()
-        return sorted(row.id for row in spark.read.schema("id int").parquet(table.folder_of(load)).collect())
-
-    assert rewritten_after(1, 2) == ids(table) == [1, 1, 2, 2]
-    assert rewritten_after(2, 3) == [] and ids(table) == [1, 1, 2, 2, 3, 3]
-    assert rewritten_after(4) == [3, 3, 4, 4] and ids(table) == [1, 1, 2, 2, 3, 3, 4, 4]
-    assert len(table.read().inputFiles()) == 2
+        assert compacted_ids(table) == ids(table) == expected
 
 
 def test_a_stopped_compaction_changes_nothing(spark, workspace):
@@ -142,9 +135,20 @@ def test_state_drops_only_the_outdated_versions_of_its_own_run(spark, tmp_path):
 
 def test_messages_keep_their_id_through_kafka_records(spark):
     sent = spark.sql("SELECT 77L AS msg_id, 't' AS topic, 'k' AS msg_key, '{}' AS payload")
-    records = to_kafka(sent).withColumns(
-        {"offset": F.lit(3), "timestamp": F.now(), "value": F.col("value").cast("binary")}
+    placed = {"partition": F.lit(1), "offset": F.explode(F.lit([3, 9])), "timestamp": F.now()}
+    records = to_kafka(sent).withColumns(placed | {"value": F.col("value").cast("binary")})
+    assert_same(each_once(from_kafka(records)).select(*sent.columns), sent)
+
+
+def test_records_of_other_producers_are_known_by_partition_and_offset_and_ordered_by_time(spark):
+    places = [(0, 7, 2), (1, 7, 2), (512, 7, 2), (0, 8, 2), (2, 900, 1), (1, 7, 2), (3, 0, 3)]
+    records = spark.createDataFrame(places, "partition int, offset long, millis long").selectExpr(
+        "*",
+        "'t' AS topic",
+        "binary(NULL) AS key",
+        "binary('{}') AS value",
+        "timestamp_millis(millis) AS timestamp",
+        "cast(NULL AS array<struct<key: string, value: binary>>) AS headers",
     )
-    assert_same(from_kafka(records).drop("landed_at"), sent)
-    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert from_kafka(foreign).first().msg_id == 3
+    found = each_once(from_kafka(records)).orderBy("msg_id", "partition_no").select("partition_no", "record_offset")
+    assert found.collect() == [(2, 900), (0, 7), (512, 7), (0, 8), (1, 7), (3, 0)]
