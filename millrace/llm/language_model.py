@@ -6,6 +6,7 @@ copies before the next phase. Scoring masks every token in turn and sums the log
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import per_text, with_fields
-from millrace.llm.vocabulary import HALF_BYTES, Vocabulary, count_vocabulary
+from millrace.llm.columns import with_fields
+from millrace.llm.vocabulary import HALF_BYTES, Vocabulary, count_vocabulary, portions
 from millrace.llm.window_network import Architecture, WindowNetwork
 from millrace.session import materialize_as_table
 
 _SCORE = "n_tokens long, n_unknown long, log_likelihood double, pseudo_perplexity double"
+_BLOCK = pa.struct([("key", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
 _WINDOWS_PER_BLOCK = 1024
 _LEAST_BATCH = 32
 # Weights are summed as whole multiples of this, so that the order of the sum cannot change the model.
@@ -32,7 +34,7 @@ class Training:
 
     architecture: Architecture = Architecture()
     phases: int = 4
-    shard_windows: int = 250_000
+    shard_windows: int = 500_000
     steps: int = 250
     learning_rate: float = 0.02
     seed: int = 0
@@ -47,13 +49,23 @@ class MaskedModel:
     vocabulary: Vocabulary
     network: WindowNetwork
 
-    def score(self, text: bytes) -> tuple[int, int, float, float | None]:
-        ids, total = self.vocabulary.read(text), 0.0
-        windows = self.network.architecture.windows(ids, np.arange(len(ids)))
-        for start in range(0, len(ids), _WINDOWS_PER_BLOCK):
-            total += self.network.log_probabilities(windows[start : start + _WINDOWS_PER_BLOCK]).sum(dtype=float)
-        perplexity = math.exp(min(-total / len(ids), 700)) if len(ids) else None
-        return len(ids), np.count_nonzero(ids < HALF_BYTES), total, perplexity
+    def score(self, texts: pa.BinaryArray) -> pa.StructArray:
+        """The figures of `score_documents`. The texts pass the network as one, with padding between them."""
+        architecture, read = self.network.architecture, self.vocabulary.read_many(texts)
+        ids, n_tokens = read.values.to_numpy(), read.value_lengths().to_numpy().astype(np.int64)
+        owners = np.repeat(np.arange(len(texts)), n_tokens)
+        places = np.arange(len(ids)) + architecture.reach * owners
+        joined = np.full(len(ids) + architecture.reach * len(texts), architecture.tokens, ids.dtype)
+        joined[places] = ids
+        by_token = self.network.log_probabilities(architecture.windows(joined, places))
+        totals = np.bincount(owners, by_token, len(texts)).astype(float)
+        figures = {
+            "n_tokens": n_tokens,
+            "n_unknown": np.bincount(owners[ids < HALF_BYTES], minlength=len(texts)),
+            "log_likelihood": totals,
+            "pseudo_perplexity": pa.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0),
+        }
+        return pa.record_batch(figures).to_struct_array()
 
 
 def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFrame:
@@ -61,13 +73,18 @@ def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFr
 
     The `model` is by default trained on `docs` themselves. `log_likelihood` sums, over all tokens, the natural
     logarithm of the token's probability given its neighbours on both sides. `pseudo_perplexity` is the exponential
-    of the negated mean, at most e^700; lower is more like the corpus. Tokens are words and parts of words.
+    of the negated mean; lower is more like the corpus. Tokens are words and parts of words.
     `n_unknown` of them are halves of bytes that the vocabulary lacks, and are predicted like the others.
 
     Null and empty texts have a `log_likelihood` of zero and a null perplexity. Every row is scored, also a
-    repeated one or one without an id.
+    repeated one or one without an id. A task needs about twenty times the size of its longest text.
     """
-    return with_fields(docs, per_text((model or train_model(docs)).score, _SCORE))
+    model = model or train_model(docs)
+
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (model.score(texts) for batch in batches for texts in portions(batch))
+
+    return with_fields(docs, F.arrow_udf(scores, _SCORE)(F.col("text").cast("binary")))
 
 
 def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
@@ -85,23 +102,30 @@ def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel
 def _id_blocks(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
     """The `ids` of `n` tokens and of their neighbours. The `key` is a hash of the text, so copies fall together."""
     reach = training.architecture.reach
+    padding = np.full(reach, training.architecture.tokens, "<u2")
 
-    def cut(text: bytes) -> list[tuple]:
-        padding = np.full(reach, training.architecture.tokens, "<u2")
-        ids = np.concatenate([padding, vocabulary.read(text), padding])
+    def blocks_of(text: bytes, ids: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+        padded = np.concatenate([padding, ids, padding])
         random = np.random.default_rng(xxhash.xxh3_64_intdigest(text, training.seed))
-        starts = range(0, len(ids) - 2 * reach, _WINDOWS_PER_BLOCK)
-        blocks = (ids[start : start + _WINDOWS_PER_BLOCK + 2 * reach] for start in starts)
-        return [(random.integers(2**63), len(block) - 2 * reach, block.tobytes()) for block in blocks]
+        for start in range(0, len(ids), _WINDOWS_PER_BLOCK):
+            block = padded[start : start + _WINDOWS_PER_BLOCK + 2 * reach]
+            yield random.integers(2**63), len(block) - 2 * reach, block.tobytes()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (texts for batch in batches for texts in portions(batch.column(0))):
+            read = vocabulary.read_many(texts)
+            by_text = map(blocks_of, texts.to_pylist(), np.split(read.values.to_numpy(), read.offsets.to_numpy()[1:]))
+            yield pa.RecordBatch.from_struct_array(pa.array([row for rows in by_text for row in rows], _BLOCK))
 
-    blocks = docs.select(F.inline_outer(per_text(cut, "array<struct<key: long, n: long, ids: binary>>")))
-    return blocks.dropna().distinct().withColumn("phase", F.col("key") % training.phases)
+    blocks = docs.select(F.col("text").cast("binary")).mapInArrow(cut, "key long, n long, ids binary")
+    return blocks.distinct().withColumn("phase", F.col("key") % training.phases)
 
 
 def _windows(blocks: list[bytes], architecture: Architecture) -> np.ndarray:
     """The window of each token of the blocks. The ids at both ends of a block are only neighbours."""
-    reach, runs = architecture.reach, (np.frombuffer(block, "<u2") for block in blocks)
-    return np.concatenate([architecture.windows(ids, np.arange(reach, len(ids) - reach)) for ids in runs])
+    reach, ids = architecture.reach, np.frombuffer(b"".join(blocks), "<u2")
+    owners = np.repeat(np.arange(len(blocks)), [len(block) // ids.itemsize - 2 * reach for block in blocks])
+    return architecture.windows(ids, np.arange(len(owners)) + reach * (2 * owners + 1))
 
 
 def _averaged(blocks: DataFrame, windows: int, network: WindowNetwork, training: Training) -> WindowNetwork:
@@ -110,7 +134,7 @@ def _averaged(blocks: DataFrame, windows: int, network: WindowNetwork, training:
 
     def learn(shard: pa.Table) -> pa.Table:
         seen = _windows(shard.sort_by("key")["ids"].to_pylist(), network.architecture)
-        seen = seen[np.random.default_rng(training.seed).permutation(len(seen))]
+        seen = seen.take(np.random.default_rng(training.seed).permutation(len(seen)), axis=0)
         steps = min(training.steps, math.ceil(len(seen) / _LEAST_BATCH))
         change = network.trained(seen, steps, training.learning_rate).parameters - network.parameters
         units = np.rint(change.astype(float) * (len(seen) * shards / windows) / _WEIGHT_UNIT).astype(np.int64)

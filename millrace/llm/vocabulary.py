@@ -1,12 +1,12 @@
 """The words and parts of words that a language model predicts, counted over a whole corpus. They spell any text."""
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ from millrace.session import materialize_as_table
 HALF_BYTES = 16
 _LONGEST_WORD = 64
 _LONGEST_PART = 4
-_WORDS_PER_TALLY = 500_000
+_BYTES_AT_ONCE = 8 * 1024 * 1024
 
 
 class Vocabulary:
@@ -32,11 +32,31 @@ class Vocabulary:
         ids |= {piece: [number] for number, piece in enumerate(counts, HALF_BYTES)}
         self._packed_ids = {piece: np.array(numbers, "<u2").tobytes() for piece, numbers in ids.items()}
         self._longest = re.compile(b"|".join([*_branches(sorted(counts)), b"."]), re.DOTALL)
+        self._halves = np.array([1] * HALF_BYTES + [2 * len(piece) for piece in counts])
 
     def read(self, text: bytes) -> np.ndarray:
         """The ids of the text's words, taking the longest piece that fits from left to right."""
-        pieces = self._longest.findall(b" ".join([*text.split(), b""]))
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), "<u2")
+        return self.read_many(pa.array([text], pa.binary())).values.to_numpy()
+
+    def read_many(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """`read` for many texts, none of them null. Each distinct word is cut only once."""
+        split = _words(texts)
+        words = split.values.dictionary_encode()
+        closed = _closed(words.dictionary)
+        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(closed)], closed), b"")[0].as_py()
+        ids = np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._longest.findall(spelt))), "<u2")
+        word_ends = 2 * np.cumsum(pc.binary_length(closed).to_numpy())
+        bounds = np.searchsorted(np.cumsum(self._halves.take(ids)), np.append(0, word_ends), side="right")
+        by_word = pa.ListArray.from_arrays(bounds.astype(np.int32), ids).take(words.indices)
+        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+
+
+def portions(texts: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
+    """Whole texts, null ones being empty, in runs of a few megabytes."""
+    texts = texts.fill_null(b"")
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(texts)]):
+        yield texts[start:end].cast(pa.binary())
 
 
 def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
@@ -44,9 +64,8 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
 
     Ties go by spelling. Words that occur once, and very long ones, count only for their parts.
     """
-    tallies = docs.select(F.col("text").cast("binary")).mapInArrow(_tallies, "word binary, n long")
-    totals = tallies.groupBy("word").agg(F.sum("n").alias("n"))
-    words = materialize_as_table(totals.select(F.concat("word", F.lit(b" ")).alias("piece"), "n"))
+    tallies = docs.select(F.col("text").cast("binary")).mapInArrow(_tallies, "piece binary, n long")
+    words = materialize_as_table(tallies.where(F.length("piece") > 0).groupBy("piece").agg(F.sum("n").alias("n")))
     eligible = (F.col("n") > 1) & (F.length("piece") <= _LONGEST_WORD + 1)
     whole = _most_frequent(words.where(eligible), (size - HALF_BYTES) // 2)
     taken = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"piece": pa.array(whole, pa.binary())})))
@@ -61,17 +80,19 @@ def _most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
 
 
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(seen: Counter) -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(seen, pa.binary()), "n": pa.array(seen.values(), pa.int64())})
-
-    seen = Counter()
     for batch in batches:
-        for text in batch.column(0).drop_null():
-            seen.update(text.as_py().split())
-            if len(seen) > _WORDS_PER_TALLY:
-                yield rows(seen)
-                seen = Counter()
-    yield rows(seen)
+        for texts in portions(batch.column(0)):
+            words, counts = pc.value_counts(_words(texts).values).flatten()
+            yield pa.record_batch({"piece": _closed(words), "n": counts})
+
+
+def _words(texts: pa.BinaryArray) -> pa.ListArray:
+    """Each text's words, and an empty one where it begins or ends with white space."""
+    return pc.ascii_split_whitespace(texts.view(pa.string())).view(pa.list_(pa.binary()))
+
+
+def _closed(words: pa.BinaryArray) -> pa.BinaryArray:
+    return pc.if_else(pc.equal(words, b""), words, pc.binary_join_element_wise(words, b" ", b""))
 
 
 def _part_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,49 +1,67 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
-The neighbours' embeddings, side by side, feed one tanh layer. The output is factored: one softmax picks the
-token's group, and a second, gated by that group, picks its place in the group. Probabilities are exact and add up
-to one, at the cost of two softmaxes over the square root of the vocabulary.
+The neighbours' embeddings, side by side, feed one tanh layer. The output is factored along a tree whose leaves are
+the tokens: on each level a softmax picks a branch, gated by the node that the levels above have led to.
+Probabilities are exact and add up to one, at the cost of a few small softmaxes instead of one over the vocabulary.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
-_GREATEST_LOGIT = 60
+_GREATEST_LOGIT = 30
+# So many windows' activations stay in a core's cache.
+_WINDOWS_AT_ONCE = 1024
+# Up to this many rows, a product with a one-hot matrix adds to a table faster than indexing does.
+_SMALL_TABLE = 64
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network sees `reach` tokens on each side, and knows `groups` squared tokens."""
+    """The network sees `reach` tokens on each side. Its output tree has `levels` levels of `branches` branches."""
 
     reach: int = 2
-    groups: int = 64
+    branches: int = 16
+    levels: int = 3
     embedding: int = 16
     hidden: int = 32
 
     @property
     def tokens(self) -> int:
         """The size of the vocabulary, and also the id of the padding beyond a text's ends."""
-        return self.groups**2
+        return self.branches**self.levels
 
     def shapes(self) -> dict[str, tuple[int, ...]]:
+        levels = range(self.levels)
         return {
             "embeddings": (self.tokens + 1, self.embedding),
             "hidden_weights": (2 * self.reach * self.embedding, self.hidden),
-            "hidden_bias": (self.hidden,),
-            "group_weights": (self.hidden, self.groups),
-            "group_bias": (self.groups,),
-            "gates": (self.groups, self.hidden),
-            "member_weights": (self.hidden, self.groups),
-            "member_bias": (self.groups, self.groups),
+            "hidden_bias": (1, self.hidden),
+            **{f"gates{level}": (self.branches**level, self.hidden) for level in levels[1:]},
+            **{f"weights{level}": (self.hidden, self.branches) for level in levels},
+            **{f"bias{level}": (self.branches**level, self.branches) for level in levels},
         }
 
     def windows(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         """One row for each of the `places` in a text: the token there, then its neighbours from left to right."""
         padding = np.full(self.reach, self.tokens, ids.dtype)
         steps = [self.reach, *range(self.reach), *range(self.reach + 1, 2 * self.reach + 1)]
-        return np.concatenate([padding, ids, padding])[places[:, None] + steps]
+        padded = np.concatenate([padding, ids, padding])
+        return np.stack([padded[step:].take(places) for step in steps], axis=1)
+
+
+class _Choice(NamedTuple):
+    """One level of the tree for some windows. `taken` is the place of each token's branch in the flat `chances`."""
+
+    nodes: np.ndarray
+    gates: np.ndarray | None
+    gated: np.ndarray
+    chances: np.ndarray
+    taken: np.ndarray
 
 
 class WindowNetwork:
@@ -67,68 +85,106 @@ class WindowNetwork:
         weights["embeddings"][:] = random.normal(0, 0.1, weights["embeddings"].shape)
         inputs = len(weights["hidden_weights"])
         weights["hidden_weights"][:] = random.normal(0, inputs**-0.5, weights["hidden_weights"].shape)
-        weights["gates"][:] = 1
-        table = counts.reshape(architecture.groups, -1) + 0.01
-        weights["group_bias"][:] = np.log(table.sum(axis=1) / table.sum())
-        weights["member_bias"][:] = np.log(table / table.sum(axis=1, keepdims=True))
+        for level in range(architecture.levels):
+            below = (counts + 0.01).reshape(*weights[f"bias{level}"].shape, -1).sum(axis=2)
+            weights[f"bias{level}"][:] = np.log(below / below.sum(axis=1, keepdims=True))
+            if level:
+                weights[f"gates{level}"][:] = 1
         return network
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each window's token, given its neighbours."""
-        group, member = np.divmod(windows[:, 0], self.architecture.groups)
-        *_, group_odds, member_odds = self._forward(windows[:, 1:], group)
-        rows, ones = np.arange(len(windows)), np.ones(self.architecture.groups, self.parameters.dtype)
-        of_group = np.log(group_odds[rows, group]) - np.log(group_odds @ ones)
-        return of_group + np.log(member_odds[rows, member]) - np.log(member_odds @ ones)
+        chances = np.ones(len(windows))
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            some = slice(start, start + _WINDOWS_AT_ONCE)
+            for choice in self._choices(windows[some, 0], self._encode(windows[some, 1:])[1]):
+                chances[some] *= choice.chances.take(choice.taken)
+        return np.log(chances)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the windows' mean negative log-probability, laid out like `parameters`."""
-        weights = self._weights
-        group, member = np.divmod(windows[:, 0], self.architecture.groups)
-        inputs, hidden, gates, group_odds, member_odds = self._forward(windows[:, 1:], group)
-        one_hot = np.eye(self.architecture.groups, dtype=self.parameters.dtype)
-        in_group = one_hot[group]
-        group_error = group_odds / group_odds.sum(axis=1, keepdims=True) - in_group
-        member_error = member_odds / member_odds.sum(axis=1, keepdims=True) - one_hot[member]
-        gated_error = member_error @ weights["member_weights"].T
-        hidden_error = (group_error @ weights["group_weights"].T + gated_error * gates) * (1 - hidden**2)
-        width = self.architecture.embedding
-        cells = (windows[:, 1:, None].astype(np.intp) * width + np.arange(width)).ravel()
-        input_error = (hidden_error @ weights["hidden_weights"].T).ravel()
-        gradients = {
-            "embeddings": np.bincount(cells, input_error, weights["embeddings"].size),
-            "hidden_weights": inputs.T @ hidden_error,
-            "hidden_bias": hidden_error.sum(axis=0),
-            "group_weights": hidden.T @ group_error,
-            "group_bias": group_error.sum(axis=0),
-            "gates": in_group.T @ (gated_error * hidden),
-            "member_weights": (hidden * gates).T @ member_error,
-            "member_bias": in_group.T @ member_error,
-        }
-        return np.concatenate([gradients[name].ravel() for name in weights], dtype=self.parameters.dtype) / len(windows)
+        total = WindowNetwork(self.architecture, np.zeros_like(self.parameters))
+        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
+            self._add_gradient(windows[start : start + _WINDOWS_AT_ONCE], total._weights)
+        return np.multiply(total.parameters, 1 / len(windows), out=total.parameters)
 
     def trained(self, windows: np.ndarray, steps: int, learning_rate: float) -> "WindowNetwork":
-        """A copy after one pass of Adam over the windows, in `steps` batches, with a rate that falls to zero."""
+        """A copy after one pass of Adam over the windows, in `steps` batches, with a rate that falls to zero.
+
+        The moments are kept as decaying sums, 10 and 100 times their means, which leaves their ratio as it is.
+        """
         network = WindowNetwork(self.architecture, self.parameters.copy())
-        mean, square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
+        trend, squares = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
         for step, batch in enumerate(np.array_split(windows, steps), 1):
-            gradient = network.gradient(batch)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            rate = learning_rate * (1 - (step - 1) / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            network.parameters -= rate * mean / (np.sqrt(square) + 1e-4)
+            change = network.gradient(batch)
+            trend *= 0.9
+            trend += change
+            squares *= 0.99
+            squares += np.square(change, out=change)
+            np.add(np.sqrt(squares, out=change), 1e-3, out=change)
+            np.divide(trend, change, out=change)
+            change *= learning_rate * (1 - (step - 1) / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+            network.parameters -= change
         return network
 
-    def _forward(self, neighbours: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _encode(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        inputs = self._weights["embeddings"].take(neighbours, axis=0).reshape(len(neighbours), -1)
+        hidden = inputs @ self._weights["hidden_weights"]
+        hidden += self._weights["hidden_bias"]
+        return inputs, np.tanh(hidden, out=hidden)
+
+    def _choices(self, tokens: np.ndarray, hidden: np.ndarray) -> Iterator[_Choice]:
+        weights, branches, levels = self._weights, self.architecture.branches, self.architecture.levels
+        tokens, row_starts = tokens.astype(np.intp), np.arange(0, len(tokens) * branches, branches)
+        nodes, ones = np.zeros_like(tokens), np.ones((branches, branches), hidden.dtype)
+        for level in range(levels):
+            gates = weights[f"gates{level}"].take(nodes, axis=0) if level else None
+            gated = hidden * gates if level else hidden
+            chances = gated @ weights[f"weights{level}"]
+            chances += weights[f"bias{level}"].take(nodes, axis=0)
+            np.exp(chances.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, out=chances), out=chances)
+            chances /= chances @ ones
+            children = tokens // branches ** (levels - 1 - level)
+            yield _Choice(nodes, gates, gated, chances, row_starts + children - nodes * branches)
+            nodes = children
+
+    def _add_gradient(self, windows: np.ndarray, sums: dict[str, np.ndarray]) -> None:
+        """Backpropagation. Activations are overwritten as soon as they have served."""
         weights = self._weights
-        inputs = weights["embeddings"].take(neighbours, axis=0).reshape(len(group), len(weights["hidden_weights"]))
-        hidden = np.tanh(inputs @ weights["hidden_weights"] + weights["hidden_bias"])
-        gates = weights["gates"].take(group, axis=0)
-        group_odds = _odds(hidden @ weights["group_weights"], weights["group_bias"])
-        member_odds = _odds((hidden * gates) @ weights["member_weights"], weights["member_bias"].take(group, axis=0))
-        return inputs, hidden, gates, group_odds, member_odds
-
-
-def _odds(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    logits += bias
-    return np.exp(logits.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, out=logits), out=logits)
+        inputs, hidden = self._encode(windows[:, 1:])
+        for level, (nodes, gates, gated, error, taken) in enumerate(self._choices(windows[:, 0], hidden)):
+            error.ravel()[taken] -= 1
+            sums[f"weights{level}"] += gated.T @ error
+            _add_rows(sums[f"bias{level}"], nodes, error)
+            gated_error = error @ weights[f"weights{level}"].T.copy()
+            if gates is None:
+                hidden_error, at_root = gated_error, nodes
+            else:
+                hidden_error += np.multiply(gated_error, gates, out=gates)
+                _add_rows(sums[f"gates{level}"], nodes, np.multiply(gated_error, hidden, out=gated_error))
+        hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        sums["hidden_weights"] += inputs.T @ hidden_error
+        _add_rows(sums["hidden_bias"], at_root, hidden_error)
+        input_error = np.matmul(hidden_error, weights["hidden_weights"].T.copy(), out=inputs)
+        _add_rows(sums["embeddings"], windows[:, 1:].ravel(), input_error.reshape(-1, self.architecture.embedding))
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of the `rows` to the table's row at its place. Places may recur."""
+    if len(table) <= _SMALL_TABLE:
+        table += _one_hot(len(table)).take(places, axis=0).T @ rows
+        return
+    if table.dtype == np.float32 and table.shape[1] % 2 == 0:
+        # Read as complex numbers, two cells are added in one go.
+        table, rows = table.view(np.complex64), rows.view(np.complex64)
+    np.add.at(table.ravel(), _cell_numbers(*table.shape).take(places, axis=0).ravel(), rows.ravel())
+
+
+@cache
+def _one_hot(size: int) -> np.ndarray:
+    return np.eye(size, dtype=np.float32)
+
+
+@cache
+def _cell_numbers(height: int, width: int) -> np.ndarray:
+    return np.arange(height * width).reshape(height, width)
