@@ -128,6 +128,14 @@ def continue_accounts(usage: DataFrame, accounts: DataFrame | None) -> DataFrame
     return union_all([unbilled, accounts.withColumn("window_no", F.col("first_unbilled") - 1)])
 
 
+def accumulate_onto(samples: DataFrame, accounts: DataFrame, plan: BillingPlan) -> DataFrame:
+    """`accumulate` what the samples add to the accounts. A null `origin` is the device's earliest clock sample."""
+    timeline = device_timeline(samples, plan.meter.sensors)
+    metered = metered_rows(samples, plan.meter, timeline, carry=["origin"])
+    metered = metered.withColumn("origin", F.coalesce("origin", F.unix_micros("first_tick")))
+    return accumulate(continue_accounts(usage_by_window(metered, plan), accounts), timeline, plan)
+
+
 def closing_accounts(accumulated: DataFrame) -> DataFrame:
     """The `ACCOUNT` of each billed device, up to its open window."""
     last_closed = accumulated.where(F.col("billable") & (F.col("next_occupied") == F.col("open_window")))

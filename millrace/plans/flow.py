@@ -19,7 +19,6 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import takewhile
 from typing import Self
 
@@ -31,7 +30,7 @@ from millrace.config import ConfigError, Settings
 from millrace.intake import load_new_deliveries
 from millrace.plans.incremental import load_by_landing_date
 from millrace.plans.revisions import Journal, Revision
-from millrace.plans.steps import BUILT_IN, MessageStep, Observer, Restatable, Restricted, Sink, Step
+from millrace.plans.steps import BUILT_IN, MessageStep, Restatable, Restricted, Sink, Step
 from millrace.readings import COLUMNS, usable
 from millrace.session import materialize
 from millrace.sinks.tables import Load
@@ -162,7 +161,9 @@ class Flow:
                         revision.save_anchors()
                     if isinstance(step, Restatable):
                         results, load = self._journal_after(number, out)
-                        revision = revision.derive(results, load, partial(step, out=part), step.restate)
+                        if not results.has(load):
+                            results.write(step.restate(revision, results, part), load)
+                        revision = Revision(results, load, is_derived=True)
                     else:
                         step.revise(revision, part)
 

@@ -3,6 +3,8 @@
 Every load adds its samples to a history split by date and recomputes only the results that they can change.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from millrace.functions.times import HOUR, floor_time, utc_date
 from millrace.intake import Handler, load_new_deliveries
 from millrace.operators import rollups
 from millrace.operators.alignment import device_timeline, select_sensors
-from millrace.operators.billing import Tariff
+from millrace.operators.billing import BillingPlan, Tariff, bill
 from millrace.operators.metering import Meter, edge_samples, usage, usage_sums
 from millrace.operators.relational import as_lookup, union_all
-from millrace.readings import SERIES, numeric, usable
+from millrace.plans import restating
+from millrace.plans.revisions import Journal, Revision, differences
+from millrace.readings import COLUMNS, SERIES, numeric, usable
 from millrace.sinks.history import DATE, History, on_dates_of, store_history
 from millrace.sinks.tables import KeyedTable, Load
 from millrace.sinks.workspace import Output, Workspace
@@ -117,6 +121,27 @@ def _affected_days(edges: DataFrame, new_edges: DataFrame, meter: Meter) -> Data
     return days.withColumn("affected", is_affected).where("affected").select("device_id", DATE)
 
 
+def restate_bills(workspace: Workspace, data_dir: str, plan: BillingPlan) -> Journal:
+    """Add the newly landed readings to a history, and bill each device again from its earliest new one on.
+
+    Under a plan other than the last run's, all of the history is billed afresh.
+    """
+    history, bills = Journal(workspace, "billed_history"), Journal(workspace, "bills", "billing")
+
+    def add(readings: DataFrame, out: Output) -> None:
+        Revision.of_input(usable(readings).select(*COLUMNS), history, out.load).save_anchors()
+
+    load_new_deliveries(workspace, "billed-history", data_dir, "readings", add)
+    loads = history.loads()
+    before, now = (workspace.output("billing", [], (plan, some)).load for some in (loads[:-1], loads))
+    billed = [load.key for load in bills.loads()][-1:]
+    if billed == [before.key]:
+        bills.write(restating.bills(Revision(history, loads[-1]), bills, plan), replace(now, complete=False))
+    elif billed != [now.key]:
+        bills.write(differences(restating.by_window_end(bill(history.read(), plan))), now)
+    return bills
+
+
 def point_history(workspace: Workspace) -> KeyedTable:
     """For each series and time, the last value to arrive of the starting history and of the `incoming` points."""
     key = ["ts", *SERIES, "incoming"]

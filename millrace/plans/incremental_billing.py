@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import billing
-from millrace.operators.alignment import device_timeline, select_sensors
+from millrace.operators.alignment import select_sensors
 from millrace.operators.billing import ACCOUNT, BillingPlan
-from millrace.operators.metering import edge_samples, metered_rows
+from millrace.operators.metering import edge_samples
 from millrace.operators.relational import as_lookup
 from millrace.plans.incremental import SAMPLE_COLUMNS, landing_date
 from millrace.session import materialize, side_by_side
@@ -59,7 +59,7 @@ def bill_new_history(readings: DataFrame, out: Output, plan: BillingPlan) -> Non
     unbilled = select_sensors(unbilled.where(~is_billed), plan.meter.sensors).select(*SAMPLE_COLUMNS, "origin")
     samples = materialize(unbilled.unionByName(due.select("device_id", "origin", F.inline("edges"))))
 
-    totals = materialize(_totals(samples, due.dropna(subset="origin").select(*ACCOUNT), plan))
+    totals = materialize(billing.accumulate_onto(samples, due.dropna(subset="origin").select(*ACCOUNT), plan))
     settled = _settled(due, totals, samples, plan)
     accounts.write(settled.unionByName(touched.where("NOT is_due").select(*settled.columns)), out.load)
     bills = billing.price_windows(totals, plan, first_window=F.col("first_unbilled"))
@@ -82,15 +82,6 @@ def _touched(timely: DataFrame, known: DataFrame, plan: BillingPlan) -> DataFram
     return materialize(news.join(known, "device_id", "left").withColumns(merged).withColumn("is_due", is_due))
 
 
-def _totals(samples: DataFrame, accounts: DataFrame, plan: BillingPlan) -> DataFrame:
-    """Until its first window is issued, a device's grid starts at its earliest clock sample."""
-    timeline = device_timeline(samples, plan.meter.sensors)
-    metered = metered_rows(samples, plan.meter, timeline, carry=["origin"])
-    metered = metered.withColumn("origin", F.coalesce("origin", F.unix_micros("first_tick")))
-    usage = billing.continue_accounts(billing.usage_by_window(metered, plan), accounts)
-    return billing.accumulate(usage, timeline, plan)
-
-
 def _settled(due: DataFrame, totals: DataFrame, samples: DataFrame, plan: BillingPlan) -> DataFrame:
     until = F.timestamp_micros(F.col("origin") + F.col("first_unbilled") * plan.width)
     closing = as_lookup(billing.closing_accounts(totals).withColumn("billed_until", until))

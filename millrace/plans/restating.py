@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, floor_time
-from millrace.operators import anonymize, downsample, records, windows
+from millrace.operators import anonymize, billing, downsample, records, windows
 from millrace.operators.alignment import select_sensors
 from millrace.operators.mask_policy import MaskPolicy
+from millrace.operators.metering import Meter
 from millrace.operators.policies import ENTRY, SensorPolicy, entry
 from millrace.operators.relational import as_lookup, union_all
 from millrace.plans.revisions import CHANGE, Journal, Revision, differences, from_then_on, spans
@@ -65,27 +66,47 @@ def masks(revision: Revision, results: Journal, policy: MaskPolicy, seed: str |
     return differences(union_all(map(bare, new)), union_all(map(bare, old)))
 
 
-def whole(
-    revision: Revision, results: Journal, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """For a step with no finer rule: all of each device or series that has a change is redone."""
-    rows, old = _in_ranges(from_then_on(revision.changes.select(*keys).distinct()), revision, results)
+def whole_series(revision: Revision, results: Journal, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For a step with no finer rule: all of each series that has a change is redone."""
+    rows, old = _in_ranges(from_then_on(revision.changes.select(*SERIES).distinct()), revision, results)
     return _beyond_rounding(differences(derive(rows), old))
 
 
+def bills(revision: Revision, results: Journal, plan: billing.BillingPlan) -> DataFrame:
+    """A device is billed again from the window of its first change, on top of the totals of the bill before that.
+
+    It is billed from the start only if its grid has moved, or if a sensor had not reported by then.
+    """
+    since = _first_changes(select_sensors(revision.changes, plan.meter.sensors), ["device_id"])
+    now, before = (_clocks(revision.anchors(before=name == "before"), plan.meter, name) for name in ("now", "before"))
+    devices = since.join(now, "device_id").join(before, "device_id", "left")
+    devices = devices.withColumn("origin", F.unix_micros("now.first_tick"))
+    n_settled = billing.billing_window(F.least("since", "now.last_tick", "before.last_tick"), plan)
+    until = F.timestamp_micros(F.col("origin") + n_settled * plan.width)
+    was_complete = (F.col("now.complete_from") <= until) & (F.col("before.complete_from") <= until)
+    goes_on = (n_settled > 0) & (F.col("now.first_tick") == F.col("before.first_tick")) & was_complete
+    starts = as_lookup(devices.select("device_id", "origin", F.when(goes_on, until).alias("since")))
+    rows, old = _from_time(revision, results, plan.meter.sensors, starts)
+
+    is_settled = F.col("ts").eqNullSafe(F.col("since"))
+    seconds = F.zeroifnull(F.try_divide("fixed_cost", F.lit(plan.tariff.fixed_cost_per_second)))
+    totals = "device_id", "origin", F.col("window_no") + 1, "total_kwh", seconds, "quantity"
+    accounts = materialize(old.where(is_settled).select(*totals).toDF(*billing.ACCOUNT))
+    accumulated = billing.accumulate_onto(rows.join(starts, "device_id"), accounts, plan)
+    new = billing.price_windows(accumulated, plan, first_window=F.col("first_unbilled"))
+    return differences(by_window_end(new), old.where(~is_settled))
+
+
+def by_window_end(priced: DataFrame) -> DataFrame:
+    """Bills with the `ts` under which a journal files them."""
+    return priced.withColumn("ts", F.col("window_end"))
+
+
 def classified_records(revision: Revision, results: Journal, rules: records.RecordRules) -> DataFrame:
-    """A device's records are redone from its first change on. Anchors lead to the values that carry into that day."""
+    """A device's records are redone from its first change on."""
     sensors = list(rules.sensors.values())
     since = _first_changes(select_sensors(revision.changes, sensors), ["device_id"])
-    day = floor_time("since", DAY)
-    carried = F.coalesce(F.max(F.when(F.col("day") < day, F.col("last_known"))), F.min(day)).alias("carried")
-    anchors = revision.anchors().where(F.col("sensor").isin(sensors))
-    starts = anchors.join(since, "device_id").groupBy(*SERIES).agg(carried)
-    rows, old = side_by_side(
-        results.spark,
-        lambda: materialize(revision.journal.within(from_then_on(starts, F.col("carried")))),
-        lambda: results.within(from_then_on(since, F.col("since"))),
-    )
+    rows, old = _from_time(revision, results, sensors, since)
     new = rules.classify(rows)
     return differences(new.join(since, "device_id").where("ts >= since").select(*new.columns), old)
 
@@ -124,6 +145,32 @@ def _in_ranges(ranges: DataFrame, revision: Revision, results: Journal) -> list[
     return side_by_side(results.spark, *reads)
 
 
+def _from_time(revision: Revision, results: Journal, sensors: list[str], devices: DataFrame) -> list[DataFrame]:
+    """Each device's results `since` a time, or all if that is null, and the input of `sensors` that they depend on.
+
+    That is the input from the start of that day, or from each sensor's last value before it, however long ago.
+    """
+    day = floor_time("since", DAY)
+    carried = F.coalesce(F.max(F.when(F.col("day") < day, F.col("last_known"))), F.min(day)).alias("carried")
+    anchors = revision.anchors().where(F.col("sensor").isin(sensors))
+    starts = anchors.join(devices, "device_id").groupBy(*SERIES).agg(carried)
+    return side_by_side(
+        results.spark,
+        lambda: materialize(bare(revision.journal.within(from_then_on(starts, F.col("carried"))))),
+        lambda: results.within(from_then_on(devices, F.col("since"))),
+    )
+
+
+def _clocks(anchors: DataFrame, meter: Meter, name: str) -> DataFrame:
+    """For each device a struct `name` of its `first_tick` and `last_tick`, and from when on all sensors have values."""
+    series = anchors.where(F.col("sensor").isin(meter.sensors)).groupBy(*SERIES)
+    known = series.agg(F.min("first_known").alias("first"), F.max("last_known").alias("last"))
+    is_clock = F.col("sensor") == meter.clock
+    ticks = (F.max(F.when(is_clock, F.col(end))).alias(f"{end}_tick") for end in ("first", "last"))
+    complete_from = F.when(F.count("first") == len(meter.sensors), F.max("first")).alias("complete_from")
+    return known.groupBy("device_id").agg(F.struct(*ticks, complete_from).alias(name))
+
+
 def _grids(revision: Revision, changes: DataFrame, policy: downsample.TimePolicy, origin: datetime | None) -> DataFrame:
     """The `windows.GRID` of each changed series, its `old_horizon`, and whether the grid has `moved`."""
     now, before = (

@@ -97,15 +97,15 @@ class Revision:
         rows = self.around(SERIES, DAY).select(*SERIES, day, "ts", "value")
         if self.number:
             rows = rows.unionByName(self.withdrawn.select(*SERIES, day), allowMissingColumns=True)
-        figures = F.count(at), F.min(at), F.max(at), F.max(F.when(F.col("value").isNotNull(), F.col("ts")))
-        by_day = rows.groupBy(*SERIES, "day").agg(*figures)
-        self._anchors.write(by_day.toDF(*SERIES, "day", "n", "first", "last", "last_known"), self.load)
+        known = F.when(F.col("value").isNotNull(), F.col("ts"))
+        by_day = rows.groupBy(*SERIES, "day").agg(F.count(at), F.min(at), F.max(at), F.min(known), F.max(known))
+        self._anchors.write(by_day.toDF(*SERIES, "day", "n", "first", "last", "first_known", "last_known"), self.load)
 
     def anchors(self, before: bool = False) -> DataFrame:
         """What is known of the readings that are not read again, as of this load or `before` it.
 
-        For each series and `day`: their number `n`, the `first` and `last` microsecond, and the time `last_known` of
-        the last one that has a value.
+        For each series and `day`: their number `n`, the `first` and `last` microsecond, and the times `first_known`
+        and `last_known` of the first and last one that has a value.
         """
         return self._anchors.read([load for load in self._anchors.loads() if not before or load != self.load])
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from millrace.operators.records import RecordRules, episodes
 from millrace.operators.relational import union_all
 from millrace.plans import restating
 from millrace.plans.incremental import landing_date
-from millrace.plans.revisions import Journal, Revision
+from millrace.plans.revisions import Journal, Revision, differences
 from millrace.readings import SERIES, bare, numeric
 from millrace.session import materialize
 from millrace.sinks import envelopes, line_protocol, points, webhook
@@ -76,9 +76,18 @@ class MessageStep(Restricted):
 
 @dataclass(frozen=True, kw_only=True)
 class Restatable(Restricted):
-    """A step that derives readings, and can `restate` them in the manner of the functions of `restating`."""
+    """A step that derives readings and can `restate` them: give their changes, from its input's and from a journal."""
 
-    restate: Callable[[Revision, Journal], DataFrame]
+    restate: Callable[[Revision, Journal, Output], DataFrame]
+
+    @classmethod
+    def by_rule(cls, step: Step, rule: Callable[[Revision, Journal], DataFrame], **options) -> Self:
+        """With a `rule` like the functions of `restating`, which the first load does not need."""
+
+        def restate(revision: Revision, results: Journal, out: Output) -> DataFrame:
+            return rule(revision, results) if revision.number else differences(step(revision.added, out))
+
+        return cls(step, restate=restate, **options)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -125,8 +134,8 @@ def masking(policy: MaskPolicy, options: Settings) -> Step:
             return blocks.anonymize_batch(bare(readings), policy, seed, out.state)
         return in_one_pass(bare(readings))
 
-    by_series = partial(restating.whole, keys=SERIES, derive=in_one_pass)
-    return Restatable(step, restate=by_series if width else partial(restating.masks, policy=policy, seed=seed))
+    by_series = partial(restating.whole_series, derive=in_one_pass)
+    return Restatable.by_rule(step, by_series if width else partial(restating.masks, policy=policy, seed=seed))
 
 
 def time_aggregator(settings: Settings) -> Step:
@@ -151,9 +160,9 @@ def windowing(policy: TimePolicy, options: Settings) -> Step:
     def check(_: SparkSession, on_stream: bool) -> None:
         _refuse(on_stream and include_open, "include_open can only be used on stored data")
 
-    by_series = partial(restating.whole, keys=SERIES, derive=in_one_pass)
+    by_series = partial(restating.whole_series, derive=in_one_pass)
     by_window = partial(restating.time_windows, policy=policy, origin=origin, include_open=include_open)
-    return Restatable(step, check, restate=by_series if fill_empty else by_window)
+    return Restatable.by_rule(step, by_series if fill_empty else by_window, check=check)
 
 
 def count_aggregator(settings: Settings) -> Step:
@@ -167,7 +176,7 @@ def blocking(policy: CountPolicy) -> Step:
             return blocks.downsample_batch(readings, policy, out.state)
         return downsample_by_count(bare(readings), policy)
 
-    return Restatable(step, restate=partial(restating.count_blocks, policy=policy))
+    return Restatable.by_rule(step, partial(restating.count_blocks, policy=policy))
 
 
 def rules(settings: Settings) -> Step:
@@ -230,8 +239,14 @@ def billing(settings: Settings) -> Step:
         bills = bill_batch(readings, plan, out, by_frontier) if out.state else bill(readings, plan)
         return passed_on(readings, out.store(ledger, bills) if ledger else bills)
 
-    by_device = partial(restating.whole, keys=["device_id"], derive=lambda rows: passed_on(rows, bill(rows, plan)))
-    return step if ledger else Restatable(step, restate=by_device)
+    def restate(revision: Revision, _: Journal, out: Output) -> DataFrame:
+        journal = Journal(out.workspace, ledger or out.load.writer, out.load.writer)
+        rule = partial(restating.bills, plan=plan)
+        bills = revision.derive(journal, out.load, lambda rows: restating.by_window_end(bill(rows, plan)), rule)
+        withdrawn = passed_on(revision.withdrawn, bills.withdrawn) if revision.number else None
+        return differences(passed_on(revision.added, bills.added), withdrawn)
+
+    return Restatable(step, restate=restate)
 
 
 def store(settings: Settings) -> Step:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from millrace.config import ConfigError
-from millrace.jobs import flows, flows_sql
+from millrace.jobs import billing, flows, flows_sql
 from millrace.jobs.anonymization import EVERY_FIFTH, FIVE_BINS, FROM_3_TO_7
 from millrace.jobs.billing import PAY_PER_USE
 from millrace.plans.flow import Flow, StepFailed
@@ -14,6 +14,7 @@ from millrace.plans.steps import episode_store
 from millrace.sinks import points
 from millrace.sinks.workspace import Workspace
 from tests.support.ahead import run_ahead
+from tests.support.awkward import METERED
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import files_without, stop_before_commit, unreadable
 from tests.support.landing import Landing, at, local, numbered, reading
@@ -29,9 +30,10 @@ FLOWS = {
         ("time_aggregator", ON_THE_CLOCK | {"include_open": True}),
     ],
     "rules": [("anonymizer", MASKS), ("rules", flows.ALARMS["steps"][0]["config"])],
-    "whole series": [
-        ("time_aggregator", ON_THE_CLOCK | {"fill_empty": True}),
-        ("billing", PAY_PER_USE | {"window_size": 20 * HOUR, "node_sets": [["pressure", "vibration"]]}),
+    "empty windows": [("time_aggregator", ON_THE_CLOCK | {"fill_empty": True})],
+    "bills": [
+        ("anonymizer", MASKS),
+        ("payperuse", PAY_PER_USE | {"window_size": 5 * HOUR, "node_sets": [["pressure", "speed"]]}),
     ],
 }
 
@@ -117,6 +119,29 @@ def test_a_second_delivery_reads_only_the_devices_and_dates_that_it_can_affect(s
     assert counts(log, "action")["restated"] == 1
 
 
+def test_bills_are_restated_from_the_first_new_sample_and_afresh_under_a_new_tariff(spark, landing, workspace):
+    def deliver(days, *others):
+        times = (day * DAY + second for day in days for second in (0, 9, 2 * HOUR))
+        rows = [reading(time, time % 7, sensor, device) for time in times for sensor in METERED for device in "ab"]
+        landing.deliver("readings", numbered([*rows, *others], first=len(landing["readings"]) + 1))
+
+    def is_affected(row):
+        return (row["ts"] - at(-12 * HOUR)).days >= {"a": 1, "b": 3}[row["device_id"]]
+
+    def billed(settings, root=None):
+        return billing.history_billing(spark, landing.path, root, settings)
+
+    hourly = PAY_PER_USE | {"window_size": HOUR}
+    deliver(range(5))
+    billed(hourly, workspace.root)
+    deliver([5], reading(2 * DAY + HOUR + 5, 99, "current_1", "a"))
+    journals = (local(workspace.root) / "tables").glob("*/load=*/ts_date=*")
+    with unreadable(file for folder in journals for file in files_without(folder, is_affected)):
+        restated = billed(hourly, workspace.root)
+    assert_same(restated, billed(hourly))
+    assert_same(billed(hourly | {"fix_costs": 0}, workspace.root), billed(hourly | {"fix_costs": 0}))
+
+
 def test_what_cannot_be_kept_current_is_refused(landing, workspace):
     with pytest.raises(ConfigError, match="step 1: publish cannot take back"):
         flow_of([("publish", {"topic": "t"})], incremental=True)

@@ -10,7 +10,6 @@ from millrace.sources.messages import each_once
 from millrace.streaming.state import State
 from tests.support.compare import assert_same
 from tests.support.faults import Stop, stop_before_commit
-from tests.support.landing import local
 
 _DAILY = "key string, kind string, day int, id int"
 
