@@ -2,14 +2,15 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.files import escape_glob
 from millrace.functions.numbers import floor_div
-from millrace.functions.times import DAY, EPOCH, HOUR, utc_date
+from millrace.functions.times import DAY, HOUR, utc_date
 from millrace.operators.relational import as_lookup, union_all
 from millrace.readings import SERIES
 from millrace.session import materialize
@@ -80,8 +81,8 @@ class History(Table):
         """By the number of the day since 1970."""
         folders = defaultdict(list)
         for load in self._folders(self._writer).values():
-            for path in self._files.glob(f"{escape_glob(load)}/{DATE}=[0-9]*"):
-                folders[(date.fromisoformat(path.rpartition("=")[2]) - EPOCH.date()).days].append(path)
+            for path in self._files.glob(f"{escape_glob(load)}/{DATE}=[^_]*"):
+                folders[np.datetime64(path.rpartition("=")[2]).astype(int).item()].append(path)
         return folders
 
 

@@ -90,7 +90,7 @@ class Table:
         for writer in dict.fromkeys(load.writer for load in self.loads()):
             if len(self.loads(writer)) > beyond:
                 rows = self._rows_of(writer).drop("load").hint("rebalance", *self._partition_by)
-                self.write(rows, Load(writer, f"compacted-{time.time_ns()}", complete=True))
+                Table.write(self, rows, Load(writer, f"compacted-{time.time_ns()}", complete=True))
 
     def _rows_of(self, writer: str) -> DataFrame:
         return self._scan(list(self._folders(writer).values()))
