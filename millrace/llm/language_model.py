@@ -34,7 +34,7 @@ class Training:
 
     architecture: Architecture = Architecture()
     phases: int = 4
-    shard_windows: int = 500_000
+    shard_windows: int = 1_000_000
     steps: int = 250
     learning_rate: float = 0.02
     seed: int = 0
