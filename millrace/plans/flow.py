@@ -30,7 +30,7 @@ from millrace.config import ConfigError, Settings
 from millrace.intake import load_new_deliveries
 from millrace.plans.incremental import load_by_landing_date
 from millrace.plans.revisions import Journal, Revision
-from millrace.plans.steps import BUILT_IN, MessageStep, Restatable, Restricted, Sink, Step
+from millrace.plans.steps import BUILT_IN, MessageStep, Observer, Restatable, Restricted, Sink, Step
 from millrace.readings import COLUMNS, usable
 from millrace.session import materialize
 from millrace.sinks.tables import Load
@@ -70,8 +70,7 @@ class Flow:
                 step = known[config.one_of(name, known, "step")](step_settings)
                 if isinstance(step, MessageStep) and (steps or "mapping" in settings or _takes_readings(settings)):
                     raise ConfigError(f"{name} must be the first step of a flow over envelopes")
-                can_revise = isinstance(step, Restatable) or getattr(step, "revise", None)
-                if settings.get("incremental") and not can_revise:
+                if settings.get("incremental") and not _keeps_current(step, steps):
                     raise ConfigError(f"{name} cannot take back what it has written, as an incremental flow requires")
                 steps.append((number, config.folder_name(name, "a step name"), step))
             except ConfigError as error:
@@ -164,8 +163,10 @@ class Flow:
                         if not results.has(load):
                             results.write(step.restate(revision, results, part), load)
                         revision = Revision(results, load, is_derived=True)
-                    else:
+                    elif step.revise:
                         step.revise(revision, part)
+                    else:
+                        step(revision.added, part)
 
         entries = zip(self.settings["steps"], self.steps)
         shape = [[name, step.table] if isinstance(step, Sink) else entry for entry, (_, name, step) in entries]
@@ -224,5 +225,12 @@ class Flow:
             raise StepFailed(f"step {number} ({name}) of flow {self.name!r} failed: {error}") from error
 
 
+def _keeps_current(step: Step, earlier: Sequence[NumberedStep]) -> bool:
+    """Any sink will do for the flow's own input, which only grows."""
+    if isinstance(step, Sink):
+        return bool(step.revise) or not any(isinstance(other, Restatable) for *_, other in earlier)
+    return isinstance(step, (Restatable, Observer))
+
+
 def _takes_readings(settings: Settings) -> bool:
     return settings.get("input") == "readings" and "source_topic" not in settings

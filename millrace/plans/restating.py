@@ -7,7 +7,7 @@ those, the results equal one pass over all input, however late a sample has come
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, floor_time
@@ -17,7 +17,7 @@ from millrace.operators.mask_policy import MaskPolicy
 from millrace.operators.metering import Meter
 from millrace.operators.policies import ENTRY, SensorPolicy, entry
 from millrace.operators.relational import as_lookup, union_all
-from millrace.plans.revisions import CHANGE, Journal, Revision, differences, from_then_on, spans
+from millrace.plans.revisions import CHANGE, Journal, Revision, differences, spans
 from millrace.readings import SERIES, bare, time_order
 from millrace.session import materialize, side_by_side
 
@@ -40,7 +40,7 @@ def time_windows(
     touched = touched.unionByName(at_the_end.where(F.col("horizon") != F.col("old_horizon")))
     touched = touched.withColumn("window_no", windows.window_number())
     ranges = spans(touched, SERIES, windows.window_start(), F.col("width"))
-    rows, old = _in_ranges(ranges.unionByName(from_then_on(grids.where("moved").select(*SERIES))), revision, results)
+    rows, old = _in_ranges(ranges.unionByName(_lifetimes(revision, grids.where("moved"))), revision, results)
 
     placed = policy.attach(rows.join(grids, list(SERIES))).withColumn("window_no", windows.window_number())
     summary = downsample.summarize_windows(placed, policy).where(F.lit(include_open) | windows.is_closed())
@@ -66,20 +66,27 @@ def masks(revision: Revision, results: Journal, policy: MaskPolicy, seed: str |
     return differences(union_all(map(bare, new)), union_all(map(bare, old)))
 
 
-def whole_series(revision: Revision, results: Journal, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For a step with no finer rule: all of each series that has a change is redone."""
-    rows, old = _in_ranges(from_then_on(revision.changes.select(*SERIES).distinct()), revision, results)
+def whole_series(
+    revision: Revision, results: Journal, derive: Callable[[DataFrame], DataFrame], width: int
+) -> DataFrame:
+    """For a step with no finer rule, and windows of at most `width`: all of each changed series is redone."""
+    changed = revision.changes.select(*SERIES, F.lit(width).alias("width")).distinct()
+    rows, old = _in_ranges(_lifetimes(revision, changed), revision, results)
     return _beyond_rounding(differences(derive(rows), old))
 
 
 def bills(revision: Revision, results: Journal, plan: billing.BillingPlan) -> DataFrame:
     """A device is billed again from the window of its first change, on top of the totals of the bill before that.
 
-    It is billed from the start only if its grid has moved, or if a sensor had not reported by then.
+    It is billed from the start only if its grid has moved, or if a sensor had not reported by then. One that lacks
+    a sensor, or whose clock has stopped before the change, is not read at all.
     """
     since = _first_changes(select_sensors(revision.changes, plan.meter.sensors), ["device_id"])
     now, before = (_clocks(revision.anchors(before=name == "before"), plan.meter, name) for name in ("now", "before"))
     devices = since.join(now, "device_id").join(before, "device_id", "left")
+    is_billable, was_billable = (F.col(name)["complete_from"].isNotNull() for name in ("now", "before"))
+    is_on_the_clock = F.col("since") <= F.greatest("now.last_tick", "before.last_tick")
+    devices = devices.where((is_billable != was_billable) | (is_billable & is_on_the_clock))
     devices = devices.withColumn("origin", F.unix_micros("now.first_tick"))
     n_settled = billing.billing_window(F.least("since", "now.last_tick", "before.last_tick"), plan)
     until = F.timestamp_micros(F.col("origin") + n_settled * plan.width)
@@ -115,8 +122,9 @@ def episodes(revision: Revision, results: Journal, derive: Callable[[DataFrame],
     """For a revision of records: the episodes that had not ended before a device's first change are redone."""
     since = _first_changes(revision.changes, ["device_id"])
     old = materialize(results.read().join(since, "device_id").where("end_ts IS NULL OR end_ts >= since"))
-    starts = since.union(old.select("device_id", "start_ts")).groupBy("device_id").agg(F.min("since").alias("since"))
-    return differences(derive(materialize(revision.journal.within(from_then_on(starts, F.col("since"))))), old)
+    starts = since.union(old.select("device_id", "start_ts")).groupBy("device_id").agg(F.min("since").alias("start"))
+    ranges = starts.withColumn("end", F.lit(None).cast("timestamp"))
+    return differences(derive(materialize(revision.journal.within(ranges))), old)
 
 
 def change_log(revision: Revision) -> DataFrame:
@@ -151,16 +159,28 @@ def _from_time(revision: Revision, results: Journal, sensors: list[str], devices
     That is the input from the start of that day, or from each sensor's last value before it, however long ago.
     """
     day = floor_time("since", DAY)
-    carried = F.coalesce(F.max(F.when(F.col("day") < day, F.col("last_known"))), F.min(day)).alias("carried")
-    anchors = revision.anchors().where(F.col("sensor").isin(sensors))
-    starts = anchors.join(devices, "device_id").groupBy(*SERIES).agg(carried)
+    carried = F.coalesce(F.max(F.when(F.col("day") < day, F.col("last_known"))), F.min(day), F.min("day"))
+    days = revision.anchors().where(F.col("sensor").isin(sensors)).join(devices, "device_id")
+    inputs = materialize(days.groupBy("sensor", *devices.columns).agg(carried.alias("start"), _end_of_last_day()))
+    bounds = F.coalesce("since", F.min("start")).alias("start"), F.max("end").alias("end")
     return side_by_side(
         results.spark,
-        lambda: materialize(bare(revision.journal.within(from_then_on(starts, F.col("carried"))))),
-        lambda: results.within(from_then_on(devices, F.col("since"))),
+        lambda: materialize(bare(revision.journal.within(inputs))),
+        lambda: results.within(inputs.groupBy(*devices.columns).agg(*bounds)),
     )
 
 
+def _lifetimes(revision: Revision, series: DataFrame) -> DataFrame:
+    """For each of the `series`, a range that holds its readings before and after the load, and windows of `width`."""
+    start = F.timestamp_micros(F.min(F.col("first") - F.col("width") + 1)).alias("start")
+    anchors = revision.anchors().union(revision.anchors(before=True))
+    return anchors.join(series, list(SERIES)).groupBy(*SERIES).agg(start, _end_of_last_day())
+
+
+def _end_of_last_day() -> Column:
+    return F.timestamp_micros(F.unix_micros(F.max("day")) + DAY).alias("end")
+
+
 def _clocks(anchors: DataFrame, meter: Meter, name: str) -> DataFrame:
     """For each device a struct `name` of its `first_tick` and `last_tick`, and from when on all sensors have values."""
     series = anchors.where(F.col("sensor").isin(meter.sensors)).groupBy(*SERIES)
@@ -203,8 +223,8 @@ def _from_first_change(
     days = days.withColumns({"n_so_far": F.sum("n").over(series.orderBy("day")), "n_settled": in_full_blocks})
     needed = days.where(~is_unchanged | (F.col("n_so_far") > F.col("n_settled")))
     n_unread = F.min(F.col("n_so_far") - F.col("n")).alias("n_unread")
-    starts = needed.groupBy(*SERIES, "size", "n_settled").agg(F.min("day").alias("day"), n_unread)
-    rows, old = _in_ranges(from_then_on(starts, F.col("day")), revision, results)
+    ranges = needed.groupBy(*SERIES, "size", "n_settled").agg(F.min("day").alias("start"), _end_of_last_day(), n_unread)
+    rows, old = _in_ranges(ranges, revision, results)
     in_series = {name: F.col(name) + F.col("n_unread") for name in ("row_no", "n_rows")}
     return windows.numbered(rows).withColumns(in_series), old
 

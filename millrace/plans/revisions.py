@@ -130,11 +130,5 @@ def spans(pieces: DataFrame, keys: Sequence[str], start: Column, micros: Column)
     return pieces.groupBy(*keys, utc_date(start).alias(DATE)).agg(F.min(start).alias("start"), end).drop(DATE)
 
 
-def from_then_on(rows: DataFrame, start: Column | None = None) -> DataFrame:
-    """`rows` as ranges that have no end, and without a `start` no bound at all."""
-    unbounded = F.lit(None).cast("timestamp")
-    return rows.withColumns({"start": unbounded if start is None else start, "end": unbounded})
-
-
 def _net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*changes.drop(CHANGE).columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE))

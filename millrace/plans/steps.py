@@ -46,8 +46,8 @@ Step = Callable[[DataFrame, Output], DataFrame]
 class Sink:
     """A step that writes readings and passes them on. It needs no readings but those at hand.
 
-    It can be part of an incremental flow if it can `revise` what it has written. One that keeps the readings as they
-    are names its `table`, which then serves as their journal.
+    In an incremental flow, it can take derived readings only if it can `revise` what it has written. One that keeps
+    the readings as they are names its `table`, which then serves as their journal.
     """
 
     write: Callable[[DataFrame, Output], object]
@@ -134,7 +134,7 @@ def masking(policy: MaskPolicy, options: Settings) -> Step:
             return blocks.anonymize_batch(bare(readings), policy, seed, out.state)
         return in_one_pass(bare(readings))
 
-    by_series = partial(restating.whole_series, derive=in_one_pass)
+    by_series = partial(restating.whole_series, derive=in_one_pass, width=width)
     return Restatable.by_rule(step, by_series if width else partial(restating.masks, policy=policy, seed=seed))
 
 
@@ -160,7 +160,8 @@ def windowing(policy: TimePolicy, options: Settings) -> Step:
     def check(_: SparkSession, on_stream: bool) -> None:
         _refuse(on_stream and include_open, "include_open can only be used on stored data")
 
-    by_series = partial(restating.whole_series, derive=in_one_pass)
+    widest = max(fields.get("size", 1) for fields in policy.entries.values())
+    by_series = partial(restating.whole_series, derive=in_one_pass, width=widest)
     by_window = partial(restating.time_windows, policy=policy, origin=origin, include_open=include_open)
     return Restatable.by_rule(step, by_series if fill_empty else by_window, check=check)
 

@@ -110,8 +110,9 @@ def test_a_second_delivery_reads_only_the_devices_and_dates_that_it_can_affect(s
 
     landing.deliver("readings", numbered(row for day in range(5) for row in shift(day, landed=4)))
     flows.incremental_flow(spark, landing.path, workspace.root)
-    late = reading(DAY + 1, 9, "s", "a", landed_at=at(5 * DAY))
-    landing.deliver("readings", numbered([*shift(5, landed=5), late], first=1000))
+    late_and_new = [(DAY + 1, 9, "s", "a"), (5 * DAY, 1, "new sensor", "b"), (5 * DAY + 9, 1, "new sensor", "b")]
+    others = (reading(*sample, landed_at=at(5 * DAY)) for sample in late_and_new)
+    landing.deliver("readings", numbered([*shift(5, landed=5), *others], first=1000))
     journals = (local(workspace.root) / "tables").glob("*/load=*/ts_date=*")
     with unreadable(file for folder in journals for file in files_without(folder, is_affected)):
         log = rows_of(flows.incremental_flow(spark, landing.path, workspace.root))
@@ -122,11 +123,12 @@ def test_a_second_delivery_reads_only_the_devices_and_dates_that_it_can_affect(s
 def test_bills_are_restated_from_the_first_new_sample_and_afresh_under_a_new_tariff(spark, landing, workspace):
     def deliver(days, *others):
         times = (day * DAY + second for day in days for second in (0, 9, 2 * HOUR))
-        rows = [reading(time, time % 7, sensor, device) for time in times for sensor in METERED for device in "ab"]
+        rows = [reading(time, time % 7, sensor, device) for time in times for sensor in METERED for device in "abs"]
+        rows = [row for row in rows if (row["device_id"], row["sensor"]) != ("s", "voltage_1") or row["ts"] < at(DAY)]
         landing.deliver("readings", numbered([*rows, *others], first=len(landing["readings"]) + 1))
 
     def is_affected(row):
-        return (row["ts"] - at(-12 * HOUR)).days >= {"a": 1, "b": 3}[row["device_id"]]
+        return (row["ts"] - at(-12 * HOUR)).days >= {"a": 1, "b": 3, "s": 5}[row["device_id"]]
 
     def billed(settings, root=None):
         return billing.history_billing(spark, landing.path, root, settings)
@@ -143,11 +145,12 @@ def test_bills_are_restated_from_the_first_new_sample_and_afresh_under_a_new_tar
 
 
 def test_what_cannot_be_kept_current_is_refused(landing, workspace):
-    with pytest.raises(ConfigError, match="step 1: publish cannot take back"):
-        flow_of([("publish", {"topic": "t"})], incremental=True)
+    with pytest.raises(ConfigError, match="step 3: publish cannot take back"):
+        flow_of([*FLOWS["blocks"], ("publish", {"topic": "t"})], incremental=True)
     with pytest.raises(ConfigError, match="by_landing_date"):
         flow_of([("report", {})], by_landing_date=True)
-    landing.deliver("readings", [])
-    flow_of([("store", {"table": "t"})], incremental=True).run_stored(workspace, landing.path)
+    landing.deliver("readings", numbered([reading(0, 1)]))
+    flow_of([("publish", {"topic": "t"})], incremental=True).run_stored(workspace, landing.path)
+    assert workspace.topic("t").read().count() == 1
     with pytest.raises(ConfigError, match="results of other steps"):
         flow_of(FLOWS["blocks"], incremental=True).run_stored(workspace, landing.path)
