@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.llm import corpus, packing, warc, whitening, window_packing
 from millrace.llm.columns import with_fields, word_count
 from millrace.llm.embedding_dedup import near_duplicate_vectors
-from millrace.llm.language_model import score_documents
+from millrace.llm.language_model import score_corpus
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.line_dedup import remove_repeated_blocks
 from millrace.llm.merkle import build_manifest
@@ -83,7 +83,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a masked language model of the whole corpus."""
-    return score_documents(_documents(spark, data_dir)).drop("text")
+    return score_corpus(_documents(spark, data_dir))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

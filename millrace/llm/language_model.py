@@ -2,7 +2,8 @@
 
 Training masks every token of every distinct text once. Blocks of token ids are dealt by hash into phases,
 and each phase into shards of bounded size. Every shard trains a copy of the network, and Spark averages the
-copies before the next phase. Scoring masks every token in turn and sums the log-probabilities.
+copies before the next phase. Scoring masks every token in turn and sums the log-probabilities. The corpus that was
+trained on is scored from the same blocks, so its texts are cut into tokens once, and copies are scored once.
 """
 
 import math
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import with_fields
@@ -21,8 +22,9 @@ from millrace.llm.window_network import Architecture, WindowNetwork
 from millrace.session import materialize_as_table
 
 _SCORE = "n_tokens long, n_unknown long, log_likelihood double, pseudo_perplexity double"
-_BLOCK = pa.struct([("key", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
+_BLOCK = pa.struct([("digest", pa.binary()), ("key", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
 _WINDOWS_PER_BLOCK = 1024
+_BLOCKS_AT_ONCE = 256
 _LEAST_BATCH = 32
 # Weights are summed as whole multiples of this, so that the order of the sum cannot change the model.
 _WEIGHT_UNIT = 2.0**-24
@@ -87,8 +89,33 @@ def score_documents(docs: DataFrame, model: MaskedModel | None = None) -> DataFr
     return with_fields(docs, F.arrow_udf(scores, _SCORE)(F.col("text").cast("binary")))
 
 
+def score_corpus(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """Train on `docs`, and give each row's `doc_id` and the figures of `score_documents`, at less cost than that."""
+    model, blocks = _trained(docs, training)
+    network = model.network
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (some for batch in batches for some in pa.table(batch).to_batches(_BLOCKS_AT_ONCE)):
+            windows, sizes = _windows(some["ids"].to_pylist(), network.architecture), some["n"].to_numpy()
+            by_token = {"n_unknown": windows[:, 0] < HALF_BYTES, "log_likelihood": network.log_probabilities(windows)}
+            by_block = {name: np.add.reduceat(values, np.cumsum(sizes) - sizes) for name, values in by_token.items()}
+            yield pa.record_batch({"digest": some["digest"], "n_tokens": sizes, **by_block})
+
+    scored = blocks.mapInArrow(score, "digest binary, n_tokens long, n_unknown long, log_likelihood double")
+    figures = scored.columns[1:]
+    by_text = materialize_as_table(scored.groupBy("digest").sum(*figures).toDF(*scored.columns))
+    rows = docs.select("doc_id", _digest()).join(by_text.hint("shuffle_hash"), "digest", "left").fillna(0, figures)
+    perplexity = F.exp(F.try_divide(-F.col("log_likelihood"), "n_tokens"))
+    return rows.select("doc_id", *figures, perplexity.alias("pseudo_perplexity"))
+
+
 def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Learn from all texts. The model does not depend on how they are partitioned or on retried tasks."""
+    return _trained(docs, training)[0]
+
+
+def _trained(docs: DataFrame, training: Training) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the stored `_id_blocks` that it has learned from."""
     architecture = training.architecture
     vocabulary = count_vocabulary(docs, architecture.tokens)
     counts = np.pad(vocabulary.counts, (0, architecture.tokens - len(vocabulary.counts)))
@@ -96,28 +123,36 @@ def train_model(docs: DataFrame, training: Training = Training()) -> MaskedModel
     blocks = materialize_as_table(_id_blocks(docs, vocabulary, training))
     for phase, windows in sorted(blocks.groupBy("phase").sum("n").collect()):
         network = _averaged(blocks.where(F.col("phase") == phase), windows, network, training)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network), blocks
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5("text")).alias("digest")
 
 
 def _id_blocks(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
-    """The `ids` of `n` tokens and of their neighbours. The `key` is a hash of the text, so copies fall together."""
+    """The `ids` of `n` tokens and their neighbours. `digest` and `key` come from the text, so copies fall together."""
     reach = training.architecture.reach
     padding = np.full(reach, training.architecture.tokens, "<u2")
 
-    def blocks_of(text: bytes, ids: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    def blocks_of(text: bytes, ids: np.ndarray, digest: bytes) -> Iterator[tuple]:
         padded = np.concatenate([padding, ids, padding])
         random = np.random.default_rng(xxhash.xxh3_64_intdigest(text, training.seed))
         for start in range(0, len(ids), _WINDOWS_PER_BLOCK):
             block = padded[start : start + _WINDOWS_PER_BLOCK + 2 * reach]
-            yield random.integers(2**63), len(block) - 2 * reach, block.tobytes()
+            yield digest, random.integers(2**63), len(block) - 2 * reach, block.tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (texts for batch in batches for texts in portions(batch.column(0))):
-            read = vocabulary.read_many(texts)
-            by_text = map(blocks_of, texts.to_pylist(), np.split(read.values.to_numpy(), read.offsets.to_numpy()[1:]))
-            yield pa.RecordBatch.from_struct_array(pa.array([row for rows in by_text for row in rows], _BLOCK))
-
-    blocks = docs.select(F.col("text").cast("binary")).mapInArrow(cut, "key long, n long, ids binary")
+        for batch in batches:
+            digests = iter(batch["digest"].to_pylist())
+            for texts in portions(batch["text"]):
+                read = vocabulary.read_many(texts)
+                ids = np.split(read.values.to_numpy(), read.offsets.to_numpy()[1:])
+                rows = [row for rows in map(blocks_of, texts.to_pylist(), ids, digests) for row in rows]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _BLOCK))
+
+    digested = docs.select(F.col("text").cast("binary"), _digest())
+    blocks = digested.mapInArrow(cut, "digest binary, key long, n long, ids binary")
     return blocks.distinct().withColumn("phase", F.col("key") % training.phases)
 
 

@@ -1,8 +1,8 @@
 """The words and parts of words that a language model predicts, counted over a whole corpus. They spell any text."""
 
-import re
 from collections.abc import Iterator, Mapping
-from itertools import groupby, pairwise
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from millrace.session import materialize_as_table
 HALF_BYTES = 16
 _LONGEST_WORD = 64
 _LONGEST_PART = 4
+_STRETCH = 256
 _BYTES_AT_ONCE = 8 * 1024 * 1024
 
 
@@ -22,17 +23,13 @@ class Vocabulary:
     """Words are the runs between ASCII white space, as written, each closed by one space and cut into `pieces`.
 
     The pieces have the ids from `HALF_BYTES` on. A byte that no piece covers is spelt by two lesser ids, its halves.
-    So different words always have different ids.
+    So different words always have different ids. No piece spans the end of a word's first 256 bytes, or of the next.
     """
 
     def __init__(self, counts: Mapping[bytes, int]):
         self.pieces = list(counts)
         self.counts = np.array([1] * HALF_BYTES + list(counts.values()))
-        ids = {bytes([code]): divmod(code, HALF_BYTES) for code in range(256)}
-        ids |= {piece: [number] for number, piece in enumerate(counts, HALF_BYTES)}
-        self._packed_ids = {piece: np.array(numbers, "<u2").tobytes() for piece, numbers in ids.items()}
-        self._longest = re.compile(b"|".join([*_branches(sorted(counts)), b"."]), re.DOTALL)
-        self._halves = np.array([1] * HALF_BYTES + [2 * len(piece) for piece in counts])
+        self._sizes = np.array([1] * HALF_BYTES + list(map(len, counts)))
 
     def read(self, text: bytes) -> np.ndarray:
         """The ids of the text's words, taking the longest piece that fits from left to right."""
@@ -42,14 +39,50 @@ class Vocabulary:
         """`read` for many texts, none of them null. Each distinct word is cut only once."""
         split = _words(texts)
         words = split.values.dictionary_encode()
-        closed = _closed(words.dictionary)
-        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(closed)], closed), b"")[0].as_py()
-        ids = np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._longest.findall(spelt))), "<u2")
-        word_ends = 2 * np.cumsum(pc.binary_length(closed).to_numpy())
-        bounds = np.searchsorted(np.cumsum(self._halves.take(ids)), np.append(0, word_ends), side="right")
-        by_word = pa.ListArray.from_arrays(bounds.astype(np.int32), ids).take(words.indices)
+        by_word = self._cut(_closed(words.dictionary)).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
+    def _cut(self, words: pa.BinaryArray) -> pa.ListArray:
+        """Each round takes the next piece off all stretches of all words, so even a huge word takes few rounds."""
+        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
+        codes, bounds = np.frombuffer(spelt, np.uint8), np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        inner = (np.arange(*bounds[word : word + 2], _STRETCH) for word in np.flatnonzero(np.diff(bounds) > _STRETCH))
+        fences = np.sort(np.concatenate([bounds, *inner]), kind="stable")
+        piece_at, starts, ends = np.full(len(codes), -1, np.int32), fences[:-1], fences[1:]
+        while len(unfinished := np.flatnonzero(starts < ends)):
+            starts, ends = starts.take(unfinished), ends.take(unfinished)
+            piece_at[starts] = found = self._longest_pieces(codes, starts, ends)
+            starts += self._sizes.take(found)
+        places = np.flatnonzero(piece_at >= 0)
+        ids = piece_at.take(places).astype("<u2")
+        uncovered = np.flatnonzero(ids == 0)
+        ids[uncovered], low_halves = np.divmod(codes.take(places.take(uncovered)), HALF_BYTES)
+        offsets = np.searchsorted(np.insert(places, uncovered, places.take(uncovered)), bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.insert(ids, uncovered + 1, low_halves))
+
+    def _longest_pieces(self, codes: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The id of the longest piece at each place, or 0, from walking down the trie for all of them at once."""
+        children, last_piece = self._trie
+        walkers, nodes, deepest = np.arange(len(places)), 0, np.zeros(len(places), np.int32)
+        while len(walkers):
+            nodes = children.take(nodes * 256 + codes.take(places, mode="clip").astype(np.intp))
+            going_on = np.flatnonzero((nodes > 0) & (places < ends))
+            walkers, nodes, places, ends = (values.take(going_on) for values in (walkers, nodes, places + 1, ends))
+            deepest[walkers] = nodes
+        return last_piece.take(deepest)
+
+    @cached_property
+    def _trie(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each beginning of a piece: its child by the next byte, and the longest piece that it begins with."""
+        ids = {piece: number for number, piece in enumerate(self.pieces, HALF_BYTES)}
+        beginnings = sorted({piece[: end + 1] for piece in ids for end in range(len(piece))})
+        nodes = {beginning: node for node, beginning in enumerate([b"", *beginnings])}
+        children, last_piece = np.zeros((len(nodes), 256), np.int32), np.zeros(len(nodes), np.int32)
+        for node, beginning in enumerate(beginnings, 1):
+            parent = nodes[beginning[:-1]]
+            children[parent, beginning[-1]], last_piece[node] = node, ids.get(beginning, last_piece[parent])
+        return children, last_piece
+
 
 def portions(texts: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
     """Whole texts, null ones being empty, in runs of a few megabytes."""
@@ -110,13 +143,3 @@ def _part_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"piece": parts, "n": sums["n_sum"].combine_chunks()})
             inside = spelt[ends] != ord(" ")
             ends, codes = ends[inside] + 1, codes[inside]
-
-
-def _branches(pieces: list[bytes]) -> list[bytes]:
-    """Patterns for the longest of the sorted `pieces`, as a tree that tests a shared beginning once."""
-    branches = []
-    for first, group in groupby(pieces, lambda piece: piece[:1]):
-        rest = b"|".join(_branches([piece[1:] for piece in group])) if first else b""
-        branches.append(re.escape(first) + (b"(?:%b)" % rest if rest else b""))
-    # Large branches are the likely ones, and the empty one, where a piece ends, must come last.
-    return sorted(branches, key=len, reverse=True)

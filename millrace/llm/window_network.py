@@ -55,12 +55,12 @@ class Architecture:
 
 
 class _Choice(NamedTuple):
-    """One level of the tree for some windows. `taken` is the place of each token's branch in the flat `chances`."""
+    """One level of the tree for some windows. `taken` is the place of each token's branch in the flat `odds`."""
 
     nodes: np.ndarray
     gates: np.ndarray | None
     gated: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
     taken: np.ndarray
 
 
@@ -94,11 +94,11 @@ class WindowNetwork:
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of each window's token, given its neighbours."""
-        chances = np.ones(len(windows))
+        chances, ones = np.ones(len(windows)), np.ones(self.architecture.branches, self.parameters.dtype)
         for start in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
             for choice in self._choices(windows[some, 0], self._encode(windows[some, 1:])[1]):
-                chances[some] *= choice.chances.take(choice.taken)
+                chances[some] *= choice.odds.take(choice.taken) / (choice.odds @ ones)
         return np.log(chances)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
@@ -136,23 +136,23 @@ class WindowNetwork:
     def _choices(self, tokens: np.ndarray, hidden: np.ndarray) -> Iterator[_Choice]:
         weights, branches, levels = self._weights, self.architecture.branches, self.architecture.levels
         tokens, row_starts = tokens.astype(np.intp), np.arange(0, len(tokens) * branches, branches)
-        nodes, ones = np.zeros_like(tokens), np.ones((branches, branches), hidden.dtype)
+        nodes = np.zeros_like(tokens)
         for level in range(levels):
             gates = weights[f"gates{level}"].take(nodes, axis=0) if level else None
             gated = hidden * gates if level else hidden
-            chances = gated @ weights[f"weights{level}"]
-            chances += weights[f"bias{level}"].take(nodes, axis=0)
-            np.exp(chances.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, out=chances), out=chances)
-            chances /= chances @ ones
+            odds = gated @ weights[f"weights{level}"]
+            odds += weights[f"bias{level}"].take(nodes, axis=0)
+            np.exp(odds.clip(-_GREATEST_LOGIT, _GREATEST_LOGIT, out=odds), out=odds)
             children = tokens // branches ** (levels - 1 - level)
-            yield _Choice(nodes, gates, gated, chances, row_starts + children - nodes * branches)
+            yield _Choice(nodes, gates, gated, odds, row_starts + children - nodes * branches)
             nodes = children
 
     def _add_gradient(self, windows: np.ndarray, sums: dict[str, np.ndarray]) -> None:
         """Backpropagation. Activations are overwritten as soon as they have served."""
-        weights = self._weights
+        weights, ones = self._weights, np.ones((self.architecture.branches,) * 2, self.parameters.dtype)
         inputs, hidden = self._encode(windows[:, 1:])
         for level, (nodes, gates, gated, error, taken) in enumerate(self._choices(windows[:, 0], hidden)):
+            error /= error @ ones
             error.ravel()[taken] -= 1
             sums[f"weights{level}"] += gated.T @ error
             _add_rows(sums[f"bias{level}"], nodes, error)
