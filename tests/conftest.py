@@ -1,3 +1,4 @@
+import inspect
 import os
 import random
 from pathlib import Path
@@ -64,6 +65,20 @@ def results_as_if_huge(request, spark_as_if_huge, plant):
     yield from run_ahead(request, spark_as_if_huge, "job", lambda job: rows_of(job(spark_as_if_huge, plant.path)))
 
 
+@pytest.fixture(scope="module")
+def running_bodies(request, spark, plant, tmp_path_factory):
+    """A future for each test of the module that runs `concurrently`, in a session and folders of its own."""
+    root = tmp_path_factory.mktemp("concurrent")
+
+    def run(body):
+        session, folder = spark.newSession(), root / body.__name__
+        own = {"landing": Landing(folder / "landing area"), "workspace": Workspace(session, str(folder / "work space"))}
+        fixtures = own | {"spark": session, "plant": plant}
+        body(*(fixtures[name] for name in inspect.signature(body).parameters))
+
+    yield from run_ahead(request, spark, "body", run)
+
+
 @pytest.fixture(scope="session")
 def plant(spark, tmp_path_factory):
     """A landing area with the sample tables of `TEST_DATA_SCALE` plus awkward rows, in random order."""

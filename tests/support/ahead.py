@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark import inheritable_thread_target
 
 
@@ -12,3 +13,13 @@ def run_ahead(request, spark, parameter, work):
     pool = ThreadPoolExecutor(4)
     yield {value: pool.submit(inheritable_thread_target(spark)(work), value) for value in dict.fromkeys(values)}
     pool.shutdown(cancel_futures=True)
+
+
+def concurrently(test):
+    """Run a test beside its module's others like it. It may use `spark`, `plant`, `landing` and `workspace`."""
+
+    @pytest.mark.parametrize("body", [test], ids=["concurrently"])
+    def wait_for(body, running_bodies):
+        running_bodies[body].result()
+
+    return wait_for

@@ -11,7 +11,7 @@ from millrace.jobs import billing, billing_sql, flows, flows_sql, history, histo
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.backlog import LOAD_ROWS_SETTING
 from tests.brute_force import envelopes as brute_force
-from tests.support.ahead import run_ahead
+from tests.support.ahead import concurrently, run_ahead
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import stop_before_commit
 from tests.support.landing import Landing, at, local, message, numbered, reading, received, sample
@@ -59,12 +59,14 @@ def test_two_deliveries_equal_one_and_a_rerun_writes_nothing(job, after_two_deli
     assert not written_again
 
 
+@concurrently
 def test_a_file_that_is_replaced_by_a_correction_of_the_same_size_is_applied(spark, landing, workspace):
     for seq, value in ((1, 1), (2, 9)):
         landing.deliver("readings", [reading(0, value) | {"seq": seq}], name="today")
         assert counts(history.incremental_rollup(spark, landing.path, workspace.root), "v_last") == {value: 1}
 
 
+@concurrently
 def test_a_buffered_webhook_posts_only_the_minutes_that_a_delivery_touches(spark, landing, workspace):
     envelope = message({"data": {"s": [sample(0, 1)]}})
     rows = numbered((envelope | {"landed_at": at(60 * minute)} for minute in (0, 1, 2, 3, 2)), "msg_id")
@@ -75,6 +77,7 @@ def test_a_buffered_webhook_posts_only_the_minutes_that_a_delivery_touches(spark
     assert list(counts(received(workspace), "delivery_id").values()) == [1] * 5
 
 
+@concurrently
 def test_a_flow_posts_no_envelope_again_when_its_history_grows(spark, landing, workspace):
     rows = numbered(reading(60 * minute + second, 1) for minute in range(3) for second in range(5))
     for delivery in (rows[:10], rows[10:]):
@@ -83,6 +86,7 @@ def test_a_flow_posts_no_envelope_again_when_its_history_grows(spark, landing, w
     assert [len(json.loads(delivery["body"])["data"]["s"]) for delivery in received(workspace)] == [1, 1, 1]
 
 
+@concurrently
 def test_an_old_first_delivery_is_stored_and_its_copy_is_not(spark, landing, workspace):
     old, recent, newest = numbered([message({"data": {}})] * 3, "msg_id")
     old["landed_at"] -= timedelta(days=400)

@@ -18,6 +18,7 @@ from millrace.sinks import envelopes, points
 from millrace.sinks.workspace import Workspace
 from millrace.streaming.components import drain
 from tests.brute_force import envelopes as brute_force
+from tests.support.ahead import concurrently
 from tests.support.awkward import METERED
 from tests.support.compare import assert_same, counts, rows_of, timeline
 from tests.support.faults import stop_before_commit
@@ -78,6 +79,7 @@ def test_bad_flows_are_refused(settings, complaint):
         Flow.from_config(settings)
 
 
+@concurrently
 def test_a_failing_step_stops_the_flow_and_is_named(spark, workspace):
     def broken(_):
         return lambda readings, _: readings.withColumn("value", F.raise_error("no luck").cast("double"))
@@ -90,6 +92,7 @@ def test_a_failing_step_stops_the_flow_and_is_named(spark, workspace):
     assert workspace.table("a").loads() and not workspace.table("b").loads()
 
 
+@concurrently
 def test_a_rerun_after_a_stop_between_two_writes_completes_both(spark, landing, workspace):
     landing.deliver("envelopes", machine_messages())
     with stop_before_commit(workspace, "points", after=1), pytest.raises(StepFailed, match="step 3"):
@@ -99,6 +102,7 @@ def test_a_rerun_after_a_stop_between_two_writes_completes_both(spark, landing,
     assert len(points.point_store(workspace).loads()) == 2
 
 
+@concurrently
 def test_a_chain_of_all_operators_gives_the_same_on_a_stream(spark, landing, workspace):
     flow = Flow.from_config(
         flow_of(
@@ -117,6 +121,7 @@ def test_a_chain_of_all_operators_gives_the_same_on_a_stream(spark, landing, wor
     assert_same(workspace.table("result").read(), in_one_pass)
 
 
+@concurrently
 def test_billing_on_a_stream_takes_no_block_of_the_same_batch_for_late(spark, landing, workspace):
     blocks = {"default": ["mean", 2], "voltage_1": ["last", 6]}
     flow = Flow.from_config(flow_of(("aggregator", blocks), ("billing", PAY_PER_USE), ("store", {"table": "result"})))
@@ -125,6 +130,7 @@ def test_billing_on_a_stream_takes_no_block_of_the_same_batch_for_late(spark, la
     assert_same(workspace.table("result").read(), flow.run_stored(Workspace(spark), landing.path))
 
 
+@concurrently
 def test_flows_connect_through_a_topic(landing, workspace):
     thin = flow_of(
         ("anonymizer", {"default": {"name": "skip_n", "N": 10}}), ("publish", {"topic": "thinned"}), name="a"
@@ -136,6 +142,7 @@ def test_flows_connect_through_a_topic(landing, workspace):
     assert timeline(workspace.table("sums").read())["a.b"] == [(29, 2 + 5 + 1), (59, 4 + 0 + 3)]
 
 
+@concurrently
 def test_stores_forward_points_and_documents(spark, workspace):
     receiver = {"forward": {"folder": "webhook"}}
     flow = flow_of(
@@ -214,6 +221,7 @@ def test_what_a_flow_cannot_do_is_refused_before_it_writes(landing, workspace):
     assert not local(workspace.root).exists()
 
 
+@concurrently
 def test_release_by_time_and_empty_windows_give_the_same_on_a_stream_of_vendor_json(spark, landing, workspace):
     schema = [KEYED_TORQUE, KEYED_TORQUE | {"field_name": "thinned"}]
     masks = {"default": FROM_3_TO_7 | {"substitution": ["delete", "mean"]}, "thinned": {"name": "skip_n", "N": 3}}

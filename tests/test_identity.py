@@ -13,6 +13,7 @@ from millrace.sinks.workspace import Output
 from millrace.sources import messages
 from millrace.streaming.components import drain
 from tests.brute_force import topics
+from tests.support.ahead import concurrently
 from tests.support.compare import assert_same, rows_of
 from tests.support.faults import files_without, stop_before_commit, unreadable
 from tests.support.landing import frame, local
@@ -24,6 +25,7 @@ def fresh_ids(workspace, key, ids):
         return sorted(row["msg_id"] for row in rows_of(fresh))
 
 
+@concurrently
 def test_one_old_copy_opens_one_bucket(spark, workspace):
     for load in range(5):
         ids = [*range(4096 * load, 4096 * (load + 1), 2)]
@@ -37,6 +39,7 @@ def test_one_old_copy_opens_one_bucket(spark, workspace):
         assert fresh_ids(workspace, "next", arriving) == []
 
 
+@concurrently
 def test_sparse_and_extreme_numbers_make_few_buckets_and_are_found_again(workspace):
     times = [1_700_000_000_000_000 + 5_000_000 * window for window in range(3000)]
     extremes = [-(2**63), -1, 0, 2**63 - 1]

@@ -9,6 +9,7 @@ from millrace.jobs import billing, billing_sql, history, history_sql
 from millrace.plans import incremental
 from tests.brute_force import envelopes as brute_force
 from tests.brute_force import streams as stream_models
+from tests.support.ahead import concurrently
 from tests.support.awkward import METERED, erratic_machine
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import Stop, stop_before_commit
@@ -21,6 +22,7 @@ def last_load(table):
     return rows_of(table.read_load(table.loads()[-1]))
 
 
+@concurrently
 def test_the_ledger_equals_one_pass_although_samples_land_in_any_order(spark, landing, workspace):
     chance = random.Random(0)
     rows = [
@@ -37,6 +39,7 @@ def test_the_ledger_equals_one_pass_although_samples_land_in_any_order(spark, la
         assert len(incremental.ledger(workspace).loads()) == 3
 
 
+@concurrently
 def test_issued_windows_never_change_although_samples_land_in_any_order(spark, landing, workspace):
     chance = random.Random(1)
     rows = [row for number in range(150) for row in erratic_machine(f"machine {number}", number, 5 + number // 4, 90)]
@@ -53,6 +56,7 @@ def test_issued_windows_never_change_although_samples_land_in_any_order(spark, l
     assert set(counts(workspace.quarantine().read(), "seq").values()) == {1}
 
 
+@concurrently
 def test_a_correction_restates_its_own_day_and_the_next_only(spark, landing, workspace):
     rows = [
         reading(day * DAY + second, 1, sensor, device)
@@ -69,6 +73,7 @@ def test_a_correction_restates_its_own_day_and_the_next_only(spark, landing, wor
     assert restated == {("a", at(DAY).date()), ("a", at(2 * DAY).date())}
 
 
+@concurrently
 def test_a_landing_date_that_grows_is_loaded_again_and_only_touched_hours_change(spark, landing, workspace):
     landing.deliver(
         "readings", numbered([reading(0, 9), reading(1, 2), reading(7200, 3), reading(2, 4, landed_at=at(DAY))])
@@ -80,6 +85,7 @@ def test_a_landing_date_that_grows_is_loaded_again_and_only_touched_hours_change
     assert (hour["window_start"], hour["v_max"]) == (at(0) - timedelta(seconds=2), 4)
 
 
+@concurrently
 def test_a_stopped_merge_loses_nothing_and_merging_again_changes_nothing(spark, landing, workspace):
     incoming = numbered([message({"data": {"s": [sample(1, 20), sample(2, None), sample(3, 40)]}}, key="d")], "msg_id")
     landing.deliver("readings", numbered(series([1, 2, 3])))

@@ -9,6 +9,7 @@ from millrace.sinks.tables import Load
 from millrace.sinks.workspace import Output
 from millrace.streaming import time_windows
 from millrace.streaming.state import State
+from tests.support.ahead import concurrently
 from tests.support.compare import assert_same, counts, rows_of, timeline
 from tests.support.landing import numbered, reading, readings_frame, series
 
@@ -21,6 +22,7 @@ def run_batch(workspace, batch_id, rows, entries):
     return rows_of(closed), next_state.load(time_windows.OPEN_SAMPLES)
 
 
+@concurrently
 def test_a_stuck_clock_holds_one_row_and_every_method_stays_exact(spark, workspace):
     chance, entries = random.Random(0), {"default": ["mean", 5]} | {method: [method, 5] for method in METHODS}
     values = {"lively": [0.5, 2, -1, None], "zeros": [0, 0, 3], "silent": [None], "far from zero": [1e6 + 0.25, 1e6]}
@@ -44,6 +46,7 @@ def test_a_stuck_clock_holds_one_row_and_every_method_stays_exact(spark, workspa
     assert_same(closed, in_one_pass, seq=lambda _: None, value_raw=lambda text: text and float(text))
 
 
+@concurrently
 def test_a_summary_is_finished_under_a_changed_entry(workspace):
     sensors = ("method", "wider", "median", "passed")
     rows = numbered(sorted((row for name in sensors for row in series(range(12), name)), key=lambda row: row["ts"]))

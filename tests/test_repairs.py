@@ -10,11 +10,13 @@ from millrace.plans import backfill, replay
 from millrace.sinks import webhook
 from tests.brute_force import protocols
 from tests.brute_force import streams as brute_force
+from tests.support.ahead import concurrently
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import Stop, stop_before_commit
 from tests.support.landing import frame, numbered, offset, reading, received, series
 
 
+@concurrently
 def test_a_backfill_touches_only_new_late_windows_and_waits_for_open_ones(spark, landing, workspace):
     lone = [reading(10, 1, "lone"), reading(9, 5, "lone")]
     rows = numbered([*series(range(20)), reading(1, 100), *lone, reading(-8, 7), reading(11, 1, "lone")])
@@ -37,6 +39,7 @@ def test_a_backfill_touches_only_new_late_windows_and_waits_for_open_ones(spark,
     assert restated() == {("s", -10, "inserted"), ("lone", 5, "inserted")}
 
 
+@concurrently
 def test_a_replay_leaves_each_message_either_published_once_or_quarantined(spark, plant, workspace):
     ingest.mqtt_ingest(spark, plant.path, workspace.root)
     replay.replay_mqtt(workspace, frame(spark, plant["mqtt_mappings"], "mqtt_mappings"), "mqtt")

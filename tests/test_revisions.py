@@ -13,7 +13,7 @@ from millrace.plans.revisions import Journal
 from millrace.plans.steps import episode_store
 from millrace.sinks import points
 from millrace.sinks.workspace import Workspace
-from tests.support.ahead import run_ahead
+from tests.support.ahead import concurrently, run_ahead
 from tests.support.awkward import METERED
 from tests.support.compare import assert_same, counts, rows_of
 from tests.support.faults import files_without, stop_before_commit, unreadable
@@ -86,6 +86,7 @@ def test_loads_in_any_order_equal_one_pass(steps, both_ways):
         assert_same(by_loads, in_one_pass)
 
 
+@concurrently
 def test_the_change_log_loses_and_repeats_nothing_across_stops(spark, landing, workspace):
     landing.deliver("readings", scattered(1, n_loads=2))
     for table in ("windows", "window_changes"):
@@ -99,6 +100,7 @@ def test_the_change_log_loses_and_repeats_nothing_across_stops(spark, landing, w
     assert Journal(workspace, "windows").read().count() == balance["inserted"] - balance["deleted"]
 
 
+@concurrently
 def test_a_second_delivery_reads_only_the_devices_and_dates_that_it_can_affect(spark, landing, workspace):
     def shift(day, landed):
         samples = ((second, sensor, device) for second in range(12) for sensor in ("pressure", "s") for device in "ab")
@@ -120,6 +122,7 @@ def test_a_second_delivery_reads_only_the_devices_and_dates_that_it_can_affect(s
     assert counts(log, "action")["restated"] == 1
 
 
+@concurrently
 def test_bills_are_restated_from_the_first_new_sample_and_afresh_under_a_new_tariff(spark, landing, workspace):
     def deliver(days, *others):
         times = (day * DAY + second for day in days for second in (0, 9, 2 * HOUR))
