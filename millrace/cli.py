@@ -111,8 +111,8 @@ def _read_json(path: Path) -> config.Settings:
 
 
 def _workspace(arguments: argparse.Namespace) -> Workspace:
-    brokers = getattr(arguments, "kafka", None)
-    return Workspace(build_session(), arguments.out_dir, brokers and {"kafka.bootstrap.servers": brokers})
+    brokers, partitions = getattr(arguments, "kafka", None), getattr(arguments, "kafka_partitions", None)
+    return Workspace(build_session(), arguments.out_dir, brokers and {"kafka.bootstrap.servers": brokers}, partitions)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     mesh = commands.add_parser("mesh", help="run components that are wired by topics")
     mesh.add_argument("--config", type=Path, help="the mesh as a JSON file, instead of the example plant")
     mesh.add_argument("--only", action="append", metavar="COMPONENT", help="run just this component; may be repeated")
+    mesh.add_argument("--kafka-partitions", type=int, metavar="N", help="how many partitions of each topic to write")
     mesh.set_defaults(run=_run_mesh)
 
     compact = commands.add_parser("compact", help="fold the point store, quarantine and delivery log while idle")

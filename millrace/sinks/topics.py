@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import escape_glob
@@ -13,23 +13,33 @@ from millrace.sinks.tables import Load, Table
 from millrace.sources import landed
 
 ID_HEADER = "msg_id"
+WRITER_HEADER = "writer"
+# Only a progress mark has this header, and this column: the number of partitions that got a copy of it.
+MARK_COPIES = "mark_copies"
 _PARTITION_BITS, _OFFSET_BITS = 9, 12
 
 
 class Topic(Protocol):
+    carries_marks: bool
+
     def publish(self, outgoing: DataFrame, load: Load, mark: int | None = None) -> None:
         """Send rows of `msg_id`, `msg_key` and `payload`. A `topic` column routes each to a topic of its own.
 
-        A `mark` says that the writer has now sent all its messages up to that id. Only folders carry marks.
+        A `mark` says that the writer has now sent all its messages up to that id.
         """
 
     def stream(self) -> DataFrame:
         """All deliveries from the earliest on. A message may come more than once."""
 
+    def stream_with_marks(self) -> DataFrame:
+        """`stream` with each row's `writer`, and with a row that `is_mark` for each of their marks."""
+
 
 class FolderTopic(Table):
     """A topic that is kept as a table, with one subfolder per load and routed topic."""
 
+    carries_marks = True
+
     def __init__(self, spark: SparkSession, path: str, name: str):
         super().__init__(spark, path, partition_by=["route"])
         self._name = name
@@ -49,7 +59,6 @@ class FolderTopic(Table):
         return _without_marks(self.stream_with_marks())
 
     def stream_with_marks(self) -> DataFrame:
-        """`stream` with each row's `writer`, and with a row that `is_mark` for each of their marks."""
         schema = f"{landed.MESSAGE_SCHEMA}, writer string, is_mark boolean"
         return self.spark.readStream.schema(schema).parquet(f"{escape_glob(self.path)}/load=*/route=*")
 
@@ -65,59 +74,93 @@ class KafkaTopic:
     """A Kafka topic. `options` are those of Spark's connector, such as `kafka.bootstrap.servers`.
 
     A replayed batch is sent again. Its messages keep their ids in a header, so consumers drop the copies.
+
+    Kafka keeps order only within a partition, so a mark must follow its messages on every one. That takes the number
+    of `partitions` to use, which the topic must have.
     """
 
     spark: SparkSession
     name: str
     options: Mapping[str, str]
+    partitions: int | None = None
+
+    @property
+    def carries_marks(self) -> bool:
+        return self.partitions is not None
 
     def publish(self, outgoing: DataFrame, load: Load, mark: int | None = None) -> None:
-        to_kafka(_routed(outgoing, self.name)).write.format("kafka").options(**self.options).save()
+        self._send(to_kafka(_routed(outgoing, self.name), load.writer, self.partitions))
+        if mark is not None and self.carries_marks:
+            headers = _headers({ID_HEADER: mark, WRITER_HEADER: load.writer, MARK_COPIES: self.partitions})
+            fields = {"topic": F.lit(self.name), "value": F.lit(""), "headers": headers}
+            numbers = outgoing.sparkSession.range(self.partitions, numPartitions=1)
+            self._send(numbers.select(F.col("id").cast("int").alias("partition")).withColumns(fields))
 
     def stream(self) -> DataFrame:
+        return _without_marks(self.stream_with_marks())
+
+    def stream_with_marks(self) -> DataFrame:
+        return from_kafka(self._records())
+
+    def _send(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(**self.options).save()
+
+    def _records(self) -> DataFrame:
         options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true", **self.options}
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        return self.spark.readStream.format("kafka").options(**options).load()
 
 
-def to_kafka(outgoing: DataFrame) -> DataFrame:
+def to_kafka(outgoing: DataFrame, writer: str = "", partitions: int | None = None) -> DataFrame:
     """Messages as Kafka records. Kafka keeps order per key and producer, so each key is sent by one task.
 
-    Messages without a key have no order to keep, and are spread over all tasks.
+    Messages without a key have no order to keep, and are spread over all tasks. Keys are dealt over so many
+    `partitions`, or else Kafka deals them.
     """
-    header = F.struct(F.lit(ID_HEADER).alias("key"), F.col("msg_id").cast("string").cast("binary").alias("value"))
-    return (
-        outgoing.repartition("topic", "msg_key", F.when(F.col("msg_key").isNull(), F.col("msg_id")))
-        .sortWithinPartitions("msg_id")
-        .select(
-            "topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers")
-        )
-    )
+    turn = "msg_key", F.when(F.col("msg_key").isNull(), F.col("msg_id"))
+    headers = _headers({ID_HEADER: F.col("msg_id"), WRITER_HEADER: writer})
+    fields = {"key": F.col("msg_key"), "value": F.col("payload"), "headers": headers}
+    if partitions:
+        fields["partition"] = F.pmod(F.xxhash64(*turn), partitions).cast("int")
+    in_order = outgoing.repartition("topic", *turn).sortWithinPartitions("msg_id")
+    return in_order.select("topic", *(field.alias(name) for name, field in fields.items()))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages.
+    """Kafka records as messages and marks. A copy of a mark keeps its `partition_no`.
 
     Records of other producers have no id header. They keep their `partition_no` and `record_offset`, which tell
     them apart. Offsets give no order across partitions, so their id rises with the record's time, and within a
     millisecond with the low bits of the partition and the offset.
     """
-    header = F.get(F.filter("headers", lambda header: header["key"] == ID_HEADER), 0)["value"]
-    own_id, by_time = header.cast("string").try_cast("bigint"), F.unix_millis("timestamp")
+    own_id, copies = (_header(key).try_cast("bigint") for key in (ID_HEADER, MARK_COPIES))
+    is_mark, by_time = own_id.isNotNull() & copies.isNotNull(), F.unix_millis("timestamp")
     for name, bits in (("partition", _PARTITION_BITS), ("offset", _OFFSET_BITS)):
         by_time = F.shiftleft(by_time, bits) + F.col(name) % 2**bits
     return records.select(
         F.coalesce(own_id, by_time).alias("msg_id"),
         "topic",
-        F.when(own_id.isNull(), F.col("partition")).alias("partition_no"),
+        F.when(own_id.isNull() | is_mark, F.col("partition")).alias("partition_no"),
         F.when(own_id.isNull(), F.col("offset")).alias("record_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("landed_at"),
+        F.coalesce(_header(WRITER_HEADER), F.lit("")).alias("writer"),
+        is_mark.alias("is_mark"),
+        copies.alias(MARK_COPIES),
     )
 
 
+def _headers(values: Mapping[str, Column | str | int]) -> Column:
+    as_bytes = {key: F.lit(value).cast("string").cast("binary") for key, value in values.items()}
+    return F.array(*(F.struct(F.lit(key).alias("key"), value.alias("value")) for key, value in as_bytes.items()))
+
+
+def _header(key: str) -> Column:
+    return F.get(F.filter("headers", lambda header: header["key"] == key), 0)["value"].cast("string")
+
+
 def _without_marks(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("is_mark").eqNullSafe(True)).drop("writer", "is_mark")
+    return rows.where(~F.col("is_mark").eqNullSafe(True)).drop("writer", "is_mark", MARK_COPIES)
 
 
 def _routed(outgoing: DataFrame, default: str) -> DataFrame:

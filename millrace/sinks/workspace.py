@@ -36,14 +36,26 @@ _HASH_ITERATIONS = 600_000
 
 
 class Workspace:
-    """Without a `root`, a new folder below `spark.checkpoint.dir`. With `kafka` options, topics go to Kafka."""
+    """Without a `root`, a new folder below `spark.checkpoint.dir`. With `kafka` options, topics go to Kafka.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, kafka: Mapping[str, str] | None = None):
+    Readers that must wait for several writers of such a topic need `kafka_partitions`, the number that writers use.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        kafka: Mapping[str, str] | None = None,
+        kafka_partitions: int | None = None,
+    ):
+        if kafka_partitions is not None and kafka_partitions < 1:
+            raise ConfigError("a Kafka topic has at least one partition")
         self.spark = spark
         root = root or new_work_dir(spark)
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self._kafka = kafka
+        self._kafka_partitions = kafka_partitions
 
     def table(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}", partition_by, file_format)
@@ -55,7 +67,7 @@ class Workspace:
 
     def topic(self, name: str) -> Topic:
         if self._kafka:
-            return KafkaTopic(self.spark, name, self._kafka)
+            return KafkaTopic(self.spark, name, self._kafka, self._kafka_partitions)
         return FolderTopic(self.spark, f"{self.root}/topics/{name}", name)
 
     def quarantine(self) -> Table:
