@@ -4,19 +4,20 @@ Every function takes the `revision` and the journal of the step's `results` so f
 those, the results equal one pass over all input, however late a sample has come.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import floor_div
 from millrace.functions.times import DAY, floor_time
 from millrace.operators import anonymize, billing, downsample, records, windows
 from millrace.operators.alignment import select_sensors
-from millrace.operators.mask_policy import MaskPolicy
+from millrace.operators.mask_policy import THIN, MaskPolicy
 from millrace.operators.metering import Meter
-from millrace.operators.policies import ENTRY, SensorPolicy, entry
-from millrace.operators.relational import as_lookup, union_all
+from millrace.operators.policies import ENTRY, WITHHOLD, SensorPolicy, entry
+from millrace.operators.relational import as_lookup, expand_range, union_all
 from millrace.plans.revisions import CHANGE, Journal, Revision, differences, spans
 from millrace.readings import SERIES, bare, time_order
 from millrace.session import materialize, side_by_side
@@ -33,23 +34,46 @@ def time_windows(
     Only where a series' earliest time has changed, which moves its grid, is all of it redone.
     """
     changes = policy.only(revision.changes, policy.aggregates)
-    grids = as_lookup(_grids(revision, changes, policy, origin))
-    steady, nearer = grids.where(~F.col("moved")), F.least("horizon", "old_horizon")
-    at_the_end = steady.withColumn("ts", F.explode(F.array(F.timestamp_micros(nearer - 1), F.timestamp_micros(nearer))))
-    touched = changes.select(*SERIES, "ts").join(steady, list(SERIES))
-    touched = touched.unionByName(at_the_end.where(F.col("horizon") != F.col("old_horizon")))
-    touched = touched.withColumn("window_no", windows.window_number())
-    ranges = spans(touched, SERIES, windows.window_start(), F.col("width"))
-    rows, old = _in_ranges(ranges.unionByName(_lifetimes(revision, grids.where("moved"))), revision, results)
+    grids = as_lookup(_grids(revision, changes, policy, entry("size"), origin))
+    rows, old = _in_ranges(_window_ranges(revision, _with_last_windows(changes, grids), grids), revision, results)
+    summary = downsample.summarize_windows(policy.attach(_on_grids(rows, grids)), policy)
+    summary = summary.where(F.lit(include_open) | windows.is_closed())
+    return _beyond_rounding(_with_passed(summary.withColumn("seq", F.col("window_no")), old, revision, policy))
+
+
+def gapless_windows(
+    revision: Revision, results: Journal, policy: downsample.TimePolicy, origin: datetime | None, include_open: bool
+) -> DataFrame:
+    """Like `time_windows`, where empty windows are results too.
 
-    placed = policy.attach(rows.join(grids, list(SERIES))).withColumn("window_no", windows.window_number())
-    summary = downsample.summarize_windows(placed, policy).where(F.lit(include_open) | windows.is_closed())
+    If a series now begins or ends at another time, all windows between the old and the new end come or go, although
+    they hold no change. These are the windows up to its `head` and from its `tail` on. If they meet, all is redone.
+    """
+    changes = policy.only(revision.changes, policy.aggregates)
+    firsts, lasts = (F.col("earliest"), F.col("old_earliest")), (F.col("horizon"), F.col("old_horizon"))
+    head = F.when(firsts[0] != firsts[1], _window_at(F.greatest(*firsts)))
+    tail = F.when(lasts[0] != lasts[1], _window_at(F.least(*lasts) - 1))
+    grids = _grids(revision, changes, policy, entry("size"), origin)
+    grids = as_lookup(grids.withColumn("moved", F.col("moved") | (head >= tail).eqNullSafe(True)))
+
+    def from_to(first: Column, last: Column) -> DataFrame:
+        start, end = (F.timestamp_micros(F.col("origin") + number * F.col("width")) for number in (first, last + 1))
+        return grids.where(~F.col("moved") & (first <= last)).select(*SERIES, start.alias("start"), end.alias("end"))
+
+    is_at_an_end = ((F.col("window_no") <= head) | (F.col("window_no") >= tail)).eqNullSafe(True)
+    inner = _window_ranges(revision, _on_grids(changes, grids).where(~is_at_an_end), grids)
+    ends = from_to(_window_at(F.least(*firsts)), head), from_to(tail, _window_at(F.greatest(*lasts)))
+    ranges = materialize(union_all([inner, *ends]))
+    rows, old = _in_ranges(ranges, revision, results)
+    occupied = downsample.summarize_windows(policy.attach(_on_grids(rows, grids)), policy)
+    summary = _with_empty_windows(occupied, policy.attach(ranges.join(grids, list(SERIES))))
+    summary = summary.where(F.lit(include_open) | windows.is_closed())
     return _beyond_rounding(_with_passed(summary.withColumn("seq", F.col("window_no")), old, revision, policy))
 
 
 def count_blocks(revision: Revision, results: Journal, policy: downsample.CountPolicy) -> DataFrame:
     """A change shifts all later blocks of its series. Earlier dates are only counted, from their anchors."""
-    rows, old = _from_first_change(revision, results, policy, policy.aggregates, "size")
+    rows, old = _from_first_change(revision, results, policy, policy.only(revision.changes, policy.aggregates), "size")
     summary = downsample.summarize_blocks(rows.where("row_no > n_settled"), policy)
     return _beyond_rounding(_with_passed(summary, old.where("seq * size >= n_settled"), revision, policy))
 
@@ -58,21 +82,29 @@ def masks(revision: Revision, results: Journal, policy: MaskPolicy, seed: str |
     """Methods that work in blocks go like `count_blocks`. The others need nothing but the changed samples."""
     new, old = ([anonymize.mask_samples(bare(rows), policy)] for rows in (revision.added, revision.withdrawn))
     if any(method in anonymize.BY_BLOCK for method in policy.methods):
-        rows, held = _from_first_change(revision, results, policy, anonymize.BY_BLOCK, "block")
-        sample = F.struct(*SERIES, *time_order(rows))
-        settled = rows.where("row_no <= n_settled").select(sample.alias("_settled"))
-        new.append(anonymize.mask_blocks(rows.where("row_no > n_settled"), policy, seed))
-        old.append(held.join(settled, sample == F.col("_settled"), "left_anti"))
+        changes = policy.only(revision.changes, anonymize.BY_BLOCK)
+        rows, held = _unsettled_samples(revision, results, policy, changes)
+        new.append(anonymize.mask_blocks(rows, policy, seed))
+        old.append(held)
     return differences(union_all(map(bare, new)), union_all(map(bare, old)))
 
 
-def whole_series(
-    revision: Revision, results: Journal, derive: Callable[[DataFrame], DataFrame], width: int
-) -> DataFrame:
-    """For a step with no finer rule, and windows of at most `width`: all of each changed series is redone."""
-    changed = revision.changes.select(*SERIES, F.lit(width).alias("width")).distinct()
-    rows, old = _in_ranges(_lifetimes(revision, changed), revision, results)
-    return _beyond_rounding(differences(derive(rows), old))
+def timed_masks(revision: Revision, results: Journal, policy: MaskPolicy, width: int, seed: str | None) -> DataFrame:
+    """For release by time, the windows that `time_windows` would choose are redone.
+
+    Thinning counts whole series, so it goes like `count_blocks` from the first of those windows on.
+    """
+    changes = policy.without(revision.changes, [WITHHOLD])
+    grids = as_lookup(_grids(revision, changes, policy, F.lit(width).cast("bigint"), origin=None))
+    touched = _with_last_windows(changes, grids)
+    rows, held = _in_ranges(policy.without(_window_ranges(revision, touched, grids), [THIN]), revision, results)
+    new, old = [anonymize.mask_windows(_on_grids(rows, grids).where(windows.is_closed()), policy, seed)], [held]
+    if THIN in policy.methods:
+        starts = _on_grids(policy.only(touched, [THIN]), grids).withColumn("ts", F.least("ts", windows.window_start()))
+        rows, held = _unsettled_samples(revision, results, policy, starts)
+        new.append(anonymize.mask_blocks(_on_grids(rows, grids).where(windows.is_closed()), policy, seed))
+        old.append(held)
+    return _beyond_rounding(differences(union_all(map(bare, new)), union_all(map(bare, old))))
 
 
 def bills(revision: Revision, results: Journal, plan: billing.BillingPlan) -> DataFrame:
@@ -191,31 +223,79 @@ def _clocks(anchors: DataFrame, meter: Meter, name: str) -> DataFrame:
     return known.groupBy("device_id").agg(F.struct(*ticks, complete_from).alias(name))
 
 
-def _grids(revision: Revision, changes: DataFrame, policy: downsample.TimePolicy, origin: datetime | None) -> DataFrame:
-    """The `windows.GRID` of each changed series, its `old_horizon`, and whether the grid has `moved`."""
+def _grids(
+    revision: Revision, changes: DataFrame, policy: SensorPolicy, width: Column, origin: datetime | None
+) -> DataFrame:
+    """The `windows.GRID` and the `earliest` time of each changed series, and whether the grid has `moved`.
+
+    `old_earliest` and `old_horizon` are the series' two ends before the load.
+    """
     now, before = (
         revision.anchors(before=bool(prefix))
         .groupBy(*SERIES)
-        .agg(F.min("first").alias(f"{prefix}origin"), F.max("last").alias(f"{prefix}horizon"))
+        .agg(F.min("first").alias(f"{prefix}earliest"), F.max("last").alias(f"{prefix}horizon"))
         for prefix in ("", "old_")
     )
     grids = now.join(changes.select(*SERIES).distinct(), list(SERIES), "left_semi").join(before, list(SERIES), "left")
+    start, old_start = F.col("earliest"), F.col("old_earliest")
     if origin is not None:
-        fixed = F.unix_micros(F.lit(origin))
-        grids = grids.withColumns({name: F.when(F.col(name).isNotNull(), fixed) for name in ("origin", "old_origin")})
-    moved = ~(F.col("origin") == F.col("old_origin")).eqNullSafe(True)
-    return policy.attach(grids).withColumns({"width": entry("size"), "moved": moved}).drop(ENTRY, "old_origin")
+        start, old_start = (F.when(at.isNotNull(), F.unix_micros(F.lit(origin))) for at in (start, old_start))
+    moved = ~(start == old_start).eqNullSafe(True)
+    return policy.attach(grids).withColumns({"origin": start, "width": width, "moved": moved}).drop(ENTRY)
+
+
+def _on_grids(rows: DataFrame, grids: DataFrame) -> DataFrame:
+    return rows.join(grids, list(SERIES)).withColumn("window_no", windows.window_number())
+
+
+def _window_at(micros: Column) -> Column:
+    return floor_div(micros - F.col("origin"), F.col("width"))
+
+
+def _with_last_windows(changes: DataFrame, grids: DataFrame) -> DataFrame:
+    """The series and `ts` of the changes, and times in the windows that a new horizon may have closed or reopened."""
+    nearer = F.least("horizon", "old_horizon")
+    around = F.explode(F.array(F.timestamp_micros(nearer - 1), F.timestamp_micros(nearer)))
+    return changes.select(*SERIES, "ts").union(grids.where("horizon != old_horizon").select(*SERIES, around))
+
+
+def _window_ranges(revision: Revision, times: DataFrame, grids: DataFrame) -> DataFrame:
+    """Ranges that cover the window of each `ts` in `times`, and all of each series whose grid has moved."""
+    touched = _on_grids(times.select(*SERIES, "ts"), grids.where(~F.col("moved")))
+    ranges = spans(touched, SERIES, windows.window_start(), F.col("width"))
+    return ranges.unionByName(_lifetimes(revision, grids.where("moved")))
+
+
+def _with_empty_windows(occupied: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Every window that starts in one of the `ranges` and lies between its series' ends. Ranges carry their grid."""
+    first = F.greatest(_window_at(F.unix_micros("start") - 1) + 1, _window_at(F.col("earliest")))
+    last = F.least(_window_at(F.unix_micros("end") - 1), _window_at(F.col("horizon")))
+    grid = expand_range(ranges.withColumn("method", entry("method")), SERIES, first, last, "window_no")
+    joined = grid.join(occupied.drop("ts", "method", *windows.GRID), [*SERIES, "window_no"], "left")
+    if_empty = downsample.empty_window()
+    measures = {name: F.when(F.isnull("n"), value).otherwise(F.col(name)) for name, value in if_empty.items()}
+    return joined.withColumns({"ts": windows.window_start(), **measures})
+
+
+def _unsettled_samples(
+    revision: Revision, results: Journal, policy: MaskPolicy, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered samples of the blocks that `changes` can affect, and what has been released of them so far."""
+    rows, held = _from_first_change(revision, results, policy, changes, "block")
+    sample = F.struct(*SERIES, *time_order(rows))
+    settled = rows.where("row_no <= n_settled").select(sample.alias("_settled"))
+    return rows.where("row_no > n_settled"), held.join(settled, sample == F.col("_settled"), "left_anti")
 
 
 def _from_first_change(
-    revision: Revision, results: Journal, policy: SensorPolicy, methods: Collection[str], size_field: str
+    revision: Revision, results: Journal, policy: SensorPolicy, changes: DataFrame, size_field: str
 ) -> tuple[DataFrame, DataFrame]:
     """Input and results of each changed series from the day on which its first unsettled block begins.
 
     `n_settled` counts the samples of the blocks that were full before the day of the first change. The input has
     `row_no` and `n_rows` as if the whole series had been read.
     """
-    since = _first_changes(policy.only(revision.changes, methods), SERIES)
+    since = _first_changes(changes, SERIES)
     days = policy.attach(revision.anchors().join(since, list(SERIES))).withColumn("size", entry(size_field))
     series, is_unchanged = Window.partitionBy(*SERIES), F.col("day") < floor_time("since", DAY)
     n_unchanged = F.sum(F.when(is_unchanged, F.col("n")).otherwise(0)).over(series)

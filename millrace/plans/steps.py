@@ -134,8 +134,8 @@ def masking(policy: MaskPolicy, options: Settings) -> Step:
             return blocks.anonymize_batch(bare(readings), policy, seed, out.state)
         return in_one_pass(bare(readings))
 
-    by_series = partial(restating.whole_series, derive=in_one_pass, width=width)
-    return Restatable.by_rule(step, by_series if width else partial(restating.masks, policy=policy, seed=seed))
+    rule = partial(restating.timed_masks, width=width) if width else restating.masks
+    return Restatable.by_rule(step, partial(rule, policy=policy, seed=seed))
 
 
 def time_aggregator(settings: Settings) -> Step:
@@ -160,10 +160,8 @@ def windowing(policy: TimePolicy, options: Settings) -> Step:
     def check(_: SparkSession, on_stream: bool) -> None:
         _refuse(on_stream and include_open, "include_open can only be used on stored data")
 
-    widest = max(fields.get("size", 1) for fields in policy.entries.values())
-    by_series = partial(restating.whole_series, derive=in_one_pass, width=widest)
-    by_window = partial(restating.time_windows, policy=policy, origin=origin, include_open=include_open)
-    return Restatable.by_rule(step, by_series if fill_empty else by_window, check=check)
+    rule = restating.gapless_windows if fill_empty else restating.time_windows
+    return Restatable.by_rule(step, partial(rule, policy=policy, origin=origin, include_open=include_open), check=check)
 
 
 def count_aggregator(settings: Settings) -> Step:

@@ -31,6 +31,18 @@ FLOWS = {
     ],
     "rules": [("anonymizer", MASKS), ("rules", flows.ALARMS["steps"][0]["config"])],
     "empty windows": [("time_aggregator", ON_THE_CLOCK | {"fill_empty": True})],
+    "empty windows of withdrawn samples": [
+        ("anonymizer", MASKS),
+        ("time_aggregator", ON_THE_CLOCK | {"fill_empty": True, "include_open": True}),
+    ],
+    "release by time": [
+        ("anonymizer", {"sensor_config": MASKS, "window_size": 11 * HOUR}),
+        ("time_aggregator", {"sensor_config": WIDTHS, "fill_empty": True}),
+    ],
+    "release of withdrawn samples": [
+        ("count_aggregator", {"default": ["last", 2]}),
+        ("anonymizer", {"sensor_config": MASKS | {"vibration": EVERY_FIFTH | {"N": 2}}, "window_size": 30 * HOUR}),
+    ],
     "bills": [
         ("anonymizer", MASKS),
         ("payperuse", PAY_PER_USE | {"window_size": 5 * HOUR, "node_sets": [["pressure", "speed"]]}),
@@ -122,6 +134,29 @@ def test_a_second_delivery_reads_only_the_devices_and_dates_that_it_can_affect(s
     assert counts(log, "action")["restated"] == 1
 
 
+@concurrently
+def test_release_by_time_and_gapless_grids_read_only_the_dates_that_a_delivery_can_affect(spark, landing, workspace):
+    def shifts(*days):
+        times = (day * DAY + minute * 60 for day in days for minute in range(0, 150, 10))
+        return [reading(time, 5, sensor, device) for time in times for sensor in MASKS for device in "ab"]
+
+    def is_affected(row):
+        day = (row["ts"].date() - at(0).date()).days
+        return day >= 3 or (row["device_id"], day) == ("a", 1)
+
+    steps = [
+        ("anonymizer", {"sensor_config": MASKS, "window_size": HOUR}),
+        ("time_aggregator", {"sensor_config": {"default": ["sum", HOUR]}, "fill_empty": True}),
+    ]
+    landing.deliver("readings", numbered(shifts(0, 1, 2, 3)))
+    flow_of(steps, incremental=True).run_stored(workspace, landing.path)
+    landing.deliver("readings", numbered([*shifts(6), reading(DAY + 5 * HOUR, 6, "pressure", "a")], first=1000))
+    journals = (local(workspace.root) / "tables").glob("*/load=*/ts_date=*")
+    with unreadable(file for folder in journals for file in files_without(folder, is_affected)):
+        restated = flow_of(steps, incremental=True).run_stored(workspace, landing.path)
+    assert_same(restated, flow_of(steps).run_stored(Workspace(spark), landing.path))
+
+
 @concurrently
 def test_bills_are_restated_from_the_first_new_sample_and_afresh_under_a_new_tariff(spark, landing, workspace):
     def deliver(days, *others):
