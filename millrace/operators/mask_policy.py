@@ -20,6 +20,7 @@ from collections.abc import Mapping
 from itertools import pairwise
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ class MaskPolicy(SensorPolicy):
     @classmethod
     def parse_row(cls) -> Column:
         """Tasks run the same checks as a configuration gets, once per entry."""
-        check = F.udf(lambda *row: _entry_of_row(*row), "entry string, error string")
+        check = F.arrow_udf(_entries_of_rows, "entry string, error string")
         checked = check("method_name", "window_size", "settings")
         return checked.withField("entry", F.from_json(checked["entry"], cls.SCHEMA))
 
@@ -84,6 +85,11 @@ def _entry(settings: Any) -> dict[str, Any]:
     return {"keep_nulls": bool(settings.get("keep_nulls", fields["method"] in (PASS, THIN))), **fields}
 
 
+def _entries_of_rows(names: pa.Array, windows: pa.Array, further: pa.Array) -> pa.Array:
+    checked = map(_entry_of_row, names.to_pylist(), windows.to_pylist(), further.to_pylist())
+    return pa.array(checked, pa.struct({"entry": pa.string(), "error": pa.string()}))
+
+
 def _entry_of_row(name: str | None, window: str | None, further: str | None) -> tuple[str | None, str | None]:
     """The entry as JSON, or what is wrong with it."""
     try:
