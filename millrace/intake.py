@@ -24,16 +24,17 @@ def load_new_deliveries(workspace: Workspace, writer: str, data_dir: str, table:
     """
     spark, files, folder = workspace.spark, workspace.files, f"{workspace.root}/intake/{writer}"
     (path,) = landed.paths(data_dir, table)
-    deliveries = [json.loads(files.read_text(listing)) for listing in files.glob(f"{escape_glob(folder)}/*.json")]
-    known = {version for delivery in deliveries for version in delivery.items()}
-    new = dict(sorted(Files(spark, path).versions(path).items() - known))
-    if new or not deliveries:
-        files.write_whole(f"{folder}/{len(deliveries):08d}.json", json.dumps(new))
-        deliveries.append(new)
+    listings, new = files.glob(f"{escape_glob(folder)}/*.json"), set(Files(spark, path).versions(path).items())
+    # One listing at a time, so that memory does not grow with the files that were ever landed.
+    for listing in listings:
+        new.difference_update(json.loads(files.read_text(listing)).items())
+    if new or not listings:
+        listings.append(f"{folder}/{len(listings):08d}.json")
+        files.write_whole(listings[-1], json.dumps(dict(sorted(new))))
 
-    for number in range(len(files.glob(f"{escape_glob(folder)}/*.done")), len(deliveries)):
-        delivery = deliveries[number]
-        paths = [file for file in delivery if delivery is new or _version(spark, file) == delivery[file]]
+    for number in range(len(files.glob(f"{escape_glob(folder)}/*.done")), len(listings)):
+        delivery = json.loads(files.read_text(listings[number])).items()
+        paths = [file for file, version in delivery if (file, version) in new or _version(spark, file) == version]
         rows = spark.read.schema(landed.SCHEMAS[table]).parquet(*map(escape_glob, paths))
         out = Output(workspace, Load(writer, f"delivery{number}"))
         with unseen(rows, rows.columns[0], out) as fresh:
