@@ -48,6 +48,8 @@ FLOWS = {
         ("payperuse", PAY_PER_USE | {"window_size": 5 * HOUR, "node_sets": [["pressure", "speed"]]}),
     ],
 }
+# The last digit of a mean of means depends on the order of summing, so its text is compared as a number.
+NORMALIZERS = {"release by time": {"value_raw": lambda text: text and float(text)}}
 
 
 def flow_of(steps, **settings):
@@ -95,7 +97,7 @@ def both_ways(request, spark, tmp_path_factory):
 def test_loads_in_any_order_equal_one_pass(steps, both_ways):
     for by_loads, in_one_pass in zip(*both_ways[steps].result(), strict=True):
         assert len(in_one_pass) > 20
-        assert_same(by_loads, in_one_pass)
+        assert_same(by_loads, in_one_pass, **NORMALIZERS.get(steps, {}))
 
 
 @concurrently
