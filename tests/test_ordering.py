@@ -74,6 +74,18 @@ def test_a_series_with_a_third_of_all_rows_is_spread_evenly(spark, time):
     assert sizes.agg(F.max("count")).first()[0] < n_rows / 16
 
 
+def test_the_search_for_a_slice_is_not_written_out_again_where_the_slice_is_used(spark, configure, capsys):
+    configure({LONG_SERIES_SETTING: "1"})
+    rows = spark.range(200).selectExpr("id % 2 AS key", "id")
+    sliced = Ordering(rows, ["key"], ["id"]).sliced(rows)
+
+    def mentions_of_cuts(result):
+        result.explain()
+        return capsys.readouterr().out.count("_cuts#")
+
+    assert 0 < mentions_of_cuts(sliced.where(F.col(SLICE) % 2 == 1)) <= mentions_of_cuts(sliced)
+
+
 def test_evenly_spread_series_get_a_plain_window(spark):
     rows = spark.range(300_000).selectExpr("id % 1000 AS key", "id")
     assert not Ordering(rows, ["key"], ["id"]).is_sliced
