@@ -80,6 +80,16 @@ def test_a_lookup_beyond_the_limit_is_shuffled_and_its_hot_key_is_split(spark, c
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_a_lookup_that_would_crowd_the_heap_is_shuffled_unless_a_limit_is_set(spark, configure, plan_of):
+    size = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 60
+    rows = spark.range(10)
+    texts = spark.range(size // 10_000).select("id", F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert "SortMergeJoin" in plan_of(rows.join(as_lookup(texts), "id"))
+
+    configure({BROADCAST_BYTES_SETTING: str(2 * size)})
+    assert "BroadcastHashJoin" in plan_of(rows.join(as_lookup(texts), "id"))
+
+
 def test_one_huge_gap_is_filled_by_all_tasks(spark):
     gap = spark.range(1).selectExpr("'device' AS key")
     filled = expand_range(gap, ["key"], F.lit(0), F.lit(1_999_999), "number")
