@@ -18,6 +18,7 @@ from millrace.operators.relational import as_lookup, union_all
 from millrace.plans import restating
 from millrace.plans.revisions import Journal, Revision, differences
 from millrace.readings import COLUMNS, SERIES, numeric, usable
+from millrace.session import release_unused
 from millrace.sinks.history import DATE, History, on_dates_of, store_history
 from millrace.sinks.tables import KeyedTable, Load
 from millrace.sinks.workspace import Output, Workspace
@@ -36,6 +37,7 @@ def load_by_landing_date(workspace: Workspace, writer: str, data_dir: str, apply
     """Call `apply` with the usable readings that `writer` has not loaded yet, one landing date at a time, in order.
 
     A load is named by its delivery and date. A delivery that spans several dates is first split by date, once.
+    What a date leaves in the driver is released before the next, so that it does not add up over a long delivery.
     """
 
     def by_date(delivered: DataFrame, out: Output) -> None:
@@ -49,6 +51,7 @@ def load_by_landing_date(workspace: Workspace, writer: str, data_dir: str, apply
         for day in days or [0]:
             load = Load(writer, f"{out.load.key}-day{day}")
             apply(usable(rows.where(F.col("day") == day).drop("day")), Output(workspace, load))
+            release_unused(workspace.spark)
 
     load_new_deliveries(workspace, writer, data_dir, "readings", by_date)
 

@@ -21,6 +21,7 @@ from millrace.operators.relational import as_lookup, expand_range, union_all
 from millrace.plans.revisions import CHANGE, Journal, Revision, differences, spans
 from millrace.readings import SERIES, bare, time_order
 from millrace.session import materialize, side_by_side
+from millrace.sinks.history import cut_ranges
 
 # Sums that are taken in another order differ by about this share of their size, which is no change.
 _ROUNDING = 1e-12
@@ -80,13 +81,13 @@ def count_blocks(revision: Revision, results: Journal, policy: downsample.CountP
 
 def masks(revision: Revision, results: Journal, policy: MaskPolicy, seed: str | None) -> DataFrame:
     """Methods that work in blocks go like `count_blocks`. The others need nothing but the changed samples."""
-    new, old = ([anonymize.mask_samples(bare(rows), policy)] for rows in (revision.added, revision.withdrawn))
+    new, old = (bare(anonymize.mask_samples(bare(rows), policy)) for rows in (revision.added, revision.withdrawn))
+    parts = [differences(new, old if revision.is_derived else None)]
     if any(method in anonymize.BY_BLOCK for method in policy.methods):
         changes = policy.only(revision.changes, anonymize.BY_BLOCK)
         rows, held = _unsettled_samples(revision, results, policy, changes)
-        new.append(anonymize.mask_blocks(rows, policy, seed))
-        old.append(held)
-    return differences(union_all(map(bare, new)), union_all(map(bare, old)))
+        parts.append(differences(bare(anonymize.mask_blocks(rows, policy, seed)), held))
+    return union_all(parts)
 
 
 def timed_masks(revision: Revision, results: Journal, policy: MaskPolicy, width: int, seed: str | None) -> DataFrame:
@@ -180,9 +181,8 @@ def _first_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _in_ranges(ranges: DataFrame, revision: Revision, results: Journal) -> list[DataFrame]:
     """The step's input and its results so far."""
-    ranges = materialize(ranges)
-    reads = (lambda: materialize(revision.journal.within(ranges).drop("n"))), (lambda: results.within(ranges))
-    return side_by_side(results.spark, *reads)
+    cut = cut_ranges(ranges, revision.journal, results)
+    return [materialize(revision.within(cut).drop("n")), results.within(cut)]
 
 
 def _from_time(revision: Revision, results: Journal, sensors: list[str], devices: DataFrame) -> list[DataFrame]:

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import DAY, floor_time, utc_date
+from millrace.operators.relational import union_all
 from millrace.readings import SERIES
 from millrace.session import materialize
-from millrace.sinks.history import DATE, History
+from millrace.sinks.history import DATE, CutRanges, History
 from millrace.sinks.tables import KeyedTable, Load
 
 CHANGE = "change"
@@ -29,8 +30,11 @@ class Journal(History):
     def read(self, loads: Collection[Load] | None = None) -> DataFrame:
         return self._standing(super().read(loads).drop(DATE))
 
-    def within(self, ranges: DataFrame) -> DataFrame:
-        return self._standing(super().within(ranges))
+    def within(self, ranges: DataFrame | CutRanges) -> DataFrame:
+        return self._standing(self.changes_within(ranges))
+
+    def changes_within(self, ranges: DataFrame | CutRanges) -> DataFrame:
+        return super().within(ranges)
 
     def _standing(self, changes: DataFrame) -> DataFrame:
         if len(self.loads()) == 1:
@@ -80,6 +84,10 @@ class Revision:
             results.write(restate(self, results) if self.number else differences(in_one_pass(self.added)), load)
         return Revision(results, load, is_derived=True)
 
+    def within(self, ranges: DataFrame | CutRanges) -> DataFrame:
+        """The rows that now stand in the `ranges`. Where none is ever withdrawn, there is nothing to add up."""
+        return self.journal.within(ranges) if self.is_derived else self.journal.changes_within(ranges).drop(CHANGE)
+
     def around(self, keys: Sequence[str], period: int) -> DataFrame:
         """The rows that now stand in the clock periods of `period` microseconds in which their `keys` have a change."""
         if not self.number:
@@ -90,16 +98,19 @@ class Revision:
         return near.select("*", start).join(touched, [*keys, "_period"], "left_semi").drop("_period")
 
     def save_anchors(self) -> None:
-        """Bring the anchors of the series and dates that have changed up to this load."""
+        """Bring the anchors of the series and dates that have changed up to this load.
+
+        Added readings are merged into the earlier anchors. Only a day that has lost a reading is read again.
+        """
         if self._anchors.has(self.load):
             return
-        at, day = F.unix_micros("ts"), floor_time("ts", DAY).alias("day")
-        rows = self.around(SERIES, DAY).select(*SERIES, day, "ts", "value")
-        if self.number:
-            rows = rows.unionByName(self.withdrawn.select(*SERIES, day), allowMissingColumns=True)
-        known = F.when(F.col("value").isNotNull(), F.col("ts"))
-        by_day = rows.groupBy(*SERIES, "day").agg(F.count(at), F.min(at), F.max(at), F.min(known), F.max(known))
-        self._anchors.write(by_day.toDF(*SERIES, "day", "n", "first", "last", "first_known", "last_known"), self.load)
+        earlier = [self.anchors(before=True)] if self.number else []
+        by_day = _merged_anchors(_as_anchors(self.changes), *earlier).where(F.col(CHANGE) > 0)
+        if self.number and self.is_derived and not self.withdrawn.isEmpty():
+            lost = self.withdrawn.select(*SERIES, floor_time("ts", DAY).alias("day"))
+            standing = self.within(spans(lost, SERIES, F.col("day"), F.lit(DAY)))
+            by_day = by_day.union(_merged_anchors(_as_anchors(differences(standing)), lost))
+        self._anchors.write(by_day.drop(CHANGE), self.load)
 
     def anchors(self, before: bool = False) -> DataFrame:
         """What is known of the readings that are not read again, as of this load or `before` it.
@@ -130,5 +141,19 @@ def spans(pieces: DataFrame, keys: Sequence[str], start: Column, micros: Column)
     return pieces.groupBy(*keys, utc_date(start).alias(DATE)).agg(F.min(start).alias("start"), end).drop(DATE)
 
 
+def _as_anchors(changes: DataFrame) -> DataFrame:
+    """Each row as the anchor of a day on which it is the only one, with its `change`."""
+    at, known = F.unix_micros("ts"), F.when(F.col("value").isNotNull(), F.col("ts"))
+    rows = changes.select(*SERIES, floor_time("ts", DAY), F.lit(1), at, at, known, known, CHANGE)
+    return rows.toDF(*SERIES, "day", "n", "first", "last", "first_known", "last_known", CHANGE)
+
+
+def _merged_anchors(*parts: DataFrame) -> DataFrame:
+    """One anchor for each series and day of the `parts`, with the least `change` among them."""
+    merges = {"first": F.min, "last": F.max, "first_known": F.min, "last_known": F.max, CHANGE: F.min}
+    extremes = (merge(name).alias(name) for name, merge in merges.items())
+    return union_all(parts).groupBy(*SERIES, "day").agg(F.zeroifnull(F.sum("n")).alias("n"), *extremes)
+
+
 def _net(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*changes.drop(CHANGE).columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE))

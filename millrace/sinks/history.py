@@ -2,16 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.files import escape_glob
 from millrace.functions.numbers import floor_div
 from millrace.functions.times import DAY, HOUR, utc_date
-from millrace.operators.relational import as_lookup, union_all
+from millrace.operators.relational import lookup_bytes, measured_lookup, union_all
 from millrace.readings import SERIES
 from millrace.session import materialize
 from millrace.sinks.tables import Load, Table
@@ -22,6 +23,14 @@ BUCKET = "device_bucket"
 DEVICE_BUCKETS = 16
 
 
+@dataclass(frozen=True)
+class CutRanges:
+    """Time ranges as a lookup `by_hour`, with one row for each of their `dates` that says what is wanted of it."""
+
+    by_hour: DataFrame
+    dates: list[Row]
+
+
 class History(Table):
     """Rows with a `device_id` and a `ts`, laid out so that each device can be read over a time range of its own.
 
@@ -46,7 +55,7 @@ class History(Table):
     def read_load(self, load: Load) -> DataFrame:
         return super().read_load(load).drop(DATE, BUCKET)
 
-    def within(self, ranges: DataFrame) -> DataFrame:
+    def within(self, ranges: DataFrame | CutRanges) -> DataFrame:
         """The rows that lie in one of the `ranges`, with that range's further columns.
 
         A range has a `device_id`, may have a `sensor`, and lasts from `start` up to, but not including, `end`. Either
@@ -57,12 +66,11 @@ class History(Table):
         A row thus meets only the few ranges near it, however many its device has.
         """
         folders, hour = self._date_folders(), floor_div(F.unix_micros("ts"), HOUR)
-        by_hour = materialize(_cut(ranges, sorted(folders)))
-        extremes = F.min("device_id"), F.max("device_id"), F.min("_first"), F.max("_last")
-        wanted = by_hour.groupBy("_day").agg(F.sort_array(F.collect_set(_bucket())), *extremes)
+        cut = ranges if isinstance(ranges, CutRanges) else cut_ranges(ranges, self)
         alike = defaultdict(list)
-        for day, buckets, lowest, highest, first, last in wanted.collect():
-            alike[tuple(buckets), lowest, highest].append((day, first, last))
+        for day, buckets, lowest, highest, first, last, _ in cut.dates:
+            if day in folders:
+                alike[tuple(buckets), lowest, highest].append((day, first, last))
 
         schema, scans = self._schema(list(self._folders(self._writer).values())), []
         for (buckets, lowest, highest), spans in alike.items():
@@ -72,8 +80,8 @@ class History(Table):
             paths = [path for day in days for path in folders[day]]
             scans.append(self._scan(paths, schema).where(F.col(BUCKET).isin(*buckets) & is_near))
         rows = union_all(scans or [self.spark.createDataFrame([], schema).limit(0)]).drop("load", DATE, BUCKET)
-        keys = [*(name for name in SERIES if name in ranges.columns), "_hour"]
-        joined = rows.withColumn("_hour", hour).join(as_lookup(by_hour), keys)
+        keys = [*(name for name in SERIES if name in cut.by_hour.columns), "_hour"]
+        joined = rows.withColumn("_hour", hour).join(cut.by_hour, keys)
         inside = F.unix_micros("ts").between(F.col("_first"), F.col("_last"))
         return joined.where(inside).drop("_day", "_hour", "_first", "_last")
 
@@ -86,6 +94,15 @@ class History(Table):
         return folders
 
 
+def cut_ranges(ranges: DataFrame, *histories: History) -> CutRanges:
+    """Cut and measure `ranges` once, so that reading `within` them takes no further pass in any of the `histories`."""
+    by_hour = materialize(_cut(ranges, sorted({day for history in histories for day in history._date_folders()})))
+    extremes = F.min("device_id"), F.max("device_id"), F.min("_first"), F.max("_last")
+    buckets, size = F.sort_array(F.collect_set(_bucket())), lookup_bytes(by_hour).alias("size")
+    dates = by_hour.groupBy("_day").agg(buckets, *extremes, size).collect()
+    return CutRanges(measured_lookup(by_hour, sum(date.size for date in dates)), dates)
+
+
 def store_history(readings: DataFrame, out: Output, table: str) -> DataFrame:
     """Write readings by date alone, which takes no shuffle, and return them as stored."""
     return out.store(table, readings.withColumn(DATE, utc_date("ts")), partition_by=[DATE])
